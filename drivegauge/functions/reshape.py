@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def literal_array(values: Sequence[Any], element_type: str) -> Column:
@@ -22,4 +23,7 @@ def as_rows(names: Sequence[str], rows: Iterable[Sequence[Column | str]]) -> Col
         F.named_struct(*(F.lit(part) for field in zip(names, row, strict=True) for part in field))
         for row in rows
     ]
+    if not structs:
+        no_rows = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in names]))
+        return F.inline(F.array().cast(no_rows))
     return F.inline(F.array(*structs))

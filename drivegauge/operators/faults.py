@@ -13,10 +13,7 @@ from drivegauge.functions.draws import salt, ticket
 from drivegauge.operators.blocks import shuffled_positions
 from drivegauge.operators.sampling import RowSampler
 from drivegauge.operators.scenarios import inject_scenarios
-from drivegauge.schema import METRICS, ROW_ID, in_feed_order, present
-
-POSITION = "position"
-IS_COPY = "is_copy"
+from drivegauge.schema import IS_COPY, METRICS, POSITION, ROW_ID, in_feed_order, present
 
 NULL_SHARE = 0.06
 COPY_SHARE = 0.03

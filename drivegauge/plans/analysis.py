@@ -18,7 +18,8 @@ from drivegauge.plans.warehouse import star_schema
 from drivegauge.schema import column
 from drivegauge.session import run_together
 from drivegauge.sources import files
-from drivegauge.sources.tables import read_table, save_and_reload, write_table
+from drivegauge.sources.feed import read_feed
+from drivegauge.sources.tables import save_and_reload, write_table
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ def run_analysis(
     flags and fully enriched, and the three marts. A run replaces an earlier one.
     """
     detectors = Detectors.of(contamination=contamination, z_threshold=z_threshold)
-    checks = QualityReport(read_table(spark, source), as_of=as_of)
+    checks = QualityReport(read_feed(spark, source), as_of=as_of)
     typed = checks.typed.drop(*ADDED_COLUMNS)
 
     def save_features() -> DataFrame:

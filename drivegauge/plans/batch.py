@@ -4,25 +4,27 @@ Every stage reads the table that the stage before it saved. That bounds what a l
 gives the detectors' repeated passes a columnar input, and is what a restart continues from.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivegauge.operators.cleaning import clean
+from drivegauge.operators.coercion import coerce
 from drivegauge.operators.detectors import Detectors, FittedDetectors
-from drivegauge.operators.faults import IS_COPY, POSITION, corrupt
+from drivegauge.operators.faults import corrupt
 from drivegauge.operators.quality import QualityReport
-from drivegauge.operators.root_cause import label_root_causes
 from drivegauge.operators.rolling import Frame
+from drivegauge.operators.root_cause import label_root_causes
 from drivegauge.operators.timeseries import build_features
 from drivegauge.plans.stages import Stage, StageRecord, audit_table, run_stages
-from drivegauge.schema import ROW_ID
+from drivegauge.schema import IS_COPY, POSITION, ROW_ID
 from drivegauge.session import run_together
 from drivegauge.sources import files
-from drivegauge.sources.tables import read_table, require_path, save_and_reload, write_table
+from drivegauge.sources.feed import read_feed
+from drivegauge.sources.tables import require_path, save_and_reload, write_table
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def run_batch_job(
     names a stage before the last.
     """
     require_path(spark, source)
-    job = _Job(spark, source, output, contamination, z_threshold)
+    job = _Job(spark, partial(read_feed, spark, source), output, contamination, z_threshold)
     return job.run([], {"source": files.fingerprint(spark, source)}, resume, stop_after)
 
 
@@ -79,9 +81,13 @@ def run_fault_drill(
     The shuffled ``position`` stands for the order of arrival, and ``row_id`` leads back to the
     undamaged row.
     """
-    sound = read_table(spark, source)
+    sound = coerce(read_feed(spark, source))
     damaged_table = files.join(output, "stages", "damaged")
-    job = _Job(spark, damaged_table, output, contamination, z_threshold, row_key=POSITION)
+
+    def read_damaged() -> DataFrame:
+        return spark.read.parquet(damaged_table).drop(IS_COPY)
+
+    job = _Job(spark, read_damaged, output, contamination, z_threshold, row_key=POSITION)
     job.outputs |= {name: files.join(output, name) for name in ("undamaged", "damaged")}
 
     def damage() -> int:
@@ -102,13 +108,14 @@ class _Job:
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        read_input: Callable[[], DataFrame],
         output: str,
         contamination: float,
         z_threshold: float,
         row_key: str = ROW_ID,
     ):
-        self.spark, self.source, self.folder, self.row_key = spark, source, output, row_key
+        self.spark, self.folder, self.row_key = spark, output, row_key
+        self._input = cache(read_input)
         self.settings = {"contamination": contamination, "z_threshold": z_threshold}
         self.detectors = Detectors.of(**self.settings, row_key=row_key)
         published = ("dq_scores", "cleaned", "labelled", "stage_metrics", "stage_audit", "models")
@@ -140,9 +147,6 @@ class _Job:
     def _saved(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.tables[name])
 
-    def _input(self) -> DataFrame:
-        return read_table(self.spark, self.source).drop(IS_COPY)
-
     def _validate(self) -> int:
         raw = self._input()
         self.export("dq_scores", QualityReport(raw, ignore=(ROW_ID, self.row_key)).scores())

@@ -5,11 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drivegauge.operators.coercion import coerce
 from drivegauge.operators.faults import corrupt
 from drivegauge.session import run_together
 from drivegauge.sources import files
+from drivegauge.sources.feed import read_feed
 from drivegauge.sources.tables import read_table, require_path, save_and_reload, write_table
-from drivegauge.sources.uploads import Uploads
+from drivegauge.sources.uploads import UploadFolder, UploadTable
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,9 @@ def run_csv_ingest(spark: SparkSession, source: str, output: str) -> Ingested:
     """
     require_path(spark, source)
     if files.count_matching(spark, source, "*.parquet"):
-        uploads = Uploads.from_table(read_table(spark, source))
+        uploads = UploadTable(read_table(spark, source))
     else:
-        uploads = Uploads.from_folder(spark, source)
+        uploads = UploadFolder(spark, source)
     writes = (
         partial(save_and_reload, uploads.readings(), files.join(output, "readings")),
         partial(save_and_reload, uploads.overlong_lines(), files.join(output, "overlong_lines")),
@@ -47,5 +49,5 @@ def run_csv_ingest(spark: SparkSession, source: str, output: str) -> Ingested:
 
 def run_corrupt_dataset(spark: SparkSession, source: str, output: str, seed: int = 42) -> DamagedSet:
     """Export a repeatable dirty version of a sound table as header CSV, in place of an earlier one."""
-    damaged = corrupt(read_table(spark, source), seed)
+    damaged = corrupt(coerce(read_feed(spark, source)), seed)
     return DamagedSet(damaged, write_table(damaged, output, "csv"))

@@ -13,8 +13,24 @@ from drivegauge.operators.coercion import coerce
 from drivegauge.operators.root_cause import SLOW_WRITE_MS
 from drivegauge.operators.star import first_readings
 from drivegauge.schema import WRITE_LATENCY
+from drivegauge.sources import files
+from drivegauge.sources.feed import read_feed
 from drivegauge.sources.increments import AppendTable, UpsertTable
 
+MAIN_SOURCE = "raw"
+
+
+def apply_delivery(spark: SparkSession, source: str, output: str, name: str) -> None:
+    """Merge a delivery into the cleaned readings, device dimension and timeline kept in a folder.
+
+    The first delivery creates them. If the job is stopped, running it again completes it.
+    """
+    delivery = read_feed(spark, source)
+    cleaned = CleanedReadings(spark, files.join(output, "cleaned"))
+    cleaned.merge(delivery, name)
+    HourlyTimeline(spark, files.join(output, "timeline")).refresh(cleaned, name)
+    DeviceDimension(spark, files.join(output, "dim_device")).upsert(delivery)
+
 
 class CleanedReadings:
     """A saved table that always equals ``clean`` of all its deliveries, earlier ones coming first.
@@ -85,7 +101,7 @@ class DeviceDimension:
 class HourlyTimeline:
     """A saved hourly summary of ``CleanedReadings``. Rows from any source but ``main_source`` are late."""
 
-    def __init__(self, spark: SparkSession, path: str, main_source: str):
+    def __init__(self, spark: SparkSession, path: str, main_source: str = MAIN_SOURCE):
         self.table = UpsertTable(spark, path, "hour_bucket")
         self.main_source = main_source
 

@@ -14,8 +14,9 @@ from drivegauge.operators.timeseries import build_features
 from drivegauge.schema import present
 from drivegauge.session import run_together
 from drivegauge.sources import files
+from drivegauge.sources.feed import read_feed
 from drivegauge.sources.scratch import materialize
-from drivegauge.sources.tables import read_table, write_table
+from drivegauge.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ def run_quality_report(
     as_of: datetime | None = None,
 ) -> QualityResult:
     """Run every quality check on a feed. With ``output``, save the report and the typed table."""
-    checks = QualityReport(read_table(spark, source), rules, as_of)
+    checks = QualityReport(read_feed(spark, source), rules, as_of)
     if output is None:
         return QualityResult(checks.flat(), checks.typed)
     report, _ = run_together(
@@ -59,7 +60,7 @@ def run_profile(
     spark: SparkSession, source: str, output: str | None = None, columns: Sequence[str] | None = None
 ) -> Profile:
     """Derive a feed's features and profile them. ``columns`` chooses the distributions."""
-    features = build_features(coerce(read_table(spark, source)))
+    features = build_features(coerce(read_feed(spark, source)))
     wanted = [
         *(columns or profiling.PROFILE_COLUMNS),
         *profiling.CORRELATED_COLUMNS,

@@ -13,7 +13,8 @@ from drivegauge.plans.enrichment import enrich
 from drivegauge.schema import DEVICE_ATTRIBUTES
 from drivegauge.session import run_together
 from drivegauge.sources import files
-from drivegauge.sources.tables import publish, read_table, write_table
+from drivegauge.sources.feed import read_feed
+from drivegauge.sources.tables import publish, write_table
 
 FACT = "fact_device_metrics"
 
@@ -40,7 +41,7 @@ def run_star_schema(
     The fact is partitioned by ``event_date``. A run replaces an earlier one.
     """
     enriched = enrich(
-        coerce(read_table(spark, source)),
+        coerce(read_feed(spark, source)),
         [*star.FACT_COLUMNS, *DEVICE_ATTRIBUTES, "is_anomaly"],
         Detectors.of(contamination=contamination, z_threshold=z_threshold),
     )

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivegauge.operators.faults import POSITION
 from drivegauge.plans.analysis import run_analysis
 from drivegauge.plans.batch import run_batch_job, run_fault_drill
 from drivegauge.queries import inputs
-from drivegauge.schema import ROW_ID
+from drivegauge.schema import POSITION, ROW_ID
 from drivegauge.sources.scratch import new_folder
 
 

@@ -11,7 +11,7 @@ from drivegauge.queries import inputs
 from drivegauge.queries import sql_views as sql
 from drivegauge.schema import METRICS, TELEMETRY_COLUMNS
 from drivegauge.sources.scratch import new_folder
-from drivegauge.sources.uploads import Uploads
+from drivegauge.sources.uploads import UploadTable
 
 
 def _report(
@@ -22,7 +22,7 @@ def _report(
 
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each upload's header lacks or has unexpectedly."""
-    return Uploads.from_table(inputs.uploaded_files(spark, data_dir)).header_mismatches()
+    return UploadTable(inputs.uploaded_files(spark, data_dir)).header_mismatches()
 
 
 SCHEMA_CHECK_SQL = f"""
@@ -206,7 +206,7 @@ DQ_SCORE_BY_RUN_SQL = f"""
 
 def dq_score_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores per upload, on the columns that it really has."""
-    uploads = Uploads.from_table(inputs.uploaded_files(spark, data_dir))
+    uploads = UploadTable(inputs.uploaded_files(spark, data_dir))
     return quality.scores_by_upload(uploads.readings(with_layout=True))
 
 

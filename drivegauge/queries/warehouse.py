@@ -144,7 +144,7 @@ UPSERT_DIM_DEVICE_SQL = f"""
 def refresh_hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the main feed's hourly timeline, then refresh, twice, the hours that late readings touch."""
     cleaned = CleanedReadings(spark, new_folder(spark, "cleaned"))
-    timeline = HourlyTimeline(spark, new_folder(spark, "timeline"), main_source="raw")
+    timeline = HourlyTimeline(spark, new_folder(spark, "timeline"))
     cleaned.merge(inputs.raw_feed(spark, data_dir), "raw")
     timeline.refresh(cleaned, "raw")
     cleaned.merge(inputs.late_delivery(spark, data_dir), "late")

@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 # A row's unique place in the order of arrival. It decides which row is "first" and breaks ties.
 ROW_ID = "row_id"
+# In a shuffled test set, copies share a row id: a row's new place, and whether it is a copy.
+POSITION = "position"
+IS_COPY = "is_copy"
 
 READ_LATENCY = "latency_read_p99_ms"
 WRITE_LATENCY = "latency_write_p99_ms"

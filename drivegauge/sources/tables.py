@@ -20,7 +20,7 @@ from drivegauge.sources import files
 FileFormat = Literal["parquet", "csv"]
 
 # RFC 4180 quoting, as other programs expect it. Spark's own default escapes with backslashes.
-_CSV_DIALECT = {"header": True, "quote": '"', "escape": '"'}
+_CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_WRITE_OPTIONS = {
     **_CSV_DIALECT,
     "ignoreLeadingWhiteSpace": False,
@@ -51,7 +51,12 @@ def read_csv(
     line break, which lets Spark split large files between tasks.
     """
     require_path(spark, path)
-    text = spark.read.csv(str(path), multiLine=multi_line, enforceSchema=False, **_CSV_DIALECT)
+    reader = spark.read.options(multiLine=multi_line, enforceSchema=False, **_CSV_DIALECT)
+    header = spark.read.text(str(path), lineSep="\n").first()
+    if multi_line and header and not header.value.endswith("\r"):
+        # Left to guess the line ending, the parser rewrites carriage returns inside values.
+        reader = reader.option("lineSep", "\n")
+    text = reader.csv(str(path))
     table = text.select([null_if_token(column(name)).alias(name) for name in text.columns])
     return with_types(table, {field.name: field.dataType for field in schema or ()})
 

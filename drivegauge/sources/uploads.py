@@ -5,7 +5,7 @@ file's lines are matched to its own header by name, and every row remembers wher
 record is one line; the first line that is not empty is the header.
 """
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,67 +15,22 @@ from drivegauge.functions.reshape import as_rows
 from drivegauge.operators.joins import lookup
 from drivegauge.schema import TELEMETRY_COLUMNS, TYPED_SCHEMA
 from drivegauge.sources.scratch import materialize
-from drivegauge.sources.tables import require_path, with_types
+from drivegauge.sources.tables import require_path, small_table, with_types
 
 _LINE_BREAK = r"\r?\n"
 _FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
-@dataclass(frozen=True)
-class Uploads:
-    """A set of uploaded files. Make one with ``from_table`` or ``from_folder``.
+class Uploads(ABC):
+    """A set of uploaded files: an ``UploadTable`` or an ``UploadFolder``."""
 
-    Attributes:
-        headers: ``file_name`` and ``header``, the array of its column names.
-        lines: ``file_name``, ``layout``, ``line_no`` from 1 and ``line``, for each data line.
-    """
+    @abstractmethod
+    def headers(self) -> DataFrame:
+        """Per file: ``file_name`` and ``header``, the array of its column names."""
 
-    headers: DataFrame
-    lines: DataFrame
-
-    @classmethod
-    def from_table(cls, contents: DataFrame) -> "Uploads":
-        """Files held as rows of ``file_name`` and ``content``, in a table or a stream."""
-        files = contents.withColumn("header", _names(F.regexp_extract("content", _FIRST_LINE, 1)))
-        blank_start = F.regexp_extract("content", rf"\A(?:{_LINE_BREAK})*+", 0)
-        lines = (
-            files.select(
-                "file_name",
-                "content",
-                _layout().alias("layout"),
-                F.regexp_count(blank_start, F.lit("\n")).alias("header_at"),
-            )
-            .select("*", F.posexplode(F.split("content", _LINE_BREAK)).alias("at", "line"))
-            .where((F.col("at") > F.col("header_at")) & (F.col("line") != ""))
-            .select("file_name", "layout", (F.col("at") + 1).cast("long").alias("line_no"), "line")
-            # One file can hold most of the lines, and parsing costs far more than this shuffle.
-            .repartition("file_name", "line_no")
-        )
-        return cls(files.select("file_name", "header"), lines)
-
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Uploads":
-        """The files in a folder. A large one is read in splits by many tasks, never whole."""
-        require_path(spark, folder)
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        # ``at`` rises by one from line to line within a split. Saving fixes both for good.
-        text = materialize(
-            spark.read.text(str(folder), lineSep="\n").select(
-                name.alias("file_name"),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("at"),
-                F.regexp_replace("value", r"\r\z", "").alias("line"),
-            ),
-            "upload-lines",
-        )
-        splits = materialize(_describe_splits(text), "upload-splits")
-        line_no = F.col("at") + F.col("shift")
-        lines = (
-            lookup(text, splits.drop("header"), ["file_name", "split"], spread_by="at")
-            .where((line_no > F.col("header_line_no")) & (F.col("line") != ""))
-            .select("file_name", "layout", line_no.alias("line_no"), "line")
-        )
-        return cls(splits.where(F.col("split") == 0).select("file_name", "header"), lines)
+    @abstractmethod
+    def lines(self) -> DataFrame:
+        """Per data line: ``file_name``, its file's ``layout``, ``line_no`` from 1 and ``line``."""
 
     def header_mismatches(self) -> DataFrame:
         """Per file, the expected columns that it lacks and the unexpected ones that it has."""
@@ -84,7 +39,7 @@ class Uploads:
             ("missing", F.array_except(expected, "header")),
             ("extra", F.array_except("header", expected)),
         ]
-        return self.headers.select("file_name", as_rows(["status", "names"], differences)).select(
+        return self.headers().select("file_name", as_rows(["status", "names"], differences)).select(
             "file_name", F.explode("names").alias("column_name"), "status"
         )
 
@@ -117,11 +72,78 @@ class Uploads:
     def _records(self) -> DataFrame:
         # Coming from a generator, the fields are split once and not again inside each filter.
         fields = F.explode(F.array(csv_fields(F.col("line"))))
-        return self.lines.withColumn("fields", fields).withColumn(
+        return self.lines().withColumn("fields", fields).withColumn(
             "overlong", F.size("fields") > F.col("layout.width")
         )
 
 
+class UploadTable(Uploads):
+    """Files held as rows of ``file_name`` and ``content``, in a table or a stream."""
+
+    def __init__(self, contents: DataFrame):
+        header_line = F.regexp_extract("content", _FIRST_LINE, 1)
+        self._files = contents.withColumn("header", _names(header_line))
+
+    def headers(self) -> DataFrame:
+        return self._files.select("file_name", "header")
+
+    def lines(self) -> DataFrame:
+        blank_start = F.regexp_extract("content", rf"\A(?:{_LINE_BREAK})*+", 0)
+        return (
+            self._files.select(
+                "file_name",
+                "content",
+                _layout().alias("layout"),
+                F.regexp_count(blank_start, F.lit("\n")).alias("header_at"),
+            )
+            .select("*", F.posexplode(F.split("content", _LINE_BREAK)).alias("at", "line"))
+            .where((F.col("at") > F.col("header_at")) & (F.col("line") != ""))
+            .select("file_name", "layout", (F.col("at") + 1).cast("long").alias("line_no"), "line")
+            # One file can hold most of the lines, and parsing costs far more than this shuffle.
+            .repartition("file_name", "line_no")
+        )
+
+
+class UploadFolder(Uploads):
+    """The files in a folder. A large one is read in splits by many tasks, never whole."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        require_path(spark, folder)
+        self._source = spark.read.text(str(folder), lineSep="\n")
+        # ``at`` rises by one from line to line within a split. Saving fixes both for good.
+        numbered = self._source.select(
+            _file_name("_metadata.file_path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("at"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+        self._text = materialize(numbered, "upload-lines")
+        self._splits = materialize(_describe_splits(self._text), "upload-splits")
+
+    def headers(self) -> DataFrame:
+        # An empty file has no split, so it is known only from the listing.
+        paths = [(path,) for path in self._source.inputFiles()]
+        listed = small_table(self._source.sparkSession, paths, "path string")
+        return (
+            listed.select(_file_name("path"))
+            .join(self._splits.where(F.col("split") == 0), "file_name", "left")
+            .select("file_name", F.coalesce("header", F.array()).alias("header"))
+        )
+
+    def lines(self) -> DataFrame:
+        line_no = F.col("at") + F.col("shift")
+        return (
+            lookup(self._text, self._splits.drop("header"), ["file_name", "split"], spread_by="at")
+            .where((line_no > F.col("header_line_no")) & (F.col("line") != ""))
+            .select("file_name", "layout", line_no.alias("line_no"), "line")
+        )
+
+
+def _file_name(uri: str) -> Column:
+    encoded = F.substring_index(uri, "/", -1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _names(header_line: Column) -> Column:
     return F.when(header_line != "", csv_fields(header_line)).otherwise(F.array())
 

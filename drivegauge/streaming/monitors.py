@@ -11,7 +11,7 @@ from drivegauge.operators.quality import running_scores_by
 from drivegauge.operators.root_cause import hourly_causes, label_root_causes
 from drivegauge.schema import UPLOAD_SCHEMA
 from drivegauge.sources.increments import UpsertTable
-from drivegauge.sources.uploads import Uploads
+from drivegauge.sources.uploads import UploadTable
 from drivegauge.streaming.job import StreamJob, once_per_batch
 
 
@@ -41,7 +41,7 @@ class QualityMonitor(_Monitor):
     key = "event_date"
 
     def totals(self, feed: DataFrame) -> DataFrame:
-        readings = Uploads.from_table(feed).readings()
+        readings = UploadTable(feed).readings()
         return running_scores_by(readings.withColumn(self.key, utc.date_of("event_ts")), [self.key])
 
 
