@@ -14,7 +14,7 @@ from drivegauge.plans import analysis, batch, dashboard, datasets, reports, scor
 from drivegauge.plans.late_data import apply_delivery
 from drivegauge.session import get_session
 from drivegauge.sources.feed import read_feed
-from drivegauge.sources.tables import write_table
+from drivegauge.sources.tables import save_and_reload
 from drivegauge.streaming.alerts import SlowWriteAlerts
 from drivegauge.streaming.ingest import CleanIngest
 from drivegauge.streaming.job import StreamJob
@@ -110,7 +110,7 @@ def _train(
 
 def _score(spark: SparkSession, source: str, output: str, models: str) -> int:
     """Clean a new batch and score it with saved detectors."""
-    return write_table(scoring.score_batch(read_feed(spark, source), models), output)
+    return save_and_reload(scoring.score_batch(read_feed(spark, source), models), output).count()
 
 
 def _stream(job_class: type[StreamJob]) -> Callable[..., None]:

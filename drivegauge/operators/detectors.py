@@ -51,8 +51,11 @@ class FittedDetectors:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save both models, in place of earlier ones."""
-        self.forest.save(spark, files.join(path, "forest"))
-        self.zscore.save(spark, files.join(path, "zscore"))
+        run_together(
+            spark,
+            lambda: self.forest.save(spark, files.join(path, "forest")),
+            lambda: self.zscore.save(spark, files.join(path, "zscore")),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedDetectors":

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drivegauge.functions.reshape import literal_array
 from drivegauge.operators.binning import SERIES, VALUE, coarse_cell, count_bins, fine_cell, stack
 from drivegauge.sources.scratch import materialize
 
@@ -41,8 +42,10 @@ class Histogram:
             pa.Table.from_pandas(chosen.assign(parent=chosen.index), preserve_index=False)
         )
         low, high = F.col("low"), F.col("high")
-        inside = self._values.join(F.broadcast(parents), [SERIES, "coarse"]).where(
-            F.col(VALUE).between(low, high)
+        inside = (
+            self._values.where(self._within_reach(chosen))
+            .join(F.broadcast(parents), [SERIES, "coarse"])
+            .where(F.col(VALUE).between(low, high))
         )
         if final_choice and chosen["size"].max() > fanout:
             inside = materialize(inside, "candidates")
@@ -51,6 +54,15 @@ class Histogram:
         finer = count_bins(inside, [SERIES, "coarse", "parent"], cell).drop("parent")
         self._bins = self._in_order(finer, self._bins.drop(index=labels))
 
+    def _within_reach(self, chosen: pd.DataFrame) -> Column:
+        """A cheap test that spares most values the join: are they amid their column's chosen bins?"""
+        by_series = chosen.groupby(SERIES)
+        limits = [
+            literal_array([bounds.get(at) for at in range(len(self._columns))], "double")
+            for bounds in (by_series["low"].min(), by_series["high"].max())
+        ]
+        return F.col(VALUE).between(*(F.get(limit, SERIES) for limit in limits))
+
     @staticmethod
     def _in_order(counted: DataFrame, *kept: pd.DataFrame) -> pd.DataFrame:
         bins = pd.concat([counted.toArrow().to_pandas(), *kept])

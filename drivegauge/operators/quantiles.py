@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivegauge.functions.numeric import finite, holds
@@ -36,12 +36,13 @@ def describe(
     if not percentiles or not all(0 <= fraction <= 1 for fraction in percentiles.values()):
         raise ValueError(f"Expected one or more fractions in 0..1, not {percentiles}")
     group = [*by, SERIES]
-    values = stack(df, columns, by)
+    values = counted = stack(df, columns, by)
     if not by:
+        # A null for each column, so that even an empty table describes them all.
         every_series = df.sparkSession.range(len(columns), numPartitions=1)
-        values = values.union(every_series.select(F.col("id").cast("int"), F.lit(None)))
+        counted = values.union(every_series.select(F.col("id").cast("int"), F.lit(None)))
 
-    targets = _first_targets(values, group, sorted(set(map(float, percentiles.values()))))
+    targets = _first_targets(counted, group, sorted(set(map(float, percentiles.values()))))
     targets, inside, largest = _match(values, targets, group)
     while largest > sort_limit:
         inside = materialize(inside, "candidates")
@@ -136,22 +137,11 @@ def _bin_with_rank(bins: DataFrame, group: list[str]) -> DataFrame:
 
 def _match(values: DataFrame, targets: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame, int]:
     """Save the targets. Returns them, the values inside the open ones, and the largest open size."""
-    measured = Observation()
-    largest = F.zeroifnull(F.max(F.when(_is_open(), F.col("size"))))
-    observed = targets.observe(
-        measured, largest.alias("largest"), joins.size_in_bytes(targets).alias("bytes")
-    )
-    saved = materialize(observed, "targets")
-    joined = joins.lookup(
-        values.where(F.col(VALUE).isNotNull()),
-        saved.where(_is_open()),
-        on,
-        spread_by=VALUE,
-        how="inner",
-        table_bytes=measured.get["bytes"],
-    )
-    inside = joined.where(F.col(VALUE).between(F.col("low"), F.col("high")))
-    return saved, inside, measured.get["largest"]
+    saved = materialize(targets, "targets")
+    opened = saved.where(_is_open())
+    largest, size = opened.agg(F.zeroifnull(F.max("size")), joins.size_in_bytes(opened)).first()
+    joined = joins.lookup(values, opened, on, spread_by=VALUE, how="inner", table_bytes=size)
+    return saved, joined.where(F.col(VALUE).between(F.col("low"), F.col("high"))), largest
 
 
 def _interpolate(targets: DataFrame, inside: DataFrame) -> DataFrame:

@@ -118,11 +118,9 @@ def mart_device_overview(enriched: DataFrame) -> DataFrame:
     require(enriched, ["detected_anomaly"], "call detect_anomalies first")
     measures = _means(enriched, *OVERVIEW_METRICS, "anomaly_score", "detected_anomaly")
     counts = [F.count(name).alias("row_count") for name in present(enriched, ["run_id"])]
-    return (
-        enriched.groupBy(present(enriched, ["device_id", *DEVICE_ATTRIBUTES]))
-        .agg(*measures, *counts)
-        .orderBy(F.desc("anomaly_rate"))
-    )
+    keys = present(enriched, ["device_id", *DEVICE_ATTRIBUTES])
+    # Most devices tie at a rate of 0. Sorting by the keys too lets Spark split them between tasks.
+    return enriched.groupBy(keys).agg(*measures, *counts).orderBy(F.desc("anomaly_rate"), *keys)
 
 
 def mart_anomaly_timeline(enriched: DataFrame) -> DataFrame:

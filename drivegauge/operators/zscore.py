@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivegauge.functions.numeric import exceeds, finite
+from drivegauge.operators.binning import SERIES, VALUE, stack
 from drivegauge.operators.features import DETECTOR_FEATURES
 from drivegauge.schema import present
 from drivegauge.sources import models
@@ -69,8 +70,16 @@ class ZScoreDetector:
         features = present(df, self.features)
         if not features:
             raise ValueError(f"The table has none of the features {list(self.features)}")
-        measured = df.agg(*map(_baseline, features)).first()
-        baselines = {name: Baseline(*values) for name, values in zip(features, measured)}
+        # Merging partial results leaves a constant column a deviation near, but not at, zero.
+        std = F.when(F.min(VALUE) < F.max(VALUE), F.nullifzero(F.stddev_samp(VALUE)))
+        # One aggregate per feature would be too wide for Spark to generate code for.
+        measured = (
+            stack(df, features)
+            .groupBy(SERIES)
+            .agg(F.count(VALUE), finite(F.avg(VALUE)), finite(std))
+        )
+        baselines = dict.fromkeys(features, Baseline(0, None, None))
+        baselines |= {features[at]: Baseline(*baseline) for at, *baseline in measured.collect()}
         return ZScoreModel(baselines, self.threshold)
 
     def fit_transform(self, df: DataFrame) -> DataFrame:
@@ -81,9 +90,3 @@ class ZScoreDetector:
 def farthest(zscores: Iterable[Column]) -> Column:
     """The largest absolute value among the non-null z-scores; null if there is none."""
     return F.array_max(F.array(*map(F.abs, zscores))).cast("double")
-
-
-def _baseline(name: str) -> Column:
-    # Merging partial results leaves a constant column a deviation near, but not at, zero.
-    std = F.when(F.min(name) < F.max(name), F.nullifzero(F.stddev_samp(name)))
-    return F.struct(F.count(name), finite(F.avg(name)), finite(std))

@@ -6,7 +6,7 @@ gives the detectors' repeated passes a columnar input, and is what a restart con
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,12 +90,14 @@ def run_fault_drill(
     job = _Job(spark, read_damaged, output, contamination, z_threshold, row_key=POSITION)
     job.outputs |= {name: files.join(output, name) for name in ("undamaged", "damaged")}
 
+    def export_input() -> int:
+        return job.export("undamaged", sound)
+
     def damage() -> int:
-        damaged = save_and_reload(corrupt(sound, seed), damaged_table)
-        return job.export("damaged", damaged)
+        return job.export("damaged", save_and_reload(corrupt(sound, seed), damaged_table))
 
     leading = [
-        Stage("export_input", [job.outputs["undamaged"]], partial(job.export, "undamaged", sound)),
+        Stage("export_input", [job.outputs["undamaged"]], export_input),
         Stage("corrupt_data", [damaged_table, job.outputs["damaged"]], damage),
     ]
     settings = {"source": files.fingerprint(spark, source), "seed": seed}
@@ -120,7 +122,7 @@ class _Job:
         self.detectors = Detectors.of(**self.settings, row_key=row_key)
         published = ("dq_scores", "cleaned", "labelled", "stage_metrics", "stage_audit", "models")
         self.outputs = {name: files.join(output, name) for name in published}
-        between_stages = ("cleaned", "features", "scored", "labelled")
+        between_stages = ("cleaned", "features", "scored")
         self.tables = {name: files.join(output, "stages", name) for name in between_stages}
 
     def run(
@@ -134,22 +136,24 @@ class _Job:
             Stage("clean_data", [tables["cleaned"], outputs["cleaned"]], self._clean),
             Stage("feature_engineering", [tables["features"]], self._add_features),
             Stage("anomaly_detection", [tables["scored"]], self._detect),
-            Stage("root_cause", [tables["labelled"], outputs["labelled"]], self._label),
+            Stage("root_cause", [outputs["labelled"]], self._label),
         ]
         settings = settings | self.settings
         records = run_stages(self.spark, stages, self.folder, settings, resume, stop_after)
         return self._report(records) if len(records) == len(stages) else None
 
-    def export(self, name: str, df: DataFrame) -> int:
-        """Save one of the outputs as header CSV and return its row count."""
-        return write_table(df, self.outputs[name], "csv")
+    def export(self, name: str, stored: DataFrame) -> int:
+        """Save a stored table as one of the CSV outputs, and return its row count."""
+        write_table(stored, self.outputs[name], "csv")
+        return stored.count()
 
     def _saved(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.tables[name])
 
     def _validate(self) -> int:
         raw = self._input()
-        self.export("dq_scores", QualityReport(raw, ignore=(ROW_ID, self.row_key)).scores())
+        scores = QualityReport(raw, ignore=(ROW_ID, self.row_key)).scores()
+        write_table(scores, self.outputs["dq_scores"], "csv")
         return raw.count()
 
     def _clean(self) -> int:
@@ -158,7 +162,7 @@ class _Job:
 
     def _add_features(self) -> int:
         features = build_features(self._saved("cleaned"), Frame(row_key=self.row_key))
-        return write_table(features, self.tables["features"])
+        return save_and_reload(features, self.tables["features"]).count()
 
     def _detect(self) -> int:
         store = partial(save_and_reload, path=self.tables["scored"])
@@ -167,21 +171,23 @@ class _Job:
         return detected.count()
 
     def _label(self) -> int:
+        return self.export("labelled", self._labelled)
+
+    @cached_property
+    def _labelled(self) -> DataFrame:
+        """Flags and labels are a cheap projection of the scored rows, so no second copy is kept."""
         fitted = FittedDetectors.load(self.spark, self.outputs["models"])
-        labelled = label_root_causes(fitted.flag(self._saved("scored")))
-        rows, _ = run_together(
-            self.spark,
-            partial(write_table, labelled, self.tables["labelled"]),
-            partial(self.export, "labelled", labelled),
-        )
-        return rows
+        return label_root_causes(fitted.flag(self._saved("scored")))
 
     def _report(self, records: list[StageRecord]) -> BatchResult:
         audit = audit_table(self.spark, records)
-        write_table(audit, self.outputs["stage_audit"])
-        self.export("stage_metrics", audit.select("stage", "seconds", F.col("row_count").alias("rows")))
-        scores = self.spark.read.csv(
-            self.outputs["dq_scores"], "component string, score double", header=True
+        metrics = audit.select("stage", "seconds", F.col("row_count").alias("rows"))
+        scores = self.spark.read.schema("component string, score double").option("header", True)
+        *_, components = run_together(
+            self.spark,
+            partial(write_table, audit, self.outputs["stage_audit"]),
+            partial(write_table, metrics, self.outputs["stage_metrics"], "csv"),
+            scores.csv(self.outputs["dq_scores"]).collect,
         )
-        overall = dict(scores.collect())["overall_dq_score"]
-        return BatchResult(self._saved("labelled"), records[-1].row_count, overall, records, self.outputs)
+        dq_score = dict(components)["overall_dq_score"]
+        return BatchResult(self._labelled, records[-1].row_count, dq_score, records, self.outputs)

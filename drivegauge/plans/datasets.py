@@ -36,7 +36,7 @@ def run_csv_ingest(spark: SparkSession, source: str, output: str) -> Ingested:
     ``source`` is a folder of the files, or a Parquet table of ``file_name`` and ``content``.
     """
     require_path(spark, source)
-    if files.count_matching(spark, source, "*.parquet"):
+    if str(source).endswith(".parquet") or files.count_matching(spark, source, "*.parquet"):
         uploads = UploadTable(read_table(spark, source))
     else:
         uploads = UploadFolder(spark, source)
@@ -50,4 +50,5 @@ def run_csv_ingest(spark: SparkSession, source: str, output: str) -> Ingested:
 def run_corrupt_dataset(spark: SparkSession, source: str, output: str, seed: int = 42) -> DamagedSet:
     """Export a repeatable dirty version of a sound table as header CSV, in place of an earlier one."""
     damaged = corrupt(coerce(read_feed(spark, source)), seed)
-    return DamagedSet(damaged, write_table(damaged, output, "csv"))
+    write_table(damaged, output, "csv")
+    return DamagedSet(damaged, damaged.count())

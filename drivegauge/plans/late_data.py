@@ -12,7 +12,7 @@ from drivegauge.operators import cleaning
 from drivegauge.operators.coercion import coerce
 from drivegauge.operators.root_cause import SLOW_WRITE_MS
 from drivegauge.operators.star import first_readings
-from drivegauge.schema import WRITE_LATENCY
+from drivegauge.schema import READING_KEY, ROW_ID, WRITE_LATENCY
 from drivegauge.sources import files
 from drivegauge.sources.feed import read_feed
 from drivegauge.sources.increments import AppendTable, UpsertTable
@@ -44,15 +44,14 @@ class CleanedReadings:
 
     def merge(self, delivery: DataFrame, source: str) -> None:
         """Add the delivery's rows whose keys are new, marked with the name ``source``."""
-        timed = coerce(delivery).where(F.isnotnull("event_ts"))
-        rows = cleaning.first_per_key(timed)
+        rows = coerce(delivery).where(F.isnotnull("event_ts"))
         if self.table.increments():
-            taken = self._saved_on(_days(timed)).select(
-                F.col("device_id").alias("taken_device"), F.col("event_ts").alias("taken_ts")
-            )
-            same_key = F.equal_null("device_id", "taken_device") & (rows.event_ts == taken.taken_ts)
-            rows = rows.join(taken, same_key, "left_anti")
-        repaired = cleaning.fill_categories(cleaning.clamp_ranges(rows))
+            # Saved keys enter without a row id, which sorts first. One shuffle thus removes both
+            # the repeats within the delivery and those of earlier ones.
+            taken = self._saved_on(_days(rows)).select(*READING_KEY)
+            rows = rows.unionByName(taken, allowMissingColumns=True)
+        new = cleaning.first_per_key(rows).where(F.isnotnull(ROW_ID))
+        repaired = cleaning.fill_categories(cleaning.clamp_ranges(new))
         self.table.write(repaired.select(F.lit(source).alias("source"), "*", _event_date()))
 
     def read(self, on_days_of: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 from typing import Any, Literal
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -57,8 +57,15 @@ def read_csv(
         # Left to guess the line ending, the parser rewrites carriage returns inside values.
         reader = reader.option("lineSep", "\n")
     text = reader.csv(str(path))
-    table = text.select([null_if_token(column(name)).alias(name) for name in text.columns])
-    return with_types(table, {field.name: field.dataType for field in schema or ()})
+    return from_csv_text(text, text.columns, schema or T.StructType())
+
+
+def from_csv_text(df: DataFrame, columns: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Give columns of CSV fields the types that ``schema`` declares, with null tokens as null."""
+    types = {field.name: field.dataType for field in schema if field.name in columns}
+    # A null token cannot be read as any other type, so only text needs the check.
+    text = [name for name in columns if types.get(name, T.StringType()) == T.StringType()]
+    return with_types(df.withColumns({name: null_if_token(column(name)) for name in text}), types)
 
 
 def require_path(spark: SparkSession, path: str) -> None:
@@ -103,8 +110,8 @@ def _convert(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
 
 def write_table(
     df: DataFrame, path: str, file_format: FileFormat = "parquet", partition_by: Sequence[str] = ()
-) -> int:
-    """Save a table as a folder of files, in place of an earlier copy, and return its row count.
+) -> None:
+    """Save a table as a folder of files, in place of an earlier copy.
 
     A path that holds anything but an earlier table is refused, so a mistyped one loses nothing.
     """
@@ -114,16 +121,13 @@ def write_table(
     if partition_by:
         # Few files per partition folder, while Spark still splits a folder that is very large.
         df = df.hint("rebalance", *partition_by)
-    written = Observation()
     (
-        df.observe(written, F.count("*").alias("rows"))
-        .write.format(file_format)
+        df.write.format(file_format)
         .options(**(_CSV_WRITE_OPTIONS if file_format == "csv" else {}))
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
         .save(str(path), mode="overwrite")
     )
-    return written.get["rows"]
 
 
 def save_and_reload(df: DataFrame, path: str) -> DataFrame:

@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drivegauge.functions.parsing import csv_fields, null_if_token
-from drivegauge.functions.reshape import as_rows
+from drivegauge.functions.reshape import as_rows, literal_array
 from drivegauge.operators.joins import lookup
 from drivegauge.schema import TELEMETRY_COLUMNS, TYPED_SCHEMA
 from drivegauge.sources.scratch import materialize
-from drivegauge.sources.tables import require_path, small_table, with_types
+from drivegauge.sources.tables import from_csv_text, require_path, small_table
 
-_LINE_BREAK = r"\r?\n"
-_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+LARGE_FILE_BYTES = 1 << 20
 
 
 class Uploads(ABC):
@@ -34,7 +33,7 @@ class Uploads(ABC):
 
     def header_mismatches(self) -> DataFrame:
         """Per file, the expected columns that it lacks and the unexpected ones that it has."""
-        expected = F.lit(list(TELEMETRY_COLUMNS))
+        expected = literal_array(TELEMETRY_COLUMNS, "string")
         differences = [
             ("missing", F.array_except(expected, "header")),
             ("extra", F.array_except("header", expected)),
@@ -50,7 +49,7 @@ class Uploads(ABC):
         adds the file's ``absent_columns`` and the line's ``extra_values``.
         """
         values = {
-            name: null_if_token(F.get("fields", F.col("layout.places")[at]))
+            name: F.get("fields", F.get("layout.places", at))
             for at, name in enumerate(TELEMETRY_COLUMNS)
         }
         if with_layout:
@@ -63,7 +62,7 @@ class Uploads(ABC):
             .where(~F.col("overlong"))
             .select("file_name", "line_no", *(value.alias(name) for name, value in values.items()))
         )
-        return with_types(text, {field.name: field.dataType for field in TYPED_SCHEMA})
+        return from_csv_text(text, TELEMETRY_COLUMNS, TYPED_SCHEMA)
 
     def overlong_lines(self) -> DataFrame:
         """The lines with more fields than their header, whose values cannot be placed."""
@@ -81,27 +80,16 @@ class UploadTable(Uploads):
     """Files held as rows of ``file_name`` and ``content``, in a table or a stream."""
 
     def __init__(self, contents: DataFrame):
-        header_line = F.regexp_extract("content", _FIRST_LINE, 1)
-        self._files = contents.withColumn("header", _names(header_line))
+        self._contents = contents
 
     def headers(self) -> DataFrame:
-        return self._files.select("file_name", "header")
+        return _with_header(self._contents).select("file_name", "header")
 
     def lines(self) -> DataFrame:
-        blank_start = F.regexp_extract("content", rf"\A(?:{_LINE_BREAK})*+", 0)
-        return (
-            self._files.select(
-                "file_name",
-                "content",
-                _layout().alias("layout"),
-                F.regexp_count(blank_start, F.lit("\n")).alias("header_at"),
-            )
-            .select("*", F.posexplode(F.split("content", _LINE_BREAK)).alias("at", "line"))
-            .where((F.col("at") > F.col("header_at")) & (F.col("line") != ""))
-            .select("file_name", "layout", (F.col("at") + 1).cast("long").alias("line_no"), "line")
-            # One file can hold most of the lines, and parsing costs far more than this shuffle.
-            .repartition("file_name", "line_no")
-        )
+        # Ordinary files are parsed where they are read. Only a large one's lines are spread out.
+        is_large = F.octet_length("content") > LARGE_FILE_BYTES
+        spread = _data_lines(self._contents.where(is_large)).repartition("file_name", "line_no")
+        return _data_lines(self._contents.where(~is_large)).union(spread)
 
 
 class UploadFolder(Uploads):
@@ -139,6 +127,28 @@ class UploadFolder(Uploads):
         )
 
 
+def _with_header(contents: DataFrame) -> DataFrame:
+    """Add the ``body`` from the header on, the empty lines ``skipped`` before it, and the ``header``."""
+    line_feed = F.lit("\n")
+    return (
+        contents.withColumn("text", F.replace("content", F.lit("\r\n"), line_feed))
+        .withColumn("body", F.ltrim("text", line_feed))
+        .withColumn("skipped", F.octet_length("text") - F.octet_length("body"))
+        .withColumn("header", _names(F.substring_index("body", "\n", 1)))
+    )
+
+
+def _data_lines(contents: DataFrame) -> DataFrame:
+    line_no = (F.col("skipped") + F.col("at") + 1).cast("long")
+    return (
+        _with_header(contents)
+        .select("file_name", "body", "skipped", _layout().alias("layout"))
+        .select("*", F.posexplode(F.split("body", "\n")).alias("at", "line"))
+        .where((F.col("at") > 0) & (F.col("line") != ""))
+        .select("file_name", "layout", line_no.alias("line_no"), "line")
+    )
+
+
 def _file_name(uri: str) -> Column:
     encoded = F.substring_index(uri, "/", -1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
@@ -150,7 +160,7 @@ def _names(header_line: Column) -> Column:
 
 def _layout() -> Column:
     """What a line needs to know of its ``header``. Places count from 0; an absent column has -1."""
-    header, expected = F.col("header"), F.lit(list(TELEMETRY_COLUMNS))
+    header, expected = F.col("header"), literal_array(TELEMETRY_COLUMNS, "string")
     places = F.transform(expected, lambda name: F.array_position(header, name).cast("int") - 1)
     return F.struct(
         F.size(header).alias("width"),

@@ -23,7 +23,7 @@ from drivegauge.plans.stages import Stage, run_stages
 from drivegauge.plans.warehouse import run_star_schema
 from drivegauge.queries import dashboards, inputs, jobs, quality
 from drivegauge.sources.feed import read_feed
-from drivegauge.sources.tables import read_csv, read_table, write_table
+from drivegauge.sources.tables import read_csv, read_table, save_and_reload, write_table
 from tests.support import assert_same_rows, records, session_settings, values
 
 
@@ -86,10 +86,10 @@ def test_the_audit_of_a_job_run_in_two_starts(spark, sample_dir):
 
 
 def test_only_complete_stages_of_the_same_run_are_skipped(spark, tmp_path):
-    stages = [
-        Stage(name, [str(tmp_path / name)], partial(write_table, spark.range(3), tmp_path / name))
-        for name in "abc"
-    ]
+    def save(name):
+        return save_and_reload(spark.range(3), tmp_path / name).count()
+
+    stages = [Stage(name, [str(tmp_path / name)], partial(save, name)) for name in "abc"]
 
     def attempts(settings=None, **options):
         return [r.attempt for r in run_stages(spark, stages, tmp_path, settings or {}, **options)]

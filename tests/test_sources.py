@@ -11,7 +11,7 @@ from drivegauge.functions.parsing import NULL_TOKENS
 from drivegauge.plans.datasets import run_csv_ingest
 from drivegauge.queries import inputs
 from drivegauge.schema import TYPED_SCHEMA
-from drivegauge.sources import scratch
+from drivegauge.sources import scratch, uploads
 from drivegauge.sources.increments import SNAPSHOT_EVERY, AppendTable, UpsertTable
 from drivegauge.sources.tables import read_csv, read_table, small_table, write_table
 from drivegauge.sources.uploads import UploadFolder, UploadTable
@@ -26,7 +26,7 @@ def test_any_text_survives_csv(spark, tmp_path):
     texts += [*pieces, "x" * 100_000]
     rows = typed_table(spark, [{"run_id": text, "soc_model": text} for text in texts])
     rows = rows.select("run_id", "row_id", "soc_model")
-    assert write_table(rows, tmp_path / "export", "csv") == len(texts)
+    write_table(rows, tmp_path / "export", "csv")
     assert_same_rows(read_csv(spark, tmp_path / "export", TYPED_SCHEMA), rows)
 
 
@@ -85,7 +85,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.new_folder(SimpleNamespace(conf={}, sparkContext=cluster), "rows")
 
 
-def test_a_folder_of_uploads_reads_like_a_table_of_them(spark, awkward_dir, tmp_path):
+def test_a_folder_of_uploads_reads_like_a_table_of_them(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "LARGE_FILE_BYTES", 50_000)
     contents = inputs.uploaded_files(spark, awkward_dir)
     for name, content in contents.collect():
         (tmp_path / name).write_bytes(content.encode())
