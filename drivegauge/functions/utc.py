@@ -18,7 +18,7 @@ def floor_to(value: Column, step: int) -> Column:
 
 def floor_div(value: Column, step: int) -> Column:
     """``floor(value / step)`` in integer arithmetic, exact over the whole 64-bit range."""
-    return F.call_function("div", floor_to(value, step), F.lit(step))
+    return F.call_function("div", value, F.lit(step)) - (value % step < 0).cast("int")
 
 
 def hour_start(instant: Column | str) -> Column:

@@ -10,6 +10,7 @@ from drivegauge.functions.numeric import rounded_percent
 from drivegauge.functions.reshape import as_rows
 from drivegauge.operators.features import DETECTOR_FEATURES
 from drivegauge.operators.forest import ForestModel, IsolationForest
+from drivegauge.operators.root_cause import LABEL, is_slow
 from drivegauge.operators.zscore import ZScoreDetector, ZScoreModel
 from drivegauge.schema import ROW_ID, column, present, require
 from drivegauge.session import run_together
@@ -155,6 +156,15 @@ def detector_comparison(detected: DataFrame) -> DataFrame:
     )
 
 
+def detector_agreement(enriched: DataFrame) -> DataFrame:
+    """Rows and slow writes for each combination of verdicts, to show what only one detector finds."""
+    verdicts = {name: flag for name, flag in COMPARED_FLAGS.items() if name != "combined"}
+    require(enriched, [*verdicts.values(), LABEL], "call enrich first")
+    return enriched.groupBy(*(F.col(flag).alias(name) for name, flag in verdicts.items())).agg(
+        F.count("*").alias("row_count"), F.count_if(is_slow()).alias("slow_rows")
+    )
+
+
 def score_statistics(detected: DataFrame) -> DataFrame:
     """One row: the mean and maximum of both detectors' scores, to three decimals."""
     scores = ["anomaly_score", "mz_max_zscore"]

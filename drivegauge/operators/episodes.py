@@ -1,100 +1,72 @@
-"""Incidents: a device's consecutive slow writes, taken together."""
+"""Stretches of a device's history: incidents, stuck sensors and periods on one storage tier."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivegauge.functions.numeric import holds
 from drivegauge.functions.utc import SECOND
-from drivegauge.operators.blocks import BLOCK, BLOCK_ROWS, IS_CONTEXT, ordered_blocks
+from drivegauge.operators.blocks import BLOCK_ROWS
+from drivegauge.operators.quality_rules import VALID_STORAGE_TIERS
 from drivegauge.operators.root_cause import LABEL, SLOW_CAUSES, is_slow
-from drivegauge.schema import READING_KEY, ROW_ID, WRITE_LATENCY, require
+from drivegauge.operators.streaks import Previous, Total, streaks
+from drivegauge.schema import WRITE_LATENCY, require
 
 
 def slow_write_episodes(
-    labelled: DataFrame,
-    max_gap_seconds: int = 600,
-    row_key: str = ROW_ID,
-    block_rows: int = BLOCK_ROWS,
+    labelled: DataFrame, max_gap_seconds: int = 600, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """One row per unbroken run of slow writes on a device, with its length, peak and main cause.
 
-    A normal reading or a pause of more than ``max_gap_seconds`` ends an episode. Rows without a
-    device, time or write latency are ignored. Equally frequent causes go by rule priority.
-
-    Episodes are found in even blocks of the sorted table and those cut by a block's edge are joined
-    afterwards, so neither a busy device nor an endless episode ends up in one task.
+    A normal reading or a pause of more than ``max_gap_seconds`` ends an episode, while a reading
+    without a write latency is ignored. Equally frequent causes go by rule priority.
     """
     require(labelled, [LABEL], "call label_root_causes first")
-    usable = labelled.select(*READING_KEY, row_key, WRITE_LATENCY, LABEL).where(
-        F.isnotnull("device_id") & F.isnotnull("event_ts") & F.isnotnull(WRITE_LATENCY)
-    )
-    blocks = ordered_blocks(usable, [*READING_KEY, row_key], 1, block_rows)
-    episodes = _join_pieces(_pieces(blocks, max_gap_seconds, row_key))
-    votes = F.array(*SLOW_CAUSES)
-    winner = F.array_position(votes, F.array_max(votes)).cast("int")
-    return episodes.select(
-        "first_row_id",
-        "device_id",
-        "started_at",
-        "ended_at",
-        sum(F.col(cause) for cause in SLOW_CAUSES).alias("row_count"),
-        "peak_latency",
-        F.element_at(F.lit(list(SLOW_CAUSES)), winner).alias("main_cause"),
-    )
 
+    def soon_after(previous: Previous) -> Column:
+        time = F.unix_micros("event_ts")
+        return time - previous(time) <= max_gap_seconds * SECOND
 
-def _pieces(blocks: DataFrame, max_gap_seconds: int, row_key: str) -> DataFrame:
-    """The part of each episode within each block. It has no ``first_row_id`` if it began earlier."""
-    ordered = Window.partitionBy(BLOCK).orderBy(*READING_KEY, row_key)
-    time = F.unix_micros("event_ts")
-    continues = holds(
-        F.lag(is_slow()).over(ordered)
-        & (F.lag("device_id").over(ordered) == F.col("device_id"))
-        & (time - F.lag(time).over(ordered) <= max_gap_seconds * SECOND)
-    )
-    opens = is_slow() & ~continues & ~F.col(IS_CONTEXT)
+    totals = {"peak_latency": Total(F.max(WRITE_LATENCY), F.max)}
+    totals |= {cause: Total(F.count_if(F.col(LABEL) == cause), F.sum) for cause in SLOW_CAUSES}
+    measured = labelled.where(F.isnotnull(WRITE_LATENCY))
+    votes = F.array(*SLOW_CAUSES)
+    winner = F.array_position(votes, F.array_max(votes)).cast("int")
     return (
-        blocks.withColumns(
-            {
-                "opening_row": F.when(opens, F.col(row_key)),
-                "ends_block": F.lead(row_key).over(ordered).isNull(),
-            }
-        )
-        .withColumn("first_row_id", _carried_forward("opening_row", ordered))
-        .where(is_slow() & ~F.col(IS_CONTEXT))
-        .groupBy(BLOCK, "device_id", "first_row_id")
-        .agg(
-            F.min("event_ts").alias("started_at"),
-            F.max("event_ts").alias("ended_at"),
-            F.max(WRITE_LATENCY).alias("peak_latency"),
-            F.bool_or("ends_block").alias("ends_block"),
-            *(F.count_if(F.col(LABEL) == cause).alias(cause) for cause in SLOW_CAUSES),
-        )
+        streaks(measured, soon_after, totals, member=is_slow(), block_rows=block_rows)
+        .withColumn("main_cause", F.element_at(F.lit(list(SLOW_CAUSES)), winner))
+        .drop(*SLOW_CAUSES)
     )
 
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Merge the pieces of each episode.
+def stuck_sensors(
+    readings: DataFrame,
+    metric: str = WRITE_LATENCY,
+    min_rows: int = 5,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Stretches in which a device keeps reporting the very same value of a metric.
 
-    Only pieces at a block's edge, at most two per block, have to meet. Every other piece is a whole
-    episode and gets a partition key of its own.
+    Such values pass every range rule while they hide real incidents. Zeros, which an idle drive
+    reports rightly, and mere copies of one reading do not count.
     """
-    whole = F.when(~F.col("ends_block"), F.col("first_row_id"))
-    neighbours = Window.partitionBy("device_id", "whole").orderBy(
-        BLOCK, F.asc_nulls_first("first_row_id")
-    )
-    return (
-        pieces.withColumn("whole", whole)
-        .withColumn("first_row_id", _carried_forward("first_row_id", neighbours))
-        .groupBy("device_id", "whole", "first_row_id")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.max("peak_latency").alias("peak_latency"),
-            *(F.sum(cause).alias(cause) for cause in SLOW_CAUSES),
-        )
-    )
+    unchanged = _unchanged(readings.where(F.isnotnull(metric)), metric, min_rows, block_rows)
+    return unchanged.where((F.col(metric) != 0) & (F.col("started_at") < F.col("ended_at")))
 
 
-def _carried_forward(name: str, ordered: WindowSpec) -> Column:
-    return F.last(name, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+def tier_history(
+    readings: DataFrame, tiers: Collection[str] = VALID_STORAGE_TIERS, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Each period that a device spent on one storage tier. Invalid tiers are ignored as noise."""
+    valid = readings.where(F.col("storage_tier").isin(*tiers))
+    return _unchanged(valid, "storage_tier", 1, block_rows)
+
+
+def _unchanged(readings: DataFrame, name: str, min_rows: int, block_rows: int) -> DataFrame:
+    return streaks(
+        readings,
+        continues=lambda previous: previous(name) == F.col(name),
+        totals={name: Total(F.max(name), F.max)},
+        min_rows=min_rows,
+        block_rows=block_rows,
+    )

@@ -85,8 +85,9 @@ def flag_heatmap(enriched: DataFrame) -> DataFrame:
 
 
 def flag_grid(enriched: DataFrame, flag: str) -> DataFrame:
-    """One flag's rate as a matrix to draw: a row per root cause and a column per hour of the day."""
-    return _by_hour_of_day(enriched).groupBy(LABEL).pivot("hour_of_day", _HOURS).agg(share(flag))
+    """One flag's rate as a matrix: a row per root cause, and columns ``hour_00`` to ``hour_23``."""
+    grid = _by_hour_of_day(enriched).groupBy(LABEL).pivot("hour_of_day", _HOURS).agg(share(flag))
+    return grid.toDF(LABEL, *(f"hour_{hour:02}" for hour in _HOURS))
 
 
 def timeline_panel(timeline: DataFrame) -> DataFrame:

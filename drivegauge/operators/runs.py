@@ -1,8 +1,9 @@
-"""Attaching what was under test, from the table of test runs, which has one row per run."""
+"""Relating readings to the table of test runs, which has one row per run."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from drivegauge.operators.joins import lookup
 from drivegauge.schema import ROW_ID
@@ -19,3 +20,25 @@ def readings_with_run_details(
     """Add run details to single readings, of which one run may have a very large share."""
     known_runs = runs.select("run_id", *details).dropna(subset="run_id")
     return lookup(readings, known_runs, ["run_id"], spread_by=row_key)
+
+
+def run_coverage(readings: DataFrame, runs: DataFrame, row_key: str = ROW_ID) -> DataFrame:
+    """Per run id on either side, how well the readings and the table of runs agree.
+
+    ``status`` is null and ``is_known`` false for an id that only readings have, and ``row_count``
+    is 0 for a run that never reported. ``early_rows`` and ``late_rows`` lie outside the run's times.
+    """
+    spanned = readings_with_run_details(
+        readings.select(row_key, "run_id", "event_ts"), runs, ["started_at", "ended_at"], row_key
+    )
+    counts = {
+        "row_count": F.count("*"),
+        "early_rows": F.count_if(F.col("event_ts") < F.col("started_at")),
+        "late_rows": F.count_if(F.col("event_ts") > F.col("ended_at")),
+    }
+    per_run = spanned.groupBy("run_id").agg(*(count.alias(name) for name, count in counts.items()))
+    return (
+        runs.select("run_id", "status", F.lit(True).alias("is_known"))
+        .join(per_run, "run_id", "full")
+        .fillna({"is_known": False} | dict.fromkeys(counts, 0))
+    )

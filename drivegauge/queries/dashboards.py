@@ -105,3 +105,15 @@ FLAG_HEATMAP_SQL = f"""
         avg(latency_trend_flag::INT) AS latency_trend_rate
     FROM grid LEFT JOIN timed USING (root_cause_label, hour_of_day)
     GROUP BY root_cause_label, hour_of_day"""
+
+
+def latency_spike_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spike rates of ``flag_heatmap`` as a matrix, with one column for each hour."""
+    return panels.flag_grid(_flagged(spark, data_dir), "latency_spike")
+
+
+_HOUR_COLUMNS = ", ".join(
+    f"max(latency_spike_rate) FILTER (hour_of_day = {hour}) AS hour_{hour:02}" for hour in range(24)
+)
+LATENCY_SPIKE_GRID_SQL = f"""
+    SELECT root_cause_label, {_HOUR_COLUMNS} FROM ({FLAG_HEATMAP_SQL}) GROUP BY root_cause_label"""

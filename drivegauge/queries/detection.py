@@ -6,6 +6,7 @@ from drivegauge.operators import detectors
 from drivegauge.operators.features import DETECTOR_FEATURES
 from drivegauge.operators.forest import IsolationForest
 from drivegauge.operators.imputation import fill_with_medians
+from drivegauge.operators.root_cause import LABEL
 from drivegauge.operators.timeseries import build_features
 from drivegauge.operators.zscore import ZScoreDetector
 from drivegauge.plans import scoring
@@ -97,6 +98,12 @@ def detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectors.detector_comparison(enrich(inputs.readings(spark, data_dir), flags))
 
 
+def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the rules, the forest and the z-scores agree, and which slow writes all three miss."""
+    columns = [*detectors.COMPARED_FLAGS.values(), LABEL]
+    return detectors.detector_agreement(enrich(inputs.readings(spark, data_dir), columns))
+
+
 def score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and maximum of both detectors' scores, as a quick check on a run."""
     return detectors.score_statistics(detect_anomalies(spark, data_dir))

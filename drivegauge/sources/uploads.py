@@ -88,8 +88,9 @@ class UploadTable(Uploads):
     def lines(self) -> DataFrame:
         # Ordinary files are parsed where they are read. Only a large one's lines are spread out.
         is_large = F.octet_length("content") > LARGE_FILE_BYTES
-        spread = _data_lines(self._contents.where(is_large)).repartition("file_name", "line_no")
-        return _data_lines(self._contents.where(~is_large)).union(spread)
+        tasks = int(self._contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordinary, large = (_data_lines(self._contents.where(size)) for size in (~is_large, is_large))
+        return ordinary.union(large.repartition(tasks, "file_name", "line_no"))
 
 
 class UploadFolder(Uploads):

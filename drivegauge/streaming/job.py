@@ -1,13 +1,15 @@
 """What all stream jobs share: a landing folder in, saved progress, and a table out."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from drivegauge.schema import RAW_SCHEMA
+from drivegauge.session import session_settings
 from drivegauge.sources import files
 from drivegauge.sources.increments import AppendTable
 
@@ -20,7 +22,8 @@ class StreamJob(ABC):
     too often, and one reading from 2088 would make every later row late.
     """
 
-    input_schema: T.StructType = RAW_SCHEMA
+    input_schema: ClassVar[T.StructType] = RAW_SCHEMA
+    stream_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -35,12 +38,10 @@ class StreamJob(ABC):
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.writer(reader.parquet(str(landing)))
-            .option("checkpointLocation", files.join(self.output, "progress"))
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.writer(reader.parquet(str(landing))).trigger(**trigger)
+        # A stream runs on its own copy of the session's settings, taken as it starts.
+        with session_settings(self.spark, self.stream_settings):
+            return writer.start(checkpointLocation=files.join(self.output, "progress"))
 
     @abstractmethod
     def writer(self, feed: DataFrame) -> DataStreamWriter:

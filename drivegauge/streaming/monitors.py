@@ -16,6 +16,8 @@ from drivegauge.streaming.job import StreamJob, once_per_batch
 
 
 class _Monitor(StreamJob):
+    # Each shuffle partition is a state store that every batch has to commit, and the state is tiny.
+    stream_settings = {"spark.sql.shuffle.partitions": "4"}
     key: str
 
     def __init__(self, spark: SparkSession, output: str):

@@ -22,9 +22,10 @@ from drivegauge.plans.reports import run_profile
 from drivegauge.plans.stages import Stage, run_stages
 from drivegauge.plans.warehouse import run_star_schema
 from drivegauge.queries import dashboards, inputs, jobs, quality
+from drivegauge.session import session_settings
 from drivegauge.sources.feed import read_feed
 from drivegauge.sources.tables import read_csv, read_table, save_and_reload, write_table
-from tests.support import assert_same_rows, records, session_settings, values
+from tests.support import assert_same_rows, records, values
 
 
 def composed(raw, **settings):

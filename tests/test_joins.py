@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from drivegauge.operators import joins
-from tests.support import plan_of, session_settings
+from drivegauge.session import session_settings
+from tests.support import plan_of
 
 SHUFFLE_ONLY = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

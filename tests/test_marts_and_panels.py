@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from drivegauge.operators import panels, star
+from drivegauge.operators import star
+from drivegauge.operators.detectors import COMPARED_FLAGS
 from drivegauge.plans.enrichment import enrich
 from drivegauge.queries import causes, dashboards, detection, features, inputs, warehouse
 from drivegauge.schema import DEVICE_ATTRIBUTES, WRITE_LATENCY
@@ -140,7 +141,9 @@ def test_score_boxes(spark, awkward_dir, rows, query, key):
     assert_table(query(spark, awkward_dir), rows.groupby(key)["anomaly_score"].apply(box).unstack())
 
 
-def test_flag_grid(enriched, rows):
-    timed = rows.dropna(subset="event_ts").assign(hour=lambda local: local["event_ts"].dt.hour)
-    grid = timed.pivot_table("latency_spike", "root_cause_label", "hour").reindex(columns=range(24))
-    assert_table(panels.flag_grid(enriched, "latency_spike"), grid.set_axis([*map(str, grid)], axis=1))
+def test_detector_agreement(spark, awkward_dir, rows):
+    verdicts = rows.rename(columns={flag: name for name, flag in COMPARED_FLAGS.items()})
+    expected = verdicts.groupby(["rule_based", "isolation_forest", "multivariate_z"]).agg(
+        row_count=(WRITE_LATENCY, "size"), slow_rows=(WRITE_LATENCY, lambda ms: (ms > 80).sum())
+    )
+    assert_table(detection.detector_agreement(spark, awkward_dir), expected)

@@ -11,11 +11,12 @@ from drivegauge.functions.parsing import NULL_TOKENS
 from drivegauge.plans.datasets import run_csv_ingest
 from drivegauge.queries import inputs
 from drivegauge.schema import TYPED_SCHEMA
+from drivegauge.session import session_settings
 from drivegauge.sources import scratch, uploads
 from drivegauge.sources.increments import SNAPSHOT_EVERY, AppendTable, UpsertTable
 from drivegauge.sources.tables import read_csv, read_table, small_table, write_table
 from drivegauge.sources.uploads import UploadFolder, UploadTable
-from tests.support import assert_same_rows, records, session_settings, typed_table, values
+from tests.support import assert_same_rows, records, typed_table, values
 
 
 def test_any_text_survives_csv(spark, tmp_path):

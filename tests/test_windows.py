@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from drivegauge.operators import timeseries
 from drivegauge.operators.blocks import BLOCK, IS_CONTEXT, ordered_blocks
-from drivegauge.operators.episodes import slow_write_episodes
+from drivegauge.operators.episodes import slow_write_episodes, stuck_sensors, tier_history
 from drivegauge.operators.rolling import DEVICE_BY_TIME, FLEET_BY_ARRIVAL, FLEET_BY_TIME, Frame
 from drivegauge.operators.root_cause import label_root_causes
 from drivegauge.operators.time_frames import add_recent_latency
-from drivegauge.queries import causes, inputs
+from drivegauge.queries import causes, fleet, inputs
 from drivegauge.schema import WRITE_LATENCY
 from tests.support import assert_same_rows, at, frame, records, run_sql, typed_table, values
 
@@ -132,6 +132,18 @@ def test_episodes_do_not_depend_on_block_edges(spark, awkward_dir):
     assert_same_rows(slow_write_episodes(labelled, block_rows=11), expected)
 
 
+def test_tier_periods_do_not_depend_on_block_edges(spark, awkward_dir):
+    history = tier_history(inputs.readings(spark, awkward_dir), block_rows=11)
+    assert_same_rows(history, run_sql(fleet.DEVICE_TIER_HISTORY_SQL, awkward_dir))
+
+
+def test_a_stuck_stretch_is_found_even_if_each_block_holds_too_little_of_it(spark):
+    series = [1] + [7.5] * 4 + [2] + [7.5] * 3 + [None] + [7.5] * 2 + [0] * 9
+    stuck = stuck_sensors(latencies(spark, series), block_rows=3)
+    assert stuck.select("first_row_id", "row_count", WRITE_LATENCY).collect() == [(6, 5, 7.5)]
+    assert stuck_sensors(latencies(spark, [7.5] * 9, step=0)).count() == 0
+
+
 def test_one_episode_can_span_many_blocks(spark):
     labelled = label_root_causes(latencies(spark, [10] + [90] * 200 + [None, 95, 80, 81], step=300))
     found = records(slow_write_episodes(labelled, block_rows=7), "first_row_id")
