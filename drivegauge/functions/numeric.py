@@ -6,14 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for infinities and for NaN, which Spark orders above infinity; null for null."""
-    return F.abs(value) < math.inf
-
-
 def finite(value: Column) -> Column:
-    """The value, with NaN and infinities turned to null."""
-    return F.when(is_finite(value), value)
+    """The value, with null for infinities and for NaN, which Spark orders above infinity."""
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -55,6 +55,6 @@ def coarse_cell() -> Column:
 
 
 def fine_cell(low: Column, high: Column, size: Column, fanout: int) -> Column:
-    """A cell within a bin: one per value if it has at most ``fanout``, else that many even steps."""
+    """A cell within a bin: one per value if it has at most ``fanout``, else that many steps."""
     value = F.col(VALUE)
     return F.when(size <= fanout, value).otherwise(F.floor((value - low) / (high - low) * fanout))

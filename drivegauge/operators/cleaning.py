@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from drivegauge.operators.coercion import coerce
 from drivegauge.operators.joins import salted_join
-from drivegauge.schema import DEVICE_ATTRIBUTES, READING_KEY, ROW_ID, WRITE_LATENCY, present, require
+from drivegauge.schema import (
+    DEVICE_ATTRIBUTES,
+    READING_KEY,
+    ROW_ID,
+    WRITE_LATENCY,
+    present,
+    require,
+)
 
 # Limits that cleaning pulls values back to, as (lowest, highest); None leaves a side open.
 CLAMP_RANGES = {

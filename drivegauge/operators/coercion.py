@@ -13,7 +13,8 @@ def coerce(df: DataFrame, numeric_columns: Iterable[str] = METRICS) -> DataFrame
     """Make the metrics finite doubles and ``event_ts`` an instant, with null for what is neither.
 
     It takes text and typed columns alike and skips absent ones. Implausible values stay. The other
-    operators expect their input to have passed through here, so that null is the only missing value.
+    operators expect their input to have passed through here, so that null is the only missing
+    value.
     """
     types = dict.fromkeys(numeric_columns, T.DoubleType()) | {"event_ts": T.TimestampType()}
     return with_types(df, types)

@@ -17,7 +17,13 @@ from drivegauge.session import run_together
 from drivegauge.sources import files
 from drivegauge.sources.scratch import materialize
 
-DETECTOR_COLUMNS = ("anomaly_score", "if_anomaly", "mz_max_zscore", "mz_anomaly", "detected_anomaly")
+DETECTOR_COLUMNS = (
+    "anomaly_score",
+    "if_anomaly",
+    "mz_max_zscore",
+    "mz_anomaly",
+    "detected_anomaly",
+)
 
 # The flag behind each detector's name in a comparison.
 COMPARED_FLAGS = {
@@ -106,7 +112,8 @@ class Detectors:
     ) -> tuple[FittedDetectors, DataFrame]:
         """Fit both on a stored table; returns the models and the table with ``DETECTOR_COLUMNS``.
 
-        The forest's cut-off needs all scores first, so the scored rows are saved once, by ``store``.
+        The forest's cut-off needs all scores first, so the scored rows are saved once, by
+        ``store``.
         """
         fits = (lambda: self.forest.grow(stored), lambda: self.zscore.fit(stored))
         forest, zscore = run_together(stored.sparkSession, *fits)
@@ -126,7 +133,11 @@ def detect_anomalies(
     keep = df.columns if keep is None else list(keep)
     spent = [name for name in present(df, detectors.inputs) if name not in keep]
     stored = materialize(df.select(*map(column, keep), *spent), "features")
-    _, flagged = detectors.fit_and_score(stored, lambda rows: materialize(rows.drop(*spent), "scored"))
+
+    def store(scored: DataFrame) -> DataFrame:
+        return materialize(scored.drop(*spent), "scored")
+
+    _, flagged = detectors.fit_and_score(stored, store)
     return flagged
 
 
@@ -157,7 +168,7 @@ def detector_comparison(detected: DataFrame) -> DataFrame:
 
 
 def detector_agreement(enriched: DataFrame) -> DataFrame:
-    """Rows and slow writes for each combination of verdicts, to show what only one detector finds."""
+    """Rows and slow writes per combination of verdicts, to show what only one detector finds."""
     verdicts = {name: flag for name, flag in COMPARED_FLAGS.items() if name != "combined"}
     require(enriched, [*verdicts.values(), LABEL], "call enrich first")
     return enriched.groupBy(*(F.col(flag).alias(name) for name, flag in verdicts.items())).agg(

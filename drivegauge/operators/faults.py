@@ -68,15 +68,16 @@ def inject_nulls(
 
 def inject_bad_values(df: DataFrame, seed: int = 42, row_key: str = ROW_ID) -> DataFrame:
     """Turn the table to text, put ``NON_NUMBERS`` into each metric, then apply ``VALUE_FAULTS``."""
-    text = df.withColumns({field.name: _as_text(field) for field in df.schema if field.name != row_key})
-    tokens = [Fault("unreadable", name, NON_NUMBER_SHARE, NON_NUMBERS) for name in present(df, METRICS)]
+    text = df.withColumns({field.name: _as_text(field) for field in df.drop(row_key).schema})
+    metrics = present(df, METRICS)
+    tokens = [Fault("unreadable", name, NON_NUMBER_SHARE, NON_NUMBERS) for name in metrics]
     return in_feed_order(apply_faults(text, [*tokens, *VALUE_FAULTS], seed, row_key))
 
 
 def apply_faults(
     df: DataFrame, faults: Sequence[Fault], seed: int = 42, row_key: str = ROW_ID
 ) -> DataFrame:
-    """Apply faults in one projection. Each draws its own rows, and later ones overwrite earlier ones.
+    """Apply faults in one projection. Each draws its own rows, and the last to hit a cell wins.
 
     A column that ``df`` lacks is added, and is null wherever no fault strikes.
     """
@@ -95,7 +96,8 @@ def duplicate_and_shuffle(
 ) -> DataFrame:
     """Add one copy each of ``share`` of the rows, then number all rows in a random order.
 
-    Adds ``position``, from 0 without gaps, and ``is_copy``. A copy keeps its original's ``row_key``.
+    Adds ``position``, from 0 without gaps, and ``is_copy``. A copy keeps its original's
+    ``row_key``.
     """
     sampler = RowSampler(df, seed, row_key)
     copies = round(Fraction(str(share)) * sampler.rows)

@@ -1,9 +1,9 @@
 """A distributed isolation forest.
 
 Spark draws each tree's sample from the whole table and grows the trees side by side. The finished
-forest has a fixed maximum size and travels to the executors, which score their rows in Arrow batches
-without a shuffle. All draws are hashes of the seed and the row key, so neither partitioning nor a
-retried task changes a tree or a score.
+forest has a fixed maximum size and travels to the executors, which score their rows in Arrow
+batches without a shuffle. All draws are hashes of the seed and the row key, so neither partitioning
+nor a retried task changes a tree or a score.
 """
 
 import math
@@ -41,7 +41,7 @@ class Forest:
     medians: Mapping[str, float]
 
     def score(self, df: DataFrame, fills: Mapping[str, float] | None = None) -> DataFrame:
-        """Add ``anomaly_score`` in (0, 1], higher being more anomalous. This also works on a stream.
+        """Add ``anomaly_score`` in (0, 1], higher being more anomalous, to a table or a stream.
 
         For scoring only, null features take ``fills`` or else the training medians.
         """
@@ -145,10 +145,11 @@ class IsolationForest:
     def fit(self, df: DataFrame) -> ForestModel:
         """Grow the forest and set its cut-off."""
         forest = self.grow(df)
-        return self.calibrate(forest, materialize(forest.score(df).select("anomaly_score"), "scores"))
+        scores = materialize(forest.score(df).select("anomaly_score"), "scores")
+        return self.calibrate(forest, scores)
 
     def fit_transform(self, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-        """Fit on a table and add ``anomaly_score`` and ``if_anomaly`` to it, or to its columns ``keep``."""
+        """Fit on a table; return it, or its columns ``keep``, with the score and the flag."""
         forest = self.grow(df)
         spent = [] if keep is None else [name for name in df.columns if name not in keep]
         scored = materialize(forest.score(df).drop(*spent), "scored")
@@ -167,7 +168,7 @@ class IsolationForest:
             self._candidates(points, rows)
             .repartitionById(tasks, "tree_id")
             .groupBy("tree_id")
-            .applyInArrow(self._tree_grower(list(medians), min(rows, self.sample_size)), _NODE_SCHEMA)
+            .applyInArrow(self._tree_grower(list(medians)), _NODE_SCHEMA)
         )
         return Forest(nodes.toArrow(), medians)
 
@@ -192,14 +193,16 @@ class IsolationForest:
             .where(F.col("_draw") < per_tree / pool_rows)
         )
 
-    def _tree_grower(self, features: list[str], size: int) -> Callable[[pa.Table], pa.Table]:
-        row_key, entropy = self.row_key, abs(salt(self.seed, "tree splits"))
+    def _tree_grower(self, features: list[str]) -> Callable[[pa.Table], pa.Table]:
+        # The task must not capture ``self``, whose class an executor may be unable to import.
+        row_key, size, entropy = self.row_key, self.sample_size, abs(salt(self.seed, "tree splits"))
 
         def grow_tree(candidates: pa.Table) -> pa.Table:
             tree = candidates["tree_id"][0].as_py()
             drawn = candidates.sort_by([("_draw", "ascending"), (row_key, "ascending")])[:size]
             sample = np.array([drawn[name] for name in features]).reshape(-1, len(drawn)).T
-            node, place, split, rows = zip(*trees.grow(sample, np.random.default_rng([entropy, tree])))
+            rng = np.random.default_rng([entropy, tree])
+            node, place, split, rows = zip(*trees.grow(sample, rng))
             names = [None if at is None else features[at] for at in place]
             return pa.table(
                 {

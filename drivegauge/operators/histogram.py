@@ -42,6 +42,7 @@ class Histogram:
             pa.Table.from_pandas(chosen.assign(parent=chosen.index), preserve_index=False)
         )
         low, high = F.col("low"), F.col("high")
+        # Safe to broadcast: callers choose a few bins per column, however many rows there are.
         inside = (
             self._values.where(self._within_reach(chosen))
             .join(F.broadcast(parents), [SERIES, "coarse"])
@@ -55,7 +56,7 @@ class Histogram:
         self._bins = self._in_order(finer, self._bins.drop(index=labels))
 
     def _within_reach(self, chosen: pd.DataFrame) -> Column:
-        """A cheap test that spares most values the join: are they amid their column's chosen bins?"""
+        """Whether a value lies amid its column's chosen bins. It spares most values the join."""
         by_series = chosen.groupby(SERIES)
         limits = [
             literal_array([bounds.get(at) for at in range(len(self._columns))], "double")

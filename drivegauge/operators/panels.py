@@ -43,7 +43,7 @@ def latency_vs_iops(enriched: DataFrame) -> DataFrame:
 
 
 def soc_breakdown(overview: DataFrame) -> DataFrame:
-    """Chips compared over the device overview, in which a quiet device weighs as much as a busy one."""
+    """Chips compared over the device overview, where every device weighs the same."""
     return _breakdown(overview, "soc_model", WRITE_LATENCY, "total_iops")
 
 
@@ -66,7 +66,7 @@ def cause_box(enriched: DataFrame, score: str = "anomaly_score") -> DataFrame:
 
 
 def flag_heatmap(enriched: DataFrame) -> DataFrame:
-    """The rates of latency spikes and rising trends for each root cause and all 24 hours of the day."""
+    """The rates of latency spikes and rising trends per root cause, for all 24 hours of the day."""
     cells = _by_hour_of_day(enriched).groupBy(LABEL, "hour_of_day").agg(
         F.struct(
             F.count("*").alias("row_count"),

@@ -38,7 +38,12 @@ CORRELATED_COLUMNS = (
     "total_iops",
 )
 GROUP_KEYS = ("device_name", "soc_model", "storage_tier")
-GROUP_MEASURES = ("total_iops", "latency_read_p99_ms", "latency_write_p99_ms", "write_amplification")
+GROUP_MEASURES = (
+    "total_iops",
+    "latency_read_p99_ms",
+    "latency_write_p99_ms",
+    "write_amplification",
+)
 
 TAIL_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -111,7 +116,10 @@ def group_profile(
 
 
 def top_groups(
-    profile: DataFrame, count: int = 20, by: str = "total_iops_mean", keys: Sequence[str] = GROUP_KEYS
+    profile: DataFrame,
+    count: int = 20,
+    by: str = "total_iops_mean",
+    keys: Sequence[str] = GROUP_KEYS,
 ) -> DataFrame:
     """The ``count`` highest rows of a ``group_profile``, numbered from 1 in ``group_rank``."""
     ranking = _ranking(by, present(profile, keys))

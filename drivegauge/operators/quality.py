@@ -27,9 +27,9 @@ OLDEST_PLAUSIBLE_TIME = datetime(2000, 1, 1, tzinfo=UTC)
 class QualityReport:
     """Every quality check of one table, each as a small lazy DataFrame.
 
-    Checks see the typed table, so an unreadable value counts as null. A check whose column is absent
-    is skipped. One section reads only the columns that it needs; ``flat`` gives all of them from a
-    single typing of the table.
+    Checks see the typed table, so an unreadable value counts as null. A check whose column is
+    absent is skipped. One section reads only the columns that it needs; ``flat`` gives all of them
+    from a single typing of the table.
 
     Args:
         raw: The table as received, text or typed.
@@ -101,7 +101,7 @@ class QualityReport:
         return self._row_counts.select(as_rows(["component", "score"], self._scores().items()))
 
     def flat(self) -> DataFrame:
-        """All sections as ``subject``, ``measure`` and ``value``. The subject is a column or ``table``."""
+        """All sections as ``subject`` (a column's name or ``table``), ``measure`` and ``value``."""
         of_table = {
             "total_rows": F.col("row_count"),
             "missing_cols": F.lit(len(self.missing_columns)),

@@ -32,7 +32,7 @@ CATEGORY_RULE_COUNT = 2
 
 @dataclass
 class QualityRules:
-    """The rules to validate by. Each one given replaces its default; an empty one means the default."""
+    """The rules to validate by. Each replaces its whole default, unless it is None or empty."""
 
     expected_columns: Sequence[str] | None = None
     numeric_columns: Sequence[str] | None = None

@@ -92,9 +92,10 @@ def _is_open() -> Column:
 
 
 def _first_targets(values: DataFrame, group: list[str], fractions: list[float]) -> DataFrame:
-    """Per group and fraction, the coarse bin with the wanted rank, along with the group's moments."""
+    """Per group and fraction, the coarse bin with the wanted rank, and the group's moments."""
     whole = Window.partitionBy(*group)
     size, count = F.col("size"), F.col("value_count")
+    total = F.sum(size * F.col("mean")).over(whole)
     m2 = F.sum(F.col("m2") + size * F.pow(F.col("mean") - F.col("_mean"), 2)).over(whole)
     varies = F.col("min_value") < F.col("max_value")
     position = F.col("fraction") * (count - 1)
@@ -103,7 +104,7 @@ def _first_targets(values: DataFrame, group: list[str], fractions: list[float])
         .withColumns(
             {
                 "value_count": F.sum(size).over(whole),
-                "_mean": F.try_divide(F.sum(size * F.col("mean")).over(whole), F.sum(size).over(whole)),
+                "_mean": F.try_divide(total, F.sum(size).over(whole)),
                 "min_value": F.min("low").over(whole),
                 "max_value": F.max("high").over(whole),
             }
@@ -135,8 +136,10 @@ def _bin_with_rank(bins: DataFrame, group: list[str]) -> DataFrame:
     ).where(F.col("rank").between(0, F.col("size") - 1) | (F.col("value_count") == 0))
 
 
-def _match(values: DataFrame, targets: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame, int]:
-    """Save the targets. Returns them, the values inside the open ones, and the largest open size."""
+def _match(
+    values: DataFrame, targets: DataFrame, on: list[str]
+) -> tuple[DataFrame, DataFrame, int]:
+    """Save the targets. Returns them, the values inside open ones, and the largest open size."""
     saved = materialize(targets, "targets")
     opened = saved.where(_is_open())
     largest, size = opened.agg(F.zeroifnull(F.max("size")), joins.size_in_bytes(opened)).first()
@@ -147,7 +150,8 @@ def _match(values: DataFrame, targets: DataFrame, on: list[str]) -> tuple[DataFr
 def _interpolate(targets: DataFrame, inside: DataFrame) -> DataFrame:
     """Add each target's ``percentile``, from the value at its rank and the one after."""
     rank, weight = F.col("rank").try_cast("int"), F.col("weight")
-    opened = inside.groupBy(*targets.columns).agg(F.sort_array(F.collect_list(VALUE)).alias("sorted"))
+    in_order = F.sort_array(F.collect_list(VALUE))
+    opened = inside.groupBy(*targets.columns).agg(in_order.alias("sorted"))
     # A target that is not open has no sorted values: they all equal ``low``.
     lower = F.coalesce(F.get("sorted", rank), "low")
     upper = F.when(

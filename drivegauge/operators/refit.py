@@ -1,9 +1,9 @@
 """A z-score baseline refitted without its own outliers until it settles (sigma clipping).
 
 One saturated counter can inflate a deviation so much that no real anomaly reaches three of them.
-Refitting takes dozens of steps, and a scan for each would be ruinous. The steps are therefore played
-out on a histogram, whose bins carry exact moments. Where a limit falls inside a bin, that bin is
-split and the steps are played again, which reaches the exact answer in a handful of scans.
+Refitting takes dozens of steps, and a scan for each would be ruinous. The steps are therefore
+played out on a histogram, whose bins carry exact moments. Where a limit falls inside a bin, that
+bin is split and the steps are played again, which reaches the exact answer in a handful of scans.
 """
 
 import math

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from drivegauge.functions.numeric import is_finite
+from drivegauge.functions.numeric import finite
 from drivegauge.operators.blocks import BLOCK, BLOCK_ROWS, IS_CONTEXT, ascending, ordered_blocks
 from drivegauge.schema import ROW_ID, present, require
 
@@ -62,7 +62,7 @@ def add_rolling(
     counts = {f"_values_{source}": F.count(source).over(trailing) for _, source in outputs.values()}
     statistics = {name: _statistic(*wanted, frame, trailing) for name, wanted in outputs.items()}
     enough = {
-        name: F.when((F.col(f"_values_{source}") >= frame.min_values) & is_finite(name), F.col(name))
+        name: F.when(F.col(f"_values_{source}") >= frame.min_values, finite(F.col(name)))
         for name, (_, source) in outputs.items()
     }
     return (

@@ -65,8 +65,9 @@ def cause_summary(labelled: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.bround(F.avg(CONFIDENCE), 3).alias("mean_confidence")
     )
     # There are at most five labels, so they fit in the row that holds their total.
+    labels = F.collect_list(F.struct("*"))
     return (
-        per_label.agg(F.collect_list(F.struct("*")).alias("labels"), F.sum("row_count").alias("rows"))
+        per_label.agg(labels.alias("labels"), F.sum("row_count").alias("rows"))
         .select(F.inline("labels"), "rows")
         .withColumn("pct", rounded_percent(F.col("row_count"), F.col("rows")))
         .drop("rows")
@@ -75,7 +76,7 @@ def cause_summary(labelled: DataFrame) -> DataFrame:
 
 
 def hourly_causes(labelled: DataFrame) -> DataFrame:
-    """Per UTC hour: its rows, its slow writes by cause, and their share. This also works on a stream."""
+    """Per UTC hour of a table or a stream: its rows, its slow writes by cause, and their share."""
     require(labelled, [LABEL], _NOT_LABELLED)
     return (
         labelled.where(F.isnotnull("event_ts"))

@@ -26,7 +26,8 @@ def run_coverage(readings: DataFrame, runs: DataFrame, row_key: str = ROW_ID) ->
     """Per run id on either side, how well the readings and the table of runs agree.
 
     ``status`` is null and ``is_known`` false for an id that only readings have, and ``row_count``
-    is 0 for a run that never reported. ``early_rows`` and ``late_rows`` lie outside the run's times.
+    is 0 for a run that never reported. ``early_rows`` and ``late_rows`` lie outside the run's
+    times.
     """
     spanned = readings_with_run_details(
         readings.select(row_key, "run_id", "event_ts"), runs, ["started_at", "ended_at"], row_key

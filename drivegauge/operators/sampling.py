@@ -1,9 +1,9 @@
 """Samples of an exact size, as filters.
 
-Every row gets a hashed ticket, and a sample of ``k`` rows is those with the ``k`` lowest tickets. Only
-the ``k``-th ticket has to be found. Tickets are uniform, so it lies in a narrow band that is known in
-advance: one pass over the key column counts the tickets below the band and sorts the few inside it,
-for any number of samples at once. The table itself is never sorted or shuffled.
+Every row gets a hashed ticket, and a sample of ``k`` rows is those with the ``k`` lowest tickets.
+Only the ``k``-th ticket has to be found. Tickets are uniform, so it lies in a narrow band that is
+known in advance: one pass over the key column counts the tickets below the band and sorts the few
+inside it, for any number of samples at once. The table itself is never sorted or shuffled.
 """
 
 import math

@@ -94,7 +94,8 @@ def inject_scenarios(
         for metric, (low, high) in scenario.ranges.items():
             untouched = metrics.get(metric, F.col(metric) if metric in df.columns else None)
             redrawn = low + (high - low) * uniform(seed, f"scenario {metric}", row_key)
-            metrics[metric] = F.when(F.col("scenario") == scenario.name, redrawn).otherwise(untouched)
+            hit = F.col("scenario") == scenario.name
+            metrics[metric] = F.when(hit, redrawn).otherwise(untouched)
     return df.withColumn("scenario", F.coalesce(*names, F.lit(NO_SCENARIO))).withColumns(metrics)
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ def approximate_distribution(
     df: DataFrame, columns: Sequence[str] = METRICS, rank_error: float = 0.001
 ) -> DataFrame:
     """Per column: exact count, mean and extremes, and the percentiles 50, 95 and 99 estimated."""
-    fractions = list(TAIL_PERCENTILES.values())
+    estimate = partial(_estimate, fractions=list(TAIL_PERCENTILES.values()), rank_error=rank_error)
     rows = [
-        (name, F.count(name), F.avg(name), F.min(name), _estimate(name, fractions, rank_error), F.max(name))
+        (name, F.count(name), F.avg(name), F.min(name), estimate(name), F.max(name))
         for name in available(df, columns)
     ]
     names = ["column_name", "value_count", "mean", "min_value", "estimates", "max_value"]

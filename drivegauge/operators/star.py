@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from drivegauge.functions import utc
 from drivegauge.operators.root_cause import CONFIDENCE, LABEL, is_slow
-from drivegauge.schema import DEVICE_ATTRIBUTES, READING_KEY, ROW_ID, WRITE_LATENCY, present, require
+from drivegauge.schema import (
+    DEVICE_ATTRIBUTES,
+    READING_KEY,
+    ROW_ID,
+    WRITE_LATENCY,
+    present,
+    require,
+)
 
 # The columns of the fact table, in order.
 FACT_COLUMNS = (

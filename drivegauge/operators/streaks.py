@@ -79,7 +79,7 @@ def streaks(
 def _mark_pieces(
     blocks: DataFrame, continues: Callable[[Previous], Column], order: list[str]
 ) -> DataFrame:
-    """The members, each with its streak's ``first_row_id``, or null if that is in an earlier block."""
+    """The members, with their streak's ``first_row_id``, or null if it is in an earlier block."""
     ordered = Window.partitionBy(BLOCK).orderBy(*order)
     row_key = order[-1]
 

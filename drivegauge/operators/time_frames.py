@@ -49,7 +49,7 @@ def add_recent_latency(
 
 
 def trailing_moments(timed: DataFrame, metric: str, seconds: int) -> DataFrame:
-    """Per distinct ``event_ts``: ``value_count``, ``mean`` and sample ``std`` of the last seconds."""
+    """Per distinct ``event_ts``: the ``value_count``, ``mean`` and sample ``std`` of its frame."""
     if seconds < 1:
         raise ValueError(f"The span must be at least one second, not {seconds}")
     span = seconds * SECOND

@@ -32,7 +32,7 @@ def build_features(df: DataFrame, frame: Frame = FLEET_BY_TIME) -> DataFrame:
 
 
 def add_rolling_features(df: DataFrame, frame: Frame = FLEET_BY_TIME) -> DataFrame:
-    """Add ``ROLLING_FEATURES``: the mean and deviation of write latency and IOPS, and burstiness."""
+    """Add ``ROLLING_FEATURES``: mean and deviation of write latency and IOPS, and burstiness."""
     return _add_burstiness(add_rolling(_with_total_iops(df), frame, ROLLING_STATISTICS))
 
 

@@ -27,7 +27,7 @@ class Baseline(NamedTuple):
 
 @dataclass(frozen=True)
 class ZScoreModel:
-    """Fitted baselines. They enter plans as constants, so scoring is a projection and can stream."""
+    """Fitted baselines. They enter plans as constants, so scoring is only a projection."""
 
     baselines: Mapping[str, Baseline]
     threshold: float
@@ -40,7 +40,7 @@ class ZScoreModel:
         }
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``mz_max_zscore``, the row's largest absolute z-score, and the flag ``mz_anomaly``."""
+        """Add the row's largest absolute z-score as ``mz_max_zscore``, and ``mz_anomaly``."""
         return df.withColumn("mz_max_zscore", farthest(self.zscores(df).values())).withColumn(
             "mz_anomaly", exceeds("mz_max_zscore", self.threshold)
         )

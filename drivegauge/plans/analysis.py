@@ -61,7 +61,8 @@ def run_analysis(
     def save_enriched() -> DataFrame:
         _, detected = detectors.fit_and_score(features)
         rows = label_root_causes(apply_rules(detected, baseline))
-        return publish_for_dashboard(rows.select(*map(column, typed.columns), *ADDED_COLUMNS), output)
+        in_order = rows.select(*map(column, typed.columns), *ADDED_COLUMNS)
+        return publish_for_dashboard(in_order, output)
 
     enriched, profiled, _ = run_together(
         spark,

@@ -57,9 +57,9 @@ def run_batch_job(
 ) -> BatchResult | None:
     """Validate and clean a feed, derive features, detect anomalies and label root causes.
 
-    A low quality score is reported and rejects nothing. A run replaces the outputs of an earlier one
-    in ``output``, unless ``resume`` tells it to continue that one. Returns None if ``stop_after``
-    names a stage before the last.
+    A low quality score is reported and rejects nothing. A run replaces the outputs of an earlier
+    one in ``output``, unless ``resume`` tells it to continue that one. Returns None if
+    ``stop_after`` names a stage before the last.
     """
     require_path(spark, source)
     job = _Job(spark, partial(read_feed, spark, source), output, contamination, z_threshold)

@@ -40,8 +40,8 @@ def publish_for_dashboard(
 def load_published(spark: SparkSession, folder: str) -> Published:
     """Reload what was published, from Parquet or CSV. A missing table is an error.
 
-    An unreadable ``event_ts`` is ordinary dirt and becomes null. An unreadable ``hour_bucket`` means
-    that a mart is damaged, and fails the query that reads it.
+    An unreadable ``event_ts`` is ordinary dirt and becomes null. An unreadable ``hour_bucket``
+    means that a mart is damaged, and fails the query that reads it.
     """
 
     def mart(name: str) -> DataFrame:
@@ -57,7 +57,7 @@ def load_published(spark: SparkSession, folder: str) -> Published:
 
 
 def run_dashboard(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
-    """Save the table behind every panel, from the folder ``source`` alone. Returns the saved copies."""
+    """Save and return the table behind every panel, using nothing but a published folder."""
     saved = load_published(spark, source)
     builders = {
         "device_health": partial(panels.device_health, saved.enriched),

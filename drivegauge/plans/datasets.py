@@ -47,8 +47,10 @@ def run_csv_ingest(spark: SparkSession, source: str, output: str) -> Ingested:
     return Ingested(*run_together(spark, *writes))
 
 
-def run_corrupt_dataset(spark: SparkSession, source: str, output: str, seed: int = 42) -> DamagedSet:
-    """Export a repeatable dirty version of a sound table as header CSV, in place of an earlier one."""
+def run_corrupt_dataset(
+    spark: SparkSession, source: str, output: str, seed: int = 42
+) -> DamagedSet:
+    """Export a repeatable dirty version of a sound table as CSV, in place of an earlier one."""
     damaged = corrupt(coerce(read_feed(spark, source)), seed)
     write_table(damaged, output, "csv")
     return DamagedSet(damaged, damaged.count())

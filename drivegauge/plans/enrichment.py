@@ -49,8 +49,8 @@ def enrich(
 ) -> DataFrame:
     """A typed table with all ``ADDED_COLUMNS``, or with just the wanted ``columns`` of that result.
 
-    The detectors store the table twice, and Spark cannot prune columns across a stored table. Naming
-    the wanted ones keeps the rest from being read, shuffled and stored.
+    The detectors store the table twice, and Spark cannot prune columns across a stored table.
+    Naming the wanted ones keeps the rest from being read, shuffled and stored.
     """
     if columns is None:
         columns = [*(name for name in typed.columns if name not in ADDED_COLUMNS), *ADDED_COLUMNS]

@@ -55,7 +55,7 @@ class CleanedReadings:
         self.table.write(repaired.select(F.lit(source).alias("source"), "*", _event_date()))
 
     def read(self, on_days_of: DataFrame | None = None) -> DataFrame:
-        """The cleaned rows, with their ``source``; optionally only for the days of other readings."""
+        """The cleaned rows with their ``source``: all, or those on the days of other readings."""
         saved = self.table.read() if on_days_of is None else self._saved_on(_days(on_days_of))
         return cleaning.drop_incomplete(saved).drop("event_date")
 
@@ -76,7 +76,7 @@ class DeviceDimension:
         self.table = UpsertTable(spark, path, "device_id")
 
     def upsert(self, delivery: DataFrame) -> None:
-        """Add new devices, and replace those for which the delivery has an earlier first reading."""
+        """Add new devices, and replace those of which the delivery has an earlier reading."""
         candidates = first_readings(coerce(delivery))
         if not self.table.increments():
             self.table.write(candidates.withColumn("change_type", F.lit("unchanged")))
@@ -98,7 +98,7 @@ class DeviceDimension:
 
 
 class HourlyTimeline:
-    """A saved hourly summary of ``CleanedReadings``. Rows from any source but ``main_source`` are late."""
+    """A saved hourly summary of ``CleanedReadings``. Rows not from ``main_source`` are late."""
 
     def __init__(self, spark: SparkSession, path: str, main_source: str = MAIN_SOURCE):
         self.table = UpsertTable(spark, path, "hour_bucket")

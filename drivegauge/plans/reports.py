@@ -57,7 +57,10 @@ def run_quality_report(
 
 
 def run_profile(
-    spark: SparkSession, source: str, output: str | None = None, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    columns: Sequence[str] | None = None,
 ) -> Profile:
     """Derive a feed's features and profile them. ``columns`` chooses the distributions."""
     features = build_features(coerce(read_feed(spark, source)))
@@ -67,7 +70,8 @@ def run_profile(
         *profiling.GROUP_KEYS,
         *profiling.GROUP_MEASURES,
     ]
-    return profile(materialize(features.select(present(features, wanted)), "features"), output, columns)
+    stored = materialize(features.select(present(features, wanted)), "features")
+    return profile(stored, output, columns)
 
 
 def profile(
@@ -85,11 +89,13 @@ def profile(
         return save_report(profiling.correlation(stored), output, "metric_correlation")
 
     def groups() -> DataFrame | None:
-        if not (present(stored, profiling.GROUP_KEYS) and present(stored, profiling.GROUP_MEASURES)):
+        keys = present(stored, profiling.GROUP_KEYS)
+        if not keys or not present(stored, profiling.GROUP_MEASURES):
             return None
         return save_report(profiling.group_profile(stored), output, "group_profile")
 
-    first_two, *others = run_together(stored.sparkSession, distribution_and_skew, correlation, groups)
+    spark = stored.sparkSession
+    first_two, *others = run_together(spark, distribution_and_skew, correlation, groups)
     return Profile(*first_two, *others)
 
 

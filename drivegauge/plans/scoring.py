@@ -16,7 +16,8 @@ def train(history: DataFrame, path: str, detectors: Detectors = Detectors()) ->
     """Fit both detectors on typed readings and save them at ``path``."""
     needs_frames = not set(detectors.inputs).isdisjoint(ROLLING_FEATURES)
     features = build_features(history) if needs_frames else add_static_features(history)
-    fitted = detectors.fit(materialize(features.select(present(features, detectors.inputs)), "features"))
+    stored = materialize(features.select(present(features, detectors.inputs)), "features")
+    fitted = detectors.fit(stored)
     fitted.save(history.sparkSession, path)
     return fitted
 

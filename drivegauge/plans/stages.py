@@ -43,9 +43,9 @@ def run_stages(
 ) -> list[StageRecord]:
     """Run stages in order, up to ``stop_after``, recording each in ``folder`` once it has finished.
 
-    With ``resume``, the recorded stages whose outputs are still complete are not run again. A record
-    is written only after its outputs, so a half-written output is never taken for a finished one.
-    Resuming with other ``settings`` is an error, because it would mix two runs.
+    With ``resume``, the recorded stages whose outputs are still complete are not run again. A
+    record is written only after its outputs, so a half-written output is never taken for a finished
+    one. Resuming with other ``settings`` is an error, because it would mix two runs.
     """
     names = [stage.name for stage in stages]
     if stop_after not in (None, *names):

@@ -140,7 +140,8 @@ ROOT_CAUSE_OVERRIDES_SQL = f"""
 
 def firmware_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The causes of slow writes for each firmware version and drive model."""
-    return root_cause.causes_by_run_details(_labelled(spark, data_dir), inputs.runs(spark, data_dir))
+    runs = inputs.runs(spark, data_dir)
+    return root_cause.causes_by_run_details(_labelled(spark, data_dir), runs)
 
 
 FIRMWARE_ROOT_CAUSES_SQL = f"""

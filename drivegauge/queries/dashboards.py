@@ -1,4 +1,4 @@
-"""The dashboard's panels, one at a time from the readings or all together from a published folder."""
+"""The dashboard's panels, each from the readings or all together from a published folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +26,7 @@ def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the enriched readings, save every panel from that copy, and return the two mart panels."""
+    """Publish the enriched readings, save every panel from that copy, and return those of marts."""
     published = new_folder(spark, "published")
     publish_for_dashboard(enrich(inputs.readings(spark, data_dir)), published)
     return run_dashboard(spark, published, new_folder(spark, "panels"))["mart_panels"]

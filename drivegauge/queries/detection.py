@@ -31,7 +31,9 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_with_medians(_stored_features(spark, data_dir))
 
 
-_FILLED = ", ".join(f"coalesce({name}, median({name}) OVER ()) AS {name}" for name in DETECTOR_FEATURES)
+_FILLED = ", ".join(
+    f"coalesce({name}, median({name}) OVER ()) AS {name}" for name in DETECTOR_FEATURES
+)
 MEDIAN_IMPUTE_SQL = f"SELECT row_id, {_FILLED} FROM {sql.ALL_FEATURES}"
 
 

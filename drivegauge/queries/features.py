@@ -133,7 +133,7 @@ TS_SUMMARY_SQL = f"""
 
 
 def rolling_five_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each write latency against the fleet's last five minutes, a frame that suits any fleet size."""
+    """Each write latency against the fleet's last five minutes, whatever the fleet's size."""
     latencies = inputs.readings(spark, data_dir).select(ROW_ID, "event_ts", WRITE_LATENCY)
     return add_recent_latency(latencies).drop("event_ts", WRITE_LATENCY)
 

@@ -10,13 +10,13 @@ from drivegauge.sources.scratch import new_folder
 
 
 def telemetry_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and clean the raw feed, detect anomalies, label causes, and return the saved result."""
+    """Validate and clean the raw feed, detect anomalies, label causes, and save the result."""
     source = inputs.path(data_dir, "telemetry_raw")
     return run_batch_job(spark, source, new_folder(spark, "batch")).labelled
 
 
 def batch_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job in two starts, the first ending after cleaning, and return its saved audit."""
+    """Run the main job in two starts, the first ending after cleaning, and return its audit."""
     source, output = inputs.path(data_dir, "telemetry_raw"), new_folder(spark, "batch")
     run_batch_job(spark, source, output, stop_after="clean_data")
     result = run_batch_job(spark, source, output, resume=True)

@@ -26,8 +26,11 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCHEMA_CHECK_SQL = f"""
-    WITH found AS (SELECT file_name, unnest(header) AS column_name FROM {sql.UPLOAD_LINES} WHERE is_header),
-        wanted AS (SELECT file_name, unnest({list(TELEMETRY_COLUMNS)}) AS column_name FROM telemetry_files)
+    WITH found AS (
+        SELECT file_name, unnest(header) AS column_name FROM {sql.UPLOAD_LINES} WHERE is_header
+    ), wanted AS (
+        SELECT file_name, unnest({list(TELEMETRY_COLUMNS)}) AS column_name FROM telemetry_files
+    )
     SELECT *, 'missing' AS status FROM (FROM wanted EXCEPT FROM found)
     UNION ALL
     SELECT *, 'extra' FROM (FROM found EXCEPT FROM wanted)"""
@@ -144,7 +147,9 @@ def dq_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _components_sql(
-    ranges: str = sql.RANGE_VIOLATIONS, range_count: int = 9, categories: str = sql.CATEGORY_VIOLATIONS
+    ranges: str = sql.RANGE_VIOLATIONS,
+    range_count: int = 9,
+    categories: str = sql.CATEGORY_VIOLATIONS,
 ) -> str:
     return f"""
         100 * (1 - sum({sql.NULL_CELLS}) / (20 * count(*))) AS completeness,
@@ -218,7 +223,8 @@ DQ_SCORE_BY_FILE_SQL = f"""
         len(list_intersect(header, {list(sql.RANGE_RULES)}))::INT AS rules_applied,
         100 * sum(20 - ({sql.NULL_CELLS}) + list_count(extras))
             / (column_count * row_count) AS completeness,
-        100 * (1 - sum({sql.RANGE_VIOLATIONS}) / (greatest(rules_applied, 1) * row_count)) AS validity,
+        100 * (1 - sum({sql.RANGE_VIOLATIONS})
+            / (greatest(rules_applied, 1) * row_count)) AS validity,
         100 * count(DISTINCT ({sql.ALL_COLUMNS}, extras)) / row_count AS uniqueness,
         100 * (1 - sum({_CATEGORY_VIOLATIONS_IN_HEADER}) / (2 * row_count)) AS consistency,
         (completeness + validity + uniqueness + consistency) / 4 AS overall_dq_score

@@ -114,7 +114,8 @@ def with_frames(source: str, order: str = "ORDER BY event_ts NULLS LAST, row_id"
 def cells(source: str, columns: tuple[str, ...], keep: str = "row_id") -> str:
     """A relation in long form: ``keep``, ``column_name`` and ``value``, nulls included."""
     return f"""(
-        SELECT {keep}, unnest({list(columns)}) AS column_name, unnest([{", ".join(columns)}]) AS value
+        SELECT {keep}, unnest({list(columns)}) AS column_name,
+            unnest([{", ".join(columns)}]) AS value
         FROM {source})"""
 
 
@@ -134,7 +135,8 @@ STATIC_FEATURES = f"""(
     SELECT *,
         read_iops + write_iops AS total_iops,
         nand_writes_mb / nullif(host_writes_mb, 0) AS write_amplification,
-        (read_throughput_mb_s + write_throughput_mb_s) / nullif(total_iops, 0) AS throughput_per_iop,
+        (read_throughput_mb_s + write_throughput_mb_s)
+            / nullif(total_iops, 0) AS throughput_per_iop,
         nvme_queue_depth * latency_write_p99_ms AS saturation_score,
         read_iops / nullif(total_iops, 0) AS io_mix,
         cpu_usage_pct / nullif(io_wait_pct, 0) AS cpu_to_io_ratio,
@@ -175,7 +177,7 @@ UPLOAD_LINES = r"""(
             lambda field: if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)) AS fields
         FROM (
             SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-            FROM (SELECT file_name, regexp_split_to_array(content, '\r?\n') AS lines FROM telemetry_files))
+            FROM (SELECT *, regexp_split_to_array(content, '\r?\n') AS lines FROM telemetry_files))
         WHERE line <> '')
     WINDOW w AS (PARTITION BY file_name ORDER BY line_no))"""
 

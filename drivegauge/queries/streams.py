@@ -1,4 +1,4 @@
-"""The stream jobs, each backfilled from a whole table in three deliveries with a restart between."""
+"""The stream jobs, each backfilled from a whole table in three deliveries and three starts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -28,7 +28,8 @@ STAR_SCHEMA_JOB_SQL = f"""
         SELECT count(device_id) FILTER (event_ts IS NOT NULL) AS fact_device_metrics,
             count(DISTINCT device_id) AS dim_device,
             count(DISTINCT event_ts) AS dim_time,
-            count(DISTINCT (device_id, device_name, storage_tier, soc_model)) AS mart_device_overview,
+            count(DISTINCT (device_id, device_name, storage_tier, soc_model))
+                AS mart_device_overview,
             count(DISTINCT date_trunc('hour', event_ts)) AS mart_anomaly_timeline,
             count(DISTINCT root_cause_label) AS mart_root_cause
         FROM {sql.LABELLED_READINGS})
@@ -103,7 +104,7 @@ STAR_DAILY_ROLLUP_SQL = f"""
 
 
 def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the cleaned main feed, then merge the late delivery into it, and again as a retry would."""
+    """Save the cleaned main feed, then merge the late delivery, and again as a retry would."""
     cleaned = CleanedReadings(spark, new_folder(spark, "cleaned"))
     cleaned.merge(inputs.raw_feed(spark, data_dir), "raw")
     late = inputs.late_delivery(spark, data_dir)
@@ -142,7 +143,7 @@ UPSERT_DIM_DEVICE_SQL = f"""
 
 
 def refresh_hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the main feed's hourly timeline, then refresh, twice, the hours that late readings touch."""
+    """Save the main feed's timeline, then refresh the late hours, and again as a retry would."""
     cleaned = CleanedReadings(spark, new_folder(spark, "cleaned"))
     timeline = HourlyTimeline(spark, new_folder(spark, "timeline"))
     cleaned.merge(inputs.raw_feed(spark, data_dir), "raw")

@@ -72,7 +72,7 @@ def present(df: DataFrame, names: Iterable[str]) -> list[str]:
 
 
 def require(df: DataFrame, names: Iterable[str], hint: str) -> None:
-    """Raise ``ValueError`` unless ``df`` has all of ``names``; ``hint`` says what to do about it."""
+    """Raise ``ValueError`` unless ``df`` has all of ``names``. ``hint`` says what to do then."""
     missing = sorted(set(names) - set(df.columns))
     if missing:
         raise ValueError(f"Missing columns {missing}: {hint}")

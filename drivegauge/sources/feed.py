@@ -26,7 +26,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _number_in_file_order(table: DataFrame) -> DataFrame:
-    """Add ``row_id`` without a shuffle: a row's place in its split plus the sizes of those before."""
+    """Add ``row_id``: a row's place in its split plus the sizes of the splits before."""
     split = ["_file", "_split"]
     # ``_at`` rises by one from row to row within a split. Saving fixes both for good.
     origin = {

@@ -148,7 +148,7 @@ def publish(
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
-    """A few local rows as a table. It goes through Arrow, so no Python worker is needed to read it."""
+    """A few local rows as a table. Going through Arrow, it needs no Python worker to be read."""
     struct = T.StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

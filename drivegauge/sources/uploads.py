@@ -89,7 +89,8 @@ class UploadTable(Uploads):
         # Ordinary files are parsed where they are read. Only a large one's lines are spread out.
         is_large = F.octet_length("content") > LARGE_FILE_BYTES
         tasks = int(self._contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ordinary, large = (_data_lines(self._contents.where(size)) for size in (~is_large, is_large))
+        ordinary = _data_lines(self._contents.where(~is_large))
+        large = _data_lines(self._contents.where(is_large))
         return ordinary.union(large.repartition(tasks, "file_name", "line_no"))
 
 
@@ -129,7 +130,7 @@ class UploadFolder(Uploads):
 
 
 def _with_header(contents: DataFrame) -> DataFrame:
-    """Add the ``body`` from the header on, the empty lines ``skipped`` before it, and the ``header``."""
+    """Add the ``header``, the empty lines ``skipped`` before it, and the ``body`` from it on."""
     line_feed = F.lit("\n")
     return (
         contents.withColumn("text", F.replace("content", F.lit("\r\n"), line_feed))
@@ -188,5 +189,6 @@ def _describe_splits(text: DataFrame) -> DataFrame:
             }
         )
         .withColumn("header", _names(F.col("header_line")))
-        .select("file_name", "split", "shift", "header_line_no", "header", _layout().alias("layout"))
+        .withColumn("layout", _layout())
+        .select("file_name", "split", "shift", "header_line_no", "header", "layout")
     )

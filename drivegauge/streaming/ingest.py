@@ -12,8 +12,8 @@ from drivegauge.streaming.job import StreamJob, once_per_batch
 class CleanIngest(StreamJob):
     """Keeps a table equal to ``clean`` of everything that has arrived.
 
-    A key may come again at any time, so no state store could ever forget one. The saved table is the
-    memory instead: each batch is checked against the days that it touches.
+    A key may come again at any time, so no state store could ever forget one. The saved table is
+    the memory instead: each batch is checked against the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, output: str):

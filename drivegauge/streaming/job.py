@@ -18,8 +18,8 @@ class StreamJob(ABC):
     """A stream over the Parquet files that land in a folder, in their order of arrival.
 
     The job keeps its table and its progress in ``output``. Started there again, it continues where
-    it stopped, and no row is lost or counted twice. No job uses a watermark: device clocks are wrong
-    too often, and one reading from 2088 would make every later row late.
+    it stopped, and no row is lost or counted twice. No job uses a watermark: device clocks are
+    wrong too often, and one reading from 2088 would make every later row late.
     """
 
     input_schema: ClassVar[T.StructType] = RAW_SCHEMA

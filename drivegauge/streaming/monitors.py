@@ -1,4 +1,4 @@
-"""Running totals. Their state is one row per day or hour, and each batch upserts what it changed."""
+"""Running totals. Their state is one row per day or hour, and a batch upserts what it changed."""
 
 from abc import abstractmethod
 

@@ -11,13 +11,17 @@ from drivegauge.streaming.job import StreamJob
 
 
 def replay(
-    table: DataFrame, job: StreamJob, landing: str, order: Column | str = ROW_ID, deliveries: int = 3
+    table: DataFrame,
+    job: StreamJob,
+    landing: str,
+    order: Column | str = ROW_ID,
+    deliveries: int = 3,
 ) -> DataFrame:
     """Feed a whole table to a job in about equal deliveries of rising ``order``; return its table.
 
     The stream is started for each delivery and stops after it, so every delivery but the first is
-    taken up from saved progress, as under a scheduler. ``order`` is a number that is never null, and
-    ``landing`` must not hold an earlier replay.
+    taken up from saved progress, as under a scheduler. ``order`` is a number that is never null,
+    and ``landing`` must not hold an earlier replay.
     """
     ordered = table.select("*", (F.col(order) if isinstance(order, str) else order).alias("_order"))
     fractions = [number / deliveries for number in range(1, deliveries + 1)]

@@ -55,5 +55,5 @@ class DeviceSpikes(StreamJob):
         )
 
     def _history_after(self, number: int) -> str:
-        """Two folders take turns, so a batch that is run again still finds the history before it."""
+        """Two folders take turns, so a repeated batch still finds the history before it."""
         return files.join(self.output, "history", str(number % 2))

@@ -1,4 +1,4 @@
-"""A data folder built to be difficult. All values, the corrupted text too, are made up for the tests.
+"""A data folder built to be difficult. All values, corrupted text too, are made up for the tests.
 
 A third of the readings come from one device, a third share one instant and a third one run.
 """
@@ -17,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from drivegauge.schema import METRICS, RAW_SCHEMA, TELEMETRY_COLUMNS, TYPED_SCHEMA, UPLOAD_SCHEMA
 from tests.support import at
 
-ODD_TEXT = [None, "", " ", "N/A", "None", " M1", "m1", 'a "b", c', "é", "é", "😀", "～", "x" * 3000]
+ODD_TEXT = [None, "", " ", "N/A", "None", " M1", "m1", 'a "b", c', "x" * 3000]
+ODD_TEXT += ["\u00e9", "e\u0301", "\U0001f600", "\uff5e"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.5, 20.0, 80.0, 85.0, 100.0, 255.0]
 ODD_NUMBER_TEXT = ["", "ERR", "3,5", "12f", "0x1F", "４２", "1e999", ".5", "5.", " +7e0 ", "\t3", "."]
 ODD_TIMES = [
@@ -97,7 +98,8 @@ def _readings(rng: random.Random, rows: int, devices: int = 60) -> list[dict]:
         reading |= {"event_ts": at(seconds), "latency_write_p99_ms": rng.lognormvariate(4.1, 0.6)}
         for name in TELEMETRY_COLUMNS:
             if rng.random() < 0.08:
-                odd = ODD_NUMBERS if name in METRICS else ODD_TIMES if name == "event_ts" else ODD_TEXT
+                odd = ODD_NUMBERS if name in METRICS else ODD_TEXT
+                odd = ODD_TIMES if name == "event_ts" else odd
                 reading[name] = rng.choice(odd)
         readings.append(readings[0] if readings and rng.random() < 0.1 else reading)
     row_ids = rng.sample(range(-30_000, 30_000), rows)
@@ -130,7 +132,9 @@ def _uploads(raw: list[dict]) -> list[dict]:
         "windows.csv": "\r\n\n" + _csv(raw[500:600], usual[::-1], "\r\n").rstrip("\r\n"),
         "narrow.csv": _csv(raw[600:700], ["event_ts", "soc_model", "host_writes_mb"]),
         "extra.csv": _csv(raw[700:800], ["note", *usual[:-2], "row_id", "SoC_Model", 'a,"b"']),
-        "ragged.csv": '"device_id",read_iops,note\n\nd1\nd1,1,x,y\n  \nd1,1,"x,y"\nd1,1.0,"x,y"\n,,,\n',
+        "ragged.csv": (
+            '"device_id",read_iops,note\n\nd1\nd1,1,x,y\n  \nd1,1,"x,y"\nd1,1.0,"x,y"\n,,,\n'
+        ),
         "bare header.csv": "device_id\n",
         "blank.csv": "\n\n",
         "empty.csv": "",

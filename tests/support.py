@@ -17,13 +17,18 @@ from drivegauge.schema import RAW_SCHEMA, TYPED_SCHEMA
 
 START = datetime(2024, 12, 1, tzinfo=UTC)
 
+# Writer options under which a finished write looks like one that was stopped.
+WITHOUT_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def at(seconds: float) -> datetime:
     """The instant that many seconds after ``START``."""
     return START + timedelta(seconds=seconds)
 
 
-def table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: T.StructType) -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: T.StructType
+) -> DataFrame:
     """Rows given as dicts. Missing fields are null, and ``row_id`` defaults to the row's place."""
     records = [{"row_id": place, **row} for place, row in enumerate(rows)]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
@@ -88,7 +93,8 @@ def _sorted_rows(rows: pa.Table) -> list[tuple]:
     order = sorted(range(len(inexact)), key=inexact.__getitem__)
 
     def key(row: tuple) -> list[tuple]:
-        return [(row[i] is None, row[i] != row[i], row[i] if row[i] == row[i] else 0) for i in order]
+        cells = (row[place] for place in order)
+        return [(1, str(cell)) if pd.isna(cell) else (0, cell) for cell in cells]
 
     return sorted(zip(*(map(_plain, column.to_pylist()) for column in rows.columns)), key=key)
 

@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, frame, records, values
 
 
 def harmonic_path(rows: int) -> float:
-    return {1: 0, 2: 1}.get(rows) if rows < 3 else 2 * (math.log(rows - 1) + 0.5772156649 - 1 + 1 / rows)
+    return rows - 1 if rows < 3 else 2 * (math.log(rows - 1) + 0.5772156649 - 1 + 1 / rows)
 
 
 def walk(nodes: pd.DataFrame, points: pd.DataFrame) -> pd.Series:
@@ -35,7 +35,7 @@ def walk(nodes: pd.DataFrame, points: pd.DataFrame) -> pd.Series:
             node, depth = known[tree, child], depth + 1
         return depth + harmonic_path(node.sample_rows)
 
-    means = [np.mean([path(point, tree) for tree in tree_ids]) for point in points.to_dict("records")]
+    means = [np.mean([path(row, tree) for tree in tree_ids]) for row in points.to_dict("records")]
     return 2 ** (-pd.Series(means, points.index) / harmonic_path(nodes["sample_rows"].max()))
 
 
@@ -138,7 +138,8 @@ def test_neighbouring_and_extreme_doubles_are_still_split():
 def test_zscores_skip_nulls_and_constant_features(spark):
     rows = points(spark, x=[1, 2, 3, None], stuck=[0.1] * 4, lone=[None, None, 9, None])
     model = ZScoreDetector(["x", "stuck", "lone", "absent"], threshold=1).fit(rows.repartition(3))
-    assert {name: b.std for name, b in model.baselines.items()} == {"x": 1, "stuck": None, "lone": None}
+    deviations = {name: baseline.std for name, baseline in model.baselines.items()}
+    assert deviations == {"x": 1, "stuck": None, "lone": None}
     later = model.transform(points(spark, x=[3, -0.5, None], stuck=[50] * 3))
     assert values(later, "mz_max_zscore") == [1, 2.5, None]
     assert values(later, "mz_anomaly") == [False, True, False]
@@ -152,7 +153,7 @@ def test_saved_models_score_exactly_as_fitted_ones(spark, tmp_path):
     assert records(reloaded.transform(rows), "row_id") == records(fitted.transform(rows), "row_id")
 
 
-def test_a_new_batch_gets_its_own_medians_but_the_training_baselines(spark, awkward_dir, nodes, detected):
+def test_a_new_batch_gets_own_medians_but_training_baselines(spark, awkward_dir, nodes, detected):
     actual = frame(detection.score_new_batch(spark, awkward_dir), "row_id")
     batch = build_features(clean(inputs.raw_feed(spark, awkward_dir)))
     batch = frame(batch, "row_id")[list(DETECTOR_FEATURES)]

@@ -81,7 +81,8 @@ def test_copies_are_exact_and_positions_a_random_permutation(spark, awkward_dir,
     assert list(shuffled.index) == list(range(ROWS + 36))
     assert sorted(shuffled["row_id"][~shuffled["is_copy"]]) == list(sound.index)
     assert shuffled["row_id"][shuffled["is_copy"]].nunique() == 36
-    assert shuffled.reset_index()[["position", "row_id", "is_copy"]].corr()["position"][1:].abs().max() < 0.1
+    position = shuffled.index.to_series()
+    assert shuffled[["row_id", "is_copy"]].corrwith(position).abs().max() < 0.1
     contents = shuffled.drop(columns="is_copy").set_index("row_id")
     pd.testing.assert_frame_equal(contents, sound.loc[contents.index])
 
@@ -97,7 +98,8 @@ def test_a_test_set_depends_on_the_seed_but_not_on_storage(spark, awkward_dir):
     assert list(exported[0]) == ["position", "row_id", "is_copy", *TELEMETRY_COLUMNS]
     assert records(damage.corrupt(restored, seed=42), "position") == exported
     assert records(damage.corrupt(restored, seed=43), "position") != exported
-    assert len({tuple(row[name] for name in ("row_id", *TELEMETRY_COLUMNS)) for row in exported}) == ROWS
+    contents = {tuple(row[name] for name in ("row_id", *TELEMETRY_COLUMNS)) for row in exported}
+    assert len(contents) == ROWS
 
 
 def test_planted_incidents_are_named_and_mostly_found(spark, awkward_dir):

@@ -30,8 +30,16 @@ def test_times_are_read_strictly_and_default_to_utc(spark):
         "2024-12-05T18:00:00+18:00": datetime(2024, 12, 5, tzinfo=UTC),
         "1582-10-10T00:00:00Z": datetime(1582, 10, 10, tzinfo=UTC),
     }
-    junk = ["2024", "2024-12-05", "2023-02-29T00:00:00", "2024-12-05T24:00:00", "0000-01-01 00:00:00"]
-    junk += ["2024-12-05T10:15:60", "2024-12-05T10:15:00+18:01", "2024-12-05T10:15:00Z\n"]
+    junk = [
+        "2024",
+        "2024-12-05",
+        "2023-02-29T00:00:00",
+        "2024-12-05T24:00:00",
+        "0000-01-01 00:00:00",
+        "2024-12-05T10:15:60",
+        "2024-12-05T10:15:00+18:01",
+        "2024-12-05T10:15:00Z\n",
+    ]
     rows = raw_table(spark, [{"event_ts": text} for text in [*readable, *junk]])
     assert values(coerce(rows), "event_ts") == [*readable.values(), *[None] * len(junk)]
 
@@ -49,7 +57,8 @@ def test_integers_and_zoneless_times_are_converted(spark):
 
 
 def test_ratio_is_null_where_it_is_not_finite(spark):
-    pairs = small_table(spark, [(1, 0), (0, 0), (None, 1), (1e308, 1e-9), (1, 4)], "a double, b double")
+    cases = [(1, 0), (0, 0), (None, 1), (1e308, 1e-9), (1, 4)]
+    pairs = small_table(spark, cases, "a double, b double")
     assert [row[0] for row in pairs.select(ratio("a", "b")).collect()] == [None] * 4 + [0.25]
 
 

@@ -25,7 +25,7 @@ from drivegauge.queries import dashboards, inputs, jobs, quality
 from drivegauge.session import session_settings
 from drivegauge.sources.feed import read_feed
 from drivegauge.sources.tables import read_csv, read_table, save_and_reload, write_table
-from tests.support import assert_same_rows, records, values
+from tests.support import WITHOUT_COMMIT_MARKER, assert_same_rows, records, values
 
 
 def composed(raw, **settings):
@@ -44,7 +44,7 @@ def analysed(spark, source, tmp_path_factory):
     return folder, run_analysis(spark, source, folder, as_of=inputs.AS_OF)
 
 
-def test_the_main_job_saves_and_reports_its_results_over_an_earlier_run(spark, source, sample_dir, tmp_path):
+def test_the_main_job_replaces_an_earlier_run_and_reports(spark, source, sample_dir, tmp_path):
     batch.run_batch_job(spark, inputs.path(sample_dir, "telemetry_raw"), tmp_path)
     result = batch.run_batch_job(spark, source, tmp_path, contamination=0.2, z_threshold=2)
 
@@ -53,7 +53,8 @@ def test_the_main_job_saves_and_reports_its_results_over_an_earlier_run(spark, s
     assert_same_rows(result.labelled, expected)
     assert result.final_rows == expected.count()
     assert result.dq_score == dict(QualityReport(raw).scores().collect())["overall_dq_score"]
-    sizes = {"cleaned": result.final_rows, "labelled": result.final_rows, "dq_scores": 5, "stage_metrics": 5}
+    rows = result.final_rows
+    sizes = {"cleaned": rows, "labelled": rows, "dq_scores": 5, "stage_metrics": 5}
     assert {name: read_csv(spark, result.output_paths[name]).count() for name in sizes} == sizes
 
 
@@ -97,7 +98,7 @@ def test_only_complete_stages_of_the_same_run_are_skipped(spark, tmp_path):
 
     assert attempts() == [1, 1, 1]
     assert attempts(resume=True) == [1, 1, 1]
-    torn = spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    torn = spark.range(1).write.options(**WITHOUT_COMMIT_MARKER)
     torn.parquet(str(tmp_path / "b"), mode="overwrite")
     assert attempts(resume=True) == [1, 3, 3]
     with pytest.raises(ValueError, match="Cannot resume"):
@@ -116,8 +117,9 @@ def test_the_drill_follows_from_its_saved_damaged_table(spark, awkward_dir, tmp_
 
 
 def test_an_exported_test_set_replaces_the_one_before(spark, awkward_dir, tmp_path):
+    sound = inputs.path(awkward_dir, "bench_metrics")
     for seed in (1, 2):
-        damaged = run_corrupt_dataset(spark, inputs.path(awkward_dir, "bench_metrics"), tmp_path, seed)
+        damaged = run_corrupt_dataset(spark, sound, tmp_path, seed)
     assert damaged.row_count == read_csv(spark, tmp_path).count() == 1236
 
 
@@ -165,8 +167,9 @@ def test_the_dashboard_works_from_the_published_folder(spark, analysed, tmp_path
 
 def test_the_dashboard_query_covers_every_reading_of_a_run(spark, sample_dir):
     readings = inputs.readings(spark, sample_dir).dropna(subset="run_id")
-    totals = dict(dashboards.dashboard_job(spark, sample_dir).groupBy("panel").sum("row_count").collect())
-    assert totals == {"root_cause": readings.count(), "timeline": readings.dropna(subset="event_ts").count()}
+    totals = dashboards.dashboard_job(spark, sample_dir).groupBy("panel").sum("row_count")
+    timed = readings.dropna(subset="event_ts")
+    assert dict(totals.collect()) == {"root_cause": readings.count(), "timeline": timed.count()}
 
 
 def test_tables_published_as_csv_get_their_types_back(spark, analysed, tmp_path):
@@ -178,7 +181,8 @@ def test_tables_published_as_csv_get_their_types_back(spark, analysed, tmp_path)
     assert_same_rows(from_csv.timeline, from_parquet.timeline)
 
     # The unreadable times are made up for the test.
-    write_table(analysis.enriched.withColumn("event_ts", F.lit("soon")), tmp_path / "enriched", "csv")
+    dirty = analysis.enriched.withColumn("event_ts", F.lit("soon"))
+    write_table(dirty, tmp_path / "enriched", "csv")
     damaged = from_parquet.timeline.withColumn("hour_bucket", F.lit("noon"))
     write_table(damaged, tmp_path / "mart_anomaly_timeline", "csv")
     reloaded = load_published(spark, tmp_path)
@@ -201,7 +205,9 @@ def test_a_profile_of_chosen_columns_skips_absent_ones(spark, source, tmp_path):
     assert values(saved, "column_name", "column_name") == ["burstiness", "utilization_pct"]
 
 
-@pytest.mark.parametrize("job", ["batch", "drill", "analyze", "dashboard", "star", "ingest", "profile"])
+@pytest.mark.parametrize(
+    "job", ["batch", "drill", "analyze", "dashboard", "star", "ingest", "profile"]
+)
 def test_a_missing_input_stops_a_job_before_it_writes(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError):
         cli.run(spark, cli.parse([job, str(tmp_path / "nowhere"), str(tmp_path / "out")]))
@@ -212,9 +218,10 @@ def test_command_line_from_a_csv_test_set_to_labelled_rows(spark, awkward_dir, t
     def run(*arguments):
         return cli.run(spark, cli.parse([str(argument) for argument in arguments]))
 
-    exported = run("corrupt", inputs.path(awkward_dir, "bench_metrics"), tmp_path / "set", "--seed", 3)
-    summary = run("batch", tmp_path / "set", tmp_path / "batch", "--contamination", 0.3)
-    scored = run("score", tmp_path / "set", tmp_path / "scores", "--models", tmp_path / "batch/models")
+    dirty, models = tmp_path / "dirty", tmp_path / "batch/models"
+    exported = run("corrupt", inputs.path(awkward_dir, "bench_metrics"), dirty, "--seed", 3)
+    summary = run("batch", dirty, tmp_path / "batch", "--contamination", 0.3)
+    scored = run("score", dirty, tmp_path / "scores", "--models", models)
     assert summary["stages"][0]["row_count"] == exported["final_rows"]
     assert all(Path(path).exists() for path in summary["output_paths"].values())
     assert scored["final_rows"] == summary["final_rows"]

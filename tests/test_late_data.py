@@ -1,13 +1,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from drivegauge.plans.late_data import CleanedReadings, DeviceDimension, HourlyTimeline, apply_delivery
+from drivegauge.plans.late_data import (
+    CleanedReadings,
+    DeviceDimension,
+    HourlyTimeline,
+    apply_delivery,
+)
+from drivegauge.schema import WRITE_LATENCY
 from tests.support import at, plan_of, raw_table, records
 
 
 def reading(device, seconds, latency="30", name=None):
     time = None if seconds is None else at(seconds).isoformat()
-    return {"device_id": device, "event_ts": time, "latency_write_p99_ms": latency, "device_name": name}
+    return {"device_id": device, "event_ts": time, WRITE_LATENCY: latency, "device_name": name}
 
 
 @pytest.fixture

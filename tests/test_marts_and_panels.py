@@ -51,7 +51,8 @@ def box(scores: pd.Series) -> pd.Series:
     low = min(scores[scores >= q1 - 1.5 * (q3 - q1)].min(), q1)
     high = max(scores[scores <= q3 + 1.5 * (q3 - q1)].max(), q3)
     names = ["row_count", "q1", "median", "q3", "whisker_low", "whisker_high", "outlier_count"]
-    return pd.Series([len(scores), q1, median, q3, low, high, (~scores.between(low, high)).sum()], names)
+    outliers = (~scores.between(low, high)).sum()
+    return pd.Series([len(scores), q1, median, q3, low, high, outliers], names)
 
 
 @pytest.mark.parametrize(
@@ -135,7 +136,10 @@ def test_breakdowns_weigh_every_device_alike(spark, awkward_dir, overview):
 
 @pytest.mark.parametrize(
     ("query", "key"),
-    [(dashboards.hourly_score_box, "hour_bucket"), (dashboards.cause_score_box, "root_cause_label")],
+    [
+        (dashboards.hourly_score_box, "hour_bucket"),
+        (dashboards.cause_score_box, "root_cause_label"),
+    ],
 )
 def test_score_boxes(spark, awkward_dir, rows, query, key):
     assert_table(query(spark, awkward_dir), rows.groupby(key)["anomaly_score"].apply(box).unstack())

@@ -39,7 +39,9 @@ def distributed(spark, local: pd.DataFrame):
     return spark.createDataFrame(pa.Table.from_pandas(local, preserve_index=False)).repartition(4)
 
 
-@pytest.mark.parametrize(("fraction", "budget"), [(0.5, 10**6), (0.5, 64), (0.9, 64), (0, 64), (1, 64)])
+@pytest.mark.parametrize(
+    ("fraction", "budget"), [(0.5, 10**6), (0.5, 64), (0.9, 64), (0, 64), (1, 64)]
+)
 def test_whole_table_percentiles(spark, shapes, fraction, budget):
     found = exact_percentile(distributed(spark, shapes), list(shapes), fraction, budget)
     assert found == pytest.approx(shapes.quantile(fraction).dropna().to_dict(), rel=1e-13)
@@ -54,7 +56,8 @@ def test_percentiles_cover_the_whole_range_of_doubles(spark):
 @pytest.mark.parametrize(("sort_limit", "broadcast_bytes"), [(10**6, 10**8), (30, 10**8), (300, 0)])
 def test_grouped_description(spark, shapes, monkeypatch, sort_limit, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    groups = np.random.default_rng(4).choice(["hot", None, "", "rare"], ROWS, p=[0.7, 0.2, 0.099, 0.001])
+    rng = np.random.default_rng(4)
+    groups = rng.choice(["hot", None, "", "rare"], ROWS, p=[0.7, 0.2, 0.099, 0.001])
     local = shapes.assign(group=groups)
     described = describe(distributed(spark, local), list(shapes), FRACTIONS, ["group"], sort_limit)
     actual = frame(described.fillna({"group": "none"}), ["group", "column_name"])
@@ -69,7 +72,8 @@ def test_grouped_description(spark, shapes, monkeypatch, sort_limit, broadcast_b
 
 
 def test_whiskers_never_reach_into_the_box(spark):
-    local = pd.DataFrame({"group": list("aaaabcccccd"), "x": [0, 100, 100, 100, 7, 1, 2, 3, 4, 50, None]})
+    scores = [0, 100, 100, 100, 7, 1, 2, 3, 4, 50, None]
+    local = pd.DataFrame({"group": list("aaaabcccccd"), "x": scores})
     boxes = frame(box_statistics(distributed(spark, local), ["group"], "x"), "group")
     assert boxes.to_dict("split")["data"] == [
         [4, 75, 100, 100, 75, 100, 1],
@@ -90,7 +94,8 @@ def clip(series: pd.Series, max_steps: int = 30) -> list:
 def assert_clipped_alike(actual: pd.DataFrame, local: pd.DataFrame, max_steps: int = 30) -> None:
     for name, row in actual.iterrows():
         expected = np.array(clip(local[name], max_steps), float)
-        np.testing.assert_allclose(row.to_numpy(float), expected, rtol=1e-6, atol=1e-12, err_msg=name)
+        found = row.to_numpy(float)
+        np.testing.assert_allclose(found, expected, rtol=1e-6, atol=1e-12, err_msg=name)
 
 
 @pytest.mark.parametrize(("max_steps", "budget"), [(30, 10**6), (30, 2000), (2, 10**6), (0, 10**6)])

@@ -34,7 +34,7 @@ def columns_read(plan: str) -> set[str]:
         (causes.slow_write_episodes, 2),
     ],
 )
-def test_row_level_work_scans_once_and_stays_parallel_in_the_jvm(spark, awkward_dir, query, shuffles):
+def test_row_level_work_is_one_parallel_scan_in_the_jvm(spark, awkward_dir, query, shuffles):
     plan = plan_of(query(spark, awkward_dir))
     assert plan.count("FileScan") == 1
     assert plan.count("Exchange") == shuffles
@@ -60,7 +60,8 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, awkward_dir):
 
 
 def test_the_filter_on_time_reaches_the_scan(spark, awkward_dir):
-    assert "PushedFilters: [IsNotNull(event_ts)]" in plan_of(features.sigma_spikes(spark, awkward_dir))
+    plan = plan_of(features.sigma_spikes(spark, awkward_dir))
+    assert "PushedFilters: [IsNotNull(event_ts)]" in plan
 
 
 def test_a_thousand_blocks_are_consecutive(spark):

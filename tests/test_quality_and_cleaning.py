@@ -36,7 +36,8 @@ def measures(report: QualityReport) -> dict:
 
 def test_a_report_worked_out_by_hand(eight_rows):
     found = measures(QualityReport(eight_rows, as_of=datetime(2025, 1, 1)))
-    assert {measure: value for (subject, measure), value in found.items() if subject == "table"} == {
+    of_table = {measure: value for (subject, measure), value in found.items() if subject == "table"}
+    assert of_table == {
         "total_rows": 8,
         "missing_cols": 14,
         "extra_cols": 0,
@@ -55,7 +56,13 @@ def test_a_report_worked_out_by_hand(eight_rows):
         "overall_dq_score": 80.73,
     }
     cpu = {measure: value for (subject, measure), value in found.items() if "cpu" in subject}
-    assert cpu == {"null_before": 1, "null_after": 2, "bad_token_count": 1, "null_pct": 25, "violations": 1}
+    assert cpu == {
+        "null_before": 1,
+        "null_after": 2,
+        "bad_token_count": 1,
+        "null_pct": 25,
+        "violations": 1,
+    }
 
 
 def test_checks_of_absent_columns_are_skipped_and_extra_ones_count(eight_rows):
@@ -84,7 +91,7 @@ def test_overrides_replace_defaults_and_empty_ones_do_not(eight_rows):
         soc_models=set(),
     )
     found = measures(QualityReport(eight_rows, rules))
-    violations = {subject: value for (subject, measure), value in found.items() if measure == "violations"}
+    violations = {name: rows for (name, measure), rows in found.items() if measure == "violations"}
     assert violations == {"cpu_usage_pct": 2, "storage_tier": 7, "soc_model": 3}
     assert (found["table", "missing_cols"], found["table", "extra_cols"]) == (1, 5)
     assert ("latency_write_p99_ms", "null_after") not in found

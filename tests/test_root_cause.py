@@ -3,7 +3,9 @@ import pytest
 from drivegauge.operators import root_cause, rules
 from drivegauge.sources.tables import small_table
 
-SIGNALS = "latency_write_p99_ms double, io_wait_pct double, cpu_usage_pct double, memory_usage_pct double"
+SIGNALS = (
+    "latency_write_p99_ms double, io_wait_pct double, cpu_usage_pct double, memory_usage_pct double"
+)
 
 
 def test_the_first_signal_wins_and_limits_are_strict(spark):
@@ -16,8 +18,9 @@ def test_the_first_signal_wins_and_limits_are_strict(spark):
         (81, None, None, None): ("suspicious_unknown", 0.25, "other_or_normal"),
         (None, 21, 10, 10): ("normal", 0.25, "other_or_normal"),
     }
-    judged = rules.add_combined_signals(root_cause.label_root_causes(small_table(spark, [*cases], SIGNALS)))
-    assert judged.select("root_cause_label", "confidence_score", "root_cause").collect() == [*cases.values()]
+    labelled = root_cause.label_root_causes(small_table(spark, [*cases], SIGNALS))
+    verdicts = ["root_cause_label", "confidence_score", "root_cause"]
+    assert rules.add_combined_signals(labelled).select(verdicts).collect() == [*cases.values()]
 
 
 def test_a_misspelled_threshold_is_refused(spark):

@@ -31,13 +31,15 @@ def test_distribution_of_odd_readings(spark, awkward_dir):
     assert sorted(estimated.index) == sorted(METRICS)
     for name, row in estimated.iterrows():
         exact = readings[name].agg(["count", "mean", "min", "max"])
-        assert list(row[["value_count", "mean", "min_value", "max_value"]]) == pytest.approx(list(exact))
+        found = row[["value_count", "mean", "min_value", "max_value"]]
+        assert list(found) == pytest.approx(list(exact))
         for percentile in (50, 95, 99):
             assert_rank_within(row[f"p{percentile}"], readings[name], percentile / 100, 0.001)
 
 
 def test_the_rank_error_holds_over_many_merged_sketches(spark):
-    rows = spark.range(400_000, numPartitions=40).select(F.pow(F.hash("id") % 100_000, 3).alias("x"))
+    lopsided = F.pow(F.hash("id") % 100_000, 3)
+    rows = spark.range(400_000, numPartitions=40).select(lopsided.alias("x"))
     row, exact = sketches.approximate_distribution(rows, ["x"]).first(), frame(rows)["x"]
     for percentile in (50, 95, 99):
         assert_rank_within(row[f"p{percentile}"], exact, percentile / 100, 0.001)
@@ -46,7 +48,8 @@ def test_the_rank_error_holds_over_many_merged_sketches(spark):
 def test_group_medians(spark, awkward_dir):
     named = dict.fromkeys(GROUP_KEYS, "(null)")
     readings = frame(add_static_features(inputs.readings(spark, awkward_dir)).fillna(named))
-    estimated = frame(profiling.approx_group_profile(spark, awkward_dir).fillna(named), [*GROUP_KEYS])
+    profile = profiling.approx_group_profile(spark, awkward_dir)
+    estimated = frame(profile.fillna(named), [*GROUP_KEYS])
     groups = readings.groupby([*GROUP_KEYS])
     assert len(estimated) == len(groups)
     for key, rows in groups:

@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from drivegauge.functions.parsing import NULL_TOKENS
 from drivegauge.plans.datasets import run_csv_ingest
@@ -16,13 +15,13 @@ from drivegauge.sources import scratch, uploads
 from drivegauge.sources.increments import SNAPSHOT_EVERY, AppendTable, UpsertTable
 from drivegauge.sources.tables import read_csv, read_table, small_table, write_table
 from drivegauge.sources.uploads import UploadFolder, UploadTable
-from tests.support import assert_same_rows, records, typed_table, values
+from tests.support import WITHOUT_COMMIT_MARKER, assert_same_rows, records, typed_table, values
 
 
 def test_any_text_survives_csv(spark, tmp_path):
     # Hostile strings made up for the test.
     rng = random.Random(1)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "é", "😀", "\0", "﻿"]
+    pieces = [*"\"',\\\n\r\t #aé😀\0\ufeff", '""', "\r\n"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(3000)]
     texts += [*pieces, "x" * 100_000]
     rows = typed_table(spark, [{"run_id": text, "soc_model": text} for text in texts])
@@ -33,7 +32,8 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 def test_numbers_and_times_survive_csv_exactly(spark, tmp_path):
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -16777215.0, None]
-    times = [datetime(year, 10, 10, 2, 30, 0, 999999, UTC) for year in (1, 1582, 1969, 9999)] + [None]
+    times = [datetime(year, 10, 10, 2, 30, 0, 999999, UTC) for year in (1, 1582, 1969, 9999)]
+    times.append(None)
     rows = typed_table(spark, [{"read_iops": n, "event_ts": t} for n, t in zip(numbers, times)])
     write_table(rows, tmp_path / "export", "csv")
     assert records(read_csv(spark, tmp_path / "export", TYPED_SCHEMA), "row_id") == records(rows)
@@ -114,7 +114,7 @@ def test_an_uncommitted_increment_is_invisible_and_written_again(spark, tmp_path
         table.read()
     table.write(spark.range(2))
     # A write that was stopped after its files appeared, but before its commit marker.
-    torn = spark.range(10, 20).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    torn = spark.range(10, 20).write.options(**WITHOUT_COMMIT_MARKER)
     torn.parquet(str(tmp_path / "increment=1"))
     assert table.read().count() == 2
     table.write(spark.range(2, 3))

@@ -1,4 +1,4 @@
-"""Stream results do not depend on batch boundaries, restarts or a crash in the middle of a batch."""
+"""Stream results do not depend on batch boundaries, restarts or a crash within a batch."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,7 +26,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job_class", STATEMENTS)
-def test_crashes_around_a_commit_lose_and_double_nothing(spark, awkward_dir, tmp_path, monkeypatch, job_class):
+def test_crashes_lose_and_double_nothing(spark, awkward_dir, tmp_path, monkeypatch, job_class):
     feed, landing = inputs.raw_feed(spark, awkward_dir), tmp_path / "landing"
     needs = [inputs.path(awkward_dir, "test_runs")] if job_class is SlowWriteAlerts else []
     write_table = increments.write_table
@@ -47,9 +47,10 @@ def test_crashes_around_a_commit_lose_and_double_nothing(spark, awkward_dir, tmp
     run()
     feed.where("row_id BETWEEN -5000 AND 9000").write.parquet(str(landing / "second"))
     for crash in (crash_before_writing, crash_after_writing):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch:
             patch.setattr(increments, "write_table", crash)
-            run()
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                run()
     feed.where("row_id > 9000").write.parquet(str(landing / "third"))
     assert_same_rows(run(), run_sql(STATEMENTS[job_class], awkward_dir))
 
@@ -77,7 +78,8 @@ def test_device_history_reaches_across_many_small_batches(spark, awkward_dir, tm
 
 
 def test_streamed_scores_equal_scoring_everything_at_once(spark, awkward_dir):
-    fitted = Detectors.of(STREAM_FEATURES).fit(add_static_features(inputs.readings(spark, awkward_dir)))
+    history = add_static_features(inputs.readings(spark, awkward_dir))
+    fitted = Detectors.of(STREAM_FEATURES).fit(history)
     arrivals = add_static_features(quality.coerce_types(spark, awkward_dir))
     expected = fitted.transform(arrivals, own_medians=False).select("row_id", *DETECTOR_COLUMNS)
     assert_same_rows(streams.stream_anomaly_scoring(spark, awkward_dir), expected)

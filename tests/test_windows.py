@@ -33,14 +33,17 @@ def slope(window: np.ndarray) -> float:
 )
 def test_small_blocks_give_the_result_of_one_sorted_table(spark, awkward_dir, chosen):
     readings = inputs.readings(spark, awkward_dir)
-    actual = frame(
-        timeseries.add_time_series_features(readings.repartition(5), replace(chosen, block_rows=40)),
-        "row_id",
-    )
+    small_blocks = replace(chosen, block_rows=40)
+    series = timeseries.add_time_series_features(readings.repartition(5), small_blocks)
+    actual = frame(series, "row_id")
 
     local = frame(readings).sort_values([*chosen.order_by, "row_id"]).set_index("row_id")
     groups = local.groupby([*chosen.partition_by] or np.zeros(len(local)), dropna=False)
-    statistics = {"rolling_mean_latency": "mean", "rolling_std_latency": "std", "latency_trend": slope}
+    statistics = {
+        "rolling_mean_latency": "mean",
+        "rolling_std_latency": "std",
+        "latency_trend": slope,
+    }
     for name, statistic in statistics.items():
         expected = groups[WRITE_LATENCY].transform(
             lambda series: series.rolling(chosen.rows, chosen.min_values).agg(statistic)
