@@ -14,6 +14,7 @@ from drivegauge.plans import analysis, batch, dashboard, datasets, reports, scor
 from drivegauge.plans.late_data import apply_delivery
 from drivegauge.session import get_session
 from drivegauge.sources.feed import read_feed
+from drivegauge.sources.models import NotFittedError
 from drivegauge.sources.tables import save_and_reload
 from drivegauge.streaming.alerts import SlowWriteAlerts
 from drivegauge.streaming.ingest import CleanIngest
@@ -35,6 +36,7 @@ _OPTIONS = {
     "--name": {"required": True, "help": "name of this delivery; all but 'raw' count as late"},
     "--runs": {"required": True, "help": "table of test runs"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '5 minutes' (stop when idle)"},
+    "--conf": {"action": "append", "metavar": "KEY=VALUE", "help": "overrides a Spark setting"},
 }
 _DETECTOR = ("--contamination", "--z-threshold")
 _RESTART = ("--resume", "--stop-after")
@@ -43,7 +45,11 @@ _RESTART = ("--resume", "--stop-after")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = parse(arguments)
-    print(json.dumps(run(get_session(), options), indent=2))
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf", []))
+    try:
+        print(json.dumps(run(get_session(settings=settings), options), indent=2))
+    except (FileNotFoundError, FileExistsError, NotFittedError, ValueError) as refusal:
+        raise SystemExit(f"drivegauge: {refusal}") from refusal
 
 
 def parse(arguments: Sequence[str] | None = None) -> dict[str, Any]:
@@ -71,13 +77,13 @@ def parse(arguments: Sequence[str] | None = None) -> dict[str, Any]:
     parser = argparse.ArgumentParser("drivegauge", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="JOB")
     for name, (job, *flags) in commands.items():
-        summary = job.__doc__.splitlines()[0]
+        summary = job.__doc__.partition(".")[0].replace("``", "")
         command = subparsers.add_parser(
             name, help=summary, description=summary, argument_default=argparse.SUPPRESS
         )
         command.add_argument("source", help="table or folder to read")
         command.add_argument("output", help="folder to write to")
-        for flag in flags:
+        for flag in (*flags, "--conf"):
             command.add_argument(flag, **_OPTIONS[flag])
         command.set_defaults(job=job)
     return vars(parser.parse_args(arguments))

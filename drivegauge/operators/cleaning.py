@@ -61,7 +61,7 @@ def first_per_key(df: DataFrame, row_key: str = ROW_ID) -> DataFrame:
     if not key:
         return df
     require(df, [row_key], "cleaning needs a column that gives the order of arrival")
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(row_key))
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.asc_nulls_first(row_key)))
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 

@@ -7,7 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivegauge.functions.numeric import finite, ratio
-from drivegauge.schema import WRITE_LATENCY
+from drivegauge.schema import WRITE_LATENCY, require
+
+FEATURE_INPUTS = (
+    "read_iops",
+    "write_iops",
+    "read_throughput_mb_s",
+    "write_throughput_mb_s",
+    "latency_write_p99_ms",
+    "nvme_queue_depth",
+    "cpu_usage_pct",
+    "io_wait_pct",
+    "host_writes_mb",
+    "nand_writes_mb",
+)
 
 STATIC_FEATURES = (
     "write_amplification",
@@ -39,6 +52,7 @@ DETECTOR_FEATURES = (
 
 def add_static_features(df: DataFrame) -> DataFrame:
     """Add all ``STATIC_FEATURES``. No row depends on another, so this also works on a stream."""
+    require(df, FEATURE_INPUTS, "the features are derived from these metrics")
     return df.transform(add_efficiency).transform(add_saturation).transform(add_workload)
 
 

@@ -110,6 +110,7 @@ def _first_targets(values: DataFrame, group: list[str], fractions: list[float])
             }
         )
         .withColumn("std", F.when(varies, F.sqrt(m2 / (count - 1))).when(count > 1, 0.0))
+        .withColumn("_mean", F.when(varies, F.col("_mean")).otherwise(F.col("min_value")))
         .withColumn("fraction", F.explode(F.lit(fractions)))
         .withColumns({"rank": F.floor(position), "weight": position - F.floor(position)})
         .withColumn("above", F.lit(None).cast("double"))

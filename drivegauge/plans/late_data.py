@@ -40,7 +40,7 @@ class CleanedReadings:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(spark, path, partition_by=["event_date"])
+        self.table = AppendTable(spark, path, partition_by=["source", "event_date"])
 
     def merge(self, delivery: DataFrame, source: str) -> None:
         """Add the delivery's rows whose keys are new, marked with the name ``source``."""

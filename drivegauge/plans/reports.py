@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drivegauge.operators import profiling
 from drivegauge.operators.coercion import coerce
+from drivegauge.operators.features import FEATURE_INPUTS
 from drivegauge.operators.quality import QualityReport
 from drivegauge.operators.quality_rules import QualityRules
 from drivegauge.operators.timeseries import build_features
@@ -63,7 +65,10 @@ def run_profile(
     columns: Sequence[str] | None = None,
 ) -> Profile:
     """Derive a feed's features and profile them. ``columns`` chooses the distributions."""
-    features = build_features(coerce(read_feed(spark, source)))
+    typed = coerce(read_feed(spark, source))
+    absent = [name for name in FEATURE_INPUTS if name not in typed.columns]
+    stand_ins = dict.fromkeys(absent, F.lit(None).cast("double"))
+    features = build_features(typed.withColumns(stand_ins)).drop(*absent)
     wanted = [
         *(columns or profiling.PROFILE_COLUMNS),
         *profiling.CORRELATED_COLUMNS,

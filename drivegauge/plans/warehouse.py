@@ -46,6 +46,7 @@ def run_star_schema(
         Detectors.of(contamination=contamination, z_threshold=z_threshold),
     )
     others = star_schema(enriched)
+    # The rolling window left the rows in time order, so each task writes to few dates unshuffled.
     fact = others.pop(FACT).withColumn("event_date", date_of("event_ts"))
     run_together(
         spark,

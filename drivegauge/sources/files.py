@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, through Hadoop's file systems."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,14 +31,22 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, join(path, "_SUCCESS"))
 
 
-def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Names of the folder's entries that match a glob pattern. A file is its own only entry."""
-    return [entry.getPath().getName() for entry in _entries(spark, folder, pattern)]
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many of a folder's entries match a glob pattern. A file is its own only entry."""
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        return 0
+    return len(system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
-def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
-    """The length of ``names_matching``, without fetching each name."""
-    return len(_entries(spark, folder, pattern))
+def holds_any(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
+    """Whether any of the files lies below the folder."""
+    system, location = resolve(spark, folder)
+    root = urlsplit(system.makeQualified(location).toUri().toString())
+    return any(
+        file.netloc == root.netloc and file.path.startswith(f"{root.path}/")
+        for file in map(urlsplit, uris)
+    )
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -69,10 +79,3 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         return None
     finally:
         stream.close()
-
-
-def _entries(spark: SparkSession, folder: str, pattern: str):
-    system, location = resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))

@@ -50,6 +50,9 @@ class AppendTable:
         number = self.increments()
         if number == 0:
             files.write_json(self.spark, self._schema_file(), rows.schema.jsonValue())
+        if self.partition_by:
+            # Few files per partition, while Spark still splits a very large one between tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
         write_table(rows, self._folder(number), partition_by=self.partition_by)
 
     def _folder(self, number: int) -> str:

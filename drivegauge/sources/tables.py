@@ -19,6 +19,8 @@ from drivegauge.sources import files
 
 FileFormat = Literal["parquet", "csv"]
 
+LARGE_CSV_BYTES = 256 << 20
+
 # RFC 4180 quoting, as other programs expect it. Spark's own default escapes with backslashes.
 _CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_WRITE_OPTIONS = {
@@ -41,25 +43,33 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(str(path))
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Header CSV, with null tokens such as ``N/A`` read as null.
 
     Columns are text unless ``schema`` declares a type for their name. Files whose headers disagree
-    are an error; ``sources.uploads`` reads those. Pass ``multi_line=False`` if no value holds a
-    line break, which lets Spark split large files between tasks.
+    are an error; ``sources.uploads`` reads those.
     """
     require_path(spark, path)
-    reader = spark.read.options(multiLine=multi_line, enforceSchema=False, **_CSV_DIALECT)
-    header = spark.read.text(str(path), lineSep="\n").first()
-    if multi_line and header and not header.value.endswith("\r"):
-        # Left to guess the line ending, the parser rewrites carriage returns inside values.
-        reader = reader.option("lineSep", "\n")
-    text = reader.csv(str(path))
+    line_options = _line_options(spark.read.text(str(path), lineSep="\n"))
+    text = spark.read.csv(str(path), enforceSchema=False, **_CSV_DIALECT, **line_options)
     return from_csv_text(text, text.columns, schema or T.StructType())
 
 
+def _line_options(lines: DataFrame) -> dict[str, Any]:
+    """How to cut CSV files into records.
+
+    Allowing line breaks within values makes one task read a whole file. If any file is large, they
+    are therefore allowed only after an unclosed quote has shown that they occur.
+    """
+    has_large_file = not lines.where(F.col("_metadata.file_size") > LARGE_CSV_BYTES).isEmpty()
+    if has_large_file and lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return {}
+    header = lines.first()
+    # Left to guess the line ending, the parser rewrites carriage returns inside values.
+    line_end = None if header and header.value.endswith("\r") else "\n"
+    return {"multiLine": True, "lineSep": line_end}
+
+
 def from_csv_text(df: DataFrame, columns: Sequence[str], schema: T.StructType) -> DataFrame:
     """Give columns of CSV fields the types that ``schema`` declares, with null tokens as null."""
     types = {field.name: field.dataType for field in schema if field.name in columns}
@@ -113,14 +123,9 @@ def write_table(
 ) -> None:
     """Save a table as a folder of files, in place of an earlier copy.
 
-    A path that holds anything but an earlier table is refused, so a mistyped one loses nothing.
+    Raises ``FileExistsError`` if the path holds anything but a saved table, or an input of ``df``.
     """
-    spark = df.sparkSession
-    if files.count_matching(spark, path, "*") > files.count_matching(spark, path, _TABLE_ENTRIES):
-        raise FileExistsError(f"{path} holds files that are not part of a saved table")
-    if partition_by:
-        # Few files per partition folder, while Spark still splits a folder that is very large.
-        df = df.hint("rebalance", *partition_by)
+    _check_replaceable(df, path)
     (
         df.write.format(file_format)
         .options(**(_CSV_WRITE_OPTIONS if file_format == "csv" else {}))
@@ -130,6 +135,15 @@ def write_table(
     )
 
 
+def _check_replaceable(df: DataFrame, path: str) -> None:
+    spark = df.sparkSession
+    entries = files.count_matching(spark, path, "*")
+    if entries > files.count_matching(spark, path, _TABLE_ENTRIES):
+        raise FileExistsError(f"{path} holds files that are not part of a saved table")
+    if entries and files.holds_any(spark, path, df.inputFiles()):
+        raise FileExistsError(f"{path} is an input of the table that would replace it")
+
+
 def save_and_reload(df: DataFrame, path: str) -> DataFrame:
     """Save a table as Parquet and continue from the saved copy."""
     write_table(df, path)

@@ -7,7 +7,7 @@ from drivegauge.operators.coercion import coerce
 from drivegauge.operators.detectors import DETECTOR_COLUMNS, FittedDetectors
 from drivegauge.operators.features import DETECTOR_FEATURES, add_static_features
 from drivegauge.operators.timeseries import ROLLING_FEATURES
-from drivegauge.schema import ROW_ID
+from drivegauge.schema import ROW_ID, require
 from drivegauge.streaming.job import StreamJob
 
 # Train on these for a stream: an arriving reading has no settled neighbours in time yet.
@@ -27,7 +27,9 @@ class AnomalyScoring(StreamJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         fitted = FittedDetectors.load(self.spark, self.models)
-        scored = fitted.transform(add_static_features(coerce(feed)), own_medians=False)
+        features = add_static_features(coerce(feed))
+        require(features, fitted.features, "train for a stream, on STREAM_FEATURES only")
+        scored = fitted.transform(features, own_medians=False)
         results = scored.select(ROW_ID, *DETECTOR_COLUMNS)
         return results.writeStream.format("parquet").option("path", self.table_path)
 

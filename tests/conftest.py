@@ -15,11 +15,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny queries: keep little history, and spend little on compiling their code.
+        # The tests run thousands of queries, whose history would fill the memory.
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         # Half an hour off UTC and with summer time, so any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

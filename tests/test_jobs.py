@@ -199,8 +199,9 @@ def test_every_saved_fact_row_has_one_row_in_each_dimension(spark, source, tmp_p
     assert joined.where("date = event_date").count() == fact.select("row_id").distinct().count()
 
 
-def test_a_profile_of_chosen_columns_skips_absent_ones(spark, source, tmp_path):
-    run_profile(spark, source, tmp_path, columns=["utilization_pct", "absent", "burstiness"])
+def test_a_profile_of_chosen_columns_skips_absent_ones(spark, awkward_dir, tmp_path):
+    without_cpu = inputs.path(awkward_dir, "bench_metrics")
+    run_profile(spark, without_cpu, tmp_path, ["utilization_pct", "cpu_usage_pct", "burstiness"])
     saved = read_csv(spark, tmp_path / "distribution")
     assert values(saved, "column_name", "column_name") == ["burstiness", "utilization_pct"]
 

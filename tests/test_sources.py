@@ -5,13 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from drivegauge.functions.parsing import NULL_TOKENS
 from drivegauge.plans.datasets import run_csv_ingest
 from drivegauge.queries import inputs
 from drivegauge.schema import TYPED_SCHEMA
 from drivegauge.session import session_settings
-from drivegauge.sources import scratch, uploads
+from drivegauge.sources import scratch, tables, uploads
 from drivegauge.sources.increments import SNAPSHOT_EVERY, AppendTable, UpsertTable
 from drivegauge.sources.tables import read_csv, read_table, small_table, write_table
 from drivegauge.sources.uploads import UploadFolder, UploadTable
@@ -46,6 +47,20 @@ def test_null_tokens_come_back_null(spark, tmp_path):
     assert values(reloaded, "device_id") == [None] * len(NULL_TOKENS) + [" ", "na"]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(("name", "can_split"), [('13", matte', True), ("two\nlines", False)])
+def test_a_large_file_is_split_when_it_can_be(
+    spark, tmp_path, monkeypatch, line_end, name, can_split
+):
+    monkeypatch.setattr(tables, "LARGE_CSV_BYTES", 10_000)
+    with (tmp_path / "large.csv").open("w", newline="") as text:
+        csv.writer(text, lineterminator=line_end).writerows([("name", "n"), *[(name, 1)] * 3000])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = read_csv(spark, tmp_path).withColumn("task", F.spark_partition_id()).collect()
+    assert [(row.name, row.n) for row in rows] == [(name, "1")] * 3000
+    assert (len({row.task for row in rows}) > 1) == can_split
+
+
 def test_other_programs_can_read_an_export(spark, tmp_path):
     name = 'Slate 13", matte\\'
     write_table(typed_table(spark, [{"device_name": name}]).coalesce(1), tmp_path / "a/b", "csv")
@@ -69,6 +84,13 @@ def test_foreign_files_are_never_overwritten(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_table_never_replaces_its_own_input(spark, tmp_path):
+    write_table(spark.range(3), tmp_path / "my table")
+    with pytest.raises(FileExistsError, match="is an input"):
+        write_table(read_table(spark, tmp_path / "my table"), tmp_path / "my table")
+    assert read_table(spark, tmp_path / "my table").count() == 3
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     for read in (read_table, read_csv, UploadFolder):
         with pytest.raises(FileNotFoundError, match="nowhere"):
