@@ -16,11 +16,11 @@ def salt(seed: int, purpose: str) -> int:
     return int.from_bytes(digest, "big", signed=True)
 
 
-def ticket(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A uniform 64-bit draw. The hash permutes the integers, so distinct integer keys never tie."""
-    return F.xxhash64(F.lit(salt(seed, purpose)).cast("long"), *keys)
+def ticket(key: Column, with_salt: Column | int) -> Column:
+    """A uniform 64-bit draw for an integer key. The hash is a permutation, so keys never tie."""
+    return F.xxhash64(key.cast("long").bitwiseXOR(with_salt))
 
 
-def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A uniform draw from [0, 1)."""
-    return F.shiftrightunsigned(ticket(seed, purpose, *keys), 11) * 2.0**-53
+def uniform(key: Column, seed: int, purpose: str) -> Column:
+    """A uniform draw from [0, 1) for an integer key."""
+    return F.shiftrightunsigned(ticket(key, salt(seed, purpose)), 11) * 2.0**-53

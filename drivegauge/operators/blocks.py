@@ -115,7 +115,7 @@ def _cut_points(keys: DataFrame, context_rows: int, block_rows: int) -> list[str
     sample_rows = min(rows, block_count(keys.sparkSession, rows, block_rows) * stride - stride // 2)
     # Places are consecutive within a partition of the sample, which is all the pairing needs.
     picked = dict(
-        keys.where(uniform(0, "block cuts", "_key") < sample_rows / rows)
+        keys.where(uniform(F.xxhash64("_key"), 0, "block cuts") < sample_rows / rows)
         .repartitionByRange(math.ceil(sample_rows / BLOCK_ROWS), "_key")
         .sortWithinPartitions("_key")
         .withColumn("place", F.monotonically_increasing_id())

@@ -15,7 +15,7 @@ from drivegauge.operators.zscore import ZScoreDetector, ZScoreModel
 from drivegauge.schema import ROW_ID, column, present, require
 from drivegauge.session import run_together
 from drivegauge.sources import files
-from drivegauge.sources.scratch import materialize
+from drivegauge.sources.scratch import materialize, temporary
 
 DETECTOR_COLUMNS = (
     "anomaly_score",
@@ -132,12 +132,12 @@ def detect_anomalies(
     """
     keep = df.columns if keep is None else list(keep)
     spent = [name for name in present(df, detectors.inputs) if name not in keep]
-    stored = materialize(df.select(*map(column, keep), *spent), "features")
 
     def store(scored: DataFrame) -> DataFrame:
         return materialize(scored.drop(*spent), "scored")
 
-    _, flagged = detectors.fit_and_score(stored, store)
+    with temporary(df.select(*map(column, keep), *spent), "features") as stored:
+        _, flagged = detectors.fit_and_score(stored, store)
     return flagged
 
 

@@ -106,7 +106,7 @@ def duplicate_and_shuffle(
     identity = [IS_COPY, row_key]
     shuffled = shuffled_positions(
         df.withColumn(IS_COPY, F.explode(versions)),
-        draw=ticket(seed, "shuffle", *identity),
+        draw=ticket(F.xxhash64(*identity), salt(seed, "shuffle")),
         tie_break=identity,
         name=POSITION,
         rows=sampler.rows + copies,

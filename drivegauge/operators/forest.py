@@ -22,7 +22,7 @@ from drivegauge.operators.features import DETECTOR_FEATURES
 from drivegauge.operators.histogram import exact_percentile
 from drivegauge.schema import ROW_ID, require
 from drivegauge.sources import models
-from drivegauge.sources.scratch import materialize
+from drivegauge.sources.scratch import materialize, temporary
 
 # The tree code travels inside the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(trees)
@@ -145,8 +145,8 @@ class IsolationForest:
     def fit(self, df: DataFrame) -> ForestModel:
         """Grow the forest and set its cut-off."""
         forest = self.grow(df)
-        scores = materialize(forest.score(df).select("anomaly_score"), "scores")
-        return self.calibrate(forest, scores)
+        with temporary(forest.score(df).select("anomaly_score"), "scores") as scores:
+            return self.calibrate(forest, scores)
 
     def fit_transform(self, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """Fit on a table; return it, or its columns ``keep``, with the score and the flag."""
@@ -186,10 +186,11 @@ class IsolationForest:
         # Ten standard deviations of slack: no tree falls short.
         per_tree = self.sample_size + 10 * math.sqrt(self.sample_size) + 100
         pool_rows = min(rows, max(self.tree_count * self.sample_size, per_tree))
+        key = F.xxhash64(self.row_key)
         return (
-            points.where(uniform(self.seed, "forest pool", self.row_key) < pool_rows / rows)
+            points.where(uniform(key, self.seed, "forest pool") < pool_rows / rows)
             .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(self.tree_count - 1))))
-            .withColumn("_draw", uniform(self.seed, "tree sample", "tree_id", self.row_key))
+            .withColumn("_draw", uniform(F.xxhash64(key, "tree_id"), self.seed, "tree sample"))
             .where(F.col("_draw") < per_tree / pool_rows)
         )
 

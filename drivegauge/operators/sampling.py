@@ -46,7 +46,7 @@ class RowSampler:
         wanted = list(wanted)
         last_tickets = self._last_tickets({pick for pick in wanted if 0 < pick[1] < self.rows})
         return [
-            ticket(self.seed, purpose, self.row_key) <= last_tickets[purpose, size]
+            ticket(F.col(self.row_key), salt(self.seed, purpose)) <= last_tickets[purpose, size]
             if (purpose, size) in last_tickets
             else F.lit(size > 0)
             for purpose, size in wanted
@@ -66,7 +66,7 @@ class RowSampler:
         place = F.max("size") - F.count_if(drawn < low) - 1
         found = dict(
             self._keys.select(self.row_key, F.inline(literal_array(bands, band_type)))
-            .withColumn("ticket", F.xxhash64("salt", self.row_key))
+            .withColumn("ticket", ticket(F.col(self.row_key), F.col("salt")))
             .where(drawn <= F.col("high"))
             .groupBy("pick")
             .agg(F.get(inside, place.try_cast("int")))

@@ -89,14 +89,16 @@ def inject_scenarios(
     reached = sampler.draw(("scenario", total) for total in totals)
     names = [F.when(hit, scenario.name) for hit, scenario in zip(reached, scenarios)]
 
-    metrics = {}
+    draws, metrics = {}, {}
     for scenario in scenarios:
+        hit = F.col("scenario") == scenario.name
         for metric, (low, high) in scenario.ranges.items():
+            draws[f"_draw_{metric}"] = uniform(F.col(row_key), seed, f"scenario {metric}")
+            redrawn = low + (high - low) * F.col(f"_draw_{metric}")
             untouched = metrics.get(metric, F.col(metric) if metric in df.columns else None)
-            redrawn = low + (high - low) * uniform(seed, f"scenario {metric}", row_key)
-            hit = F.col("scenario") == scenario.name
             metrics[metric] = F.when(hit, redrawn).otherwise(untouched)
-    return df.withColumn("scenario", F.coalesce(*names, F.lit(NO_SCENARIO))).withColumns(metrics)
+    named = df.withColumn("scenario", F.coalesce(*names, F.lit(NO_SCENARIO)))
+    return named.withColumns(draws).withColumns(metrics).drop(*draws)
 
 
 def scenario_recall(judged: DataFrame) -> DataFrame:

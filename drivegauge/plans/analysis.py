@@ -6,16 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from drivegauge.operators.detectors import Detectors
-from drivegauge.operators.features import add_static_features
 from drivegauge.operators.quality import QualityReport
-from drivegauge.operators.root_cause import label_root_causes
 from drivegauge.operators.rules import apply_rules, fit_baseline
-from drivegauge.operators.timeseries import add_time_series_features
 from drivegauge.plans.dashboard import publish_for_dashboard
-from drivegauge.plans.enrichment import ADDED_COLUMNS
+from drivegauge.plans.enrichment import all_features, complete
 from drivegauge.plans.reports import Profile, profile, save_report
 from drivegauge.plans.warehouse import star_schema
-from drivegauge.schema import column
 from drivegauge.session import run_together
 from drivegauge.sources import files
 from drivegauge.sources.feed import read_feed
@@ -47,26 +43,15 @@ def run_analysis(
     """
     detectors = Detectors.of(contamination=contamination, z_threshold=z_threshold)
     checks = QualityReport(read_feed(spark, source), as_of=as_of)
-    typed = checks.typed.drop(*ADDED_COLUMNS)
-
-    def save_features() -> DataFrame:
-        rows = add_time_series_features(add_static_features(typed))
-        return save_and_reload(rows, files.join(output, "features"))
-
     features, quality = run_together(
-        spark, save_features, lambda: save_report(checks.flat(), output, "quality_report")
+        spark,
+        lambda: save_and_reload(all_features(checks.typed), files.join(output, "features")),
+        lambda: save_report(checks.flat(), output, "quality_report"),
     )
     baseline = fit_baseline(features)
-
-    def save_enriched() -> DataFrame:
-        _, detected = detectors.fit_and_score(features)
-        rows = label_root_causes(apply_rules(detected, baseline))
-        in_order = rows.select(*map(column, typed.columns), *ADDED_COLUMNS)
-        return publish_for_dashboard(in_order, output)
-
     enriched, profiled, _ = run_together(
         spark,
-        save_enriched,
+        lambda: publish_for_dashboard(complete(features, detectors, baseline), output),
         lambda: profile(features, output),
         lambda: write_table(apply_rules(features, baseline), files.join(output, "rule_flags")),
     )

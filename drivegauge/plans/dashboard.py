@@ -10,6 +10,7 @@ from drivegauge.operators import panels, star
 from drivegauge.plans.enrichment import ENRICHED_TYPES
 from drivegauge.session import run_together
 from drivegauge.sources import files
+from drivegauge.sources.scratch import materialize
 from drivegauge.sources.tables import FileFormat, publish, read_table, save_and_reload, with_types
 
 _MART_TYPES = (
@@ -32,9 +33,15 @@ class Published:
 def publish_for_dashboard(
     enriched: DataFrame, folder: str, file_format: FileFormat = "parquet"
 ) -> DataFrame:
-    """Save the enriched rows and their three marts. Returns the saved copy of the rows."""
-    publish({"enriched": enriched, **star.marts(enriched)}, folder, file_format)
-    return _load_enriched(enriched.sparkSession, folder)
+    """Save the enriched rows and their three marts. Returns a stored copy of the rows."""
+    if file_format == "parquet":
+        stored = save_and_reload(enriched, files.join(folder, "enriched"))
+        publish(star.marts(stored), folder)
+    else:
+        # CSV cannot tell empty text from null, so the marts are not built from that copy.
+        stored = materialize(enriched, "enriched")
+        publish({"enriched": stored, **star.marts(stored)}, folder, file_format)
+    return stored
 
 
 def load_published(spark: SparkSession, folder: str) -> Published:
@@ -49,7 +56,7 @@ def load_published(spark: SparkSession, folder: str) -> Published:
         return with_types(saved, _MART_TYPES, strict=["hour_bucket"])
 
     return Published(
-        _load_enriched(spark, folder),
+        with_types(read_table(spark, files.join(folder, "enriched")), ENRICHED_TYPES),
         mart("mart_device_overview"),
         mart("mart_anomaly_timeline"),
         mart("mart_root_cause"),
@@ -74,7 +81,3 @@ def run_dashboard(spark: SparkSession, source: str, output: str) -> dict[str, Da
         return save_and_reload(builders[name](), files.join(output, name))
 
     return dict(zip(builders, run_together(spark, *(partial(deliver, name) for name in builders))))
-
-
-def _load_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return with_types(read_table(spark, files.join(folder, "enriched")), ENRICHED_TYPES)

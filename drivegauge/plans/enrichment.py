@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from drivegauge.operators.detectors import DETECTOR_COLUMNS, Detectors, detect_anomalies
-from drivegauge.operators.features import STATIC_FEATURES, add_static_features
+from drivegauge.operators.features import STATIC_FEATURES, add_static_features, add_total_iops
 from drivegauge.operators.root_cause import CONFIDENCE, LABEL, label_root_causes
 from drivegauge.operators.rules import RULE_COLUMNS, RULE_FLAGS, apply_rules, fit_baseline
 from drivegauge.operators.timeseries import (
@@ -14,7 +14,9 @@ from drivegauge.operators.timeseries import (
     TREND_FEATURES,
     add_time_series_features,
 )
+from drivegauge.operators.zscore import ZScoreModel
 from drivegauge.schema import TYPED_SCHEMA, column
+from drivegauge.sources.scratch import materialize
 
 ADDED_COLUMNS = (
     *STATIC_FEATURES,
@@ -49,14 +51,31 @@ def enrich(
 ) -> DataFrame:
     """A typed table with all ``ADDED_COLUMNS``, or with just the wanted ``columns`` of that result.
 
-    The detectors store the table twice, and Spark cannot prune columns across a stored table.
-    Naming the wanted ones keeps the rest from being read, shuffled and stored.
+    The detectors need a stored table, and Spark cannot prune columns across one. Naming the wanted
+    columns keeps the rest from being read, shuffled and stored.
     """
     if columns is None:
-        columns = [*(name for name in typed.columns if name not in ADDED_COLUMNS), *ADDED_COLUMNS]
-    static = add_static_features(typed)
-    rows = label_root_causes(add_time_series_features(static))
+        return complete(materialize(all_features(typed), "features"), detectors)
+    rows = label_root_causes(all_features(typed))
     if not set(columns).isdisjoint(RULE_COLUMNS):
-        rows = apply_rules(rows, fit_baseline(static))
+        rows = apply_rules(rows, fit_baseline(add_total_iops(typed)))
     carried = [name for name in columns if name not in DETECTOR_COLUMNS]
     return detect_anomalies(rows, detectors, carried).select(*map(column, columns))
+
+
+def all_features(typed: DataFrame) -> DataFrame:
+    """The part of enrichment that shuffles: static, rolling and trend features."""
+    return add_time_series_features(add_static_features(typed))
+
+
+def complete(
+    features: DataFrame, detectors: Detectors = Detectors(), baseline: ZScoreModel | None = None
+) -> DataFrame:
+    """Add the other ``ADDED_COLUMNS`` to a stored table of ``all_features``.
+
+    For so wide a table, scoring it again costs less than storing it with its training scores. The
+    result is therefore scored whenever it is read, and should be saved before it is used twice.
+    """
+    detected = detectors.fit(features).transform(features, own_medians=False)
+    rows = label_root_causes(apply_rules(detected, baseline or fit_baseline(features)))
+    return rows.select(*map(column, features.drop(*ADDED_COLUMNS).columns), *ADDED_COLUMNS)

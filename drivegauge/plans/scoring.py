@@ -9,15 +9,15 @@ from drivegauge.operators.detectors import DETECTOR_COLUMNS, Detectors, FittedDe
 from drivegauge.operators.features import add_static_features
 from drivegauge.operators.timeseries import ROLLING_FEATURES, build_features
 from drivegauge.schema import column, present
-from drivegauge.sources.scratch import materialize
+from drivegauge.sources.scratch import materialize, temporary
 
 
 def train(history: DataFrame, path: str, detectors: Detectors = Detectors()) -> FittedDetectors:
     """Fit both detectors on typed readings and save them at ``path``."""
     needs_frames = not set(detectors.inputs).isdisjoint(ROLLING_FEATURES)
     features = build_features(history) if needs_frames else add_static_features(history)
-    stored = materialize(features.select(present(features, detectors.inputs)), "features")
-    fitted = detectors.fit(stored)
+    with temporary(features.select(present(features, detectors.inputs)), "features") as stored:
+        fitted = detectors.fit(stored)
     fitted.save(history.sparkSession, path)
     return fitted
 
@@ -30,8 +30,9 @@ def score_batch(raw: DataFrame, path: str, keep: Sequence[str] | None = None) ->
     cut-off, so the share of flagged rows shows how far the batch has drifted.
     """
     fitted = FittedDetectors.load(raw.sparkSession, path)
-    features = build_features(materialize(clean(raw), "cleaned"))
-    keep = features.columns if keep is None else keep
-    needed = present(features, [*keep, *fitted.features])
-    stored = materialize(features.select(*map(column, needed)), "features")
+    with temporary(clean(raw), "cleaned") as cleaned:
+        features = build_features(cleaned)
+        keep = features.columns if keep is None else keep
+        needed = present(features, [*keep, *fitted.features])
+        stored = materialize(features.select(*map(column, needed)), "features")
     return fitted.transform(stored).select(*map(column, keep), *DETECTOR_COLUMNS)

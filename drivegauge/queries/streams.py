@@ -19,7 +19,7 @@ from drivegauge.streaming.spikes import DeviceSpikes
 
 
 def _replay_raw_feed(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
-    return replay(inputs.raw_feed(spark, data_dir), job, new_folder(spark, "landing"))
+    return replay(inputs.raw_feed(spark, data_dir), job)
 
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily fault counts and quality scores, kept current as the uploads land."""
     job = QualityMonitor(spark, new_folder(spark, "quality-monitor"))
     uploads = inputs.uploaded_files(spark, data_dir)
-    return replay(uploads, job, new_folder(spark, "landing"), order=F.hash("file_name"))
+    return replay(uploads, job, order=F.hash("file_name"))
 
 
 STREAM_QUALITY_MONITOR_SQL = f"""

@@ -57,6 +57,13 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}: {summary.getFileCount()} files, {summary.getLength()} bytes, at {changed_at}"
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new name on the same file system."""
+    system, location = resolve(spark, path)
+    if not system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Save a small JSON document, in place of an earlier one."""
     system, location = resolve(spark, path)

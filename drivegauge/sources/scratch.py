@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +21,29 @@ def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
     The copy outlives lost executors, and because it is Parquet, later passes read only the columns
     they use and the optimizer knows its true size. It is removed when the application ends.
     """
+    saved, _ = _save(df, label)
+    return saved
+
+
+@contextmanager
+def temporary(df: DataFrame, label: str = "rows") -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is removed as soon as the block ends."""
+    saved, made_here = _save(df, label)
+    try:
+        yield saved
+    finally:
+        system, location = files.resolve(df.sparkSession, made_here)
+        system.delete(location, True)
+
+
+def _save(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """The saved copy and its folder, which did not exist before and so is safe to remove."""
     spark = df.sparkSession
     path = new_folder(spark, label)
     df.write.mode("errorifexists").parquet(path)
-    system, made_here = files.resolve(spark, path)
-    system.deleteOnExit(made_here)
-    return spark.read.schema(df.schema).parquet(path)
+    system, location = files.resolve(spark, path)
+    system.deleteOnExit(location)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def _shared_root(spark: SparkSession) -> str:

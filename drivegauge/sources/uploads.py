@@ -48,32 +48,25 @@ class Uploads(ABC):
         Absent columns, fields missing from a short line and null tokens are null. ``with_layout``
         adds the file's ``absent_columns`` and the line's ``extra_values``.
         """
-        values = {
-            name: F.get("fields", F.get("layout.places", at))
-            for at, name in enumerate(TELEMETRY_COLUMNS)
-        }
-        if with_layout:
-            values["absent_columns"] = F.col("layout.absent")
-            values["extra_values"] = F.transform(
-                "layout.extra_places", lambda place: null_if_token(F.get("fields", place))
-            )
+        layout = [F.col("layout.absent").alias("absent_columns"), "extra_values"]
         text = (
             self._records()
             .where(~F.col("overlong"))
-            .select("file_name", "line_no", *(value.alias(name) for name, value in values.items()))
+            .select("file_name", "line_no", *TELEMETRY_COLUMNS, *(layout if with_layout else []))
         )
         return from_csv_text(text, TELEMETRY_COLUMNS, TYPED_SCHEMA)
 
     def overlong_lines(self) -> DataFrame:
         """The lines with more fields than their header, whose values cannot be placed."""
-        return self._records().where("overlong").select("file_name", "line_no", "line")
+        commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+        width = F.col("layout.width")
+        # Counting commas is cheap, and clears nearly every line without splitting it.
+        overlong = (commas >= width) & (F.size(_fields()) > width)
+        return self.lines().where(overlong).select("file_name", "line_no", "line")
 
     def _records(self) -> DataFrame:
-        # Coming from a generator, the fields are split once and not again inside each filter.
-        fields = F.explode(F.array(csv_fields(F.col("line"))))
-        return self.lines().withColumn("fields", fields).withColumn(
-            "overlong", F.size("fields") > F.col("layout.width")
-        )
+        # Going through a one-element array splits each line once, not again for every column.
+        return self.lines().select("*", F.inline(F.transform(F.array(_fields()), _record)))
 
 
 class UploadTable(Uploads):
@@ -129,6 +122,21 @@ class UploadFolder(Uploads):
         )
 
 
+def _fields() -> Column:
+    return csv_fields(F.col("line"))
+
+
+def _record(fields: Column) -> Column:
+    """A line's fields under their header's names."""
+    named = [
+        F.get(fields, F.get("layout.places", at)).alias(name)
+        for at, name in enumerate(TELEMETRY_COLUMNS)
+    ]
+    extras = F.transform("layout.extra_places", lambda place: null_if_token(F.get(fields, place)))
+    overlong = F.size(fields) > F.col("layout.width")
+    return F.struct(*named, extras.alias("extra_values"), overlong.alias("overlong"))
+
+
 def _with_header(contents: DataFrame) -> DataFrame:
     """Add the ``header``, the empty lines ``skipped`` before it, and the ``body`` from it on."""
     line_feed = F.lit("\n")

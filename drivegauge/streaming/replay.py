@@ -1,34 +1,45 @@
 """Backfilling a stream job from a stored table."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivegauge.schema import ROW_ID
+from drivegauge.session import run_together
 from drivegauge.sources import files
+from drivegauge.sources.scratch import new_folder
 from drivegauge.streaming.job import StreamJob
 
 
 def replay(
-    table: DataFrame,
-    job: StreamJob,
-    landing: str,
-    order: Column | str = ROW_ID,
-    deliveries: int = 3,
+    table: DataFrame, job: StreamJob, order: Column | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Feed a whole table to a job in about equal deliveries of rising ``order``; return its table.
+    """Feed a whole table to a job in about equal deliveries, and return the job's table.
 
-    The stream is started for each delivery and stops after it, so every delivery but the first is
-    taken up from saved progress, as under a scheduler. ``order`` is a number that is never null,
-    and ``landing`` must not hold an earlier replay.
+    Deliveries follow ``order``, a number that is never null and by default the row id. The stream
+    is started for each and stops after it, so all but the first are taken up from saved progress,
+    as under a scheduler.
     """
-    ordered = table.select("*", (F.col(order) if isinstance(order, str) else order).alias("_order"))
-    fractions = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = ordered.agg(F.percentile_approx("_order", fractions, 100)).first()[0] or []
-    for number, (after, up_to) in enumerate(pairwise([None, *ends[:-1], None])):
-        part = ordered if after is None else ordered.where(F.col("_order") > after)
-        part = part if up_to is None else part.where(F.col("_order") <= up_to)
-        part.drop("_order").write.parquet(files.join(landing, f"delivery-{number}"))
+    spark = table.sparkSession
+    landing = new_folder(spark, "landing")
+    parts = _split(table, F.col(ROW_ID) if order is None else order, deliveries)
+    # A stream ignores names that start with an underscore, so each delivery lands when renamed.
+    waiting = [files.join(landing, f"_delivery-{number}") for number in range(len(parts))]
+    run_together(spark, *(partial(part.write.parquet, path) for part, path in zip(parts, waiting)))
+    for number, path in enumerate(waiting):
+        files.rename(spark, path, files.join(landing, f"delivery-{number}"))
         job.start(landing).awaitTermination()
     return job.read()
+
+
+def _split(table: DataFrame, order: Column, count: int) -> list[DataFrame]:
+    """Consecutive ranges of ``order`` that together hold every row once."""
+    fractions = [number / count for number in range(1, count + 1)]
+    ends = table.agg(F.percentile_approx(order, fractions, 100)).first()[0] or []
+    parts = []
+    for after, up_to in pairwise([None, *ends[:-1], None]):
+        part = table if after is None else table.where(order > after)
+        parts.append(part if up_to is None else part.where(order <= up_to))
+    return parts

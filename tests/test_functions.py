@@ -98,10 +98,10 @@ def test_csv_fields_are_unquoted_and_not_trimmed(spark):
 
 
 def test_draws_are_uniform_distinct_and_independent(spark):
-    first, second = uniform(1, "first", "id"), uniform(1, "second", "id")
+    first, second = uniform(F.col("id"), 1, "first"), uniform(F.col("id"), 1, "second")
     mean, correlation, distinct = (
         spark.range(50_000)
-        .agg(F.avg(first), F.corr(first, second), F.count_distinct(ticket(1, "first", "id")))
+        .agg(F.avg(first), F.corr(first, second), F.count_distinct(ticket(F.col("id"), 1)))
         .first()
     )
     assert mean == pytest.approx(0.5, abs=0.01)

@@ -72,7 +72,7 @@ def test_a_running_stream_takes_deliveries_as_they_land(spark, awkward_dir, tmp_
 
 def test_device_history_reaches_across_many_small_batches(spark, awkward_dir, tmp_path):
     job = DeviceSpikes(spark, tmp_path / "out")
-    spikes = replay(inputs.raw_feed(spark, awkward_dir), job, tmp_path / "landing", deliveries=7)
+    spikes = replay(inputs.raw_feed(spark, awkward_dir), job, deliveries=7)
     assert job.table.increments() == 7
     assert_same_rows(spikes, run_sql(streams.STREAM_DEVICE_SPIKES_SQL, awkward_dir))
 
