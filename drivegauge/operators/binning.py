@@ -3,7 +3,7 @@
 Spark's ``percentile`` holds every distinct value of a group in one task. Here values are counted
 into bins instead, which combines on the map side, and only the few bins that matter are looked at
 again. A bin is described by its own smallest and largest value, ``low`` and ``high``, its ``size``,
-its ``mean`` and ``m2``, the sum of squared deviations. Bins of one series never overlap.
+its mean, ``centre``, and ``m2``, the sum of squared deviations. Bins of one series never overlap.
 """
 
 from collections.abc import Sequence
@@ -35,7 +35,7 @@ def count_bins(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFram
             low.alias("low"),
             high.alias("high"),
             size.alias("size"),
-            F.when(low < high, F.avg(VALUE)).otherwise(low).alias("mean"),
+            F.when(low < high, F.avg(VALUE)).otherwise(low).alias("centre"),
             F.when(low < high, F.var_pop(VALUE) * size).otherwise(0.0).alias("m2"),
         )
         .drop("_cell")

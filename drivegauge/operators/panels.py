@@ -67,15 +67,16 @@ def cause_box(enriched: DataFrame, score: str = "anomaly_score") -> DataFrame:
 
 def flag_heatmap(enriched: DataFrame) -> DataFrame:
     """The rates of latency spikes and rising trends per root cause, for all 24 hours of the day."""
-    cells = _by_hour_of_day(enriched).groupBy(LABEL, "hour_of_day").agg(
-        F.struct(
-            F.count("*").alias("row_count"),
-            share("latency_spike").alias("latency_spike_rate"),
-            share("latency_trend_flag").alias("latency_trend_rate"),
-        ).alias("cell")
+    cell = F.struct(
+        F.count("*").alias("row_count"),
+        share("latency_spike").alias("latency_spike_rate"),
+        share("latency_trend_flag").alias("latency_trend_rate"),
     )
     return (
-        cells.groupBy(LABEL)
+        _by_hour_of_day(enriched)
+        .groupBy(LABEL, "hour_of_day")
+        .agg(cell.alias("cell"))
+        .groupBy(LABEL)
         .agg(F.map_from_entries(F.collect_list(F.struct("hour_of_day", "cell"))).alias("cells"))
         .withColumn("hour_of_day", F.explode(F.lit(_HOURS)))
         .withColumn("cell", F.try_element_at("cells", "hour_of_day"))

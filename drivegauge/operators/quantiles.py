@@ -12,8 +12,10 @@ from drivegauge.sources.scratch import materialize
 
 # The most values that are ever sorted together. A larger bin is split first.
 SORT_LIMIT = 1 << 18
+# Bins that one split yields: few enough for map tasks to combine most of their values.
+_FANOUT = 4096
 
-_MOMENTS = ("value_count", "_mean", "std", "min_value", "max_value")
+_MOMENTS = ("value_count", "mean", "std", "min_value", "max_value")
 
 
 def describe(
@@ -46,7 +48,8 @@ def describe(
     targets, inside, largest = _match(values, targets, group)
     while largest > sort_limit:
         inside = materialize(inside, "candidates")
-        targets = targets.where(~_is_open()).unionByName(_narrow(inside, group, sort_limit))
+        narrowed = _narrow(inside, group, min(_FANOUT, sort_limit))
+        targets = targets.where(~_is_open()).unionByName(narrowed)
         target_key = [*group, "fraction"]
         targets, inside, largest = _match(inside.select(*target_key, VALUE), targets, target_key)
 
@@ -57,7 +60,7 @@ def describe(
     return (
         _interpolate(targets, inside)
         .groupBy(*by, F.get(F.lit(list(columns)), SERIES).alias("column_name"))
-        .agg(*(F.max(name).alias(name.removeprefix("_")) for name in _MOMENTS), *named)
+        .agg(*(F.max(name).alias(name) for name in _MOMENTS), *named)
     )
 
 
@@ -92,25 +95,13 @@ def _is_open() -> Column:
 
 
 def _first_targets(values: DataFrame, group: list[str], fractions: list[float]) -> DataFrame:
-    """Per group and fraction, the coarse bin with the wanted rank, and the group's moments."""
-    whole = Window.partitionBy(*group)
-    size, count = F.col("size"), F.col("value_count")
-    total = F.sum(size * F.col("mean")).over(whole)
-    m2 = F.sum(F.col("m2") + size * F.pow(F.col("mean") - F.col("_mean"), 2)).over(whole)
-    varies = F.col("min_value") < F.col("max_value")
-    position = F.col("fraction") * (count - 1)
+    """Per group and fraction, the coarse bin with the wanted ``rank``.
+
+    The percentile lies ``weight`` of the way from the value at that rank to the next.
+    """
+    position = F.col("fraction") * (F.col("value_count") - 1)
     bins = (
-        count_bins(values, group, coarse_cell())
-        .withColumns(
-            {
-                "value_count": F.sum(size).over(whole),
-                "_mean": F.try_divide(total, F.sum(size).over(whole)),
-                "min_value": F.min("low").over(whole),
-                "max_value": F.max("high").over(whole),
-            }
-        )
-        .withColumn("std", F.when(varies, F.sqrt(m2 / (count - 1))).when(count > 1, 0.0))
-        .withColumn("_mean", F.when(varies, F.col("_mean")).otherwise(F.col("min_value")))
+        _add_moments(count_bins(values, group, coarse_cell()), group)
         .withColumn("fraction", F.explode(F.lit(fractions)))
         .withColumns({"rank": F.floor(position), "weight": position - F.floor(position)})
         .withColumn("above", F.lit(None).cast("double"))
@@ -118,6 +109,25 @@ def _first_targets(values: DataFrame, group: list[str], fractions: list[float])
     return _bin_with_rank(bins, group)
 
 
+def _add_moments(bins: DataFrame, group: list[str]) -> DataFrame:
+    """Give every bin its group's ``_MOMENTS``, which thus need no pass of their own."""
+    whole = Window.partitionBy(*group)
+    size, centre, count = F.col("size"), F.col("centre"), F.col("value_count")
+    varies = F.col("min_value") < F.col("max_value")
+    mean = F.sum(size * centre).over(whole) / count
+    m2 = F.sum(F.col("m2") + size * F.pow(centre - F.col("mean"), 2)).over(whole)
+    extent = {
+        "value_count": F.sum(size).over(whole),
+        "min_value": F.min("low").over(whole),
+        "max_value": F.max("high").over(whole),
+    }
+    return (
+        bins.withColumns(extent)
+        .withColumn("mean", F.when(varies, mean).otherwise(F.col("min_value")))
+        .withColumn("std", F.when(varies, F.sqrt(m2 / (count - 1))).when(count > 1, 0.0))
+    )
+
+
 def _narrow(inside: DataFrame, group: list[str], fanout: int) -> DataFrame:
     """Replace each open target by the finer bin within it that holds its rank."""
     carried = [*group, *_MOMENTS, "fraction", "rank", "weight", "above"]

@@ -54,8 +54,8 @@ def refit_without_outliers(
 
 
 def _play(bins: pd.DataFrame, sigmas: float, max_steps: int) -> _Outcome:
-    """Run the steps on whole bins. One that a limit cuts through goes with its mean for now."""
-    low, high, size, centre, m2 = bins[["low", "high", "size", "mean", "m2"]].to_numpy().T
+    """Run the steps on whole bins. One that a limit cuts through goes with its centre for now."""
+    low, high, size, centre, m2 = bins[["low", "high", "size", "centre", "m2"]].to_numpy().T
     kept = np.ones(len(bins), dtype=bool)
     cut = np.zeros(len(bins), dtype=bool)
     steps, converged = 0, True

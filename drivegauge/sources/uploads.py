@@ -38,8 +38,10 @@ class Uploads(ABC):
             ("missing", F.array_except(expected, "header")),
             ("extra", F.array_except("header", expected)),
         ]
-        return self.headers().select("file_name", as_rows(["status", "names"], differences)).select(
-            "file_name", F.explode("names").alias("column_name"), "status"
+        return (
+            self.headers()
+            .select("file_name", as_rows(["status", "names"], differences))
+            .select("file_name", F.explode("names").alias("column_name"), "status")
         )
 
     def readings(self, with_layout: bool = False) -> DataFrame:
