@@ -63,6 +63,7 @@ def parse(arguments: Sequence[str] | None = None) -> dict[str, Any]:
         "quality": (reports.run_quality_report, "--as-of"),
         "profile": (reports.run_profile, "--columns"),
         "ingest": (datasets.run_csv_ingest,),
+        "clean": (datasets.run_cleaning,),
         "corrupt": (datasets.run_corrupt_dataset, "--seed"),
         "train": (_train, *_DETECTOR, "--seed", "--for-stream"),
         "score": (_score, "--models"),

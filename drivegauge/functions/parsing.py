@@ -49,7 +49,7 @@ def parse_timestamp(text: Column) -> Column:
     zoned = F.when(text.rlike(_ZONED_TIME), text).when(
         text.rlike(_UNZONED_TIME), F.concat(text, F.lit("Z"))
     )
-    return zoned.try_cast("timestamp")
+    return zoned.try_cast("timestamp_ltz")
 
 
 def null_if_token(text: Column) -> Column:

@@ -49,4 +49,4 @@ def text_of(instant: Column | str) -> Column:
 
 def from_wall_clock(wall_clock: Column) -> Column:
     """The instant that a timestamp without a zone names when it is read as UTC."""
-    return F.concat(wall_clock.cast("string"), F.lit("Z")).try_cast("timestamp")
+    return F.concat(wall_clock.cast("string"), F.lit("Z")).try_cast("timestamp_ltz")

@@ -12,7 +12,7 @@ from drivegauge.operators.binning import SERIES, VALUE, coarse_cell, count_bins,
 from drivegauge.sources.scratch import materialize
 
 # About the most bins that one split returns, whatever the size of the table.
-BIN_BUDGET = 1 << 19
+BIN_BUDGET = 1 << 17
 
 
 class Histogram:

@@ -1,10 +1,11 @@
-"""Jobs that bring files in and put test sets out."""
+"""Jobs that turn one data set into another: ingested, cleaned or deliberately damaged."""
 
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drivegauge.operators.cleaning import clean, rejected_rows
 from drivegauge.operators.coercion import coerce
 from drivegauge.operators.faults import corrupt
 from drivegauge.session import run_together
@@ -22,6 +23,14 @@ class Ingested:
     overlong_lines: DataFrame
 
 
+@dataclass(frozen=True)
+class Cleaned:
+    """The saved ``readings`` that cleaning kept, and the ``rejects`` as they were received."""
+
+    readings: DataFrame
+    rejects: DataFrame
+
+
 @dataclass(frozen=True)
 class DamagedSet:
     """The ``rows`` of an exported test set, and their number."""
@@ -47,6 +56,16 @@ def run_csv_ingest(spark: SparkSession, source: str, output: str) -> Ingested:
     return Ingested(*run_together(spark, *writes))
 
 
+def run_cleaning(spark: SparkSession, source: str, output: str) -> Cleaned:
+    """Clean a feed, and save each dropped row with the reason so that losses can be audited."""
+    raw = read_feed(spark, source)
+    writes = (
+        lambda: save_and_reload(clean(raw), files.join(output, "readings")),
+        lambda: save_and_reload(rejected_rows(raw), files.join(output, "rejects")),
+    )
+    return Cleaned(*run_together(spark, *writes))
+
+
 def run_corrupt_dataset(
     spark: SparkSession, source: str, output: str, seed: int = 42
 ) -> DamagedSet:

@@ -21,6 +21,12 @@ FileFormat = Literal["parquet", "csv"]
 
 LARGE_CSV_BYTES = 256 << 20
 
+# Whatever a cluster's defaults, a write replaces the whole table and marks it as complete.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
+
 # RFC 4180 quoting, as other programs expect it. Spark's own default escapes with backslashes.
 _CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV_WRITE_OPTIONS = {
@@ -126,13 +132,8 @@ def write_table(
     Raises ``FileExistsError`` if the path holds anything but a saved table, or an input of ``df``.
     """
     _check_replaceable(df, path)
-    (
-        df.write.format(file_format)
-        .options(**(_CSV_WRITE_OPTIONS if file_format == "csv" else {}))
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-        .save(str(path), mode="overwrite")
-    )
+    options = _WRITE_OPTIONS | (_CSV_WRITE_OPTIONS if file_format == "csv" else {})
+    df.write.partitionBy(*partition_by).save(str(path), file_format, mode="overwrite", **options)
 
 
 def _check_replaceable(df: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ from drivegauge.operators.timeseries import build_features
 from drivegauge.plans import batch
 from drivegauge.plans.analysis import run_analysis
 from drivegauge.plans.dashboard import load_published, publish_for_dashboard, run_dashboard
-from drivegauge.plans.datasets import run_corrupt_dataset
+from drivegauge.plans.datasets import run_cleaning, run_corrupt_dataset
 from drivegauge.plans.enrichment import enrich
 from drivegauge.plans.reports import run_profile
 from drivegauge.plans.stages import Stage, run_stages
@@ -123,6 +123,12 @@ def test_an_exported_test_set_replaces_the_one_before(spark, awkward_dir, tmp_pa
     assert damaged.row_count == read_csv(spark, tmp_path).count() == 1236
 
 
+def test_the_cleaning_job_accounts_for_every_row(spark, source, tmp_path):
+    saved = run_cleaning(spark, source, tmp_path)
+    row_ids = values(saved.readings, "row_id") + values(saved.rejects, "row_id")
+    assert sorted(row_ids) == values(read_table(spark, source), "row_id")
+
+
 def test_rows_without_ids_are_numbered_in_file_order(spark, tmp_path):
     for part, name in enumerate(["a.csv", "b c.csv", "d.csv"]):
         with (tmp_path / name).open("w", newline="") as text:

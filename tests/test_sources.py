@@ -3,6 +3,7 @@ import random
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_temporary_table_is_removed_and_its_neighbours_are_not(spark):
+    kept = scratch.materialize(spark.range(2))
+    with scratch.temporary(spark.range(1, numPartitions=1)) as stored:
+        [file] = (Path(urlsplit(uri).path) for uri in stored.inputFiles())
+        assert file.exists()
+    assert not file.parent.exists()
+    assert kept.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
