@@ -9,10 +9,12 @@ from pyspark.sql import types as T
 
 from drivegauge.functions.reshape import literal_array
 
+# The largest table that is broadcast.
 BROADCAST_BYTES = 32 << 20
+# A key with fewer rows is never worth salting.
+MIN_SLICE_ROWS = 10_000
 
 _KEY_BUCKETS = 4096
-_MIN_SLICE_ROWS = 10_000
 
 
 def lookup(
@@ -46,7 +48,7 @@ def salted_join(
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
-    slice_rows = max(2 * sum(sizes.values()) // _KEY_BUCKETS, _MIN_SLICE_ROWS)
+    slice_rows = max(2 * sum(sizes.values()) // _KEY_BUCKETS, MIN_SLICE_ROWS)
     slice_counts = [math.ceil(sizes.get(at, 1) / slice_rows) for at in range(_KEY_BUCKETS)]
     if max(slice_counts) == 1:
         return _join(rows, table, keys, how)

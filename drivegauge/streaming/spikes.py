@@ -1,26 +1,36 @@
 """Judging each arriving write latency against the same device's recent ones."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from drivegauge.functions.numeric import exceeds
 from drivegauge.operators.coercion import coerce
+from drivegauge.operators.joins import lookup
 from drivegauge.operators.rolling import DEVICE_BY_ARRIVAL, add_rolling
 from drivegauge.operators.timeseries import SPIKE_MULTIPLIER
 from drivegauge.schema import ROW_ID, WRITE_LATENCY
 from drivegauge.sources import files
 from drivegauge.sources.increments import AppendTable
+from drivegauge.sources.scratch import temporary
 from drivegauge.sources.tables import write_table
 from drivegauge.streaming.job import StreamJob, once_per_batch
 
+# Batches between two snapshots of the history. It must not change while a job's folder is in use.
+SNAPSHOT_EVERY = 8
+
+_COLUMNS = [ROW_ID, "device_id", WRITE_LATENCY]
+
 
 class DeviceSpikes(StreamJob):
     """Appends every reading of a known device with its rolling mean latency and spike flag.
 
     Row ids must rise from batch to batch. Keyed streaming state would hand all of a busy device's
-    rows to one task. Instead, each device's last readings are kept in a table and put in front of
-    the next batch, which then goes through the same evenly split window as a batch job.
+    rows to one task. Instead, the last readings of the batch's devices are put in front of it, and
+    it goes through the same evenly split window as a batch job. Those readings come from an
+    occasional snapshot and from the job's own output since then.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -28,32 +38,51 @@ class DeviceSpikes(StreamJob):
         self.table = AppendTable(spark, self.table_path)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        readings = coerce(feed.select(ROW_ID, "device_id", WRITE_LATENCY))
-        known = readings.where(F.isnotnull("device_id"))
+        known = coerce(feed.select(_COLUMNS)).where(F.isnotnull("device_id"))
         return known.writeStream.foreachBatch(once_per_batch(self.table, self._append))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _append(self, batch: DataFrame) -> None:
+        arrived = batch.withColumn("is_new", F.lit(True))
         number = self.table.increments()
-        rows = batch.withColumn("is_new", F.lit(True))
-        if number > 0:
-            history = self.spark.read.schema(batch.schema).parquet(self._history_after(number - 1))
-            rows = rows.union(history.withColumn("is_new", F.lit(False)))
-
-        age = F.row_number().over(Window.partitionBy("device_id").orderBy(F.desc(ROW_ID)))
-        recent = rows.withColumn("age", age).where(F.col("age") < DEVICE_BY_ARRIVAL.rows)
-        write_table(recent.select(batch.columns), self._history_after(number))
-
-        mean = "rolling_mean_latency"
-        self.table.write(
-            add_rolling(rows, DEVICE_BY_ARRIVAL, {mean: ("mean", WRITE_LATENCY)})
-            .where("is_new")
-            .drop("is_new")
-            .withColumn("latency_spike", exceeds(WRITE_LATENCY, SPIKE_MULTIPLIER * F.col(mean)))
-        )
-
-    def _history_after(self, number: int) -> str:
-        """Two folders take turns, so a repeated batch still finds the history before it."""
-        return files.join(self.output, "history", str(number % 2))
+        if number == 0:
+            self.table.write(_flag_new_rows(arrived))
+            return
+        snapshot, batches_since = divmod(number, SNAPSHOT_EVERY)
+        if batches_since == 0:
+            write_table(_most_recent(self._history(snapshot - 1)), self._snapshot_path(snapshot))
+        devices = batch.select("device_id").distinct()
+        needed = lookup(self._history(snapshot), devices, ["device_id"], ROW_ID, how="inner")
+        with temporary(needed.withColumn("is_new", F.lit(False)), "history") as earlier:
+            self.table.write(_flag_new_rows(arrived.union(earlier)))
+
+    def _history(self, snapshot: int) -> DataFrame:
+        """At least a frame of each device's last rows: a snapshot and what was written after it."""
+        parts = []
+        if snapshot > 0:
+            parts.append(self.spark.read.parquet(self._snapshot_path(snapshot)))
+        if (first := snapshot * SNAPSHOT_EVERY) < self.table.increments():
+            parts.append(_most_recent(self.table.read_since(first)))
+        return reduce(DataFrame.union, parts)
+
+    def _snapshot_path(self, snapshot: int) -> str:
+        """Two folders take turns, so a repeated batch still finds the snapshot before its own."""
+        return files.join(self.output, "history", str(snapshot % 2))
+
+
+def _most_recent(readings: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy("device_id").orderBy(F.desc(ROW_ID)))
+    within_reach = F.col("age") < DEVICE_BY_ARRIVAL.rows
+    return readings.withColumn("age", age).where(within_reach).select(_COLUMNS)
+
+
+def _flag_new_rows(readings: DataFrame) -> DataFrame:
+    mean = "rolling_mean_latency"
+    return (
+        add_rolling(readings, DEVICE_BY_ARRIVAL, {mean: ("mean", WRITE_LATENCY)})
+        .where("is_new")
+        .drop("is_new")
+        .withColumn("latency_spike", exceeds(WRITE_LATENCY, SPIKE_MULTIPLIER * F.col(mean)))
+    )

@@ -72,6 +72,27 @@ def test_scores_equal_a_walk_through_the_saved_trees(spark, awkward_dir, nodes,
     np.testing.assert_allclose(detected["anomaly_score"], walk(nodes, filled), rtol=1e-12)
 
 
+def test_scores_are_close_to_those_of_an_independently_grown_forest(spark, awkward_dir, detected):
+    rng = np.random.default_rng(9)
+    filled = frame(detection.median_impute(spark, awkward_dir), "row_id").to_numpy()
+
+    def paths(sample: np.ndarray, rows: np.ndarray, depth: int = 0) -> np.ndarray:
+        varying = np.flatnonzero(np.ptp(sample, axis=0))
+        if depth == 8 or len(varying) == 0:
+            return np.full(len(rows), depth + harmonic_path(len(sample)))
+        at = rng.choice(varying)
+        cut = rng.uniform(sample[:, at].min(), sample[:, at].max())
+        found = np.empty(len(rows))
+        for side in (np.less_equal, np.greater):
+            there = side(rows[:, at], cut)
+            found[there] = paths(sample[side(sample[:, at], cut)], rows[there], depth + 1)
+        return found
+
+    lengths = [paths(rng.choice(filled, 256, replace=False), filled) for _ in range(100)]
+    scores = 2 ** (-np.mean(lengths, axis=0) / harmonic_path(256))
+    assert np.abs(scores - detected["anomaly_score"]).mean() < 0.02
+
+
 def test_flags_follow_from_the_scores(spark, awkward_dir, detected):
     scores = detected["anomaly_score"]
     assert detected["if_anomaly"].equals(scores > scores.quantile(0.9))

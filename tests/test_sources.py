@@ -1,4 +1,5 @@
 import csv
+import io
 import random
 from datetime import UTC, datetime
 from pathlib import Path
@@ -131,6 +132,22 @@ def test_a_folder_of_uploads_reads_like_a_table_of_them(spark, awkward_dir, tmp_
     assert_same_rows(from_folder.header_mismatches(), from_table.header_mismatches())
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_uploads_are_split_as_the_csv_module_splits_them(spark, request, folder):
+    contents = inputs.uploaded_files(spark, request.getfixturevalue(folder))
+    names, expected = ["run_id", "device_id", "device_name", "soc_model"], set()
+    for file_name, content in contents.collect():
+        reader = csv.DictReader(io.StringIO(content, newline=""))
+        while reader.fieldnames == []:
+            reader.fieldnames = None
+        for row in reader:
+            if None not in row:
+                texts = [None if row.get(name) in NULL_TOKENS else row.get(name) for name in names]
+                expected.add((file_name, reader.reader.line_num, *texts))
+    readings = UploadTable(contents).readings()
+    assert set(readings.select("file_name", "line_no", *names).collect()) == expected
+
+
 def test_ingest_sets_overlong_lines_aside(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_bytes(b'\nread_iops,device_id\r\n1,"x,y"\r\n\r\n2,b,c\r\nN/A')

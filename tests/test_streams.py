@@ -30,6 +30,7 @@ def test_crashes_lose_and_double_nothing(spark, awkward_dir, tmp_path, monkeypat
     feed, landing = inputs.raw_feed(spark, awkward_dir), tmp_path / "landing"
     needs = [inputs.path(awkward_dir, "test_runs")] if job_class is SlowWriteAlerts else []
     write_table = increments.write_table
+    monkeypatch.setattr("drivegauge.streaming.spikes.SNAPSHOT_EVERY", 1)
 
     def run():
         job = job_class(spark, tmp_path / "out", *needs)
@@ -70,7 +71,8 @@ def test_a_running_stream_takes_deliveries_as_they_land(spark, awkward_dir, tmp_
     assert_same_rows(job.read(), run_sql(streams.STREAM_HOURLY_TIMELINE_SQL, awkward_dir))
 
 
-def test_device_history_reaches_across_many_small_batches(spark, awkward_dir, tmp_path):
+def test_device_history_reaches_across_snapshots(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("drivegauge.streaming.spikes.SNAPSHOT_EVERY", 2)
     job = DeviceSpikes(spark, tmp_path / "out")
     spikes = replay(inputs.raw_feed(spark, awkward_dir), job, deliveries=7)
     assert job.table.increments() == 7
