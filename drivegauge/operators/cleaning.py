@@ -31,6 +31,7 @@ CLAMP_RANGES = {
     "nand_writes_mb": (0.0, None),
 }
 
+# A row without one of these cannot be analysed.
 ESSENTIAL_COLUMNS = ("event_ts", WRITE_LATENCY)
 UNKNOWN_CATEGORY = "unknown"
 

@@ -15,6 +15,7 @@ from drivegauge.operators.sampling import RowSampler
 from drivegauge.operators.scenarios import inject_scenarios
 from drivegauge.schema import IS_COPY, METRICS, POSITION, ROW_ID, in_feed_order, present
 
+# The share of each column that goes missing, and of the rows that are sent twice.
 NULL_SHARE = 0.06
 COPY_SHARE = 0.03
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from drivegauge.functions.numeric import finite, ratio
 from drivegauge.schema import WRITE_LATENCY, require
 
+# The metrics that the static features are derived from.
 FEATURE_INPUTS = (
     "read_iops",
     "write_iops",
@@ -22,6 +23,7 @@ FEATURE_INPUTS = (
     "nand_writes_mb",
 )
 
+# The columns that ``add_static_features`` adds, in order.
 STATIC_FEATURES = (
     "write_amplification",
     "throughput_per_iop",

@@ -12,6 +12,7 @@ from drivegauge.operators.blocks import ascending
 from drivegauge.operators.quantiles import describe
 from drivegauge.schema import present
 
+# The columns whose distribution is reported by default.
 PROFILE_COLUMNS = (
     "read_iops",
     "write_iops",
@@ -28,6 +29,7 @@ PROFILE_COLUMNS = (
     "io_wait_to_latency_ratio",
     "burstiness",
 )
+# The columns that are correlated with each other.
 CORRELATED_COLUMNS = (
     "latency_read_p99_ms",
     "latency_write_p99_ms",
@@ -37,6 +39,7 @@ CORRELATED_COLUMNS = (
     "memory_usage_pct",
     "total_iops",
 )
+# What a group profile is grouped by, and what it measures.
 GROUP_KEYS = ("device_name", "soc_model", "storage_tier")
 GROUP_MEASURES = (
     "total_iops",

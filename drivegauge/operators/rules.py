@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivegauge.functions.numeric import exceeds, holds, rounded_percent
+from drivegauge.operators.root_cause import SLOW_WRITE_MS
 from drivegauge.operators.zscore import ZScoreDetector, ZScoreModel, farthest
 from drivegauge.schema import READ_LATENCY, WRITE_LATENCY, require
 
+# The metrics that are standardised against the fleet.
 BASELINE_COLUMNS = (WRITE_LATENCY, READ_LATENCY, "cpu_usage_pct", "io_wait_pct", "total_iops")
 ZSCORE_COLUMNS = tuple(f"z_{name}" for name in BASELINE_COLUMNS)
 
@@ -19,6 +21,9 @@ LIMIT_RULES = {
     "rule_high_cpu": ("cpu_usage_pct", 95),
     "rule_io_contention": ("io_wait_pct", 30),
 }
+# Beside a slow write, load above the first value is to blame, and load below the second is idle.
+BUSY_IO_WAIT_PCT, IDLE_IO_WAIT_PCT = 20, 10
+BUSY_CPU_PCT, IDLE_CPU_PCT = 85, 40
 # The coarse cause that each combined signal stands for, in order of priority.
 COARSE_CAUSES = {
     "disk_issue": "disk",
@@ -42,13 +47,14 @@ def add_limit_flags(df: DataFrame) -> DataFrame:
 
 def add_combined_signals(df: DataFrame) -> DataFrame:
     """Flag slow writes by the system load beside them, and name the coarse ``root_cause``."""
-    slow = exceeds(WRITE_LATENCY, 80)
-    idle = holds((F.col("cpu_usage_pct") < 40) & (F.col("io_wait_pct") < 10))
+    slow = exceeds(WRITE_LATENCY, SLOW_WRITE_MS)
+    cpu, io_wait = F.col("cpu_usage_pct"), F.col("io_wait_pct")
+    idle = holds((cpu < IDLE_CPU_PCT) & (io_wait < IDLE_IO_WAIT_PCT))
     causes = [F.when(F.col(flag), cause) for flag, cause in COARSE_CAUSES.items()]
     return df.withColumns(
         {
-            "disk_issue": slow & exceeds("io_wait_pct", 20),
-            "compute_issue": slow & exceeds("cpu_usage_pct", 85),
+            "disk_issue": slow & holds(io_wait > BUSY_IO_WAIT_PCT),
+            "compute_issue": slow & holds(cpu > BUSY_CPU_PCT),
             "suspicious_low_signal_high_latency": slow & idle,
         }
     ).withColumn("root_cause", F.coalesce(*causes, F.lit("other_or_normal")))

@@ -83,7 +83,7 @@ class ZScoreDetector:
         return ZScoreModel(baselines, self.threshold)
 
     def fit_transform(self, df: DataFrame) -> DataFrame:
-        """Score a table against its own baselines."""
+        """Score a table against its own baselines. It is read twice, so pass a stored one."""
         return self.fit(df).transform(df)
 
 
