@@ -30,6 +30,7 @@ _OPTIONS = {
     "--resume": {"action": "store_true", "help": "continue the stopped run in OUTPUT"},
     "--stop-after": {"metavar": "STAGE", "help": "end once this stage is saved"},
     "--as-of": {"type": datetime.fromisoformat, "help": "later times count as future ones (now)"},
+    "--file-format": {"choices": ["parquet", "csv"], "help": "of published tables (parquet)"},
     "--columns": {"nargs": "+", "help": "columns whose distribution to report"},
     "--for-stream": {"action": "store_true", "help": "leave out the features that a stream lacks"},
     "--models": {"required": True, "help": "folder that the train job wrote"},
@@ -57,7 +58,7 @@ def parse(arguments: Sequence[str] | None = None) -> dict[str, Any]:
     commands = {
         "batch": (batch.run_batch_job, *_DETECTOR, *_RESTART),
         "drill": (batch.run_fault_drill, "--seed", *_DETECTOR, *_RESTART),
-        "analyze": (analysis.run_analysis, *_DETECTOR, "--as-of"),
+        "analyze": (analysis.run_analysis, *_DETECTOR, "--as-of", "--file-format"),
         "dashboard": (dashboard.run_dashboard,),
         "star": (warehouse.run_star_schema, *_DETECTOR),
         "quality": (reports.run_quality_report, "--as-of"),

@@ -13,7 +13,7 @@ from drivegauge.functions.draws import salt, ticket
 from drivegauge.operators.blocks import shuffled_positions
 from drivegauge.operators.sampling import RowSampler
 from drivegauge.operators.scenarios import inject_scenarios
-from drivegauge.schema import IS_COPY, METRICS, POSITION, ROW_ID, in_feed_order, present
+from drivegauge.schema import IS_COPY, METRICS, POSITION, ROW_ID, column, in_feed_order, present
 
 # The share of each column that goes missing, and of the rows that are sent twice.
 NULL_SHARE = 0.06
@@ -85,7 +85,7 @@ def apply_faults(
     sampler = RowSampler(df, seed, row_key)
     purposes = [f"{fault.kind} {fault.column}" for fault in faults]
     hits = sampler.draw(zip(purposes, (sampler.at_least_one(fault.share) for fault in faults)))
-    damaged = {name: F.col(name) for name in present(df, (fault.column for fault in faults))}
+    damaged = {name: column(name) for name in present(df, (fault.column for fault in faults))}
     for fault, purpose, hit in zip(faults, purposes, hits):
         value = fault.choices[salt(seed, purpose) % len(fault.choices)]
         damaged[fault.column] = F.when(hit, value).otherwise(damaged.get(fault.column))
@@ -112,10 +112,10 @@ def duplicate_and_shuffle(
         name=POSITION,
         rows=sampler.rows + copies,
     )
-    return shuffled.select(POSITION, row_key, IS_COPY, *df.drop(row_key).columns)
+    return shuffled.select(POSITION, row_key, IS_COPY, *map(column, df.drop(row_key).columns))
 
 
 def _as_text(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.TimestampType):
-        return F.concat(utc.text_of(field.name), F.lit("+00:00"))
-    return F.col(field.name).cast("string")
+        return F.concat(utc.text_of(column(field.name)), F.lit("+00:00"))
+    return column(field.name).cast("string")

@@ -15,7 +15,7 @@ from drivegauge.plans.warehouse import star_schema
 from drivegauge.session import run_together
 from drivegauge.sources import files
 from drivegauge.sources.feed import read_feed
-from drivegauge.sources.tables import save_and_reload, write_table
+from drivegauge.sources.tables import FileFormat, save_and_reload, write_table
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,12 @@ def run_analysis(
     contamination: float = 0.1,
     z_threshold: float = 3.0,
     as_of: datetime | None = None,
+    file_format: FileFormat = "parquet",
 ) -> Analysis:
     """Validate, profile and enrich a Parquet or CSV feed, and publish what the dashboard reads.
 
-    ``output`` gets the reports as CSV, and as Parquet the rows with their features, with their rule
-    flags and fully enriched, and the three marts. A run replaces an earlier one.
+    ``output`` gets the reports as CSV, the rows with their features and with their rule flags as
+    Parquet, and the enriched rows and three marts in ``file_format``. A rerun replaces them.
     """
     detectors = Detectors.of(contamination=contamination, z_threshold=z_threshold)
     checks = QualityReport(read_feed(spark, source), as_of=as_of)
@@ -51,7 +52,7 @@ def run_analysis(
     baseline = fit_baseline(features)
     enriched, profiled, _ = run_together(
         spark,
-        lambda: publish_for_dashboard(complete(features, detectors, baseline), output),
+        lambda: publish_for_dashboard(complete(features, detectors, baseline), output, file_format),
         lambda: profile(features, output),
         lambda: write_table(apply_rules(features, baseline), files.join(output, "rule_flags")),
     )

@@ -23,7 +23,7 @@ ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.5, 20.0, 80.0,
 ODD_NUMBER_TEXT = ["", "ERR", "3,5", "12f", "0x1F", "４２", "1e999", ".5", "5.", " +7e0 ", "\t3", "."]
 ODD_TIMES = [
     None,
-    datetime(1500, 3, 1, 12, tzinfo=UTC),
+    datetime(1582, 10, 10, 12, tzinfo=UTC),
     datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=UTC),
     datetime(1970, 1, 1, 0, 0, 2, tzinfo=UTC),
     datetime(2000, 1, 1, tzinfo=UTC),

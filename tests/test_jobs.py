@@ -25,7 +25,7 @@ from drivegauge.queries import dashboards, inputs, jobs, quality
 from drivegauge.session import session_settings
 from drivegauge.sources.feed import read_feed
 from drivegauge.sources.tables import read_csv, read_table, save_and_reload, write_table
-from tests.support import WITHOUT_COMMIT_MARKER, assert_same_rows, records, values
+from tests.support import WITHOUT_COMMIT_MARKER, assert_same_rows, frame, records, values
 
 
 def composed(raw, **settings):
@@ -197,6 +197,16 @@ def test_tables_published_as_csv_get_their_types_back(spark, analysed, tmp_path)
         panels.timeline_panel(reloaded.timeline).collect()
 
 
+def test_a_plain_csv_file_goes_through_analysis_and_dashboard_as_csv(spark, sample_dir, tmp_path):
+    feed = frame(inputs.raw_feed(spark, sample_dir), "row_id").assign(**{"lab.note": "ok"})
+    feed.to_csv(tmp_path / "feed.csv", index=False)
+    analysis = run_analysis(spark, tmp_path / "feed.csv", tmp_path / "out", file_format="csv")
+    assert values(analysis.enriched, "row_id") == list(range(len(feed)))
+    assert list((tmp_path / "out/mart_root_cause").glob("*.csv"))
+    delivered = run_dashboard(spark, tmp_path / "out", tmp_path / "panels")
+    assert_same_rows(delivered["hourly_score_box"], panels.hourly_box(analysis.enriched))
+
+
 def test_every_saved_fact_row_has_one_row_in_each_dimension(spark, source, tmp_path):
     run_star_schema(spark, source, tmp_path)
     tables = run_star_schema(spark, source, tmp_path)

@@ -66,6 +66,8 @@ def test_a_running_stream_takes_deliveries_as_they_land(spark, awkward_dir, tmp_
             half = feed.where(F.pmod("row_id", F.lit(2)) == part)
             half.repartition(3).write.parquet(str(landing / str(part)))
             running.processAllAvailable()
+        # The wait above can end on a look at the folder that began just before the files landed.
+        running.processAllAvailable()
     finally:
         running.stop()
     assert_same_rows(job.read(), run_sql(streams.STREAM_HOURLY_TIMELINE_SQL, awkward_dir))
