@@ -12,10 +12,11 @@ from drivegauge.operators.coercion import coerce
 from drivegauge.operators.detectors import Detectors
 from drivegauge.plans import analysis, batch, dashboard, datasets, reports, scoring, warehouse
 from drivegauge.plans.late_data import apply_delivery
+from drivegauge.queries.catalog import all_queries
 from drivegauge.session import get_session
 from drivegauge.sources.feed import read_feed
 from drivegauge.sources.models import NotFittedError
-from drivegauge.sources.tables import save_and_reload
+from drivegauge.sources.tables import require_path, save_and_reload
 from drivegauge.streaming.alerts import SlowWriteAlerts
 from drivegauge.streaming.ingest import CleanIngest
 from drivegauge.streaming.job import StreamJob
@@ -35,6 +36,7 @@ _OPTIONS = {
     "--for-stream": {"action": "store_true", "help": "leave out the features that a stream lacks"},
     "--models": {"required": True, "help": "folder that the train job wrote"},
     "--name": {"required": True, "help": "name of this delivery; all but 'raw' count as late"},
+    "--query": {"required": True, "metavar": "NAME", "help": "a function in drivegauge.queries"},
     "--runs": {"required": True, "help": "table of test runs"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '5 minutes' (stop when idle)"},
     "--conf": {"action": "append", "metavar": "KEY=VALUE", "help": "overrides a Spark setting"},
@@ -69,6 +71,7 @@ def parse(arguments: Sequence[str] | None = None) -> dict[str, Any]:
         "train": (_train, *_DETECTOR, "--seed", "--for-stream"),
         "score": (_score, "--models"),
         "merge": (apply_delivery, "--name"),
+        "query": (_query, "--query"),
         "stream-clean": (_stream(CleanIngest), "--every"),
         "stream-quality": (_stream(QualityMonitor), "--every"),
         "stream-timeline": (_stream(CauseTimeline), "--every"),
@@ -121,6 +124,15 @@ def _score(spark: SparkSession, source: str, output: str, models: str) -> int:
     return save_and_reload(scoring.score_batch(read_feed(spark, source), models), output).count()
 
 
+def _query(spark: SparkSession, source: str, output: str, query: str) -> int:
+    """Answer one of the named queries over a data folder and save the result."""
+    known = all_queries()
+    if query not in known:
+        raise ValueError(f"No query is named {query!r}: choose from {', '.join(sorted(known))}")
+    require_path(spark, source)
+    return save_and_reload(known[query](spark, source), output).count()
+
+
 def _stream(job_class: type[StreamJob]) -> Callable[..., None]:
     def run_stream(
         spark: SparkSession, source: str, output: str, every: str | None = None, **inputs: str

@@ -1,16 +1,16 @@
-"""Stretches of a device's history: incidents, stuck sensors and periods on one storage tier."""
+"""Stretches of a device's history: incidents, stuck sensors, silences and tier periods."""
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivegauge.functions.utc import SECOND
-from drivegauge.operators.blocks import BLOCK_ROWS
+from drivegauge.operators.blocks import BLOCK, BLOCK_ROWS, IS_CONTEXT, ordered_blocks
 from drivegauge.operators.quality_rules import VALID_STORAGE_TIERS
 from drivegauge.operators.root_cause import LABEL, SLOW_CAUSES, is_slow
 from drivegauge.operators.streaks import Previous, Total, streaks
-from drivegauge.schema import WRITE_LATENCY, require
+from drivegauge.schema import ROW_ID, WRITE_LATENCY, require
 
 
 def slow_write_episodes(
@@ -54,6 +54,30 @@ def stuck_sensors(
     return unchanged.where((F.col(metric) != 0) & (F.col("started_at") < F.col("ended_at")))
 
 
+def reporting_gaps(
+    readings: DataFrame, min_seconds: int = 900, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Silences of more than ``min_seconds`` between two readings of a device within one run.
+
+    Null counts show the values that a feed lacks; this shows the rows that it lacks.
+    """
+    series = ["device_id", "run_id"]
+    times = readings.select(*series, "event_ts", ROW_ID).dropna()
+    ordered = Window.partitionBy(BLOCK, *series).orderBy("event_ts", ROW_ID)
+    silence = F.unix_micros("event_ts") - F.unix_micros("last_heard_at")
+    return (
+        ordered_blocks(times, times.columns, context_rows=1, block_rows=block_rows)
+        .withColumn("last_heard_at", F.lag("event_ts").over(ordered))
+        .where(~F.col(IS_CONTEXT) & (silence > min_seconds * SECOND))
+        .select(
+            *series,
+            "last_heard_at",
+            F.col("event_ts").alias("resumed_at"),
+            (silence / SECOND).alias("silent_seconds"),
+        )
+    )
+
+
 def tier_history(
     readings: DataFrame, tiers: Collection[str] = VALID_STORAGE_TIERS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

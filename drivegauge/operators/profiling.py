@@ -126,6 +126,7 @@ def top_groups(
 ) -> DataFrame:
     """The ``count`` highest rows of a ``group_profile``, numbered from 1 in ``group_rank``."""
     ranking = _ranking(by, present(profile, keys))
+    # The window has no partition, but it sees only the rows that the limit lets through.
     rank = F.row_number().over(Window.orderBy(*ranking))
     return profile.orderBy(*ranking).limit(count).select(rank.alias("group_rank"), "*")
 

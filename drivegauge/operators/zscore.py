@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivegauge.functions.numeric import exceeds, finite
+from drivegauge.functions.reshape import as_rows
 from drivegauge.operators.binning import SERIES, VALUE, stack
 from drivegauge.operators.features import DETECTOR_FEATURES
 from drivegauge.schema import present
@@ -45,6 +46,20 @@ class ZScoreModel:
             "mz_anomaly", exceeds("mz_max_zscore", self.threshold)
         )
 
+    def drift(self, df: DataFrame) -> DataFrame:
+        """Per feature, how far a table has moved from the baselines, to tell when to refit.
+
+        For data like the training data, ``mean_zscore`` is near 0 and ``std_zscore`` near 1.
+        ``flagged_rows`` counts the rows that this feature alone is enough to flag.
+        """
+        zscores = df.select(as_rows(["feature", "zscore"], self.zscores(df).items()))
+        return zscores.groupBy("feature").agg(
+            F.count("zscore").alias("value_count"),
+            F.avg("zscore").alias("mean_zscore"),
+            F.stddev_samp("zscore").alias("std_zscore"),
+            F.count_if(F.abs("zscore") > self.threshold).alias("flagged_rows"),
+        )
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model, in place of an earlier one."""
         rows = [(name, *baseline) for name, baseline in self.baselines.items()]

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from drivegauge.operators import detectors
-from drivegauge.operators.features import DETECTOR_FEATURES
+from drivegauge.operators.coercion import coerce
+from drivegauge.operators.features import DETECTOR_FEATURES, add_static_features
 from drivegauge.operators.forest import IsolationForest
 from drivegauge.operators.imputation import fill_with_medians
 from drivegauge.operators.root_cause import LABEL
@@ -89,6 +90,30 @@ def score_new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_batch(inputs.raw_feed(spark, data_dir), path, keep=[ROW_ID])
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the raw feed lies from the baselines of the typed readings."""
+    history = add_static_features(inputs.readings(spark, data_dir))
+    arrivals = add_static_features(coerce(inputs.raw_feed(spark, data_dir)))
+    return ZScoreDetector().fit(history).drift(arrivals)
+
+
+_OWN_FEATURES = tuple(name for name in DETECTOR_FEATURES if name != "burstiness")
+FEATURE_DRIFT_SQL = f"""
+    WITH baselines AS (
+        SELECT column_name, avg(value) AS mean, nullif(stddev_samp(value), 0) AS std
+        FROM {sql.cells(sql.STATIC_FEATURES, _OWN_FEATURES)}
+        GROUP BY column_name
+    ), scored AS (
+        SELECT column_name, (value - mean) / std AS zscore
+        FROM {sql.cells(sql.with_static_features(sql.TYPED_FEED), _OWN_FEATURES)}
+        JOIN baselines USING (column_name)
+    )
+    SELECT column_name AS feature, count(zscore) AS value_count, avg(zscore) AS mean_zscore,
+        stddev_samp(zscore) AS std_zscore, count(*) FILTER (abs(zscore) > 3) AS flagged_rows
+    FROM scored
+    GROUP BY feature"""
+
+
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings each detector flags, and both together."""
     return detectors.detection_summary(detect_anomalies(spark, data_dir))

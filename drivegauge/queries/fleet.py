@@ -34,6 +34,21 @@ STUCK_SENSORS_SQL = f"""
     WHERE row_count >= 5 AND latency_write_p99_ms <> 0 AND started_at < ended_at"""
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a device fell silent for more than 15 minutes in the middle of a run."""
+    return episodes.reporting_gaps(inputs.readings(spark, data_dir))
+
+
+REPORTING_GAPS_SQL = f"""
+    SELECT device_id, run_id,
+        lag(event_ts) OVER (PARTITION BY device_id, run_id ORDER BY event_ts) AS last_heard_at,
+        event_ts AS resumed_at,
+        (epoch_us(event_ts) - epoch_us(last_heard_at)) / 1e6 AS silent_seconds
+    FROM {sql.READINGS}
+    WHERE device_id IS NOT NULL AND run_id IS NOT NULL
+    QUALIFY silent_seconds > 900"""
+
+
 def device_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period that a device spent on one storage tier; the dimension keeps only the first."""
     return episodes.tier_history(inputs.readings(spark, data_dir))

@@ -85,6 +85,21 @@ def labelled(source: str, latency: int = 80, memory: int = 85) -> str:
         FROM {source})"""
 
 
+def with_static_features(source: str) -> str:
+    """A typed relation with the features that each row yields on its own."""
+    return f"""(
+        SELECT *,
+            read_iops + write_iops AS total_iops,
+            nand_writes_mb / nullif(host_writes_mb, 0) AS write_amplification,
+            (read_throughput_mb_s + write_throughput_mb_s)
+                / nullif(total_iops, 0) AS throughput_per_iop,
+            nvme_queue_depth * latency_write_p99_ms AS saturation_score,
+            read_iops / nullif(total_iops, 0) AS io_mix,
+            cpu_usage_pct / nullif(io_wait_pct, 0) AS cpu_to_io_ratio,
+            io_wait_pct / nullif(latency_write_p99_ms, 0) AS io_wait_to_latency_ratio
+        FROM {source})"""
+
+
 def with_frames(source: str, order: str = "ORDER BY event_ts NULLS LAST, row_id") -> str:
     """A relation of static features with all rolling statistics, the trend and their flags."""
     return f"""(
@@ -131,17 +146,7 @@ READINGS = finite(
     "(SELECT * REPLACE (make_timestamp(epoch_us(event_ts)) AS event_ts) FROM telemetry_typed)"
 )
 
-STATIC_FEATURES = f"""(
-    SELECT *,
-        read_iops + write_iops AS total_iops,
-        nand_writes_mb / nullif(host_writes_mb, 0) AS write_amplification,
-        (read_throughput_mb_s + write_throughput_mb_s)
-            / nullif(total_iops, 0) AS throughput_per_iop,
-        nvme_queue_depth * latency_write_p99_ms AS saturation_score,
-        read_iops / nullif(total_iops, 0) AS io_mix,
-        cpu_usage_pct / nullif(io_wait_pct, 0) AS cpu_to_io_ratio,
-        io_wait_pct / nullif(latency_write_p99_ms, 0) AS io_wait_to_latency_ratio
-    FROM {READINGS})"""
+STATIC_FEATURES = with_static_features(READINGS)
 
 ALL_FEATURES = with_frames(STATIC_FEATURES)
 

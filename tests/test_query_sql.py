@@ -1,24 +1,21 @@
 """Every query that has a SQL statement beside it returns that statement's rows."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-import drivegauge.queries
+from drivegauge.queries.catalog import all_queries
 from tests.support import assert_same_rows, run_sql
 
-
-def stated_queries():
-    for found in pkgutil.iter_modules(drivegauge.queries.__path__):
-        module = importlib.import_module(f"drivegauge.queries.{found.name}")
-        for name, query in vars(module).items():
-            if callable(query) and hasattr(module, f"{name.upper()}_SQL"):
-                yield pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
+STATED_QUERIES = [
+    pytest.param(query, statement, id=name)
+    for name, query in all_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
 def test_query_matches_its_sql(spark, request, folder, query, statement):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))

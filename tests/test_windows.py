@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from drivegauge.operators import timeseries
 from drivegauge.operators.blocks import BLOCK, IS_CONTEXT, ordered_blocks
-from drivegauge.operators.episodes import slow_write_episodes, stuck_sensors, tier_history
+from drivegauge.operators.episodes import (
+    reporting_gaps,
+    slow_write_episodes,
+    stuck_sensors,
+    tier_history,
+)
 from drivegauge.operators.rolling import DEVICE_BY_TIME, FLEET_BY_ARRIVAL, FLEET_BY_TIME, Frame
 from drivegauge.operators.root_cause import label_root_causes
 from drivegauge.operators.time_frames import add_recent_latency
@@ -135,9 +140,15 @@ def test_episodes_do_not_depend_on_block_edges(spark, awkward_dir):
     assert_same_rows(slow_write_episodes(labelled, block_rows=11), expected)
 
 
-def test_tier_periods_do_not_depend_on_block_edges(spark, awkward_dir):
-    history = tier_history(inputs.readings(spark, awkward_dir), block_rows=11)
-    assert_same_rows(history, run_sql(fleet.DEVICE_TIER_HISTORY_SQL, awkward_dir))
+@pytest.mark.parametrize(
+    ("operator", "statement"),
+    [(tier_history, fleet.DEVICE_TIER_HISTORY_SQL), (reporting_gaps, fleet.REPORTING_GAPS_SQL)],
+    ids=["tiers", "gaps"],
+)
+def test_device_history_does_not_depend_on_block_edges(spark, awkward_dir, operator, statement):
+    expected = run_sql(statement, awkward_dir)
+    assert expected.num_rows > 100
+    assert_same_rows(operator(inputs.readings(spark, awkward_dir), block_rows=11), expected)
 
 
 def test_a_stuck_stretch_is_found_even_if_each_block_holds_too_little_of_it(spark):
