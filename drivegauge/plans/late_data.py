@@ -48,7 +48,7 @@ class CleanedReadings:
         if self.table.increments():
             # Saved keys enter without a row id, which sorts first. One shuffle thus removes both
             # the repeats within the delivery and those of earlier ones.
-            taken = self._saved_on(_days(rows)).select(*READING_KEY)
+            taken = self._saved_on_days_of(rows).select(*READING_KEY)
             rows = rows.unionByName(taken, allowMissingColumns=True)
         new = cleaning.first_per_key(rows).where(F.isnotnull(ROW_ID))
         repaired = cleaning.fill_categories(cleaning.clamp_ranges(new))
@@ -56,13 +56,13 @@ class CleanedReadings:
 
     def read(self, on_days_of: DataFrame | None = None) -> DataFrame:
         """The cleaned rows with their ``source``: all, or those on the days of other readings."""
-        saved = self.table.read() if on_days_of is None else self._saved_on(_days(on_days_of))
+        saved = self.table.read() if on_days_of is None else self._saved_on_days_of(on_days_of)
         return cleaning.drop_incomplete(saved).drop("event_date")
 
-    def _saved_on(self, days: DataFrame) -> DataFrame:
-        # The calendar bounds the days, and their broadcast lets Spark skip all other partitions.
-        saved = self.table.read()
-        return saved.join(F.broadcast(days), "event_date", "left_semi").select(saved.columns)
+    def _saved_on_days_of(self, readings: DataFrame) -> DataFrame:
+        # The calendar bounds the days. As constants they always prune partitions; a join may not.
+        days = [day for (day,) in readings.select(F.unix_date(_event_date())).distinct().collect()]
+        return self.table.read().where(F.unix_date("event_date").isin(days))
 
 
 class DeviceDimension:
@@ -144,7 +144,3 @@ def _event_date() -> Column:
 
 def _hour_bucket() -> Column:
     return utc.hour_start("event_ts").alias("hour_bucket")
-
-
-def _days(readings: DataFrame) -> DataFrame:
-    return readings.select(_event_date()).distinct()

@@ -19,6 +19,7 @@ from drivegauge.sources import files
 
 FileFormat = Literal["parquet", "csv"]
 
+# A larger file is too much for one task to read.
 LARGE_CSV_BYTES = 256 << 20
 
 # Whatever a cluster's defaults, a write replaces the whole table and marks it as complete.
@@ -37,8 +38,8 @@ _CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
-# What a Spark write leaves in its folder: data files, markers, checksums and partition folders.
-_TABLE_ENTRIES = "{part-*,_*,.*.crc,*=*}"
+# What a Spark write leaves in its folder: data, partitions, checksums and its committer's files.
+_TABLE_ENTRIES = "{part-*,*=*,.*.crc,_SUCCESS,_temporary,__magic*,_started_*,_committed_*}"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from drivegauge.schema import TELEMETRY_COLUMNS, TYPED_SCHEMA
 from drivegauge.sources.scratch import materialize
 from drivegauge.sources.tables import from_csv_text, require_path, small_table
 
+# In a table of files, the lines of a larger one are parsed by many tasks.
 LARGE_FILE_BYTES = 1 << 20
 
 

@@ -8,7 +8,7 @@ from drivegauge.plans.late_data import (
     apply_delivery,
 )
 from drivegauge.schema import WRITE_LATENCY
-from tests.support import at, plan_of, raw_table, records
+from tests.support import at, raw_table, records
 
 
 def reading(device, seconds, latency="30", name=None):
@@ -48,13 +48,17 @@ def test_a_failed_merge_changes_nothing_and_can_be_repeated(spark, tmp_path, mai
     assert cleaned.read().count() == len(before) + 2
 
 
-def test_lookups_skip_the_days_that_a_delivery_does_not_touch(spark, tmp_path, main, late):
-    cleaned = CleanedReadings(spark, tmp_path)
+def test_days_that_a_delivery_does_not_touch_are_not_read(spark, tmp_path, main):
+    cleaned = CleanedReadings(spark, tmp_path / "cleaned")
+    timeline = HourlyTimeline(spark, tmp_path / "timeline")
     cleaned.merge(main, "raw")
-    cleaned.merge(late, "late")
-    one_day = cleaned.read(on_days_of=cleaned.read().where("device_id = 'd'"))
-    assert one_day.count() == 1
-    assert "dynamicpruning" in plan_of(one_day)
+    timeline.refresh(cleaned, "raw")
+    for saved_file in (tmp_path / "cleaned").rglob("*.parquet"):
+        saved_file.write_text("junk made up for the test, on which any read fails")
+
+    cleaned.merge(raw_table(spark, [reading("a", 90_000)]), "next day")
+    timeline.refresh(cleaned, "next day")
+    assert timeline.read().count() == 3
 
 
 def test_a_delivery_rewrites_only_what_it_changes(spark, tmp_path, main, late):
