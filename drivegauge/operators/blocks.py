@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivegauge.functions.draws import uniform
 from drivegauge.functions.reshape import literal_array
 
 BLOCK = "_block"
@@ -113,9 +112,10 @@ def _cut_points(keys: DataFrame, context_rows: int, block_rows: int) -> list[str
     if rows <= stride:
         return []
     sample_rows = min(rows, block_count(keys.sparkSession, rows, block_rows) * stride - stride // 2)
-    # Places are consecutive within a partition of the sample, which is all the pairing needs.
+    # The sample only places the cuts, and is sorted in as many tasks as its size calls for. Places
+    # are consecutive within each of those, which is all that the pairing needs.
     picked = dict(
-        keys.where(uniform(F.xxhash64("_key"), 0, "block cuts") < sample_rows / rows)
+        keys.sample(fraction=sample_rows / rows, seed=0)
         .repartitionByRange(math.ceil(sample_rows / BLOCK_ROWS), "_key")
         .sortWithinPartitions("_key")
         .withColumn("place", F.monotonically_increasing_id())
