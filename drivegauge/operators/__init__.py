@@ -1 +1,19 @@
-"""Table transformations: DataFrames in, DataFrames or fitted models out."""
+"""Table transformations: DataFrames in, DataFrames or fitted models out.
+
+By subject:
+    Quality: ``coercion``, ``quality_rules``, ``quality``, ``duplicates``, ``cleaning``.
+    Features: ``features``, ``timeseries``, ``time_frames``, ``imputation``.
+    Profiles: ``profiling``, ``sketches``.
+    Detection: ``rules``, ``zscore``, ``refit``, ``forest`` with ``trees``, ``detectors``.
+    Explanation: ``root_cause``, ``episodes``, ``runs``.
+    Reporting: ``star``, ``panels``.
+    Test data: ``scenarios``, ``faults``.
+
+What keeps these spread over a cluster:
+    Ordered work: ``blocks``, ``rolling``, ``streaks``.
+    Exact percentiles: ``binning``, ``quantiles`` per group, ``histogram`` for model constants.
+    Crowded keys and exact samples: ``joins``, ``sampling``.
+
+Most operators are lazy. Those that fit a model, cut blocks, draw an exact sample or measure a join
+run small Spark jobs when they are called.
+"""
