@@ -1,14 +1,16 @@
 """Fleet-wide statistics over a trailing span of time.
 
 A ``RANGE`` window would run in one task and add up its whole frame again for every row. Here
-readings are first reduced to one summary per instant, and time is cut into slots of an eighth of
-the span. The frame that ends at ``t`` then has three parts::
+readings are first reduced to one summary per instant, and time is cut into slots of 10 ms. The
+frame that ends at ``t`` then has three parts::
 
-    (t - span ... end of that slot] + [seven whole slots] + [start of t's slot ... t]
+    (t - span ... end of that slot] + [the whole slots between] + [start of t's slot ... t]
 
 Moving a copy of every instant one span forward puts the first part into ``t``'s own slot, as
-exactly the copies later than ``t``. Each part is thus a running total within one slot, nothing is
-ever subtracted, and a task's work is bounded by the microseconds in a slot, not by the fleet.
+exactly the copies later than ``t``. Both ends are thus running totals within one slot. The same
+step, taken on summaries of slots within one span, gives the middle. Nothing is ever subtracted, and
+for five minutes no window holds more than 60,000 entries, however many readings crowd into a
+moment.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,7 +22,7 @@ from drivegauge.operators.joins import salted_join
 from drivegauge.operators.timeseries import SPIKE_MULTIPLIER
 from drivegauge.schema import ROW_ID, WRITE_LATENCY
 
-_SLOTS_PER_SPAN = 8
+_SLOT = SECOND // 100
 
 
 def add_recent_latency(
@@ -52,36 +54,16 @@ def trailing_moments(timed: DataFrame, metric: str, seconds: int) -> DataFrame:
     """Per distinct ``event_ts``: the ``value_count``, ``mean`` and sample ``std`` of its frame."""
     if seconds < 1:
         raise ValueError(f"The span must be at least one second, not {seconds}")
-    span = seconds * SECOND
-    slot = span // _SLOTS_PER_SPAN
-    at = F.col("at")
-
-    instants = _summarise(timed, metric, F.unix_micros("event_ts"))
-    instants = instants.withColumn("role", F.explode(F.lit(["instant", "moved"]))).withColumn(
-        "at", F.when(F.col("role") == "moved", at + span).otherwise(at)
-    )
-    # A whole slot counts from the first microsecond of each of the seven slots after it.
-    slots = _summarise(timed, metric, floor_to(F.unix_micros("event_ts"), slot))
-    slots = slots.withColumn("role", F.lit("slot")).withColumn(
-        "at", F.explode(F.sequence(at + slot, at + (span - slot), F.lit(slot)))
-    )
-
-    entries = instants.unionByName(slots).withColumn("slot", floor_div(at, slot))
-    in_slot = Window.partitionBy("slot")
-    moved = F.col("role") == "moved"
-    entries = _add_running(entries, "new", ~moved, in_slot.orderBy(at), with_peers=True)
-    entries = _add_running(entries, "old", moved, in_slot.orderBy(at.desc()), with_peers=False)
-
-    # Chan's formula joins the two summaries.
-    count = F.col("new_count") + F.col("old_count")
-    old_share = F.try_divide("old_count", count)
-    gap = F.zeroifnull(F.col("old_mean") - F.col("new_mean"))
-    m2 = F.col("new_m2") + F.col("old_m2") + gap * gap * F.col("new_count") * old_share
-    return entries.where(F.col("role") == "instant").select(
-        F.timestamp_micros(at).alias("event_ts"),
+    span, time = seconds * SECOND, F.unix_micros("event_ts")
+    slots = _with_moved_copies(_summarise(timed, metric, floor_to(time, _SLOT)), span)
+    middles = _merge_around(slots, span, with_own=False).withColumn("role", F.lit("middle"))
+    instants = _with_moved_copies(_summarise(timed, metric, time), span)
+    count = F.col("count")
+    return _merge_around(instants.unionByName(middles), _SLOT, with_own=True).select(
+        F.timestamp_micros("at").alias("event_ts"),
         count.alias("value_count"),
-        (F.coalesce("new_mean", "old_mean") + gap * old_share).alias("mean"),
-        F.when(count > 1, F.sqrt(m2 / (count - 1))).alias("std"),
+        "mean",
+        F.when(count > 1, F.sqrt(F.col("m2") / (count - 1))).alias("std"),
     )
 
 
@@ -95,6 +77,33 @@ def _summarise(timed: DataFrame, metric: str, at: Column) -> DataFrame:
     )
 
 
+def _with_moved_copies(summaries: DataFrame, span: int) -> DataFrame:
+    both = summaries.withColumn("role", F.explode(F.lit(["original", "moved"])))
+    shift = F.when(F.col("role") == "moved", span).otherwise(0)
+    return both.withColumn("at", F.col("at") + shift)
+
+
+def _merge_around(entries: DataFrame, width: int, with_own: bool) -> DataFrame:
+    """One summary per original entry, over the stretch of time of this ``width`` that it lies in.
+
+    It merges the moved copies after the entry with all others before it, or also at its own time.
+    """
+    at, moved = F.col("at"), F.col("role") == "moved"
+    stretch = Window.partitionBy("stretch")
+    entries = entries.withColumn("stretch", floor_div(at, width))
+    entries = _add_running(entries, "new", ~moved, stretch.orderBy(at), with_peers=with_own)
+    entries = _add_running(entries, "old", moved, stretch.orderBy(at.desc()), with_peers=False)
+
+    # Chan's formula joins the two summaries.
+    count = F.col("new_count") + F.col("old_count")
+    old_share = F.try_divide("old_count", count)
+    gap = F.zeroifnull(F.col("old_mean") - F.col("new_mean"))
+    mean = F.coalesce("new_mean", "old_mean") + gap * old_share
+    m2 = F.col("new_m2") + F.col("old_m2") + gap * gap * F.col("new_count") * old_share
+    originals = entries.where(F.col("role") == "original")
+    return originals.select(at, count.alias("count"), mean.alias("mean"), m2.alias("m2"))
+
+
 def _add_running(
     entries: DataFrame, prefix: str, included: Column, ordered: WindowSpec, with_peers: bool
 ) -> DataFrame:
