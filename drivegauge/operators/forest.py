@@ -47,6 +47,7 @@ class Forest:
         """
         require(df, self.medians, "the forest was trained on these features")
         if not self.medians:
+            # No feature had a value, so every tree is one leaf and every path a typical one.
             return df.withColumn("anomaly_score", F.lit(0.5))
         layout = self._padded_layout()
         typical_path = trees.expected_path(self._sample_rows())
