@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from contextlib import closing
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -20,6 +21,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
     system, location = resolve(spark, path)
@@ -41,8 +48,7 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
 
 def holds_any(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
     """Whether any of the files lies below the folder."""
-    system, location = resolve(spark, folder)
-    root = urlsplit(system.makeQualified(location).toUri().toString())
+    root = urlsplit(uri(spark, folder))
     return any(
         file.netloc == root.netloc and file.path.startswith(f"{root.path}/")
         for file in map(urlsplit, uris)
@@ -64,25 +70,30 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Save a small file, in place of an earlier one."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file. Raises ``FileNotFoundError`` if it is missing."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"No file at {path}")
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Save a small JSON document, in place of an earlier one."""
-    system, location = resolve(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(json.dumps(document, indent=2).encode())
-    finally:
-        stream.close()
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """A small JSON document, or None if it is missing or was only partly written."""
-    system, location = resolve(spark, path)
-    if not system.exists(location):
-        return None
-    stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
-    except json.JSONDecodeError:
+        return json.loads(read_bytes(spark, path))
+    except (FileNotFoundError, json.JSONDecodeError):
         return None
-    finally:
-        stream.close()
