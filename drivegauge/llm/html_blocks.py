@@ -11,7 +11,7 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var".split()
 )
-_INVISIBLE = frozenset(
+_EMBEDDED = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea "
     "title video".split()
 )
@@ -39,6 +39,8 @@ _MAIN_WORDS = frozenset("article content entry main post story".split())
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 _DESCRIBES_PAGE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A number that is no character, and that Python may refuse to read.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -47,7 +49,8 @@ class Element:
     """An element that holds the blocks ``first:end``, with what it inherits from those around it.
 
     ``box`` is the nearest element that is not inline, and ``furniture`` the nearest that is marked
-    as page furniture; either may be the element itself.
+    as page furniture; either may be the element itself. Within ``embedded`` content, such as a
+    drawing or a control, no tag starts or ends a block.
     """
 
     tag: str
@@ -56,6 +59,7 @@ class Element:
     first: int = 0
     end: int = 0
     hidden: bool = False
+    embedded: bool = False
     in_link: bool = False
     in_article: bool = False
     in_main: bool = False
@@ -76,7 +80,7 @@ class Block:
 def parse_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Markup may be broken or unfinished."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_OVERLONG_REFERENCE.sub("&#65533", html))
     parser.close()
     return parser.blocks
 
@@ -97,7 +101,7 @@ class _BlockParser(HTMLParser):
             elif tag == "hr":
                 self._end_block()
             return
-        is_box = not (tag in _INLINE or tag in _INVISIBLE)
+        is_box = not (tag in _INLINE or tag in _EMBEDDED or self._current.embedded)
         if is_box:
             while (box := self._current.box).tag == "p" or box.tag in _ENDS.get(tag, ()):
                 self._close(box)
@@ -144,7 +148,8 @@ class _BlockParser(HTMLParser):
             parent,
             depth=parent.depth + 1,
             first=len(self.blocks),
-            hidden=parent.hidden or hidden or tag in _INVISIBLE,
+            hidden=parent.hidden or hidden or tag in _EMBEDDED,
+            embedded=parent.embedded or tag in _EMBEDDED,
             in_link=parent.in_link or (tag == "a" and "href" in attrs),
             in_article=parent.in_article or tag == "article",
             in_main=parent.in_main or is_main or tag == "main",
