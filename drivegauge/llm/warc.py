@@ -30,7 +30,7 @@ _DESCRIPTION = "page_id long, url string, record_type string, refers_to long, pa
 INDEX_SCHEMA = f"file string, offset long, length long, {_DESCRIPTION}"
 RECORD_SCHEMA = f"{_DESCRIPTION}, payload binary"
 
-_INDEX_BATCH_ROWS = 4096
+_BATCH_ROWS = 4096
 
 
 def write_archives(
@@ -94,7 +94,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Build the index of the ``.warc.gz`` files in a folder, streaming each through one task."""
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz").select("path")
+    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
     schema = arrow_schema(INDEX_SCHEMA)
 
     def entries(path: str) -> Iterator[dict]:
@@ -105,11 +105,11 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["path"].to_pylist():
+            for path in batch["file_path"].to_pylist():
                 yield from _in_batches(entries(path), schema)
 
     ship_package(spark)
-    return listing.mapInArrow(index, INDEX_SCHEMA)
+    return listing.select("_metadata.file_path").mapInArrow(index, INDEX_SCHEMA)
 
 
 def plan_reads(
@@ -223,7 +223,7 @@ def _read_range(file: str, start: int, end: int, records: list[dict]) -> Iterato
 
 def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     pending = iter(rows)
-    while batch := list(islice(pending, _INDEX_BATCH_ROWS)):
+    while batch := list(islice(pending, _BATCH_ROWS)):
         yield pa.RecordBatch.from_pylist(batch, schema)
 
 
