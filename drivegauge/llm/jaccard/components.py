@@ -36,39 +36,31 @@ class Components:
         joined = lookup(rows, table, [node_col], spread_by=node_col, table_bytes=self.table_bytes)
         return joined.withColumn(label_col, F.coalesce("_label", node_col)).drop("_label")
 
-    def apart(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``left``, ``right`` whose ``left_label`` and ``right_label`` differ."""
-        labelled = self.label(self.label(pairs, "left", "left_label"), "right", "right_label")
-        return labelled.where(F.col("left_label") != F.col("right_label"))
-
     def merge(self, links: DataFrame) -> "Components":
-        """The components once ``left`` and ``right`` of every link are joined as well."""
-        known, edges = self, self._contract(links)
-        for step in count():
-            if edges.isEmpty():
-                return known
+        """The components, each labelled by its smallest node, once these links join them too."""
+        edges, steps = self._contract(links), []
+        while not edges.isEmpty():
             # A star needs one order for two steps; a chain needs a new one to keep shrinking.
-            moves = Components.of(_lowest_neighbours(edges, seed=step // 2))
-            known, edges = known._follow(moves), moves._contract(edges)
-
-    def by_smallest_node(self) -> "Components":
-        """The same components, each labelled by its smallest node."""
-        if self.labels is None:
+            steps.append(Components.of(_lowest_neighbours(edges, seed=len(steps) // 2)))
+            edges = steps[-1]._contract(edges)
+        if not steps:
             return self
-        smallest = Components.of(self.labels.groupBy("label").agg(F.min("node").alias("smallest")))
-        return Components.of(smallest.label(self.labels, "label", "label"))
 
-    def _contract(self, edges: DataFrame) -> DataFrame:
-        ends = "left_label", "right_label"
-        ordered = F.least(*ends).alias("left"), F.greatest(*ends).alias("right")
-        return materialize(self.apart(edges).select(*ordered).distinct(), "edges")
-
-    def _follow(self, moves: "Components") -> "Components":
+        moved = steps[0].labels
+        for step in steps[1:]:
+            moved = step.label(moved, "label", "label")
+        smallest = Components.of(moved.groupBy("label").agg(F.min("node").alias("smallest")))
+        moves = Components.of(smallest.label(moved, "label", "label"))
         if self.labels is None:
             return moves
         newcomers = moves.labels.join(self.labels, "node", "left_anti")
         return Components.of(moves.label(self.labels, "label", "label").unionByName(newcomers))
 
+    def _contract(self, edges: DataFrame) -> DataFrame:
+        """The edges between labels, without those that lie within one."""
+        ends = self.label(self.label(edges.select("left", "right"), "left", "left"), "right", "right")
+        return materialize(ends.where(F.col("left") != F.col("right")), "edges")
+
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = ("left", "right")

@@ -6,118 +6,117 @@ cheapest. A set with some text of its own thereby avoids the long lists altogeth
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from drivegauge.llm.arrays import run_bounds
 from drivegauge.llm.jaccard.components import Components
 from drivegauge.llm.jaccard.segments import ShingleSets, Similarity, largest_size_in
-from drivegauge.llm.tasks import Columns, map_texts
+from drivegauge.llm.tasks import Columns, annotate_texts, map_texts
 from drivegauge.operators.joins import salted_join
-from drivegauge.sources.scratch import materialize
+from drivegauge.sources.scratch import materialize, temporary
 
 # A list holds either the segments with a signature, or those that have it once shortened.
 _LIST = ["signature", "shortened"]
+_SET = ["id", "size", "shared", "component"]
 _ENTRY_SCHEMA = (
-    "id long, size long, shared long, band long, at_home boolean, segment long, "
+    "id long, size long, shared long, component long, band long, at_home boolean, segment long, "
     "signature long, shortened boolean"
 )
+# The segments per band by which a set looks for leaders. It rarely differs from them in all.
+_LEADER_SEGMENTS = 24
 
 
-@dataclass(frozen=True)
-class CrowdedIndex:
-    """The lists that sets have chosen to read, and who is in them. Larger sets look for smaller.
+def with_shared_counts(texts: DataFrame, known: Components, similarity: Similarity) -> DataFrame:
+    """Those distinct sets, given by ``id`` and ``text``, that could be linked to another component.
 
-    Attributes:
-        probes: A set's ``id``, ``size`` and number of ``shared`` shingles, a list that it reads,
-            and how many of its units are ``cheaper`` than the one that reads it.
-        postings: A list and one set in it: ``other``, ``other_size`` and ``other_shared``.
-        similarity: When two sets are linked.
+    Adds ``size``, ``component`` and ``shared``: how many of its shingles a set has in common with
+    any set of another component, which bounds its overlap with each of them.
     """
 
-    probes: DataFrame
-    postings: DataFrame
-    similarity: Similarity
-
-    @classmethod
-    def build(cls, texts: DataFrame, similarity: Similarity) -> "CrowdedIndex":
-        """Index a stored table with the ``id`` and ``text`` of distinct sets."""
-        sets = texts.join(_sets_with_enough_shared(texts, similarity), "id")
-        signed = map_texts(sets, lambda batch: _entries(batch, similarity), _ENTRY_SCHEMA)
-        entries = materialize(signed, "neighbourhoods")
-        postings = entries.where("at_home").select(*_LIST, "id", "size", "shared")
-        probes = materialize(_allocate(entries, similarity), "probes")
-        return cls(probes, postings.toDF(*_LIST, "other", "other_size", "other_shared"), similarity)
-
-    def pairs_with_centres(self) -> DataFrame:
-        """Each set with the most typical member of each of its lists, which is mostly the same one.
-
-        In a large group of near copies, this links nearly all with a few comparisons each.
-        """
-        return self._pairs_with_leaders(F.col("other_size") - F.col("other_shared"))
-
-    def pairs_with_samples(self) -> DataFrame:
-        """Each set with one member drawn from each of its lists, for groups without a centre."""
-        return self._pairs_with_leaders(F.xxhash64("signature", "other"))
-
-    def pairs_across(self, known: Components) -> DataFrame:
-        """All candidates that are not yet in one component, as ``left < right``.
-
-        A probe first meets the components of its list and only then the members of the foreign
-        ones, so the pairs within a component are never formed.
-        """
-        probes = known.label(self.probes, "id", "component")
-        postings = known.label(self.postings, "other", "other_component")
-        best_case = postings.groupBy(*_LIST, "other_component").agg(
-            F.min("other_size").alias("other_size"), F.max("other_shared").alias("other_shared")
+    def hashed(batch: pa.Array) -> Columns:
+        sets = ShingleSets.of(batch, similarity)
+        return {"size": sets.sizes(), "shingles": sets.as_lists()}
+
+    labelled = known.label(texts.select("id", "text"), "id", "component")
+    described = annotate_texts(labelled, "text", hashed, "size long, shingles array<long>")
+    with temporary(described, "shingle-sets") as sets:
+        holders = sets.select("id", "size", "component", F.explode("shingles").alias("shingle"))
+        spread = holders.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("far"))
+        size, shared = F.col("size"), F.col("shared")
+        counts = (
+            holders.join(spread.where("far"), "shingle", "left_semi")
+            .groupBy("id", "size", "component")
+            .agg(F.count("*").alias("shared"))
+            .where(similarity.suffices(shared, size, shared))
         )
-        foreign = (
-            salted_join(probes, best_case, _LIST, spread_by="id", how="inner")
-            .where((F.col("component") != F.col("other_component")) & self._can_overlap_enough())
-            .drop("other_size", "other_shared")
-        )
-        size, other_size = F.col("size"), F.col("other_size")
-        is_smaller = (other_size < size) | (F.col("other") < F.col("id"))
-        needs_unit = F.col("cheaper") <= self.similarity.max_difference(size, other_size)
-        met = foreign.join(postings, [*_LIST, "other_component"])
-        return _ordered(met.where(is_smaller & needs_unit & self._can_overlap_enough()))
-
-    def _pairs_with_leaders(self, rank: Column) -> DataFrame:
-        leader = F.min(F.struct(rank, "other"))["other"].alias("other")
-        read = self.postings.join(self.probes.select(_LIST).distinct(), _LIST, "left_semi")
-        return _ordered(self.probes.join(read.groupBy(_LIST).agg(leader), _LIST))
-
-    def _can_overlap_enough(self) -> Column:
-        size, other_size = F.col("size"), F.col("other_size")
-        overlap = F.least("shared", "other_shared")
-        return (other_size <= size) & self.similarity.suffices(overlap, size, other_size)
-
-
-def _sets_with_enough_shared(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``id``, ``size`` and ``shared``: how many shingles other sets have too, which bounds overlaps."""
-
-    def hashed(batch: pa.RecordBatch) -> Iterator[Columns]:
-        sets = ShingleSets.of(batch["text"], similarity)
-        yield {"id": batch["id"], "shingles": sets.as_lists()}
-
-    sets = materialize(map_texts(texts, hashed, "id long, shingles array<long>"), "shingle-sets")
-    own = (
-        sets.select("id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.min("id").alias("id"))
-        .where(F.col("sets") == 1)
-        .groupBy("id")
-        .agg(F.count("*").alias("own"))
+        return materialize(counts.join(sets.select("id", "text"), "id"), "crowd")
+
+
+def pairs_with_leaders(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Up to four likely partners of each set: the most typical and the smallest sets of its lists.
+
+    In a large group of near copies, or of short texts around one passage, this links nearly all
+    members at the cost of a few comparisons each.
+    """
+
+    def first_segments(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for segments in ShingleSets.of(batch["text"], similarity).segments():
+            filled = np.flatnonzero(segments.is_filled())
+            runs = run_bounds(segments.owner[filled])
+            place = np.arange(len(filled)) - np.repeat(runs[:-1], np.diff(runs))
+            chosen = filled[place < _LEADER_SEGMENTS]
+            yield {
+                **{name: batch[name].take(segments.owner[chosen]) for name in _SET[:3]},
+                "signature": segments.signatures()[chosen].view(np.int64),
+            }
+
+    def leader(*rank: Column | str) -> Column:
+        return F.min(F.struct(*rank, "id"))["id"]
+
+    def unless_itself(name: str) -> Column:
+        return F.nullif(name, "id")
+
+    postings = map_texts(crowd, first_segments, "id long, size long, shared long, signature long")
+    leaders = postings.groupBy("signature").agg(
+        leader(F.col("size") - F.col("shared"), F.xxhash64("signature", "id")).alias("typical"),
+        leader("size").alias("smallest"),
     )
-    size, shared = F.col("size"), F.col("shared")
-    return (
-        sets.select("id", F.size("shingles").cast("long").alias("size"))
-        .join(own, "id", "left")
-        .select("id", "size", (size - F.zeroifnull("own")).alias("shared"))
-        .where(similarity.suffices(shared, size, shared))
+    typical, smallest = unless_itself("typical"), unless_itself("smallest")
+    chosen = F.array(F.mode(typical, True), F.min(typical), F.max(typical), F.mode(smallest, True))
+    met = postings.join(leaders, "signature").groupBy("id").agg(F.explode(chosen).alias("other"))
+    return _ordered(met.dropna())
+
+
+def pairs_across_components(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every candidate pair whose sets lie in different components. Larger sets look for smaller.
+
+    A probe first meets the components of its list and only then the members of the foreign ones, so
+    the pairs within a component are never formed.
+    """
+    signed = map_texts(crowd, lambda batch: _entries(batch, similarity), _ENTRY_SCHEMA)
+    entries = materialize(signed, "neighbourhoods")
+    others = ["other", "other_size", "other_shared", "other_component"]
+    postings = entries.where("at_home").select(*_LIST, *_SET).toDF(*_LIST, *others)
+    best_case = postings.groupBy(*_LIST, "other_component").agg(
+        F.min("other_size").alias("other_size"), F.max("other_shared").alias("other_shared")
+    )
+
+    size, other_size = F.col("size"), F.col("other_size")
+    overlap = F.least("shared", "other_shared")
+    can_link = (other_size <= size) & similarity.suffices(overlap, size, other_size)
+    is_smaller = (other_size < size) | (F.col("other") < F.col("id"))
+    needs_unit = F.col("cheaper") <= similarity.max_difference(size, other_size)
+    return _ordered(
+        _allocate(entries, similarity)
+        .join(best_case, _LIST)
+        .where((F.col("component") != F.col("other_component")) & can_link)
+        .drop("other_size", "other_shared")
+        .join(postings, [*_LIST, "other_component"])
+        .where(can_link & is_smaller & needs_unit)
     )
 
 
@@ -128,7 +127,7 @@ def _entries(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]
         segment = np.concatenate([whole, segments.segment_of])
         signature = np.concatenate([segments.signatures(), segments.shortened_signatures()])
         yield {
-            **{name: batch[name].take(segments.owner[segment]) for name in ("id", "size", "shared")},
+            **{name: batch[name].take(segments.owner[segment]) for name in _SET},
             "band": segments.band[segment],
             "at_home": np.full(len(segment), segments.at_home),
             "segment": segments.number[segment],
@@ -138,7 +137,7 @@ def _entries(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]
 
 
 def _allocate(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Spend each set's units in order of cost, and return the lists with others in them that it reads.
+    """Spend each set's units by cost: the lists that it reads, and how many units were ``cheaper``.
 
     A segment's first unit reads the list of equal segments. Its second reads the segments that have
     one shingle more, and for each of its own shingles those that lack just that one.
@@ -152,7 +151,7 @@ def _allocate(entries: DataFrame, similarity: Similarity) -> DataFrame:
         _read(F.when(shortened, 2).otherwise(1), False, F.zeroifnull("equal") - itself),
         _read(F.lit(2), True, F.when(shortened, 0).otherwise(F.zeroifnull("longer"))),
     )
-    member = ["id", "band", "size", "shared"]
+    member = [*_SET, "band"]
     units = (
         salted_join(entries, lengths, ["signature"], spread_by="id")
         .where(~shortened | (F.col("equal") > 0))
@@ -173,7 +172,7 @@ def _allocate(entries: DataFrame, similarity: Similarity) -> DataFrame:
         units.withColumn("price", price)
         .withColumn("cheaper", F.row_number().over(by_price) - 1)
         .where(F.col("cheaper") <= most)
-        .select("id", "size", "shared", "cheaper", F.inline("lists"))
+        .select(*_SET, "cheaper", F.inline("lists"))
     )
 
 
@@ -182,5 +181,4 @@ def _read(unit: Column, shortened: bool, cost: Column) -> Column:
 
 
 def _ordered(met: DataFrame) -> DataFrame:
-    ends = F.least("id", "other").alias("left"), F.greatest("id", "other").alias("right")
-    return met.where(F.col("id") != F.col("other")).select(*ends).distinct()
+    return met.select(F.least("id", "other").alias("left"), F.greatest("id", "other").alias("right"))

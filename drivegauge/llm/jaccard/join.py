@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from drivegauge.llm.arrays import run_bounds
 from drivegauge.llm.frames import one_row_per_id, text_of, unused_name
 from drivegauge.llm.jaccard.components import Components
-from drivegauge.llm.jaccard.crowded_lists import CrowdedIndex
+from drivegauge.llm.jaccard.crowded_lists import (
+    pairs_across_components,
+    pairs_with_leaders,
+    with_shared_counts,
+)
 from drivegauge.llm.jaccard.segments import ShingleSets, Similarity
 from drivegauge.llm.jaccard.short_lists import look_up_short_lists
 from drivegauge.llm.tasks import Columns, annotate_texts
@@ -49,13 +53,12 @@ class JaccardJoin:
         members = self._profiles.where(~is_copy).select("id", "size", F.inline("bands"))
         self._pairs, unsettled = look_up_short_lists(distinct.drop("class_id"), members, similarity)
 
-        ends = self._pairs.select(F.explode(F.array("left", "right")).alias("id"))
-        with temporary(ends.union(unsettled).distinct(), "candidate-ids") as wanted:
+        ends = self._pairs.select(F.explode(F.array("left", "right")), F.lit(False))
+        involved = unsettled.withColumn("unsettled", F.lit(True)).union(ends)
+        flags = involved.groupBy("id").agg(F.bool_or("unsettled").alias("unsettled"))
+        with temporary(flags, "candidate-ids") as wanted:
             self._texts = materialize(lookup(texts, wanted, ["id"], "id", "inner"), "candidates")
-        self._crowd = None
-        if not unsettled.isEmpty():
-            crowd = lookup(self._texts, unsettled, ["id"], spread_by="id", how="inner")
-            self._crowd = CrowdedIndex.build(crowd, similarity)
+        self._crowd = self._narrowed(self._texts.where("unsettled"), Components())
 
     def classes(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``class_id``."""
@@ -66,23 +69,32 @@ class JaccardJoin:
 
         A group of ``n`` near copies has up to ``n * (n - 1) / 2`` links. ``components`` does without.
         """
-        if self._crowd is None:
-            return self._verified(self._pairs)
-        return self._verified(self._pairs.union(self._crowd.pairs_across(Components())))
+        pairs = self._pairs
+        if self._crowd is not None:
+            pairs = pairs.union(pairs_across_components(self._crowd, self._similarity))
+        return self._verified(pairs)
 
     def components(self) -> DataFrame:
         """``classes`` with ``component_id``, the smallest id that a document reaches by links.
 
-        Crowded lists are first linked to a few of their members. After that, only the candidates
-        that would still join two components are formed and verified.
+        Sets in crowded lists are first compared with a few leaders of those lists. After that, only
+        the candidates that would still join two components are formed and verified.
         """
-        crowd = self._crowd
-        likely = self._pairs.union(crowd.pairs_with_centres()) if crowd else self._pairs
-        known = Components().merge(self._verified(likely))
-        if crowd:
-            known = known.merge(self._verified(known.apart(crowd.pairs_with_samples())))
-            known = known.merge(self._verified(crowd.pairs_across(known)))
-        return known.by_smallest_node().label(self.classes(), "class_id", "component_id")
+        if self._crowd is None:
+            known = Components().merge(self._verified(self._pairs))
+        else:
+            likely = self._pairs.union(pairs_with_leaders(self._crowd, self._similarity))
+            known = Components().merge(self._verified(likely))
+            if (rest := self._narrowed(self._crowd, known)) is not None:
+                known = known.merge(self._verified(pairs_across_components(rest, self._similarity)))
+        return known.label(self.classes(), "class_id", "component_id")
+
+    def _narrowed(self, crowd: DataFrame, known: Components) -> DataFrame | None:
+        """The sets that could still gain a link to another component, if there are any."""
+        if crowd.isEmpty():
+            return None
+        rest = with_shared_counts(crowd, known, self._similarity)
+        return None if rest.isEmpty() else rest
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         similarity = self._similarity
@@ -98,12 +110,16 @@ class JaccardJoin:
                     sizes.append((common, len(one) + len(other) - common))
                 yield pa.array(sizes, pa.struct({"intersection": pa.int64(), "union": pa.int64()}))
 
-        pairs = materialize(candidates.select("left", "right").distinct(), "pairs")
-        for side, other_side in (("left", "right"), ("right", "left")):
-            texts = self._texts.select("id", F.col("text").cast("binary")).toDF(side, f"{side}_text")
-            pairs = salted_join(pairs, texts, [side], spread_by=other_side)
-        measured = pairs.select("left", "right", F.inline(F.array(overlap("left_text", "right_text"))))
-        return measured.where(100 * F.col("intersection") >= similarity.percent * F.col("union"))
+        texts = self._texts.select("id", F.col("text").cast("binary"))
+        is_link = 100 * F.col("intersection") >= similarity.percent * F.col("union")
+        with temporary(candidates.distinct(), "pairs") as pairs:
+            # Once pairs carry a text, Spark sees a crowded key by its bytes and splits it itself.
+            measured = (
+                salted_join(pairs, texts.toDF("left", "left_text"), ["left"], spread_by="right")
+                .join(texts.toDF("right", "right_text"), "right")
+                .select("left", "right", F.inline(F.array(overlap("left_text", "right_text"))))
+            )
+            return materialize(measured.where(is_link), "links")
 
 
 def drop_near_duplicates(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from drivegauge.llm.arrays import binary_of, bytes_of, row_sums, run_bounds, scramble
 from drivegauge.llm.jaccard.segments import ShingleSets, Similarity, largest_size_in
 from drivegauge.llm.tasks import Columns, map_texts
+from drivegauge.operators.joins import lookup, size_in_bytes
 from drivegauge.sources.scratch import materialize, temporary
 
 # A list with more postings is crowded. Each posting thus makes fewer than this many pairs.
@@ -52,26 +53,28 @@ def look_up_short_lists(
         .agg(F.sum("matches").alias("matches"))
     )
     with temporary(matched, "segment-matches") as matches:
-        with temporary(_with_units(members, matches), "units") as spent:
-            pairs = materialize(_promising(matches, spent, similarity), "short-list-pairs")
-            size, top = F.col("size"), largest_size_in(F.col("band"))
-            largest_partner = F.when(size > top, top).otherwise(similarity.max_partner_size(size))
-            short = spent.where(F.col("units") <= similarity.max_difference(size, largest_partner))
-            return pairs, materialize(short.select("id").distinct(), "unsettled")
+        spent = materialize(_with_units(members, matches), "units")
+        pairs = materialize(_promising(matches, spent, similarity), "short-list-pairs")
+    size, top = F.col("size"), largest_size_in(F.col("band"))
+    largest_partner = F.when(size > top, top).otherwise(similarity.max_partner_size(size))
+    short_of_units = F.col("units") <= similarity.max_difference(size, largest_partner)
+    return pairs, spent.where(short_of_units).select("id")
 
 
 def _with_units(members: DataFrame, matches: DataFrame) -> DataFrame:
     """Each member with its ``units``: the filled segments that are not in crowded lists."""
-    lost = matches.where(F.col("left") == F.col("right")).withColumnRenamed("left", "id")
-    units = F.col("filled") - F.zeroifnull("matches")
-    return members.join(lost, ["id", "band"], "left").select("id", "band", "size", units.alias("units"))
+    lost = matches.where(F.col("left") == F.col("right")).selectExpr("left AS id", "band", "matches")
+    units = (F.col("filled") - F.zeroifnull("matches")).alias("units")
+    return lookup(members, lost, ["id", "band"], spread_by="id").select("id", "band", "size", units)
 
 
 def _promising(matches: DataFrame, spent: DataFrame, similarity: Similarity) -> DataFrame:
     """Each unit that did not match stands for a differing shingle, which rules most pairs out."""
     pairs = matches.where(F.col("left") < F.col("right"))
+    spent_bytes = spent.agg(size_in_bytes(spent)).first()[0]
     for side in ("left", "right"):
-        pairs = pairs.join(spent.toDF(side, "band", f"{side}_size", f"{side}_units"), [side, "band"])
+        ends = spent.toDF(side, "band", f"{side}_size", f"{side}_units")
+        pairs = lookup(pairs, ends, [side, "band"], spread_by="matches", table_bytes=spent_bytes)
     sizes = F.col("left_size"), F.col("right_size")
     differences = F.greatest("left_units", "right_units") - F.col("matches")
     return pairs.where(
