@@ -27,12 +27,14 @@ class PartKind:
         role: What it is to a credential.
         pattern: A Java regular expression. The span is the whole match.
         strong_if: A match that also holds this pattern is reported without a complement.
+        cue: A cheap pattern that every text with a match holds. Others are not searched.
     """
 
     name: str
     role: Literal["secret", "identifier", "endpoint", "scope"]
     pattern: str
     strong_if: str | None = None
+    cue: str | None = None
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -47,14 +49,16 @@ KINDS = (
         "secret",
         rf"(?i)(?:password|passwd|secret|token|api_?key){_ASSIGNED}{_VALUE}+",
         strong_if=rf"^[A-Za-z_]+{_ASSIGNED}{_VALUE}{{12}}",
+        cue="[:=]",
     ),
     PartKind("access", "identifier", "AKIA[A-Z0-9]{14,}", strong_if=_ALWAYS),
     PartKind("hex", "secret", "[0-9a-f]{16,}", strong_if=_ALWAYS),
     PartKind(
         "opaque",
         "secret",
-        rf"(?<!{_TOKEN})(?={_TOKEN}*?\d)(?={_TOKEN}*?[A-Z])(?={_TOKEN}*?[a-z])"
-        rf"(?<![\w.]\.){_TOKEN}{{20,}}={{0,2}}",
+        rf"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?<![\w.]\.)"
+        rf"(?={_TOKEN}*?\d)(?={_TOKEN}*?[A-Z])(?={_TOKEN}*?[a-z]){_TOKEN}+={{0,2}}",
+        cue="[0-9]",
     ),
     PartKind("userinfo", "secret", r"://[^\s/:@]+:[^\s/@]+@"),
     PartKind(
@@ -126,7 +130,9 @@ def redact_secrets(
 
     redacted = F.array_join(let(text_of(text_col).cast("binary"), uncovered), marker)
     found = find_secrets(docs, reach, text_col)
-    return found.withColumn(text_col, F.when(F.size(spans) > 0, redacted).otherwise(column(text_col)))
+    return found.withColumn(
+        text_col, F.when(F.size(spans) > 0, redacted).otherwise(column(text_col))
+    )
 
 
 def _bytes_between(data: Column, begin: Column, end: Column) -> Column:
@@ -183,7 +189,8 @@ def _matches(text: Column, kind: PartKind) -> Column:
         gaps = F.slice(F.split(text, kind.pattern), 1, F.size(found))
         return F.when(F.size(found) > 0, F.zip_with(gaps, found, measured)).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), with_gaps)
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
+    return let(F.when(text.rlike(kind.cue), found) if kind.cue else found, with_gaps)
 
 
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
