@@ -1,7 +1,8 @@
 """A linear-chain conditional random field with two labels, false and true.
 
 After Lafferty, McCallum and Pereira, "Conditional Random Fields", ICML 2001. A labelling scores
-``weights @ features`` at every true position, plus ``transitions[a, b]`` wherever ``b`` follows ``a``.
+``weights @ features`` at every true position, plus ``transitions[a, b]`` wherever ``b`` follows
+``a``.
 """
 
 from dataclasses import dataclass
@@ -25,7 +26,9 @@ class ChainCrf:
         chains = (self._viterbi(scores[start:end]) for start, end in pairwise(bounds.tolist()))
         return np.array([label for chain in chains for label in chain], bool)
 
-    def fit(self, features: np.ndarray, labels: np.ndarray, prior_weight: float = 0.1) -> "ChainCrf":
+    def fit(
+        self, features: np.ndarray, labels: np.ndarray, prior_weight: float = 0.1
+    ) -> "ChainCrf":
         """The most probable model given labelled chains and a Gaussian prior around this one.
 
         ``labels`` is chains by positions, and ``features`` has one more axis. The objective is

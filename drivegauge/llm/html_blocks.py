@@ -31,9 +31,9 @@ _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adv advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment "
     "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer "
-    "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply respond share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo related replies reply respond share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
 _MAIN_WORDS = frozenset("article content entry main post story".split())
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.

@@ -70,7 +70,9 @@ def extract_main_text(
     return annotate_texts(pages, html_col, extract, "text string, n_chars long")
 
 
-def main_text(html: str, weights: Mapping[str, float] = PRIOR_WEIGHTS, smoothness: float = 2.0) -> str:
+def main_text(
+    html: str, weights: Mapping[str, float] = PRIOR_WEIGHTS, smoothness: float = 2.0
+) -> str:
     """The article of one page."""
     blocks = parse_blocks(html)
     supply = [
@@ -183,7 +185,7 @@ def _densest(blocks: Sequence[Block]) -> range:
 
 
 def _edges(blocks: Sequence[Block], strength: float) -> Iterator[tuple[int, int, int]]:
-    """Edges from each block to the one before it, and to the one before it under the same parent."""
+    """Edges from each block to the one before it, and to its previous sibling."""
     last_below: dict[Element | None, int] = {}
     for place, block in enumerate(blocks):
         if place:

@@ -28,7 +28,7 @@ class KMeansTree:
     def fit(
         cls, sample: np.ndarray, radius: float, branching: int, leaf_rows: int, seed: int
     ) -> "KMeansTree":
-        """Split distinct sampled vectors, no longer than ``radius``, down to ``leaf_rows`` a leaf."""
+        """Split distinct vectors, none longer than ``radius``, down to ``leaf_rows`` a leaf."""
         rng = np.random.default_rng(seed)
         pending = deque([np.unique(_lift(sample, radius), axis=0)])
         centres, children = [pending[0].mean(axis=0)], []

@@ -51,7 +51,9 @@ class _Network:
         for start in levels:
             while self.supply[start] > 0 and (path := self._path_to_sink(start, onward)):
                 end = self._head[path[-1]]
-                flow = min(self.supply[start], -self.supply[end], *(self._room[arc] for arc in path))
+                flow = min(
+                    self.supply[start], -self.supply[end], *(self._room[arc] for arc in path)
+                )
                 self.supply[start] -= flow
                 self.supply[end] += flow
                 for arc in path:

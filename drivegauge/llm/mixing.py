@@ -66,7 +66,8 @@ def with_tickets(
     """
     text = text_of(text_col)
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(id_col), text), 64 - _TICKET_BITS)
-    return docs.withColumns({"size": F.regexp_count(text, F.lit(WORD)).cast("long"), "ticket": ticket})
+    size = F.regexp_count(text, F.lit(WORD)).cast("long")
+    return docs.withColumns({"size": size, "ticket": ticket})
 
 
 @dataclass(frozen=True)
@@ -175,9 +176,10 @@ def _thresholds(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             spread_by="ticket",
             how="inner",
         )
-        histogram = inside.groupBy(
-            "source", "budget", "wanted", F.shiftright("ticket", shift).alias("bucket")
-        ).agg(F.sum("size").alias("size"), F.min("ticket").alias("low"), F.max("ticket").alias("high"))
+        finer_bucket = F.shiftright("ticket", shift).alias("bucket")
+        histogram = inside.groupBy("source", "budget", "wanted", finer_bucket).agg(
+            F.sum("size").alias("size"), F.min("ticket").alias("low"), F.max("ticket").alias("high")
+        )
         left_for_bucket = F.col("wanted") - (running - F.col("size"))
         crossed = histogram.withColumn("wanted", left_for_bucket).where(
             (F.col("wanted") >= 0) & (F.col("wanted") < F.col("size"))

@@ -129,7 +129,9 @@ class VectorIndex:
                 return None
             points = usable.where(F.size("vector") == shape.dimension)
             sample = bounded_sample(points, F.col("id"), sample_rows, seed).toArrow()
-            tree = KMeansTree.fit(_matrix(sample["vector"]), shape.radius, branching, leaf_rows, seed)
+            tree = KMeansTree.fit(
+                _matrix(sample["vector"]), shape.radius, branching, leaf_rows, seed
+            )
 
             @F.arrow_udf("int")
             def leaf_of(vector: pa.Array) -> pa.Array:
@@ -175,7 +177,7 @@ class VectorIndex:
         return visits
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """The ``k`` nearest in each query's best ``visits`` leaves, or in more if those hold too few."""
+        """The ``k`` nearest in a query's best ``visits`` leaves, or more if they hold too few."""
         return self._ranked(queries, k, visits).select("query_id", "rank", "vec_id", "score")
 
     def _ranked(self, queries: DataFrame, k: int, visits: int) -> DataFrame:

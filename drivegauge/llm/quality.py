@@ -99,7 +99,9 @@ def fit_line_model(
     also sees changes between content and boilerplate. Null ids and labels are ignored, and without
     examples of both labels the result is ``PRIOR_MODEL``.
     """
-    known = labels.select(column(id_col).alias("id"), column(label_col).cast("boolean").alias("good"))
+    known = labels.select(
+        column(id_col).alias("id"), column(label_col).cast("boolean").alias("good")
+    )
     chosen = bounded_sample(known.dropna(), F.col("id"), sample_docs, seed)
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id").select(

@@ -71,7 +71,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     def spelled(spans: Column) -> Column:
-        each = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        each = F.transform(
+            spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
+        )
         return F.array_join(each, ",")
 
     return found.select(
@@ -98,8 +100,10 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
-def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's SentencePiece ids, whether the library agrees and whether they decode back."""
+def piece_encoding(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, checked against the library and by decoding."""
     model = inputs.tokenizer_path(inputs.PIECE_MODEL, tokenizer_dir)
     encoded = sentence_piece.encode(inputs.table(spark, data_dir, "documents"), model)
     return encoded.select("doc_id", "n_tokens", "token_ids", "parity", "round_trip")
@@ -133,7 +137,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all vectors, by inner product, to every vector whose id 20 divides."""
     vectors = inputs.table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    return nearest_neighbours(
+        vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

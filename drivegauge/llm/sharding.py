@@ -59,7 +59,9 @@ def assign_shards(
         ranges = _even_ranges(keys, tolerance / shards, range_bytes, seed)
     shard, first_slot = (literal_array(values.tolist(), "long") for values in ranges.deal(shards))
     in_range = F.row_number().over(Window.partitionBy(part).orderBy(key, column(id_col)))
-    placed = {"shard": F.get(shard, part).cast("int"), "slot": F.get(first_slot, part) + in_range - 1}
+    placed = {
+        "shard": F.get(shard, part).cast("int"), "slot": F.get(first_slot, part) + in_range - 1
+    }
     return keyed.withColumn(part, ranges.of(F.col(key))).withColumns(placed).drop(key, part)
 
 

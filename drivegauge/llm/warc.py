@@ -44,7 +44,7 @@ def write_archives(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Write one record per row below a new ``folder``, and return the index that is saved with them.
+    """Write one record per row below a new ``folder``, and return the index saved with them.
 
     The payload is the html in UTF-8, empty for null. Of equal payloads with at least
     ``min_revisit_bytes``, the row with the largest id is a response and the others are revisits of
@@ -77,7 +77,9 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = (row for batch in batches for row in batch.to_pylist())
         for first in pending:
-            entries = _write_file(chain([first], pending), archives, file_bytes, date, compression_level)
+            entries = _write_file(
+                chain([first], pending), archives, file_bytes, date, compression_level
+            )
             yield from _in_batches(entries, schema)
 
     ship_package(spark)
@@ -163,7 +165,7 @@ def read_records(
 def resolve_revisits(
     records: DataFrame, responses: DataFrame | None = None, columns: Sequence[str] = ("payload",)
 ) -> DataFrame:
-    """Give each revisit the ``columns`` of a response with the same digest, or null if there is none.
+    """Give each revisit the ``columns`` of a response with the same digest, or else null.
 
     Responses are looked for in ``responses``, by default ``records``. Both are read more than once,
     so pass stored tables. Only the revisits and their responses take part in a join.
@@ -171,7 +173,8 @@ def resolve_revisits(
     is_revisit = F.col("record_type") == "revisit"
     key = ["payload_digest"]
     revisits = records.where(is_revisit).drop(*columns)
-    offered = (records if responses is None else responses).where(~is_revisit).select(*key, *columns)
+    responses = records if responses is None else responses
+    offered = responses.where(~is_revisit).select(*key, *columns)
     with temporary(revisits.select(key).distinct(), "revisited") as wanted:
         found = lookup(offered, wanted, key, spread_by=key[0], how="inner").dropDuplicates(key)
         originals = materialize(found, "originals")
@@ -192,7 +195,9 @@ def _write_file(
             original = None
             if row["original_id"] not in (None, row["page_id"]):
                 original = Capture(row["original_id"], row["original_url"], capture.digest)
-            length = stream.write(warc_format.encode(capture, row["payload"], original, date, level))
+            length = stream.write(
+                warc_format.encode(capture, row["payload"], original, date, level)
+            )
             yield {
                 "file": file,
                 "offset": offset,

@@ -36,7 +36,7 @@ class Capture(NamedTuple):
 
 
 class Record(NamedTuple):
-    """A record as read. A revisit has the digest of the payload that it stands for, but no bytes."""
+    """A record as read. A revisit has the digest of its payload, but not the bytes."""
 
     page_id: int | None
     url: str | None
@@ -46,7 +46,9 @@ class Record(NamedTuple):
     payload: bytes | None
 
 
-def encode(capture: Capture, payload: bytes, original: Capture | None, date: str, level: int) -> bytes:
+def encode(
+    capture: Capture, payload: bytes, original: Capture | None, date: str, level: int
+) -> bytes:
     """A response record, or a revisit record if ``original`` holds the same payload."""
     block = _HTTP_HEADER.format(len(payload)).encode() + (b"" if original else payload)
     fields = {

@@ -35,7 +35,9 @@ def words(rng: random.Random, count: int) -> list[str]:
 
 def prose(rng: random.Random, lines: int = 4) -> str:
     """Lines that look like sentences."""
-    return "\n".join(" ".join(words(rng, rng.randint(8, 30))).capitalize() + "." for _ in range(lines))
+    return "\n".join(
+        " ".join(words(rng, rng.randint(8, 30))).capitalize() + "." for _ in range(lines)
+    )
 
 
 def split_words(text: str | None) -> list[str]:

@@ -7,7 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from drivegauge.llm.html_text import PRIOR_WEIGHTS, extract_main_text, fit_block_classifier, main_text
+from drivegauge.llm.html_text import (
+    PRIOR_WEIGHTS,
+    extract_main_text,
+    fit_block_classifier,
+    main_text,
+)
 from drivegauge.llm.min_cut import source_side
 from drivegauge.sources.tables import small_table
 from tests.llm.support import prose, with_clashing_columns
@@ -23,7 +28,8 @@ LAYOUTS = {
         "<aside><p>{other}</aside><form><p>{other}<button>Send</button></form><footer>{other}"
     ),
     "class names": (
-        "<body class='page has-sidebar'><div class=cookieNotice>{other}</div><div id=menu>{menu}</div>"
+        "<body class='page has-sidebar'><div class=cookieNotice>{other}</div>"
+        "<div id=menu>{menu}</div>"
         "<div class=content-sidebar-wrap><div class=post><h1>{title}</h1>{paragraphs}"
         "<div class='ad wide'>{other}</div></div><div class=sidebar>Links</div></div>"
     ),
@@ -32,16 +38,26 @@ LAYOUTS = {
         "<div><div>We use cookies.</div><div>© Example. All rights reserved.</div></div>"
     ),
     "one large form": (
-        "<form><table><tr><td>{menu}<td><h1>{title}</h1>{paragraphs}<tr><td>© Example</table></form>"
+        "<form><table><tr><td>{menu}<td><h1>{title}</h1>{paragraphs}"
+        "<tr><td>© Example</table></form>"
     ),
 }
+FRAGMENTS = [
+    *"<>/&#;![]-= x1'",
+    *"<p> </p> </a> <li> <nav> </nav> <h1> <form> <article> <svg> </svg> <td> <br/> <div/>".split(),
+    "<a href>",
+    "<span class=ad>",
+    "&#" + "9" * 5000,
+]
 
 
 def page(layout, seed):
     rng = random.Random(seed)
     lines = [*prose(rng, 4).split("\n"), "Yes.", *prose(rng, 4).split("\n")]
     paragraphs = "".join(f"<p>{line}</p>" for line in lines)
-    html = LAYOUTS[layout].format(menu=MENU, title="A title", paragraphs=paragraphs, other=prose(rng, 1))
+    html = LAYOUTS[layout].format(
+        menu=MENU, title="A title", paragraphs=paragraphs, other=prose(rng, 1)
+    )
     return html, "\n".join(["A title", *lines])
 
 
@@ -53,10 +69,14 @@ def test_the_cut_is_the_cheapest_labelling():
         edges = [(*pair, rng.randint(0, 4)) for pair in pairs if rng.random() < 0.5]
 
         def cost(labels, supply=supply, edges=edges):
-            against = sum(abs(value) for value, label in zip(supply, labels) if (value > 0) != label)
+            against = sum(
+                abs(value) for value, label in zip(supply, labels) if (value > 0) != label
+            )
             return against + sum(capacity for a, b, capacity in edges if labels[a] != labels[b])
 
-        best = min(product((False, True), repeat=len(supply)), key=lambda one: (cost(one), sum(one)))
+        best = min(
+            product((False, True), repeat=len(supply)), key=lambda one: (cost(one), sum(one))
+        )
         assert source_side(supply, edges) == list(best)
 
 
@@ -76,10 +96,10 @@ def test_smoothness_keeps_a_bare_link_with_its_article():
 @pytest.mark.parametrize(
     ("body", "text"),
     [
-        ("<p> a &amp;\n\t b&#33; &lt;i&gt; &amp;amp; caf&eacute;&nbsp;</p>", "a & b! <i> &amp; café"),
+        ("<p> a &amp;\n\t b&#33; &lt;i&gt; &amp;amp; caf&eacute;&nbsp;", "a & b! <i> &amp; café"),
         ("<p><b>one<br><p>t<i>w</i>o</b><br>lines<hr>three", "one\ntwo lines\nthree"),
         ("before<div>inside</div>after", "before\ninside\nafter"),
-        ("<p>a<!-- <p>b --><style>p{}</style><span hidden>c</span><svg><text>d</text></svg>e", "ae"),
+        ("<p>a<!-- <p>b --><style>p{}</style><em hidden>c</em><svg><text>d</text></svg>e", "ae"),
         ("<p>same<p>same<p>All rights reserved.", "same\nsame\nAll rights reserved."),
         ("<p>x <![odd]> 1 < 2 <a href='unfinished", "x 1 < 2"),
     ],
@@ -89,10 +109,7 @@ def test_blocks_are_decoded_and_collapsed(body, text):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from(
-    [*"<>/&#;![]-= x1'", "<p>", "</p>", "<a href>", "</a>", "<li>", "<nav>", "</nav>", "<h1>", "<form>"]
-    + ["<article>", "<svg>", "</svg>", "<span class=ad>", "<td>", "<br/>", "<div/>", "&#" + "9" * 5000]
-)))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):
     lines = main_text("".join(parts)).split("\n")
     assert all(line == " ".join(line.split()) for line in lines)

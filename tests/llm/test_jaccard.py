@@ -27,7 +27,9 @@ def shingle_set(text, width):
 def all_links(sets, percent):
     """The linked pairs among the first of each distinct set."""
     classes = sorted({sets.index(one) for one in sets if one})
-    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(classes, 2))
+    sizes = (
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(classes, 2)
+    )
     return [pair for pair in sizes if 100 * pair[2] >= percent * pair[3]]
 
 
@@ -53,7 +55,9 @@ def texts():
     """Many pairs near the threshold, in small and large groups and on both sides of size bands."""
     rng = random.Random(0)
     made = []
-    for length, copies in [(12, 4), (20, 5), (36, 6), (68, 6), (70, 60), (132, 5), (135, 40), (900, 4)]:
+    for length, copies in [
+        (12, 4), (20, 5), (36, 6), (68, 6), (70, 60), (132, 5), (135, 40), (900, 4)
+    ]:
         original = words(rng, length)
         made += [edited(rng, original, rng.randint(0, 1 + length // 30)) for _ in range(copies)]
     passages = [words(rng, length) for length in (60, 25, 12, 8)]
@@ -63,7 +67,9 @@ def texts():
     made += [chain[start : start + 44] for start in range(0, 150, 5)]
     made += [chain[::-1][:length] for length in range(1, 40)]
     made += [rng.choices("ab", k=rng.randint(1, 60)) for _ in range(40)]
-    return [*ODD_TEXTS, *ODD_TEXTS, "TWO words", "É", "é", *map(" ".join, rng.sample(made, len(made)))]
+    return [
+        *ODD_TEXTS, *ODD_TEXTS, "TWO words", "É", "é", *map(" ".join, rng.sample(made, len(made)))
+    ]
 
 
 def test_links_and_components_equal_comparing_all_pairs(spark, texts):
@@ -113,7 +119,7 @@ def test_components_of_a_chain_and_a_star_merge_in_steps(spark):
     for links in (chain[::2] + star, chain[1::2] + [(12, 199), (500, 501), (501, 500)]):
         known = known.merge(small_table(spark, links, "left long, right long").coalesce(1))
     expected = dict.fromkeys([*range(-5, 13), *range(100, 200)], -5) | {500: 500, 501: 500}
-    assert dict(known.by_smallest_node().labels.collect()) == expected
+    assert dict(known.labels.collect()) == expected
 
 
 def test_odd_tables(spark):

@@ -64,7 +64,9 @@ def test_thresholds_equal_sorting_and_smaller_mixes_are_nested(spark, corpus, mo
         assert not mixed["copies"][mixed["source"].isna()].any()
         for _, rows in mixed.groupby("source"):
             assert rows["copies"][rows["size"] > 0].tolist() == copies_by_sorting(rows).tolist()
-    assert ((mixes[0]["copies"] <= mixes[1]["copies"]) & (mixes[1]["copies"] <= mixes[2]["copies"])).all()
+    assert (
+        (mixes[0]["copies"] <= mixes[1]["copies"]) & (mixes[1]["copies"] <= mixes[2]["copies"])
+    ).all()
 
     sample = plan.sample(ticketed, 1.2)
     assert sample.count() == mixes[2]["copies"].sum()
@@ -74,7 +76,9 @@ def test_thresholds_equal_sorting_and_smaller_mixes_are_nested(spark, corpus, mo
 
 
 def test_repeated_rows_move_together_and_a_tie_leaves_them_out(spark):
-    docs = with_clashing_columns(documents(spark, ["a b"] * 2, [None] * 2), "copies", "size", "bucket")
+    docs = with_clashing_columns(
+        documents(spark, ["a b"] * 2, [None] * 2), "copies", "size", "bucket"
+    )
     ticketed = with_tickets(docs)
     plan = plan_mix(ticketed, cyclic_weights([1]), [1.5, 1.6, 9])
     for budget, copies in ((1.5, 1), (1.6, 2), (9, 2)):

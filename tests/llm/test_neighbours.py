@@ -36,7 +36,9 @@ def test_calibrated_recall_holds_on_held_out_queries(spark, clusters):
     visits = index.calibrate(queries.where("id % 20 = 10"), 10, recall=0.95)
     found = index.search(queries.where("id % 20 = 0"), 10, visits).collect()
 
-    truth = {(query, at, score) for query, _, at, score in brute_force(vectors, range(0, 4000, 20), 10)}
+    truth = {
+        (query, at, score) for query, _, at, score in brute_force(vectors, range(0, 4000, 20), 10)
+    }
     assert index.layout.rows.sum() == 4000
     assert len(found) == len(truth)
     assert sum((row.query_id, row.vec_id, row.score) in truth for row in found) >= 0.9 * len(truth)
@@ -58,7 +60,9 @@ def test_odd_tables(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [-2.0, 0.0]), (3, [-5.0, 0.0])]
     rows += [(None, [9.0, 9.0]), *enumerate(unusable, start=10)]
-    table = with_clashing_columns(small_table(spark, rows, SCHEMA).coalesce(1), "id", "leaf", "score")
+    table = with_clashing_columns(
+        small_table(spark, rows, SCHEMA).coalesce(1), "id", "leaf", "score"
+    )
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 3)"), k=20)
     assert sorted(found.collect()) == [(1, 1, 2, 0.0), (1, 2, 3, -2.0)]
     assert nearest_neighbours(table, table.limit(0), k=20).collect() == []

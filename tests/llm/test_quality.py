@@ -52,7 +52,9 @@ def test_measures_equal_their_plain_definitions(spark):
 
 def test_values_on_a_limit_pass(spark):
     distinct = [f"w{'abcdefghij'[n // 10]}{'abcdefghij'[n % 10]}" for n in range(100)]
-    texts = [distinct[:19], distinct[:20], distinct[:85] + distinct[:15], distinct[:84] + distinct[:15]]
+    texts = [
+        distinct[:19], distinct[:20], distinct[:85] + distinct[:15], distinct[:84] + distinct[:15]
+    ]
     judged = judge_quality(documents(spark, [" ".join(text) for text in texts]))
     assert values(judged, "kept", "doc_id") == [False, True, True, False]
 
@@ -96,9 +98,13 @@ def test_training_is_accurate_on_held_out_documents(spark):
 
 def test_odd_tables(spark):
     text = prose(random.Random(4))
-    docs = with_clashing_columns(documents(spark, [text, text, None], [None, None, 1]), "KEPT", "id")
+    docs = with_clashing_columns(
+        documents(spark, [text, text, None], [None, None, 1]), "KEPT", "id"
+    )
     judged = judge_quality(docs)
-    assert judged.select("kept", "id").collect() == [(True, "mine"), (True, "mine"), (False, "mine")]
+    assert judged.select("kept", "id").collect() == [
+        (True, "mine"), (True, "mine"), (False, "mine")
+    ]
     assert "Exchange" not in plan_of(judged)
     assert judge_quality(docs.limit(0)).collect() == []
     assert fit_line_model(docs, small_table(spark, [], "doc_id long, quality int")) is PRIOR_MODEL

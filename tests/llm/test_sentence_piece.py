@@ -52,7 +52,9 @@ def library(content):
 
 
 @repeatable
-@given(st.lists(st.lists(st.text() | st.sampled_from([*ODD_TEXTS[1:], "▁"])).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.text() | st.sampled_from([*ODD_TEXTS[1:], "▁"])).map("".join), min_size=1)
+)
 def test_any_text_encodes_as_in_the_library(codec, library, texts):
     ids, parity = codec.encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts, num_threads=1)
@@ -60,7 +62,9 @@ def test_any_text_encodes_as_in_the_library(codec, library, texts):
 
 
 def test_runs_of_spaces_whose_pieces_tie_encode_as_in_the_library(codec, library):
-    texts = [edge + " " * run + end for run in range(100) for edge in ("", "a") for end in ("", "the")]
+    texts = [
+        edge + " " * run + end for run in range(100) for edge in ("", "a") for end in ("", "the")
+    ]
     assert codec.encode(pa.array(texts))[0].to_pylist() == library.encode(texts, num_threads=1)
 
 
@@ -76,9 +80,13 @@ def test_any_ids_decode_as_in_the_library(codec, library, id_lists):
 def test_other_kinds_of_model(is_unigram, byte_fallback):
     rng = random.Random(0)
     spellings = [*"▁abcé", "▁a", "ab", "bc", "abc", "▁ab", "cé", "aa", "▁abc"]
-    made_up = model_file({text: -rng.uniform(1, 9) for text in spellings}, is_unigram, byte_fallback)
+    made_up = model_file(
+        {text: -rng.uniform(1, 9) for text in spellings}, is_unigram, byte_fallback
+    )
     codec, library = PieceCodec(made_up), SentencePieceProcessor(model_proto=made_up)
-    texts = ["".join(rng.choices([*"aabbcé  x😀\n", "<s>"], k=rng.randrange(14))) for _ in range(500)]
+    texts = [
+        "".join(rng.choices([*"aabbcé  x😀\n", "<s>"], k=rng.randrange(14))) for _ in range(500)
+    ]
     ids, parity = codec.encode(pa.array(texts))
     agrees = [own == other for own, other in zip(ids.to_pylist(), library.encode(texts))]
     # A unigram model has equally good readings of "aaa", between which rounding decides.

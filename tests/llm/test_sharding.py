@@ -17,7 +17,9 @@ HOT = "a third of all rows " * 5
 def texts():
     rng = random.Random(0)
     distinct = [f"{n} " + "é" * min(int(rng.paretovariate(1) * 10), 500) for n in range(5000)]
-    return [*ODD_TEXTS, *distinct, *(text for text in distinct[:900] if len(text) < 99), *[HOT] * 3000]
+    return [
+        *ODD_TEXTS, *distinct, *(text for text in distinct[:900] if len(text) < 99), *[HOT] * 3000
+    ]
 
 
 def assert_gapless(assigned):
@@ -31,7 +33,9 @@ def test_shards_are_even_and_part_only_the_large_group(spark, texts, tmp_path):
     assert not re.search("Python|Arrow|SinglePartition", plan_of(result))
     assigned = frame(result, "doc_id").assign(text=[text or "" for text in texts])
     assert assigned["size"].tolist() == [len(text.encode()) + 16 for text in assigned["text"]]
-    assert assigned["text_crc32"].tolist() == [zlib.crc32(text.encode()) for text in assigned["text"]]
+    assert assigned["text_crc32"].tolist() == [
+        zlib.crc32(text.encode()) for text in assigned["text"]
+    ]
     assert_gapless(assigned)
 
     sizes = assigned.groupby("shard")["size"].sum()

@@ -54,7 +54,9 @@ def test_odd_rows_and_long_texts(spark):
     docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)), "n_tokens")
     counted = count_tokens(docs, tokenizer_path(WORD_TOKENIZER)).select("n_bytes", "n_tokens")
     expected = library_counts(Tokenizer.from_str(definition(WORD_TOKENIZER)), texts)
-    assert counted.collect() == [(len((text or "").encode()), n) for text, n in zip(texts, expected)]
+    assert counted.collect() == [
+        (len((text or "").encode()), n) for text, n in zip(texts, expected)
+    ]
     assert count_tokens(docs.limit(0), tokenizer_path(WORD_TOKENIZER)).collect() == []
 
 

@@ -38,7 +38,9 @@ def folder(spark, tmp_path_factory):
 def test_every_payload_and_url_comes_back(spark, folder):
     records = materialize(warc.read_records(warc.read_index(spark, folder), range_bytes=5000))
     restored = warc.resolve_revisits(records).select("page_id", "url", "payload")
-    assert sorted(restored.collect()) == [(at, url, (html or "").encode()) for at, url, html in PAGES]
+    assert sorted(restored.collect()) == [
+        (at, url, (html or "").encode()) for at, url, html in PAGES
+    ]
     revisits = records.where("record_type = 'revisit'").select("page_id", "refers_to", "payload")
     assert sorted(revisits.collect()) == [(7, 9, None), (8, 9, None)]
 
