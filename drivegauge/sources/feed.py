@@ -1,44 +1,63 @@
 """A job's input: a table of readings, each with its place in the order of arrival."""
 
+import warnings
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drivegauge.operators.joins import lookup
 from drivegauge.schema import IS_COPY, POSITION, ROW_ID, column
 from drivegauge.sources.scratch import materialize
 from drivegauge.sources.tables import read_table, small_table
 
+_ORIGIN = ("_file", "_split", "_at")
+
+
+class UnreadableRowIdWarning(UserWarning):
+    """Some rows of a feed were given new ids, because their own were no whole numbers."""
+
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet or CSV table with a ``row_id`` that is a unique number.
 
     A shuffled test set arrives in the order of its ``position``, which becomes the row id. A table
-    with neither column is numbered from 0 by file name and place in the file.
+    with neither column is numbered from 0 by file name and place in the file. Rows whose id is
+    unreadable text are kept: they are numbered after all others, and a warning counts them.
     """
     table = read_table(spark, path)
     if POSITION in table.columns and IS_COPY in table.columns:
         table = table.drop(ROW_ID, IS_COPY).withColumnRenamed(POSITION, ROW_ID)
-    if ROW_ID in table.columns:
+    if ROW_ID not in table.columns:
+        return _number_in_file_order(_with_origin(table))
+    if isinstance(table.schema[ROW_ID].dataType, T.IntegralType):
         return table.withColumn(ROW_ID, F.col(ROW_ID).cast("long"))
-    return _number_in_file_order(table)
+
+    saved = _with_origin(table.withColumn(ROW_ID, F.col(ROW_ID).try_cast("long")))
+    last, unreadable = saved.agg(F.zeroifnull(F.max(ROW_ID)), F.count_if(F.isnull(ROW_ID))).first()
+    if not unreadable:
+        return saved.drop(*_ORIGIN)
+    message = f"{path}: {unreadable} rows without a readable {ROW_ID} are numbered from {last + 1}"
+    warnings.warn(message, UnreadableRowIdWarning, stacklevel=2)
+    renumbered = _number_in_file_order(saved.where(F.isnull(ROW_ID)).drop(ROW_ID), last + 1)
+    return saved.where(F.isnotnull(ROW_ID)).drop(*_ORIGIN).unionByName(renumbered)
+
+
+def _with_origin(table: DataFrame) -> DataFrame:
+    """A saved copy with each row's file and split, and ``_at``, which counts up within a split."""
+    origin = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+    return materialize(table.withColumns(dict(zip(_ORIGIN, origin))), "arrivals")
 
 
-def _number_in_file_order(table: DataFrame) -> DataFrame:
-    """Add ``row_id``: a row's place in its split plus the sizes of the splits before."""
+def _number_in_file_order(saved: DataFrame, first_id: int = 0) -> DataFrame:
+    """Add ``row_id``: a row's place in its split plus the extents of the splits before."""
     split = ["_file", "_split"]
-    # ``_at`` rises by one from row to row within a split. Saving fixes both for good.
-    origin = {
-        "_file": F.input_file_name(),
-        "_split": F.input_file_block_start(),
-        "_at": F.monotonically_increasing_id(),
-    }
-    saved = materialize(table.withColumns(origin), "arrivals")
     # One entry per input split, a list that Spark itself holds in order to plan the scan.
-    splits = sorted(saved.groupBy(*split).agg(F.min("_at"), F.count("*")).collect())
-    starts = accumulate((rows for *_, rows in splits), initial=0)
+    splits = sorted(saved.groupBy(*split).agg(F.min("_at"), F.max("_at")).collect())
+    starts = accumulate((last - first + 1 for *_, first, last in splits), initial=first_id)
     shifts = [(file, at, start - first) for (file, at, first, _), start in zip(splits, starts)]
-    shift_table = small_table(table.sparkSession, shifts, "_file string, _split long, _shift long")
+    shift_table = small_table(saved.sparkSession, shifts, "_file string, _split long, _shift long")
     row_id = (F.col("_at") + F.col("_shift")).alias(ROW_ID)
-    return lookup(saved, shift_table, split, "_at").select(row_id, *map(column, table.columns))
+    own_columns = map(column, saved.drop(*_ORIGIN).columns)
+    return lookup(saved, shift_table, split, "_at").select(row_id, *own_columns)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from drivegauge.functions.numeric import finite
-from drivegauge.functions.parsing import null_if_token, parse_number, parse_timestamp
+from drivegauge.functions.parsing import csv_fields, null_if_token, parse_number, parse_timestamp
 from drivegauge.functions.utc import from_wall_clock
 from drivegauge.schema import column
 from drivegauge.session import run_together
@@ -19,8 +19,12 @@ from drivegauge.sources import files
 
 FileFormat = Literal["parquet", "csv"]
 
-# A larger file is too much for one task to read.
-LARGE_CSV_BYTES = 256 << 20
+# A session setting that is "true" if quoted values in other programs' CSV files may span lines.
+MULTI_LINE_SETTING = "spark.drivegauge.csv.multiLine"
+# Values in an export may span lines, so one task reads each of its files. This keeps them small.
+CSV_ROWS_PER_FILE = 500_000
+_EXPORT_MARKER = "_MULTI_LINE"
+_MALFORMED = "_malformed_record"
 
 # Whatever a cluster's defaults, a write replaces the whole table and marks it as complete.
 _WRITE_OPTIONS = {
@@ -39,7 +43,8 @@ _CSV_WRITE_OPTIONS = {
 }
 
 # What a Spark write leaves in its folder: data, partitions, checksums and its committer's files.
-_TABLE_ENTRIES = "{part-*,*=*,.*.crc,_SUCCESS,_temporary,__magic*,_started_*,_committed_*}"
+_SPARK_ENTRIES = "part-*,*=*,.*.crc,_SUCCESS,_temporary,__magic*,_started_*,_committed_*"
+_TABLE_ENTRIES = f"{{{_SPARK_ENTRIES},{_EXPORT_MARKER}}}"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -50,31 +55,67 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(str(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    multi_line: bool | None = None,
+) -> DataFrame:
     """Header CSV, with null tokens such as ``N/A`` read as null.
 
-    Columns are text unless ``schema`` declares a type for their name. Files whose headers disagree
-    are an error; ``sources.uploads`` reads those.
+    Columns are text unless ``schema`` declares a type for their name. A record is one line, so many
+    tasks can share a file. With ``multi_line``, quoted values may hold line breaks, and one task
+    reads each file. That is the default for this library's own exports, and otherwise follows
+    ``MULTI_LINE_SETTING``.
+
+    A short record is padded with nulls. Nothing is dropped silently: an unclosed quote, a record
+    with too many fields and a header unlike the others each fail the query, and name their file.
+    ``sources.uploads`` reads such files leniently.
     """
     require_path(spark, path)
-    line_options = _line_options(spark.read.text(str(path), lineSep="\n"))
-    text = spark.read.csv(str(path), enforceSchema=False, **_CSV_DIALECT, **line_options)
-    return from_csv_text(text, text.columns, schema or T.StructType())
-
-
-def _line_options(lines: DataFrame) -> dict[str, Any]:
-    """How to cut CSV files into records.
-
-    Allowing line breaks within values makes one task read a whole file. If any file is large, they
-    are therefore allowed only after an unclosed quote has shown that they occur.
+    is_export = files.exists(spark, files.join(path, _EXPORT_MARKER))
+    if multi_line is None:
+        multi_line = is_export or spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true"
+    # With pruning, the parser would not notice a record that has too many fields.
+    options = {**_CSV_DIALECT, "enforceSchema": False, "columnPruning": False}
+    if multi_line:
+        options |= {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
+        options |= {"lineSep": "\n"} if is_export else _checked_line_ends(spark, path)
+    reader = spark.read.options(**options, columnNameOfCorruptRecord=_MALFORMED)
+    header = reader.csv(str(path)).schema
+    records = reader.schema(T.StructType([*header]).add(_MALFORMED, "string")).csv(str(path))
+    return from_csv_text(_whole_records(records), header.names, schema or T.StructType())
+
+
+def _checked_line_ends(spark: SparkSession, path: str) -> dict[str, str]:
+    """The parser's line ending for files from elsewhere, once no quote is found to stay open.
+
+    An open quote would swallow the rest of its file as one value.
     """
-    has_large_file = not lines.where(F.col("_metadata.file_size") > LARGE_CSV_BYTES).isEmpty()
-    if has_large_file and lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        return {}
+    lines = spark.read.text(str(path), lineSep="\n")
+    per_file = lines.groupBy("_metadata.file_path").agg(F.sum(_quotes("value")).alias("quotes"))
+    if unclosed := per_file.where(F.col("quotes") % 2 == 1).first():
+        raise ValueError(f"Unclosed quote in {unclosed.file_path}")
     header = lines.first()
     # Left to guess the line ending, the parser rewrites carriage returns inside values.
-    line_end = None if header and header.value.endswith("\r") else "\n"
-    return {"multiLine": True, "lineSep": line_end}
+    return {} if header and header.value.endswith("\r") else {"lineSep": "\n"}
+
+
+def _whole_records(records: DataFrame) -> DataFrame:
+    """Fail on records that the parser had to cut. It marks all with the wrong number of fields."""
+    text, names = F.col(_MALFORMED), records.drop(_MALFORMED).columns
+    fault = F.when(_quotes(_MALFORMED) % 2 == 1, f"Unclosed quote (see {MULTI_LINE_SETTING})")
+    fault = fault.when(F.size(csv_fields(text)) > len(names), "Too many fields")
+    # Spark reads the marked records only together with a real column.
+    details = fault, F.col("_metadata.file_path"), column(names[0]).substr(1, 80)
+    failure = F.raise_error(
+        F.format_string("%s in %s, in the record that begins with %s", *details)
+    )
+    return records.where(F.when(fault.isNull(), True).otherwise(failure)).drop(_MALFORMED)
+
+
+def _quotes(name: str) -> Column:
+    return F.octet_length(name) - F.octet_length(F.replace(name, F.lit('"')))
 
 
 def from_csv_text(df: DataFrame, columns: Sequence[str], schema: T.StructType) -> DataFrame:
@@ -133,8 +174,12 @@ def write_table(
     Raises ``FileExistsError`` if the path holds anything but a saved table, or an input of ``df``.
     """
     _check_replaceable(df, path)
-    options = _WRITE_OPTIONS | (_CSV_WRITE_OPTIONS if file_format == "csv" else {})
-    df.write.partitionBy(*partition_by).save(str(path), file_format, mode="overwrite", **options)
+    writer = df.write.partitionBy(*partition_by).mode("overwrite").options(**_WRITE_OPTIONS)
+    if file_format != "csv":
+        writer.save(str(path), file_format)
+        return
+    writer.options(**_CSV_WRITE_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(str(path))
+    files.write_bytes(df.sparkSession, files.join(path, _EXPORT_MARKER), b"")
 
 
 def _check_replaceable(df: DataFrame, path: str) -> None:

@@ -15,6 +15,7 @@ from drivegauge.queries import inputs
 from drivegauge.schema import TYPED_SCHEMA
 from drivegauge.session import session_settings
 from drivegauge.sources import scratch, tables, uploads
+from drivegauge.sources.feed import UnreadableRowIdWarning, read_feed
 from drivegauge.sources.increments import SNAPSHOT_EVERY, AppendTable, UpsertTable
 from drivegauge.sources.tables import read_csv, read_table, small_table, write_table
 from drivegauge.sources.uploads import UploadFolder, UploadTable
@@ -50,17 +51,46 @@ def test_null_tokens_come_back_null(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize(("name", "can_split"), [('13", matte', True), ("two\nlines", False)])
-def test_a_large_file_is_split_when_it_can_be(
-    spark, tmp_path, monkeypatch, line_end, name, can_split
-):
-    monkeypatch.setattr(tables, "LARGE_CSV_BYTES", 10_000)
+@pytest.mark.parametrize(("name", "multi_line"), [('13", matte', None), ("two\nlines", True)])
+def test_a_file_is_split_unless_values_may_span_lines(spark, tmp_path, line_end, name, multi_line):
     with (tmp_path / "large.csv").open("w", newline="") as text:
         csv.writer(text, lineterminator=line_end).writerows([("name", "n"), *[(name, 1)] * 3000])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        rows = read_csv(spark, tmp_path).withColumn("task", F.spark_partition_id()).collect()
+        table = read_csv(spark, tmp_path, multi_line=multi_line)
+        rows = table.withColumn("task", F.spark_partition_id()).collect()
     assert [(row.name, row.n) for row in rows] == [(name, "1")] * 3000
-    assert (len({row.task for row in rows}) > 1) == can_split
+    assert (len({row.task for row in rows}) == 1) == bool(multi_line)
+
+
+@pytest.mark.parametrize("multi_line", ["false", "true"])
+@pytest.mark.parametrize(
+    ("line", "fault"), [('"a,1', "Unclosed quote"), ("a,1,2", "Too many fields")]
+)
+def test_a_record_that_would_lose_data_is_reported(spark, tmp_path, multi_line, line, fault):
+    # The broken lines are made up for the test.
+    (tmp_path / "feed.csv").write_text("\n".join(["name,n", "a,1", line, *["a,1"] * 98]))
+    with session_settings(spark, {tables.MULTI_LINE_SETTING: multi_line}):
+        with pytest.raises(Exception, match=f"{fault}.*feed.csv"):
+            read_csv(spark, tmp_path).count()
+
+
+def test_a_short_record_is_padded(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text('name,n\n"a,b"\n13" wide,2\n')
+    assert read_csv(spark, tmp_path).collect() == [("a,b", None), ('13" wide', "2")]
+
+
+def test_an_export_is_cut_into_files_that_tasks_read_side_by_side(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "CSV_ROWS_PER_FILE", 10)
+    write_table(spark.range(30, numPartitions=1).select(F.lit("a\rb")), tmp_path / "export", "csv")
+    reloaded = read_csv(spark, tmp_path / "export").select("*", F.spark_partition_id())
+    assert sorted(reloaded.collect()) == [("a\rb", row // 10) for row in range(30)]
+
+
+def test_rows_with_unreadable_ids_are_reported_and_come_last(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text("row_id,device_id\nERR,c\n7,b\n,d\n2,a\n")
+    with pytest.warns(UnreadableRowIdWarning, match="2 rows"):
+        feed = read_feed(spark, tmp_path)
+    assert sorted(feed.collect()) == [(2, "a"), (7, "b"), (8, "c"), (10, "d")]
 
 
 def test_other_programs_can_read_an_export(spark, tmp_path):
