@@ -1,6 +1,7 @@
 """Exact whole-table order statistics as Python numbers, for the constants of fitted models."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 import pandas as pd
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from drivegauge.functions.reshape import literal_array
 from drivegauge.operators.binning import SERIES, VALUE, coarse_cell, count_bins, fine_cell, stack
-from drivegauge.sources.scratch import materialize
+from drivegauge.sources.scratch import temporary
 
 # About the most bins that one split returns, whatever the size of the table.
 BIN_BUDGET = 1 << 17
@@ -30,11 +31,11 @@ class Histogram:
         """A column's bins in rising order. Their index labels stay valid until the next split."""
         return self._bins[self._bins[SERIES] == self._columns.index(name)]
 
-    def split(self, labels: Sequence[int], final_choice: bool = False) -> None:
+    def split(self, labels: Sequence[int], scratch: ExitStack | None = None) -> None:
         """Replace the labelled bins by finer ones, in one pass over the values.
 
-        ``final_choice`` promises that later splits stay inside these bins. If any can follow, the
-        values inside are then set aside, so that the table is not read again.
+        Passing ``scratch`` promises that later splits stay inside these bins. If any can follow,
+        the values inside are set aside until it closes, so that the table is not read again.
         """
         chosen = self._bins.loc[labels, [SERIES, "coarse", "low", "high", "size"]]
         fanout = max(self._bin_budget // len(chosen), 2)
@@ -48,8 +49,8 @@ class Histogram:
             .join(F.broadcast(parents), [SERIES, "coarse"])
             .where(F.col(VALUE).between(low, high))
         )
-        if final_choice and chosen["size"].max() > fanout:
-            inside = materialize(inside, "candidates")
+        if scratch and chosen["size"].max() > fanout:
+            inside = scratch.enter_context(temporary(inside, "candidates"))
             self._values = inside.select(SERIES, VALUE, "coarse")
         cell = fine_cell(low, high, F.col("size"), fanout)
         finer = count_bins(inside, [SERIES, "coarse", "parent"], cell).drop("parent")
@@ -80,18 +81,19 @@ def exact_percentile(
     if not columns:
         return {}
     histogram = Histogram(df, columns, bin_budget)
-    while True:
-        found, undecided = {}, set()
-        for name in columns:
-            bins = histogram.bins(name)
-            if bins.empty:
-                continue
-            ends = bins["size"].cumsum()
-            rank, weight = divmod(fraction * (ends.iloc[-1] - 1), 1)
-            around = bins.iloc[ends.searchsorted([rank, rank + (weight > 0)], side="right")]
-            undecided.update(around.index[around["low"] < around["high"]])
-            lower, upper = around["low"]
-            found[name] = float(lower + (upper - lower) * weight)
-        if not undecided:
-            return found
-        histogram.split(sorted(undecided), final_choice=True)
+    with ExitStack() as scratch:
+        while True:
+            found, undecided = {}, set()
+            for name in columns:
+                bins = histogram.bins(name)
+                if bins.empty:
+                    continue
+                ends = bins["size"].cumsum()
+                rank, weight = divmod(fraction * (ends.iloc[-1] - 1), 1)
+                around = bins.iloc[ends.searchsorted([rank, rank + (weight > 0)], side="right")]
+                undecided.update(around.index[around["low"] < around["high"]])
+                lower, upper = around["low"]
+                found[name] = float(lower + (upper - lower) * weight)
+            if not undecided:
+                return found
+            histogram.split(sorted(undecided), scratch)

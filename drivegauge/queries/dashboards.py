@@ -14,7 +14,7 @@ from drivegauge.queries import sql_views as sql
 from drivegauge.queries.detection import ZSCORE_DETECT_SQL
 from drivegauge.queries.warehouse import mart_device_overview
 from drivegauge.schema import WRITE_LATENCY
-from drivegauge.sources.scratch import materialize, new_folder
+from drivegauge.sources.scratch import materialize, new_folder, temporary
 
 
 def _enriched(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -67,9 +67,9 @@ def cause_score_box(spark: SparkSession, data_dir: str) -> DataFrame:
 def cause_zscore_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the largest z-scores are spread within each root cause."""
     features = label_root_causes(build_features(inputs.readings(spark, data_dir)))
-    stored = materialize(features.select(LABEL, *DETECTOR_FEATURES), "features")
-    scores = ZScoreDetector().fit_transform(stored).select(LABEL, "mz_max_zscore")
-    return panels.cause_box(materialize(scores, "scores"), "mz_max_zscore")
+    with temporary(features.select(LABEL, *DETECTOR_FEATURES), "features") as stored:
+        scores = ZScoreDetector().fit_transform(stored).select(LABEL, "mz_max_zscore")
+        return panels.cause_box(materialize(scores, "scores"), "mz_max_zscore")
 
 
 CAUSE_ZSCORE_BOX_SQL = f"""

@@ -21,29 +21,34 @@ def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
     The copy outlives lost executors, and because it is Parquet, later passes read only the columns
     they use and the optimizer knows its true size. It is removed when the application ends.
     """
-    saved, _ = _save(df, label)
+    made_here = new_folder(df.sparkSession, label)
+    saved = _save(df, made_here)
+    system, location = files.resolve(df.sparkSession, made_here)
+    system.deleteOnExit(location)
     return saved
 
 
 @contextmanager
 def temporary(df: DataFrame, label: str = "rows") -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is removed as soon as the block ends."""
-    saved, made_here = _save(df, label)
+    with temporary_folder(df.sparkSession, label) as folder:
+        yield _save(df, folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed as soon as the block ends."""
+    made_here = new_folder(spark, label)
     try:
-        yield saved
+        yield made_here
     finally:
-        system, location = files.resolve(df.sparkSession, made_here)
+        system, location = files.resolve(spark, made_here)
         system.delete(location, True)
 
 
-def _save(df: DataFrame, label: str) -> tuple[DataFrame, str]:
-    """The saved copy and its folder, which did not exist before and so is safe to remove."""
-    spark = df.sparkSession
-    path = new_folder(spark, label)
+def _save(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
-    system, location = files.resolve(spark, path)
-    system.deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(path), path
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from drivegauge.schema import ROW_ID
 from drivegauge.session import run_together
 from drivegauge.sources import files
-from drivegauge.sources.scratch import new_folder
+from drivegauge.sources.scratch import temporary_folder
 from drivegauge.streaming.job import StreamJob
 
 
@@ -23,14 +23,15 @@ def replay(
     as under a scheduler.
     """
     spark = table.sparkSession
-    landing = new_folder(spark, "landing")
     parts = _split(table, F.col(ROW_ID) if order is None else order, deliveries)
-    # A stream ignores names that start with an underscore, so each delivery lands when renamed.
-    waiting = [files.join(landing, f"_delivery-{number}") for number in range(len(parts))]
-    run_together(spark, *(partial(part.write.parquet, path) for part, path in zip(parts, waiting)))
-    for number, path in enumerate(waiting):
-        files.rename(spark, path, files.join(landing, f"delivery-{number}"))
-        job.start(landing).awaitTermination()
+    with temporary_folder(spark, "landing") as landing:
+        # A stream ignores names that start with an underscore, so each delivery lands when renamed.
+        waiting = [files.join(landing, f"_delivery-{number}") for number in range(len(parts))]
+        writes = [partial(part.write.parquet, path) for part, path in zip(parts, waiting)]
+        run_together(spark, *writes)
+        for number, path in enumerate(waiting):
+            files.rename(spark, path, files.join(landing, f"delivery-{number}"))
+            job.start(landing).awaitTermination()
     return job.read()
 
 

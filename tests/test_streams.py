@@ -1,5 +1,7 @@
 """Stream results do not depend on batch boundaries, restarts or a crash within a batch."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -78,6 +80,7 @@ def test_device_history_reaches_across_snapshots(spark, awkward_dir, tmp_path, m
     job = DeviceSpikes(spark, tmp_path / "out")
     spikes = replay(inputs.raw_feed(spark, awkward_dir), job, deliveries=7)
     assert job.table.increments() == 7
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/landing-*"))
     assert_same_rows(spikes, run_sql(streams.STREAM_DEVICE_SPIKES_SQL, awkward_dir))
 
 
