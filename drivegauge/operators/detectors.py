@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from drivegauge.functions.numeric import rounded_percent
 from drivegauge.functions.reshape import as_rows
 from drivegauge.operators.features import DETECTOR_FEATURES
-from drivegauge.operators.forest import ForestModel, IsolationForest
+from drivegauge.operators.forest import Forest, ForestModel, IsolationForest, TooFewRowsError
 from drivegauge.operators.root_cause import LABEL, is_slow
 from drivegauge.operators.zscore import ZScoreDetector, ZScoreModel
 from drivegauge.schema import ROW_ID, column, present, require
@@ -58,24 +58,28 @@ class FittedDetectors:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save both models, in place of earlier ones."""
+        forest_path, zscore_path = self.paths(path)
         run_together(
             spark,
-            lambda: self.forest.save(spark, files.join(path, "forest")),
-            lambda: self.zscore.save(spark, files.join(path, "zscore")),
+            lambda: self.forest.save(spark, forest_path),
+            lambda: self.zscore.save(spark, zscore_path),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedDetectors":
         """Saved models. Raises ``NotFittedError`` if either is missing."""
-        return cls(
-            ForestModel.load(spark, files.join(path, "forest")),
-            ZScoreModel.load(spark, files.join(path, "zscore")),
-        )
+        forest_path, zscore_path = cls.paths(path)
+        return cls(ForestModel.load(spark, forest_path), ZScoreModel.load(spark, zscore_path))
+
+    @staticmethod
+    def paths(path: str) -> tuple[str, str]:
+        """Where the forest and the z-score model are saved below a folder."""
+        return files.join(path, "forest"), files.join(path, "zscore")
 
 
 @dataclass(frozen=True)
 class Detectors:
-    """Settings of both detectors."""
+    """Settings of both detectors. Below two rows, no forest is trained and no row is flagged."""
 
     forest: IsolationForest = IsolationForest()
     zscore: ZScoreDetector = ZScoreDetector()
@@ -104,7 +108,10 @@ class Detectors:
 
     def fit(self, stored: DataFrame) -> FittedDetectors:
         """Fit both on a stored table of features."""
-        fits = (lambda: self.forest.fit(stored), lambda: self.zscore.fit(stored))
+        fits = (
+            lambda: self.forest.fit(stored, self._grow(stored)),
+            lambda: self.zscore.fit(stored),
+        )
         return FittedDetectors(*run_together(stored.sparkSession, *fits))
 
     def fit_and_score(
@@ -115,12 +122,18 @@ class Detectors:
         The forest's cut-off needs all scores first, so the scored rows are saved once, by
         ``store``.
         """
-        fits = (lambda: self.forest.grow(stored), lambda: self.zscore.fit(stored))
+        fits = (lambda: self._grow(stored), lambda: self.zscore.fit(stored))
         forest, zscore = run_together(stored.sparkSession, *fits)
         scored = store(zscore.transform(forest.score(stored)))
         fitted = FittedDetectors(self.forest.calibrate(forest, scored), zscore)
         return fitted, fitted.flag(scored)
 
+    def _grow(self, stored: DataFrame) -> Forest:
+        try:
+            return self.forest.grow(stored)
+        except TooFewRowsError:
+            return Forest.without_trees()
+
 
 def detect_anomalies(
     df: DataFrame, detectors: Detectors = Detectors(), keep: Sequence[str] | None = None

@@ -8,13 +8,16 @@ nor a retried task changes a tree or a score.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
+from typing import Any, Literal
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from drivegauge.functions.draws import salt, uniform
 from drivegauge.operators import imputation, trees
@@ -30,9 +33,16 @@ cloudpickle.register_pickle_by_value(trees)
 # The most sample rows over all trees. It bounds the model, which every executor holds in memory.
 MAX_SAMPLED_ROWS = 1 << 20
 
+# The score of a row whose paths are of typical length.
+TYPICAL_SCORE = 0.5
+
 _NODE_SCHEMA = "tree_id int, node_id int, feature string, split_value double, sample_rows int"
 
 
+class TooFewRowsError(ValueError):
+    """A forest was to be trained on fewer than two rows."""
+
+
 @dataclass(frozen=True)
 class Forest:
     """Grown trees, one row of ``nodes`` each, and the training median of every feature they use."""
@@ -40,6 +50,16 @@ class Forest:
     nodes: pa.Table
     medians: Mapping[str, float]
 
+    @classmethod
+    def without_trees(cls) -> "Forest":
+        """Stands in where nothing could be trained. It finds every row typical."""
+        return cls(to_arrow_schema(T.StructType.fromDDL(_NODE_SCHEMA)).empty_table(), {})
+
+    def most_features_in_a_tree(self) -> int:
+        """The most distinct features that any one tree splits on."""
+        per_tree = self.nodes.group_by("tree_id").aggregate([("feature", "count_distinct")])
+        return max(per_tree["feature_count_distinct"].to_pylist(), default=0)
+
     def score(self, df: DataFrame, fills: Mapping[str, float] | None = None) -> DataFrame:
         """Add ``anomaly_score`` in (0, 1], higher being more anomalous, to a table or a stream.
 
@@ -48,7 +68,7 @@ class Forest:
         require(df, self.medians, "the forest was trained on these features")
         if not self.medians:
             # No feature had a value, so every tree is one leaf and every path a typical one.
-            return df.withColumn("anomaly_score", F.lit(0.5))
+            return df.withColumn("anomaly_score", F.lit(TYPICAL_SCORE))
         layout = self._padded_layout()
         typical_path = trees.expected_path(self._sample_rows())
 
@@ -85,10 +105,11 @@ class Forest:
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A forest and the training score above which a row counts as anomalous."""
+    """A forest, the score above which a row is anomalous, and the options it was fitted with."""
 
     forest: Forest
     cutoff: float
+    options: Mapping[str, Any] = field(default_factory=dict)
 
     def transform(self, df: DataFrame, own_medians: bool = True) -> DataFrame:
         """Add ``anomaly_score`` and ``if_anomaly``.
@@ -107,6 +128,7 @@ class ForestModel:
         """Save the model, in place of an earlier one."""
         medians = self.forest.medians
         settings = {"features": list(medians), "medians": dict(medians), "cutoff": self.cutoff}
+        settings["options"] = dict(self.options)
         models.save(spark.createDataFrame(self.forest.nodes), settings, path)
 
     @classmethod
@@ -114,7 +136,9 @@ class ForestModel:
         """A saved model. Raises ``NotFittedError`` if there is none."""
         nodes, settings = models.load(spark, path)
         medians = {name: settings["medians"][name] for name in settings["features"]}
-        return cls(Forest(nodes.toArrow(), medians), settings["cutoff"])
+        return cls(
+            Forest(nodes.toArrow(), medians), settings["cutoff"], settings.get("options", {})
+        )
 
 
 @dataclass(frozen=True)
@@ -123,29 +147,36 @@ class IsolationForest:
 
     Attributes:
         features: Columns to split on, unscaled. Absent ones and those without a value are skipped.
-        contamination: Share of the training rows to flag.
+        contamination: Share of the training rows to flag, or ``auto`` to flag scores above 0.5.
         seed: Fixes every draw.
         tree_count: Number of trees.
         sample_size: Rows that each tree is grown on.
         row_key: Unique column that the draws are tied to.
+        feature_share: Each tree splits on its own random share of the features, at least one.
+        bootstrap: Whether a tree's sample is drawn with replacement.
     """
 
     features: Sequence[str] = DETECTOR_FEATURES
-    contamination: float = 0.1
+    contamination: float | Literal["auto"] = 0.1
     seed: int = 42
     tree_count: int = 100
     sample_size: int = 256
     row_key: str = ROW_ID
+    feature_share: float = 1.0
+    bootstrap: bool = False
 
     def __post_init__(self) -> None:
-        if not 0 < self.contamination <= 0.5:
-            raise ValueError(f"contamination must lie in (0, 0.5], not {self.contamination}")
+        share = self.contamination
+        if share != "auto" and (isinstance(share, str) or not 0 < share <= 0.5):
+            raise ValueError(f"contamination must be 'auto' or lie in (0, 0.5], not {share!r}")
+        if not 0 < self.feature_share <= 1:
+            raise ValueError(f"feature_share must lie in (0, 1], not {self.feature_share}")
         if self.sample_size < 2 or not 0 < self.tree_count * self.sample_size <= MAX_SAMPLED_ROWS:
             raise ValueError(f"Trees need 2 rows each and may have {MAX_SAMPLED_ROWS} together")
 
-    def fit(self, df: DataFrame) -> ForestModel:
-        """Grow the forest and set its cut-off."""
-        forest = self.grow(df)
+    def fit(self, df: DataFrame, grown: Forest | None = None) -> ForestModel:
+        """Grow the forest, unless it is already ``grown``, and set its cut-off."""
+        forest = grown or self.grow(df)
         with temporary(forest.score(df).select("anomaly_score"), "scores") as scores:
             return self.calibrate(forest, scores)
 
@@ -156,63 +187,77 @@ class IsolationForest:
         scored = materialize(forest.score(df).drop(*spent), "scored")
         return self.calibrate(forest, scored).flag(scored)
 
-    def grow(self, df: DataFrame) -> Forest:
-        """Grow the trees on the table's median-filled features."""
+    def grow(self, df: DataFrame, medians: Mapping[str, float] | None = None) -> Forest:
+        """Grow the trees on the median-filled features. Known ``medians`` save two passes."""
         require(df, [self.row_key], "the forest ties its draws to a unique column")
         rows = df.count()
         if rows < 2:
-            raise ValueError(f"An isolation forest needs at least 2 training rows, not {rows}")
-        medians = imputation.medians(df, self.features)
+            raise TooFewRowsError(f"An isolation forest needs at least 2 training rows, not {rows}")
+        medians = medians or imputation.medians(df, self.features)
         points = df.withColumns(imputation.filled(medians)).select(self.row_key, *medians)
         tasks = min(self.tree_count, df.sparkSession.sparkContext.defaultParallelism)
         nodes = (
             self._candidates(points, rows)
             .repartitionById(tasks, "tree_id")
             .groupBy("tree_id")
-            .applyInArrow(self._tree_grower(list(medians)), _NODE_SCHEMA)
+            .applyInArrow(self._tree_grower(list(medians), rows), _NODE_SCHEMA)
         )
         return Forest(nodes.toArrow(), medians)
 
     def calibrate(self, forest: Forest, scored: DataFrame) -> ForestModel:
         """Set the cut-off at the exact percentile of the stored training scores."""
+        if self.contamination == "auto" or not forest.medians:
+            return ForestModel(forest, TYPICAL_SCORE, asdict(self))
         cutoff = exact_percentile(scored, ["anomaly_score"], 1 - self.contamination)
-        return ForestModel(forest, cutoff["anomaly_score"])
+        return ForestModel(forest, cutoff["anomaly_score"], asdict(self))
 
     def _candidates(self, points: DataFrame, rows: int) -> DataFrame:
-        """For each tree, a few more uniformly drawn rows than it needs, each with its ``_draw``.
+        """For each tree, a few more rows than it needs, in the random order of their ``_draw``.
 
-        The table is first thinned to a pool as large as all samples together, so that the draws
-        for each tree are made on the pool and not on every row.
+        Every row joins every tree independently, with the same small chance. The first tree that
+        it joins is thus a geometric draw, which lies beyond the last tree for nearly all rows of a
+        large table. Only the others are tried against the remaining trees.
         """
         # Ten standard deviations of slack: no tree falls short.
-        per_tree = self.sample_size + 10 * math.sqrt(self.sample_size) + 100
-        pool_rows = min(rows, max(self.tree_count * self.sample_size, per_tree))
-        key = F.xxhash64(self.row_key)
+        chance = (self.sample_size + 10 * math.sqrt(self.sample_size) + 100) / rows
+        key, first, tree = F.xxhash64(self.row_key), F.col("_first"), F.col("tree_id")
+        misses = F.lit(0)
+        if chance < 1:
+            misses = F.floor(F.log1p(-uniform(key, self.seed, "first tree")) / math.log1p(-chance))
+        remaining_trees = F.sequence(first.cast("int"), F.lit(self.tree_count - 1))
+        pair = F.xxhash64(key, tree)
         return (
-            points.where(uniform(key, self.seed, "forest pool") < pool_rows / rows)
-            .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(self.tree_count - 1))))
-            .withColumn("_draw", uniform(F.xxhash64(key, "tree_id"), self.seed, "tree sample"))
-            .where(F.col("_draw") < per_tree / pool_rows)
+            points.withColumn("_first", misses)
+            .where(first < self.tree_count)
+            .withColumn("tree_id", F.explode(remaining_trees))
+            .where((tree == first) | (uniform(pair, self.seed, "later trees") < chance))
+            .withColumn("_draw", uniform(pair, self.seed, "tree sample"))
         )
 
-    def _tree_grower(self, features: list[str]) -> Callable[[pa.Table], pa.Table]:
+    def _tree_grower(self, features: list[str], rows: int) -> Callable[[pa.Table], pa.Table]:
         # The task must not capture ``self``, whose class an executor may be unable to import.
-        row_key, size, entropy = self.row_key, self.sample_size, abs(salt(self.seed, "tree splits"))
+        row_key, bootstrap = self.row_key, self.bootstrap
+        size, entropy = min(self.sample_size, rows), abs(salt(self.seed, "tree splits"))
+        feature_count = max(math.floor(self.feature_share * len(features)), 1)
 
         def grow_tree(candidates: pa.Table) -> pa.Table:
             tree = candidates["tree_id"][0].as_py()
-            drawn = candidates.sort_by([("_draw", "ascending"), (row_key, "ascending")])[:size]
-            sample = np.array([drawn[name] for name in features]).reshape(-1, len(drawn)).T
             rng = np.random.default_rng([entropy, tree])
-            node, place, split, rows = zip(*trees.grow(sample, rng))
-            names = [None if at is None else features[at] for at in place]
+            drawn = candidates.sort_by([("_draw", "ascending"), (row_key, "ascending")])[:size]
+            if bootstrap:
+                # Draws from the whole table decide only what repeats; any rows can stand in.
+                drawn = drawn.take(np.unique(rng.integers(rows, size=size), return_inverse=True)[1])
+            own = [features[at] for at in sorted(rng.permutation(len(features))[:feature_count])]
+            sample = np.array([drawn[name] for name in own]).reshape(-1, len(drawn)).T
+            node, place, split, reached = zip(*trees.grow(sample, rng))
+            names = [None if at is None else own[at] for at in place]
             return pa.table(
                 {
                     "tree_id": pa.array([tree] * len(node), pa.int32()),
                     "node_id": pa.array(node, pa.int32()),
                     "feature": pa.array(names, pa.string()),
                     "split_value": pa.array(split, pa.float64()),
-                    "sample_rows": pa.array(rows, pa.int32()),
+                    "sample_rows": pa.array(reached, pa.int32()),
                 }
             )
 

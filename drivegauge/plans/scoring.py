@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame
 from drivegauge.operators.cleaning import clean
 from drivegauge.operators.detectors import DETECTOR_COLUMNS, Detectors, FittedDetectors
 from drivegauge.operators.features import add_static_features
+from drivegauge.operators.forest import TooFewRowsError
 from drivegauge.operators.timeseries import ROLLING_FEATURES, build_features
+from drivegauge.operators.zscore import ZScoreModel
 from drivegauge.schema import column, present
 from drivegauge.sources.scratch import materialize, temporary
 
 
 def train(history: DataFrame, path: str, detectors: Detectors = Detectors()) -> FittedDetectors:
-    """Fit both detectors on typed readings and save them at ``path``."""
+    """Fit both detectors on two or more typed readings, and save them at ``path``."""
     needs_frames = not set(detectors.inputs).isdisjoint(ROLLING_FEATURES)
     features = build_features(history) if needs_frames else add_static_features(history)
     with temporary(features.select(present(features, detectors.inputs)), "features") as stored:
         fitted = detectors.fit(stored)
+    if not fitted.forest.forest.nodes:
+        raise TooFewRowsError("The detectors need at least 2 training rows")
     fitted.save(history.sparkSession, path)
     return fitted
 
@@ -36,3 +40,8 @@ def score_batch(raw: DataFrame, path: str, keep: Sequence[str] | None = None) ->
         needed = present(features, [*keep, *fitted.features])
         stored = materialize(features.select(*map(column, needed)), "features")
     return fitted.transform(stored).select(*map(column, keep), *DETECTOR_COLUMNS)
+
+
+def measure_drift(readings: DataFrame, zscore_path: str) -> DataFrame:
+    """Per feature of a saved z-score model, how far typed readings lie from its baselines."""
+    return ZScoreModel.load(readings.sparkSession, zscore_path).drift(build_features(readings))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drivegauge.operators import detectors
 from drivegauge.operators.coercion import coerce
-from drivegauge.operators.features import DETECTOR_FEATURES, add_static_features
+from drivegauge.operators.features import DETECTOR_FEATURES
 from drivegauge.operators.forest import IsolationForest
 from drivegauge.operators.imputation import fill_with_medians
 from drivegauge.operators.root_cause import LABEL
@@ -12,11 +12,12 @@ from drivegauge.operators.timeseries import build_features
 from drivegauge.operators.zscore import ZScoreDetector
 from drivegauge.plans import scoring
 from drivegauge.plans.enrichment import enrich
+from drivegauge.plans.tuning import run_forest_tuning
 from drivegauge.queries import inputs
 from drivegauge.queries import sql_views as sql
 from drivegauge.schema import ROW_ID
 from drivegauge.sources import models
-from drivegauge.sources.scratch import materialize, new_folder
+from drivegauge.sources.scratch import materialize, new_folder, temporary
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +42,22 @@ MEDIAN_IMPUTE_SQL = f"SELECT row_id, {_FILLED} FROM {sql.ALL_FEATURES}"
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save an isolation forest, and return the nodes of its saved trees."""
     path = new_folder(spark, "forest")
-    IsolationForest().fit(_stored_features(spark, data_dir)).save(spark, path)
+    with temporary(_features(spark, data_dir), "features") as stored:
+        IsolationForest().fit(stored).save(spark, path)
     nodes, _ = models.load(spark, path)
     return nodes
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's forest score, with the most anomalous tenth flagged."""
-    return IsolationForest().fit_transform(_stored_features(spark, data_dir), keep=[ROW_ID])
+    with temporary(_features(spark, data_dir), "features") as stored:
+        return IsolationForest().fit_transform(stored, keep=[ROW_ID])
+
+
+def forest_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the forest under four settings, and compare what each flags with the rules."""
+    source = inputs.path(data_dir, "telemetry_typed")
+    return run_forest_tuning(spark, source, new_folder(spark, "tuning"))
 
 
 def zscore_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,20 +101,20 @@ def score_new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the raw feed lies from the baselines of the typed readings."""
-    history = add_static_features(inputs.readings(spark, data_dir))
-    arrivals = add_static_features(coerce(inputs.raw_feed(spark, data_dir)))
-    return ZScoreDetector().fit(history).drift(arrivals)
+    path = new_folder(spark, "zscore")
+    ZScoreDetector().fit(_features(spark, data_dir)).save(spark, path)
+    return scoring.measure_drift(coerce(inputs.raw_feed(spark, data_dir)), path)
 
 
-_OWN_FEATURES = tuple(name for name in DETECTOR_FEATURES if name != "burstiness")
+_FEED_FEATURES = sql.with_frames(sql.with_static_features(sql.TYPED_FEED))
 FEATURE_DRIFT_SQL = f"""
     WITH baselines AS (
         SELECT column_name, avg(value) AS mean, nullif(stddev_samp(value), 0) AS std
-        FROM {sql.cells(sql.STATIC_FEATURES, _OWN_FEATURES)}
+        FROM {sql.cells(sql.ALL_FEATURES, DETECTOR_FEATURES)}
         GROUP BY column_name
     ), scored AS (
         SELECT column_name, (value - mean) / std AS zscore
-        FROM {sql.cells(sql.with_static_features(sql.TYPED_FEED), _OWN_FEATURES)}
+        FROM {sql.cells(_FEED_FEATURES, DETECTOR_FEATURES)}
         JOIN baselines USING (column_name)
     )
     SELECT column_name AS feature, count(zscore) AS value_count, avg(zscore) AS mean_zscore,

@@ -10,13 +10,15 @@ from drivegauge.operators import detectors, trees
 from drivegauge.operators.cleaning import clean
 from drivegauge.operators.detectors import Detectors, FittedDetectors, detect_anomalies
 from drivegauge.operators.features import DETECTOR_FEATURES
-from drivegauge.operators.forest import IsolationForest
+from drivegauge.operators.forest import ForestModel, IsolationForest
 from drivegauge.operators.timeseries import build_features
 from drivegauge.operators.zscore import ZScoreDetector
-from drivegauge.plans.scoring import score_batch
+from drivegauge.plans.scoring import measure_drift, score_batch, train
+from drivegauge.plans.tuning import run_forest_tuning
 from drivegauge.queries import causes, detection, inputs
+from drivegauge.schema import METRICS
 from drivegauge.sources.models import NotFittedError
-from tests.support import assert_same_rows, frame, records, values
+from tests.support import assert_same_rows, at, frame, records, typed_table, values
 
 
 def harmonic_path(rows: int) -> float:
@@ -130,6 +132,52 @@ def test_the_forest_depends_on_the_seed_but_not_on_storage(spark):
     assert grown(rows, 1) != grown(rows, 2)
 
 
+def test_trees_draw_independently_from_a_large_table(spark):
+    rows = spark.range(1_000_000).toDF("row_id")
+    candidates = frame(IsolationForest()._candidates(rows, 1_000_000))
+    sampled = candidates.sort_values("_draw").groupby("tree_id").head(256)
+    assert len(sampled) == 25_600 and len(candidates) < 55_000
+    independent = 1e6 * (1 - (1 - 256 / 1e6) ** 100)
+    assert sampled["row_id"].nunique() == pytest.approx(independent, rel=0.005)
+
+
+def test_a_bootstrap_sample_repeats_rows(spark):
+    forest = IsolationForest(["x"], tree_count=200, bootstrap=True).grow(points(spark, x=[1, 2]))
+    # Half of the trees draw the same row twice and stay one leaf; the others have three nodes.
+    assert forest.nodes.num_rows == pytest.approx(400, abs=50)
+
+
+def test_tuning_saves_and_compares_each_setting(spark, awkward_dir, detected, tmp_path):
+    source = inputs.path(awkward_dir, "telemetry_typed")
+    compared = frame(run_forest_tuning(spark, source, tmp_path), "setting")
+    by_rules = frame(causes.rule_anomalies(spark, awkward_dir), "row_id")["is_anomaly"]
+    scores = detected["anomaly_score"]
+    for name, cutoff in {"default": scores.quantile(0.9), "auto_contamination": 0.5}.items():
+        flagged = scores > cutoff
+        counts = [2400, by_rules.sum(), cutoff, flagged.sum(), (flagged & by_rules).sum(), 13]
+        assert compared.loc[name].tolist() == pytest.approx([*counts, scores.mean()])
+    assert compared.loc["half_features", "tree_features"] == 6
+    assert compared["mean_score"].tolist() == pytest.approx([scores.mean()] * 4, abs=0.03)
+    saved = ForestModel.load(spark, tmp_path / "models/bootstrap")
+    assert (saved.options["bootstrap"], saved.cutoff) == (True, compared.loc["bootstrap", "cutoff"])
+    with pytest.raises(ValueError, match="plain name"):
+        run_forest_tuning(spark, source, tmp_path, {"../up": {}})
+
+
+def test_drift_covers_every_feature_and_finds_a_shift_in_burstiness(spark, tmp_path):
+    def readings(order):
+        noise = np.random.default_rng(0).uniform(10, 90, (600, len(METRICS)))
+        rows = order([dict(zip(METRICS, row)) for row in noise.tolist()])
+        return typed_table(spark, [row | {"event_ts": at(n)} for n, row in enumerate(rows)])
+
+    # The same readings in another order differ in nothing but burstiness.
+    calm = readings(lambda rows: sorted(rows, key=lambda row: row["read_iops"] + row["write_iops"]))
+    ZScoreDetector().fit(build_features(calm)).save(spark, tmp_path)
+    shifts = frame(measure_drift(readings(list), tmp_path), "feature")["mean_zscore"]
+    assert shifts["burstiness"] > 3
+    assert shifts.drop("burstiness").tolist() == pytest.approx([0] * 12, abs=1e-9)
+
+
 def test_unseen_outliers_rank_first_and_unseen_normal_rows_keep_the_training_share(spark):
     rng = np.random.default_rng(1)
     model = IsolationForest(["x", "y"], contamination=0.05).fit(
@@ -142,7 +190,7 @@ def test_unseen_outliers_rank_first_and_unseen_normal_rows_keep_the_training_sha
     assert scored["if_anomaly"][20:].mean() == pytest.approx(0.05, abs=0.015)
 
 
-@pytest.mark.parametrize("column", [[1, 2], [5] * 9, [None] * 9, [None, 3, None]])
+@pytest.mark.parametrize("column", [[], [1], [1, 2], [5] * 9, [None] * 9, [None, 3, None]])
 def test_rows_that_cannot_be_told_apart_score_one_half(spark, column):
     scored = detect_anomalies(points(spark, x=column), Detectors.of(["x", "absent"]))
     assert values(scored, "anomaly_score") == pytest.approx([0.5] * len(column))
@@ -197,6 +245,8 @@ def test_misuse_is_refused(spark, tmp_path):
     rows = points(spark, x=[1])
     with pytest.raises(ValueError, match="at least 2"):
         IsolationForest(["x"]).fit(rows)
+    with pytest.raises(ValueError, match="at least 2"):
+        train(typed_table(spark, [{}]), tmp_path)
     with pytest.raises(ValueError, match="contamination"):
         IsolationForest(contamination=0.9)
     with pytest.raises(ValueError, match="together"):
