@@ -51,6 +51,16 @@ def clean(df: DataFrame, row_key: str = ROW_ID) -> DataFrame:
     )
 
 
+def key_holders(typed: DataFrame, row_key: str = ROW_ID) -> DataFrame:
+    """The cleaned rows, and the first rows of keys that are lost for want of a write latency.
+
+    ``drop_incomplete`` of this is ``clean``. A saved table keeps the lost keys too, so that a later
+    delivery cannot take them.
+    """
+    timed = typed.where(F.isnotnull("event_ts")) if "event_ts" in typed.columns else typed
+    return fill_categories(clamp_ranges(first_per_key(timed, row_key)))
+
+
 def first_per_key(df: DataFrame, row_key: str = ROW_ID) -> DataFrame:
     """Keep the row with the lowest ``row_key`` per device and time, null being equal to null.
 

@@ -11,7 +11,7 @@ from functools import cache, cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivegauge.operators.cleaning import clean
+from drivegauge.operators.cleaning import drop_incomplete, key_holders
 from drivegauge.operators.coercion import coerce
 from drivegauge.operators.detectors import Detectors, FittedDetectors
 from drivegauge.operators.faults import corrupt
@@ -82,7 +82,7 @@ def run_fault_drill(
     undamaged row.
     """
     sound = coerce(read_feed(spark, source))
-    damaged_table = files.join(output, "stages", "damaged")
+    damaged_table = stage_table(output, "damaged")
 
     def read_damaged() -> DataFrame:
         return spark.read.parquet(damaged_table).drop(IS_COPY)
@@ -104,6 +104,11 @@ def run_fault_drill(
     return job.run(leading, settings, resume, stop_after)
 
 
+def stage_table(output: str, name: str) -> str:
+    """Where a run keeps a table between its stages: ``cleaned``, ``features`` or ``scored``."""
+    return files.join(output, "stages", name)
+
+
 class _Job:
     """The five stages from a raw table to labelled rows."""
 
@@ -123,19 +128,20 @@ class _Job:
         published = ("dq_scores", "cleaned", "labelled", "stage_metrics", "stage_audit", "models")
         self.outputs = {name: files.join(output, name) for name in published}
         between_stages = ("cleaned", "features", "scored")
-        self.tables = {name: files.join(output, "stages", name) for name in between_stages}
+        self.tables = {name: stage_table(output, name) for name in between_stages}
 
     def run(
         self, leading: Sequence[Stage], settings: dict, resume: bool, stop_after: str | None
     ) -> BatchResult | None:
         """Run the ``leading`` stages and then the job's own."""
         outputs, tables = self.outputs, self.tables
+        models = FittedDetectors.paths(outputs["models"])
         stages = [
             *leading,
             Stage("validate_data", [outputs["dq_scores"]], self._validate),
             Stage("clean_data", [tables["cleaned"], outputs["cleaned"]], self._clean),
             Stage("feature_engineering", [tables["features"]], self._add_features),
-            Stage("anomaly_detection", [tables["scored"]], self._detect),
+            Stage("anomaly_detection", [tables["scored"]], self._detect, models),
             Stage("root_cause", [outputs["labelled"]], self._label),
         ]
         settings = settings | self.settings
@@ -157,11 +163,13 @@ class _Job:
         return raw.count()
 
     def _clean(self) -> int:
-        cleaned = save_and_reload(clean(self._input(), self.row_key), self.tables["cleaned"])
-        return self.export("cleaned", cleaned)
+        holders = key_holders(coerce(self._input()), self.row_key)
+        saved = save_and_reload(holders, self.tables["cleaned"])
+        return self.export("cleaned", drop_incomplete(saved))
 
     def _add_features(self) -> int:
-        features = build_features(self._saved("cleaned"), Frame(row_key=self.row_key))
+        cleaned = drop_incomplete(self._saved("cleaned"))
+        features = build_features(cleaned, Frame(row_key=self.row_key))
         return save_and_reload(features, self.tables["features"]).count()
 
     def _detect(self) -> int:

@@ -7,7 +7,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivegauge.sources import files
+from drivegauge.sources import files, models
 from drivegauge.sources.tables import small_table
 
 AUDIT_SCHEMA = "stage string, stage_no int, attempt int, row_count bigint, seconds double"
@@ -16,11 +16,17 @@ _log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """A step that saves the tables at ``outputs`` and returns the number of rows leaving it."""
+    """A step that saves tables at ``outputs`` and any ``models``, and counts the rows it yields."""
 
     name: str
     outputs: Sequence[str]
     run: Callable[[], int]
+    models: Sequence[str] = ()
+
+    def is_intact(self, spark: SparkSession) -> bool:
+        """Whether all that the stage saves is there and complete."""
+        tables_intact = all(files.is_complete(spark, path) for path in self.outputs)
+        return tables_intact and all(models.is_saved(spark, path) for path in self.models)
 
 
 class StageRecord(NamedTuple):
@@ -45,31 +51,35 @@ def run_stages(
 
     With ``resume``, the recorded stages whose outputs are still complete are not run again. A
     record is written only after its outputs, so a half-written output is never taken for a finished
-    one. Resuming with other ``settings`` is an error, because it would mix two runs.
+    one. Each stage has a file of its own, so a torn record costs no stage before it. Resuming with
+    other ``settings`` is an error, because it would mix two runs.
     """
     names = [stage.name for stage in stages]
     if stop_after not in (None, *names):
         raise ValueError(f"Cannot stop after {stop_after!r}: the stages are {names}")
     last = names.index(stop_after) + 1 if stop_after else len(stages)
-    progress_file = files.join(folder, "_progress.json")
+    attempt_file = files.join(folder, "_progress", "attempt.json")
+    record_files = [files.join(folder, "_progress", f"{name}.json") for name in names]
     attempt, records = 1, []
-    if resume and (earlier := files.read_json(spark, progress_file)):
-        if earlier["settings"] != settings:
-            raise ValueError(f"Cannot resume with {settings}: the run had {earlier['settings']}")
-        attempt, records = earlier["attempt"] + 1, _still_valid(spark, stages, earlier["stages"])
-
-    def save_progress() -> None:
-        finished = [record._asdict() for record in records]
-        progress = {"settings": settings, "attempt": attempt, "stages": finished}
-        files.write_json(spark, progress_file, progress)
-
-    save_progress()
+    if resume:
+        saved = [files.read_json(spark, path) for path in record_files]
+        starts = [entry["record"]["attempt"] for entry in saved if entry]
+        attempt = max([files.read_json(spark, attempt_file) or 0, *starts]) + 1
+        records = _still_valid(spark, stages, saved, settings)
+
+    # What is about to be redone must not pass for finished if this start is stopped too.
+    for path in record_files[len(records) :]:
+        if files.exists(spark, path):
+            files.write_json(spark, path, None)
+    files.write_json(spark, attempt_file, attempt)
     for stage in stages[len(records) : last]:
         started = time.perf_counter()
         rows = stage.run()
         seconds = round(time.perf_counter() - started, 3)
-        records.append(StageRecord(stage.name, len(records) + 1, attempt, rows, seconds))
-        save_progress()
+        record = StageRecord(stage.name, len(records) + 1, attempt, rows, seconds)
+        entry = {"settings": settings, "record": record._asdict()}
+        files.write_json(spark, record_files[len(records)], entry)
+        records.append(record)
         _log.info("Finished %s: %d rows in %.1f s", stage.name, rows, seconds)
     return records
 
@@ -80,12 +90,14 @@ def audit_table(spark: SparkSession, records: Sequence[StageRecord]) -> DataFram
 
 
 def _still_valid(
-    spark: SparkSession, stages: Sequence[Stage], recorded: list[dict[str, Any]]
+    spark: SparkSession, stages: Sequence[Stage], saved: list[dict | None], settings: dict[str, Any]
 ) -> list[StageRecord]:
-    """The records before the first stage that has since lost an output."""
+    """The records before the first stage that has lost its record or an output."""
     valid = []
-    for stage, record in zip(stages, recorded):
-        if not all(files.is_complete(spark, path) for path in stage.outputs):
+    for stage, entry in zip(stages, saved):
+        if entry and entry["settings"] != settings:
+            raise ValueError(f"Cannot resume with {settings}: the run had {entry['settings']}")
+        if not entry or not stage.is_intact(spark):
             break
-        valid.append(StageRecord(**record))
+        valid.append(StageRecord(**entry["record"]))
     return valid

@@ -7,6 +7,7 @@ from typing import Any
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -97,3 +98,8 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         return json.loads(read_bytes(spark, path))
     except (FileNotFoundError, json.JSONDecodeError):
         return None
+    except Py4JJavaError as error:
+        # Where the file system keeps checksums, a torn file already fails while it is read.
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return None

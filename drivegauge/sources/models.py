@@ -20,9 +20,19 @@ def save(parameters: DataFrame, settings: dict[str, Any], path: str) -> None:
     files.write_json(spark, files.join(path, "settings.json"), settings)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a complete model lies at the path."""
+    return _settings(spark, path) is not None
+
+
 def load(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Any]]:
     """A saved model's parameters and settings."""
-    settings = files.read_json(spark, files.join(path, "settings.json"))
-    if settings is None:
+    if (settings := _settings(spark, path)) is None:
         raise NotFittedError(f"No fitted model at {path}: fit and save one before scoring")
     return spark.read.parquet(files.join(path, "parameters")), settings
+
+
+def _settings(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    if not files.is_complete(spark, files.join(path, "parameters")):
+        return None
+    return files.read_json(spark, files.join(path, "settings.json"))
