@@ -1,8 +1,8 @@
 """Counting repeated rows and keys. Null equals null throughout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivegauge.functions.numeric import holds
@@ -17,6 +17,21 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(*map(column, columns)).agg(F.count("*").alias(COPIES))
 
 
+def distinct_fingerprints(
+    df: DataFrame, columns: Sequence[str], carried: Mapping[str, Column]
+) -> DataFrame:
+    """Like ``distinct_rows``, but each combination keeps only the values ``carried`` of it.
+
+    Sixteen bytes cross the shuffle in place of the row. Among a trillion different rows, the chance
+    that any two share these 128 bits is about one in 10**15.
+    """
+    # A hash skips nulls, so their places are hashed too.
+    cells = [*map(column, columns), *(F.isnull(column(name)) for name in columns)]
+    halves = {f"_half_{half}": F.xxhash64(F.lit(half), *cells) for half in (0, 1)}
+    narrow = df.select(*(value.alias(name) for name, value in (halves | carried).items()))
+    return distinct_rows(narrow, narrow.columns)
+
+
 def key_repeats(df: DataFrame, near_seconds: int = 5) -> DataFrame:
     """One row: how many readings repeat a device and time, and how many nearly do.
 

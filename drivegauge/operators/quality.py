@@ -11,7 +11,12 @@ from drivegauge.functions.numeric import rounded_percent
 from drivegauge.functions.reshape import as_rows
 from drivegauge.functions.utc import floor_div
 from drivegauge.operators.coercion import coerce
-from drivegauge.operators.duplicates import COPIES, distinct_rows, key_repeats
+from drivegauge.operators.duplicates import (
+    COPIES,
+    distinct_fingerprints,
+    distinct_rows,
+    key_repeats,
+)
 from drivegauge.operators.quality_rules import (
     QualityRules,
     count_true,
@@ -28,14 +33,15 @@ class QualityReport:
     """Every quality check of one table, each as a small lazy DataFrame.
 
     Checks see the typed table, so an unreadable value counts as null. A check whose column is
-    absent is skipped. One section reads only the columns that it needs; ``flat`` gives all of them
-    from a single typing of the table.
+    absent is skipped. One section reads only the columns that it needs. ``flat`` gives all of
+    them, and should be given a stored copy of the typed table.
 
     Args:
         raw: The table as received, text or typed.
         rules: Overrides of the default rules.
         as_of: Later times count as future ones. The default is now.
         ignore: Bookkeeping columns that are not telemetry and are left out of every check.
+        typed: A stored copy of ``raw`` after ``coerce``, which spares typing it again.
     """
 
     def __init__(
@@ -44,12 +50,13 @@ class QualityReport:
         rules: QualityRules | None = None,
         as_of: datetime | None = None,
         ignore: Collection[str] = (ROW_ID,),
+        typed: DataFrame | None = None,
     ):
         self.raw = raw
         self.rules = rules or QualityRules()
         as_of = as_of or datetime.now(UTC)
         self.as_of = as_of if as_of.tzinfo else as_of.replace(tzinfo=UTC)
-        self.typed = coerce(raw, self.rules.numeric_columns)
+        self.typed = coerce(raw, self.rules.numeric_columns) if typed is None else typed
         self.columns = [name for name in raw.columns if name not in ignore]
         self.metrics = [name for name in self.columns if name in self.rules.numeric_columns]
         self.missing_columns = sorted(set(self.rules.expected_columns) - set(self.columns))
@@ -93,12 +100,13 @@ class QualityReport:
 
     def duplicates(self) -> DataFrame:
         """One row: exact copies, repeated keys, and readings repeated within five seconds."""
-        counts = _side_by_side(self._row_counts, self._key_counts)
+        counts = _side_by_side(self._row_counts({}), self._key_counts)
         return _project(counts, {"total_rows": F.col("row_count")} | _duplicate_measures())
 
     def scores(self) -> DataFrame:
         """Completeness, validity, uniqueness, consistency and their mean, from 0 to 100."""
-        return self._row_counts.select(as_rows(["component", "score"], self._scores().items()))
+        counts = self._row_counts(row_faults(self.rules, self.columns))
+        return counts.select(as_rows(["component", "score"], self._scores().items()))
 
     def flat(self) -> DataFrame:
         """All sections as ``subject`` (a column's name or ``table``), ``measure`` and ``value``."""
@@ -117,7 +125,8 @@ class QualityReport:
         rows += [(name, "violations", _broken("category", name)) for name in self._category_checks]
         for name in self.metrics:
             rows += [(name, *measured) for measured in self._coercion_measures(name).items()]
-        counts = _side_by_side(self._row_counts, self._key_counts, self._arrival_counts)
+        distinct = self._row_counts({}).select("distinct_rows")
+        counts = _side_by_side(self._cell_counts, distinct, self._key_counts, self._arrival_counts)
         return counts.select(as_rows(["subject", "measure", "value"], rows))
 
     @cached_property
@@ -128,16 +137,9 @@ class QualityReport:
     def _category_checks(self) -> dict[str, Column]:
         return self.rules.category_checks(self.columns)
 
-    @cached_property
-    def _cell_counts(self) -> DataFrame:
-        """One row of counts that need no shuffle."""
-        return self._tally(self.typed.withColumn(COPIES, F.lit(1)))
-
-    @cached_property
-    def _row_counts(self) -> DataFrame:
-        """The same counts taken after grouping equal rows, which gives ``distinct_rows`` too."""
-        grouped = distinct_rows(self.typed, self.columns)
-        return self._tally(grouped, F.count("*").alias("distinct_rows"))
+    def _row_counts(self, faults: dict[str, Column]) -> DataFrame:
+        """One row: ``row_count``, ``distinct_rows`` and the sum of each of the rows' ``faults``."""
+        return _count_distinct(self.typed, self.columns, [], faults).fillna(0)
 
     @cached_property
     def _arrival_counts(self) -> DataFrame:
@@ -151,7 +153,9 @@ class QualityReport:
         nothing = dict.fromkeys(["key_duplicates", "near_duplicates"], F.lit(0).cast("long"))
         return _project(self.raw.sparkSession.range(1), nothing)
 
-    def _tally(self, rows: DataFrame, *further: Column) -> DataFrame:
+    @cached_property
+    def _cell_counts(self) -> DataFrame:
+        """One row of counts that need no shuffle."""
         conditions = {"row_count": F.lit(True)}
         conditions |= {f"null:{name}": F.isnull(column(name)) for name in self.columns}
         conditions |= {f"range:{name}": check for name, check in self._range_checks.items()}
@@ -159,17 +163,13 @@ class QualityReport:
         if "event_ts" in self.columns:
             conditions["future_ts"] = F.col("event_ts") > self.as_of
             conditions["old_ts"] = F.col("event_ts") < OLDEST_PLAUSIBLE_TIME
-        copies = F.col(COPIES)
-        counts = [
-            F.zeroifnull(F.sum(F.when(condition, copies))).alias(name)
-            for name, condition in conditions.items()
-        ]
+        counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         totals = {
             "null_cells": [_nulls(name) for name in self.columns],
             "range_violations": [_broken("range", name) for name in self._range_checks],
             "category_violations": [_broken("category", name) for name in self._category_checks],
         }
-        return rows.agg(*counts, *further).withColumns(
+        return self.typed.agg(*counts).withColumns(
             {name: sum(parts, F.lit(0)) for name, parts in totals.items()}
         )
 
@@ -202,9 +202,8 @@ def scores_by(typed: DataFrame, by: Sequence[str], rules: QualityRules | None =
     """``row_count`` and the five unrounded quality scores of the expected columns, per group."""
     rules = rules or QualityRules()
     columns = present(typed, rules.expected_columns)
-    distinct = distinct_rows(typed, present(typed, [*by, *columns]))
     scores = quality_scores(len(columns), len(rules.range_checks(columns)))
-    counts = _sum_faults(distinct, by, row_faults(rules, columns))
+    counts = _count_distinct(typed, columns, by, row_faults(rules, columns))
     return _project(counts, scores, *by, "row_count")
 
 
@@ -265,6 +264,14 @@ def null_map(typed: DataFrame, bucket_width: int = 10_000, row_key: str = ROW_ID
     )
 
 
+def _count_distinct(
+    typed: DataFrame, columns: Sequence[str], by: Sequence[str], faults: dict[str, Column]
+) -> DataFrame:
+    """``_sum_faults`` of the distinct rows. Faults are counted before the narrow shuffle."""
+    distinct = distinct_fingerprints(typed, columns, {name: column(name) for name in by} | faults)
+    return _sum_faults(distinct, by, {name: F.col(name) for name in faults})
+
+
 def _sum_faults(rows: DataFrame, by: Sequence[str], faults: dict[str, Column]) -> DataFrame:
     return rows.groupBy(*by).agg(
         F.sum(COPIES).alias("row_count"),

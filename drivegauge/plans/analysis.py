@@ -5,13 +5,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drivegauge.operators.coercion import coerce
 from drivegauge.operators.detectors import Detectors
 from drivegauge.operators.quality import QualityReport
 from drivegauge.operators.rules import apply_rules, fit_baseline
 from drivegauge.plans.dashboard import publish_for_dashboard
-from drivegauge.plans.enrichment import all_features, complete
+from drivegauge.plans.enrichment import ADDED_COLUMNS, all_features, complete
 from drivegauge.plans.reports import Profile, profile, save_report
 from drivegauge.plans.warehouse import star_schema
+from drivegauge.schema import present
 from drivegauge.session import run_together
 from drivegauge.sources import files
 from drivegauge.sources.feed import read_feed
@@ -43,17 +45,20 @@ def run_analysis(
     Parquet, and the enriched rows and three marts in ``file_format``. A rerun replaces them.
     """
     detectors = Detectors.of(contamination=contamination, z_threshold=z_threshold)
-    checks = QualityReport(read_feed(spark, source), as_of=as_of)
-    features, quality = run_together(
-        spark,
-        lambda: save_and_reload(all_features(checks.typed), files.join(output, "features")),
-        lambda: save_report(checks.flat(), output, "quality_report"),
-    )
+    raw = read_feed(spark, source)
+    features = save_and_reload(all_features(coerce(raw)), files.join(output, "features"))
+    checks = QualityReport(raw, as_of=as_of, typed=_typed_part(raw, features))
     baseline = fit_baseline(features)
-    enriched, profiled, _ = run_together(
+    quality, enriched, profiled, _ = run_together(
         spark,
+        lambda: save_report(checks.flat(), output, "quality_report"),
         lambda: publish_for_dashboard(complete(features, detectors, baseline), output, file_format),
         lambda: profile(features, output),
         lambda: write_table(apply_rules(features, baseline), files.join(output, "rule_flags")),
     )
     return Analysis(quality, profiled, enriched, star_schema(enriched))
+
+
+def _typed_part(raw: DataFrame, features: DataFrame) -> DataFrame | None:
+    """The saved features serve as the typed feed, unless they replaced one of its columns."""
+    return None if present(raw, ADDED_COLUMNS) else features

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivegauge.operators import profiling
+from drivegauge.operators.cleaning import clean
 from drivegauge.operators.coercion import coerce
 from drivegauge.operators.features import FEATURE_INPUTS
 from drivegauge.operators.quality import QualityReport
 from drivegauge.operators.quality_rules import QualityRules
+from drivegauge.operators.run_report import RUN_REPORT_INPUTS, run_report
 from drivegauge.operators.timeseries import build_features
 from drivegauge.schema import present
 from drivegauge.session import run_together
 from drivegauge.sources import files
 from drivegauge.sources.feed import read_feed
-from drivegauge.sources.scratch import materialize
-from drivegauge.sources.tables import write_table
+from drivegauge.sources.scratch import materialize, temporary
+from drivegauge.sources.tables import read_table, save_and_reload, write_table
 
 
 @dataclass(frozen=True)
@@ -46,16 +48,26 @@ def run_quality_report(
     rules: QualityRules | None = None,
     as_of: datetime | None = None,
 ) -> QualityResult:
-    """Run every quality check on a feed. With ``output``, save the report and the typed table."""
-    checks = QualityReport(read_feed(spark, source), rules, as_of)
+    """Run every quality check on a feed. With ``output``, save the report and the typed table.
+
+    The text is typed once, and the checks read the stored result.
+    """
+    raw, rules = read_feed(spark, source), rules or QualityRules()
+    typed = coerce(raw, rules.numeric_columns)
     if output is None:
-        return QualityResult(checks.flat(), checks.typed)
-    report, _ = run_together(
-        spark,
-        lambda: save_report(checks.flat(), output, "quality_report"),
-        lambda: write_table(checks.typed, files.join(output, "typed")),
-    )
-    return QualityResult(report, checks.typed)
+        stored = materialize(typed, "typed")
+    else:
+        stored = save_and_reload(typed, files.join(output, "typed"))
+    report = QualityReport(raw, rules, as_of, typed=stored).flat()
+    return QualityResult(save_report(report, output, "quality_report"), stored)
+
+
+def run_test_run_report(spark: SparkSession, source: str, output: str, runs: str) -> DataFrame:
+    """Report on each test run from the cleaned feed. A rerun replaces the saved table."""
+    run_table = read_table(spark, runs)
+    cleaned = clean(read_feed(spark, source)).select(*RUN_REPORT_INPUTS)
+    with temporary(cleaned, "cleaned") as stored:
+        return save_and_reload(run_report(stored, run_table), output)
 
 
 def run_profile(
