@@ -48,10 +48,13 @@ def stuck_sensors(
     """Stretches in which a device keeps reporting the very same value of a metric.
 
     Such values pass every range rule while they hide real incidents. Zeros, which an idle drive
-    reports rightly, and mere copies of one reading do not count.
+    reports rightly, do not count. A stretch needs readings at ``min_rows`` different times, its
+    ``instant_count``, so copies of a reading do not lengthen it.
     """
-    unchanged = _unchanged(readings.where(F.isnotnull(metric)), metric, min_rows, block_rows)
-    return unchanged.where((F.col(metric) != 0) & (F.col("started_at") < F.col("ended_at")))
+    instants = Total(F.count_if("is_new_instant"), F.sum)
+    measured = readings.where(F.isnotnull(metric))
+    unchanged = _unchanged(measured, metric, min_rows, block_rows, instant_count=instants)
+    return unchanged.where((F.col(metric) != 0) & (F.col("instant_count") >= min_rows))
 
 
 def reporting_gaps(
@@ -86,11 +89,13 @@ def tier_history(
     return _unchanged(valid, "storage_tier", 1, block_rows)
 
 
-def _unchanged(readings: DataFrame, name: str, min_rows: int, block_rows: int) -> DataFrame:
+def _unchanged(
+    readings: DataFrame, name: str, min_rows: int, block_rows: int, **further: Total
+) -> DataFrame:
     return streaks(
         readings,
         continues=lambda previous: previous(name) == F.col(name),
-        totals={name: Total(F.max(name), F.max)},
+        totals={name: Total(F.max(name), F.max), **further},
         min_rows=min_rows,
         block_rows=block_rows,
     )

@@ -39,6 +39,7 @@ def streaks(
     A ``member`` reading extends a streak if the device's reading before it is a member too and the
     condition ``continues`` holds. Readings without a device or a time are ignored. Returns
     ``first_row_id``, ``device_id``, ``started_at``, ``ended_at``, ``row_count`` and the ``totals``.
+    Those may use ``is_new_instant``, which is false where a streak's reading repeats a time.
     """
     totals = {
         "started_at": Total(F.min("event_ts"), F.min),
@@ -91,6 +92,7 @@ def _mark_pieces(
     own_member = F.col("member") & ~F.col(IS_CONTEXT)
     marks = {
         "opening_row": F.when(own_member & ~extends, F.col(row_key)),
+        "is_new_instant": ~extends | (previous("event_ts") < F.col("event_ts")),
         "ends_block": F.lead(row_key).over(ordered).isNull(),
     }
     return (

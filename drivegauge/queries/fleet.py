@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from drivegauge.operators import episodes, runs
+from drivegauge.plans.reports import run_test_run_report
 from drivegauge.queries import inputs
 from drivegauge.queries import sql_views as sql
+from drivegauge.sources.scratch import new_folder
 
 
-def _unchanged_sql(name: str, usable: str) -> str:
+def _unchanged_sql(name: str, usable: str, further: str = "") -> str:
     return f"""
         WITH marked AS (
             SELECT *, {name} IS DISTINCT FROM lag({name}) OVER w AS opens
@@ -19,7 +21,8 @@ def _unchanged_sql(name: str, usable: str) -> str:
             FROM marked
         )
         SELECT first(row_id ORDER BY event_ts, row_id) AS first_row_id, device_id,
-            min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS row_count, {name}
+            min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS row_count,
+            {name}, {further}
         FROM numbered
         GROUP BY device_id, n, {name}"""
 
@@ -29,9 +32,14 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.stuck_sensors(inputs.readings(spark, data_dir))
 
 
+_UNCHANGED_LATENCIES = _unchanged_sql(
+    "latency_write_p99_ms",
+    "latency_write_p99_ms IS NOT NULL",
+    "count(DISTINCT event_ts) AS instant_count",
+)
 STUCK_SENSORS_SQL = f"""
-    SELECT * FROM ({_unchanged_sql("latency_write_p99_ms", "latency_write_p99_ms IS NOT NULL")})
-    WHERE row_count >= 5 AND latency_write_p99_ms <> 0 AND started_at < ended_at"""
+    SELECT * FROM ({_UNCHANGED_LATENCIES})
+    WHERE instant_count >= 5 AND latency_write_p99_ms <> 0"""
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +78,31 @@ RUN_COVERAGE_SQL = """
         count(*) FILTER (event_ts > ended_at) AS late_rows
     FROM test_runs FULL JOIN telemetry_typed USING (run_id)
     GROUP BY ALL"""
+
+
+def run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and return each test run's latency, IOPS, wear and throttling, beside like runs."""
+    source, run_table = inputs.path(data_dir, "telemetry_raw"), inputs.path(data_dir, "test_runs")
+    return run_test_run_report(spark, source, new_folder(spark, "run-report"), run_table)
+
+
+RUN_REPORT_JOB_SQL = f"""
+    WITH readings AS (
+        SELECT * FROM test_runs LEFT JOIN {sql.cleaned(sql.TYPED_FEED)} USING (run_id)
+    ), pooled AS (
+        SELECT *, median(latency_write_p99_ms) OVER (PARTITION BY ssd_model, test_type) AS peers
+        FROM readings
+    )
+    SELECT run_id, firmware_version, ssd_model, test_type, count(row_id) AS row_count,
+        count(DISTINCT device_id) AS device_count,
+        count(*) FILTER (latency_write_p99_ms > 80) AS slow_rows,
+        quantile_cont(latency_write_p99_ms, 0.5) AS latency_p50,
+        quantile_cont(latency_write_p99_ms, 0.99) AS latency_p99,
+        avg(read_iops + write_iops) AS mean_iops,
+        sum(nand_writes_mb) FILTER (host_writes_mb IS NOT NULL)
+            / nullif(sum(host_writes_mb) FILTER (nand_writes_mb IS NOT NULL), 0)
+            AS write_amplification,
+        sum(thermal_throttling_events) AS throttling_events,
+        peers AS peer_latency_p50, latency_p50 / nullif(peers, 0) AS latency_ratio
+    FROM pooled
+    GROUP BY run_id, firmware_version, ssd_model, test_type, peers"""

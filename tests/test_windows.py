@@ -158,6 +158,16 @@ def test_a_stuck_stretch_is_found_even_if_each_block_holds_too_little_of_it(spar
     assert stuck_sensors(latencies(spark, [7.5] * 9, step=0)).count() == 0
 
 
+def test_copies_of_a_reading_do_not_make_a_sensor_stuck(spark):
+    def stretches(seconds):
+        rows = [{"device_id": "a", "event_ts": at(time), WRITE_LATENCY: 7.5} for time in seconds]
+        stuck = stuck_sensors(typed_table(spark, rows), block_rows=3)
+        return stuck.select("row_count", "instant_count").collect()
+
+    assert stretches([0, 0, 0, 0, 1]) == []
+    assert stretches([0, 0, 0, 0, 1, 2, 3, 3, 4]) == [(9, 5)]
+
+
 def test_one_episode_can_span_many_blocks(spark):
     labelled = label_root_causes(latencies(spark, [10] + [90] * 200 + [None, 95, 80, 81], step=300))
     found = records(slow_write_episodes(labelled, block_rows=7), "first_row_id")
