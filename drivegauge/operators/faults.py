@@ -12,7 +12,7 @@ from drivegauge.functions import utc
 from drivegauge.functions.draws import salt, ticket
 from drivegauge.operators.blocks import shuffled_positions
 from drivegauge.operators.sampling import RowSampler
-from drivegauge.operators.scenarios import inject_scenarios
+from drivegauge.operators.scenarios import SCENARIOS, plant_scenarios, scenario_samples
 from drivegauge.schema import IS_COPY, METRICS, POSITION, ROW_ID, column, in_feed_order, present
 
 # The share of each column that goes missing, and of the rows that are sent twice.
@@ -49,30 +49,33 @@ VALUE_FAULTS = (
 
 
 def corrupt(df: DataFrame, seed: int = 42, row_key: str = ROW_ID) -> DataFrame:
-    """A dirty test set as text: incidents, then nulls, bad values, copies and a shuffle."""
-    return (
-        inject_scenarios(df, seed, row_key=row_key)
-        .drop("scenario")
-        .transform(inject_nulls, seed, row_key=row_key)
-        .transform(inject_bad_values, seed, row_key=row_key)
-        .transform(duplicate_and_shuffle, seed, row_key=row_key)
-    )
+    """A dirty test set as text: incidents, then nulls, bad values, copies and a shuffle.
+
+    The result equals that of the single steps, but all their rows are drawn in one pass.
+    """
+    planted = [metric for scenario in SCENARIOS for metric in scenario.ranges]
+    columns = list(dict.fromkeys([*df.drop(row_key, "scenario").columns, *planted]))
+    nulls, bad_values = _null_faults(columns, NULL_SHARE), _value_faults(columns)
+    sampler = RowSampler(df, seed, row_key)
+    samples = [*_samples(sampler, nulls + bad_values), _copy_sample(sampler, COPY_SHARE)]
+    sampler.prepare(scenario_samples(sampler) + samples)
+
+    with_nulls = _strike(plant_scenarios(df, sampler).drop("scenario"), nulls, sampler)
+    damaged = in_feed_order(_strike(_to_text(with_nulls, row_key), bad_values, sampler))
+    return _copy_and_shuffle(damaged, COPY_SHARE, sampler)
 
 
 def inject_nulls(
     df: DataFrame, seed: int = 42, share: float = NULL_SHARE, row_key: str = ROW_ID
 ) -> DataFrame:
     """Blank out ``share`` of every column but ``row_key``, independently for each."""
-    faults = [Fault("missing", name, share, [None]) for name in df.columns if name != row_key]
-    return apply_faults(df, faults, seed, row_key)
+    return apply_faults(df, _null_faults(df.drop(row_key).columns, share), seed, row_key)
 
 
 def inject_bad_values(df: DataFrame, seed: int = 42, row_key: str = ROW_ID) -> DataFrame:
     """Turn the table to text, put ``NON_NUMBERS`` into each metric, then apply ``VALUE_FAULTS``."""
-    text = df.withColumns({field.name: _as_text(field) for field in df.drop(row_key).schema})
-    metrics = present(df, METRICS)
-    tokens = [Fault("unreadable", name, NON_NUMBER_SHARE, NON_NUMBERS) for name in metrics]
-    return in_feed_order(apply_faults(text, [*tokens, *VALUE_FAULTS], seed, row_key))
+    faults = _value_faults(df.columns)
+    return in_feed_order(apply_faults(_to_text(df, row_key), faults, seed, row_key))
 
 
 def apply_faults(
@@ -82,14 +85,7 @@ def apply_faults(
 
     A column that ``df`` lacks is added, and is null wherever no fault strikes.
     """
-    sampler = RowSampler(df, seed, row_key)
-    purposes = [f"{fault.kind} {fault.column}" for fault in faults]
-    hits = sampler.draw(zip(purposes, (sampler.at_least_one(fault.share) for fault in faults)))
-    damaged = {name: column(name) for name in present(df, (fault.column for fault in faults))}
-    for fault, purpose, hit in zip(faults, purposes, hits):
-        value = fault.choices[salt(seed, purpose) % len(fault.choices)]
-        damaged[fault.column] = F.when(hit, value).otherwise(damaged.get(fault.column))
-    return df.withColumns(damaged)
+    return _strike(df, faults, RowSampler(df, seed, row_key))
 
 
 def duplicate_and_shuffle(
@@ -100,9 +96,40 @@ def duplicate_and_shuffle(
     Adds ``position``, from 0 without gaps, and ``is_copy``. A copy keeps its original's
     ``row_key``.
     """
-    sampler = RowSampler(df, seed, row_key)
-    copies = round(Fraction(str(share)) * sampler.rows)
-    [copied] = sampler.draw([("copy", copies)])
+    return _copy_and_shuffle(df, share, RowSampler(df, seed, row_key))
+
+
+def _null_faults(columns: Sequence[str], share: float) -> list[Fault]:
+    return [Fault("missing", name, share, [None]) for name in columns]
+
+
+def _value_faults(columns: Sequence[str]) -> list[Fault]:
+    metrics = [name for name in METRICS if name in columns]
+    tokens = [Fault("unreadable", name, NON_NUMBER_SHARE, NON_NUMBERS) for name in metrics]
+    return [*tokens, *VALUE_FAULTS]
+
+
+def _samples(sampler: RowSampler, faults: Sequence[Fault]) -> list[tuple[str, int]]:
+    return [(f"{fault.kind} {fault.column}", sampler.at_least_one(fault.share)) for fault in faults]
+
+
+def _copy_sample(sampler: RowSampler, share: float) -> tuple[str, int]:
+    return "copy", round(Fraction(str(share)) * sampler.rows)
+
+
+def _strike(df: DataFrame, faults: Sequence[Fault], sampler: RowSampler) -> DataFrame:
+    samples = _samples(sampler, faults)
+    damaged = {name: column(name) for name in present(df, (fault.column for fault in faults))}
+    for fault, (purpose, _), hit in zip(faults, samples, sampler.draw(samples)):
+        value = fault.choices[salt(sampler.seed, purpose) % len(fault.choices)]
+        damaged[fault.column] = F.when(hit, value).otherwise(damaged.get(fault.column))
+    return df.withColumns(damaged)
+
+
+def _copy_and_shuffle(df: DataFrame, share: float, sampler: RowSampler) -> DataFrame:
+    seed, row_key = sampler.seed, sampler.row_key
+    purpose, copies = _copy_sample(sampler, share)
+    [copied] = sampler.draw([(purpose, copies)])
     versions = F.when(copied, F.lit([False, True])).otherwise(F.lit([False]))
     identity = [IS_COPY, row_key]
     shuffled = shuffled_positions(
@@ -115,6 +142,10 @@ def duplicate_and_shuffle(
     return shuffled.select(POSITION, row_key, IS_COPY, *map(column, df.drop(row_key).columns))
 
 
+def _to_text(df: DataFrame, row_key: str) -> DataFrame:
+    return df.withColumns({field.name: _as_text(field) for field in df.drop(row_key).schema})
+
+
 def _as_text(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.TimestampType):
         return F.concat(utc.text_of(column(field.name)), F.lit("+00:00"))

@@ -34,6 +34,7 @@ class RowSampler:
         self.row_key = row_key
         self.rows = df.count()
         self._keys = df.select(row_key)
+        self._known: dict[tuple[str, int], int] = {}
 
     def at_least_one(self, share: float) -> int:
         """The sample size for a share: rounded down, but 1 if that would hit nothing."""
@@ -41,13 +42,18 @@ class RowSampler:
             raise ValueError(f"A share must lie in 0..1, not {share}")
         return max(math.floor(Fraction(str(share)) * self.rows), 1) if share else 0
 
+    def prepare(self, wanted: Iterable[tuple[str, int]]) -> None:
+        """Do in one pass the work for samples that separate calls will ``draw`` later."""
+        partial_samples = {pick for pick in wanted if 0 < pick[1] < self.rows}
+        self._known |= self._last_tickets(partial_samples - self._known.keys())
+
     def draw(self, wanted: Iterable[tuple[str, int]]) -> list[Column]:
         """For each ``(purpose, size)``, a condition that exactly that many rows meet, or all do."""
         wanted = list(wanted)
-        last_tickets = self._last_tickets({pick for pick in wanted if 0 < pick[1] < self.rows})
+        self.prepare(wanted)
         return [
-            ticket(F.col(self.row_key), salt(self.seed, purpose)) <= last_tickets[purpose, size]
-            if (purpose, size) in last_tickets
+            ticket(F.col(self.row_key), salt(self.seed, purpose)) <= self._known[purpose, size]
+            if (purpose, size) in self._known
             else F.lit(size > 0)
             for purpose, size in wanted
         ]

@@ -83,10 +83,23 @@ def inject_scenarios(
     Scenarios take their exact share in order, while rows remain. A metric that ``df`` lacks is
     added, and is null outside the incidents.
     """
-    sampler = RowSampler(df, seed, row_key)
-    # Nested samples: a row belongs to the first scenario whose running total reaches it.
+    return plant_scenarios(df, RowSampler(df, seed, row_key), scenarios)
+
+
+def scenario_samples(
+    sampler: RowSampler, scenarios: Sequence[Scenario] = SCENARIOS
+) -> list[tuple[str, int]]:
+    """Nested samples: a row belongs to the first scenario whose running total reaches it."""
     totals = accumulate(sampler.at_least_one(scenario.share) for scenario in scenarios)
-    reached = sampler.draw(("scenario", total) for total in totals)
+    return [("scenario", total) for total in totals]
+
+
+def plant_scenarios(
+    df: DataFrame, sampler: RowSampler, scenarios: Sequence[Scenario] = SCENARIOS
+) -> DataFrame:
+    """``inject_scenarios`` with a sampler of the same rows that other steps use too."""
+    seed, row_key = sampler.seed, sampler.row_key
+    reached = sampler.draw(scenario_samples(sampler, scenarios))
     names = [F.when(hit, scenario.name) for hit, scenario in zip(reached, scenarios)]
 
     draws, metrics = {}, {}

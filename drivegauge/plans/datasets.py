@@ -11,6 +11,7 @@ from drivegauge.operators.faults import corrupt
 from drivegauge.session import run_together
 from drivegauge.sources import files
 from drivegauge.sources.feed import read_feed
+from drivegauge.sources.scratch import materialize
 from drivegauge.sources.tables import read_table, require_path, save_and_reload, write_table
 from drivegauge.sources.uploads import UploadFolder, UploadTable
 
@@ -70,6 +71,7 @@ def run_corrupt_dataset(
     spark: SparkSession, source: str, output: str, seed: int = 42
 ) -> DamagedSet:
     """Export a repeatable dirty version of a sound table as CSV, in place of an earlier one."""
-    damaged = corrupt(coerce(read_feed(spark, source)), seed)
+    # CSV cannot tell empty text from null, so the returned rows are a stored copy of their own.
+    damaged = materialize(corrupt(coerce(read_feed(spark, source)), seed), "damaged")
     write_table(damaged, output, "csv")
     return DamagedSet(damaged, damaged.count())

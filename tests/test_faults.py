@@ -8,7 +8,7 @@ from drivegauge.operators.sampling import RowSampler
 from drivegauge.operators.scenarios import SCENARIOS, inject_scenarios
 from drivegauge.queries import faults, inputs
 from drivegauge.schema import METRICS, TELEMETRY_COLUMNS
-from tests.support import frame, records, values
+from tests.support import assert_same_rows, frame, records, values
 
 ROWS = 1200
 SCENARIO_ROWS = {
@@ -108,3 +108,22 @@ def test_planted_incidents_are_named_and_mostly_found(spark, awkward_dir):
     assert recall["label_matches"].to_dict() == SCENARIO_ROWS | {"none": 0}
     assert recall["if_flagged"].sum() == ROWS // 10
     assert recall["detected_rate"].drop("none").min() > 3 * recall.at["none", "detected_rate"]
+
+
+def test_corrupting_at_once_equals_the_single_steps_and_draws_in_one_pass(
+    spark, awkward_dir, monkeypatch
+):
+    sound = inputs.bench_readings(spark, awkward_dir)
+    stepwise = inject_scenarios(sound).drop("scenario")
+    for step in (damage.inject_nulls, damage.inject_bad_values, damage.duplicate_and_shuffle):
+        stepwise = step(stepwise)
+
+    passes, find = [], RowSampler._last_tickets
+
+    def counted(sampler, wanted):
+        passes.append(bool(wanted))
+        return find(sampler, wanted)
+
+    monkeypatch.setattr(RowSampler, "_last_tickets", counted)
+    assert_same_rows(damage.corrupt(sound), stepwise)
+    assert sum(passes) == 1
