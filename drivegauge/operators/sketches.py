@@ -16,6 +16,8 @@ from drivegauge.schema import METRICS
 _MAX_SKETCHES = 8192
 # 2^16 HyperLogLog registers give a standard error of about 0.4%.
 _REGISTER_BITS = 16
+# Those sketches are large, so they are merged in two levels, each of at most this many at a time.
+_MERGE_FANOUT = 512
 
 
 def approximate_distribution(
@@ -62,9 +64,19 @@ def daily_distincts(typed: DataFrame) -> DataFrame:
         "run_count": F.when(F.isnotnull("run_id"), F.xxhash64("run_id")),
         "key_count": F.xxhash64(F.isnull("device_id"), "device_id", "event_ts"),
     }
-    daily = typed.groupBy(date_of("event_ts").alias("day")).agg(
-        F.count("*").alias("row_count"),
-        *(F.hll_sketch_agg(item, _REGISTER_BITS).alias(name) for name, item in items.items()),
+    bundle = F.floor(F.spark_partition_id() / _MERGE_FANOUT)
+    bundled = (
+        typed.coalesce(_MERGE_FANOUT**2)
+        .groupBy(date_of("event_ts").alias("day"), bundle.alias("bundle"))
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.hll_sketch_agg(item, _REGISTER_BITS).alias(name) for name, item in items.items()),
+        )
+    )
+    daily = bundled.groupBy("day").agg(
+        F.sum("row_count").alias("row_count"), *(
+            F.hll_union_agg(name).alias(name) for name in items
+        )
     )
     per_day = daily.select(
         F.coalesce(F.col("day").cast("string"), F.lit("unknown")).alias("period"),

@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from drivegauge.operators.blocks import BLOCK, ordered_blocks
-from drivegauge.queries import causes, cleaning, faults, features, quality, warehouse
+from drivegauge.operators.faults import corrupt
+from drivegauge.queries import (
+    causes,
+    cleaning,
+    faults,
+    features,
+    inputs,
+    profiling,
+    quality,
+    warehouse,
+)
 from tests.support import plan_of
 
 
@@ -18,6 +28,10 @@ def columns_read(plan: str) -> set[str]:
     }
 
 
+def damaged_bench_readings(spark, data_dir):
+    return corrupt(inputs.bench_readings(spark, data_dir))
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -29,7 +43,8 @@ def columns_read(plan: str) -> set[str]:
         (cleaning.clean_telemetry, 1),
         (features.feature_table, 1),
         (features.ts_features_per_device, 1),
-        (faults.corrupt_dataset_job, 1),
+        (faults.corrupt_dataset_job, 0),
+        (damaged_bench_readings, 1),
         (warehouse.dim_device, 1),
         (causes.slow_write_episodes, 2),
     ],
@@ -70,3 +85,22 @@ def test_a_thousand_blocks_are_consecutive(spark):
     spans = sorted(blocks.groupBy(BLOCK).agg(F.min("row_id"), F.max("row_id")).collect())
     assert len(spans) == pytest.approx(1000, abs=10)
     assert all(earlier[2] < later[1] for earlier, later in zip(spans, spans[1:]))
+
+
+def test_a_day_merges_bundles_of_sketches_not_those_of_every_task(spark, awkward_dir):
+    plan = plan_of(profiling.approx_daily_distincts(spark, awkward_dir))
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\).*\n.*partial_(hll_\w+)", plan)
+    assert {(re.sub(r"#\d+L?", "", keys).count(","), merge) for keys, merge in shuffles} == {
+        (1, "hll_sketch_agg"),
+        (0, "hll_union_agg"),
+    }
+
+
+def test_the_quality_report_parses_no_text_beyond_its_typed_table(spark, awkward_dir):
+    assert "RLIKE" in plan_of(quality.coerce_types(spark, awkward_dir))
+    assert "RLIKE" not in plan_of(quality.quality_report_job(spark, awkward_dir))
+
+
+def test_counting_copies_shuffles_no_telemetry_column(spark, awkward_dir):
+    [keys] = re.findall(r"hashpartitioning\((.*?)\)", plan_of(quality.dq_score(spark, awkward_dir)))
+    assert "device_name" not in keys and keys.count(",") == 5
