@@ -3,12 +3,14 @@
 Each update is one committed increment, and applying a delivery again changes nothing.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivegauge.functions import utc
 from drivegauge.functions.numeric import exceeds
-from drivegauge.operators import cleaning
+from drivegauge.operators import cleaning, joins
 from drivegauge.operators.coercion import coerce
 from drivegauge.operators.root_cause import SLOW_WRITE_MS
 from drivegauge.operators.star import first_readings
@@ -19,6 +21,8 @@ from drivegauge.sources.increments import AppendTable, UpsertTable
 
 MAIN_SOURCE = "raw"
 
+_BYTES_PER_HASH = 16
+
 
 def apply_delivery(spark: SparkSession, source: str, output: str, name: str) -> None:
     """Merge a delivery into the cleaned readings, device dimension and timeline kept in a folder.
@@ -44,25 +48,59 @@ class CleanedReadings:
 
     def merge(self, delivery: DataFrame, source: str) -> None:
         """Add the delivery's rows whose keys are new, marked with the name ``source``."""
-        rows = coerce(delivery).where(F.isnotnull("event_ts"))
+        rows = coerce(delivery)
         if self.table.increments():
-            # Saved keys enter without a row id, which sorts first. One shuffle thus removes both
-            # the repeats within the delivery and those of earlier ones.
-            taken = self._saved_on_days_of(rows).select(*READING_KEY)
-            rows = rows.unionByName(taken, allowMissingColumns=True)
-        new = cleaning.first_per_key(rows).where(F.isnotnull(ROW_ID))
-        repaired = cleaning.fill_categories(cleaning.clamp_ranges(new))
-        self.table.write(repaired.select(F.lit(source).alias("source"), "*", _event_date()))
+            hours = rows_per_hour(rows)
+            new = new_key_holders(rows, self._saved_on_days({hour // 24 for hour in hours}), hours)
+        else:
+            new = cleaning.key_holders(rows)
+        self.table.write(new.select(F.lit(source).alias("source"), "*", _event_date()))
 
     def read(self, on_days_of: DataFrame | None = None) -> DataFrame:
         """The cleaned rows with their ``source``: all, or those on the days of other readings."""
-        saved = self.table.read() if on_days_of is None else self._saved_on_days_of(on_days_of)
+        if on_days_of is None:
+            saved = self.table.read()
+        else:
+            saved = self._saved_on_days({hour // 24 for hour in rows_per_hour(on_days_of)})
         return cleaning.drop_incomplete(saved).drop("event_date")
 
-    def _saved_on_days_of(self, readings: DataFrame) -> DataFrame:
-        # The calendar bounds the days. As constants they always prune partitions; a join may not.
-        days = [day for (day,) in readings.select(F.unix_date(_event_date())).distinct().collect()]
-        return self.table.read().where(F.unix_date("event_date").isin(days))
+    def _saved_on_days(self, days: set[int]) -> DataFrame:
+        # As constants, the days always prune partitions; a join may not.
+        return self.table.read().where(F.unix_date("event_date").isin(sorted(days)))
+
+
+def hour_number() -> Column:
+    """A reading's hour, counted from 1970."""
+    return utc.floor_div(F.unix_micros("event_ts"), 3600 * utc.SECOND)
+
+
+def rows_per_hour(readings: DataFrame) -> dict[int, int]:
+    """The number of readings in each ``hour_number``. The calendar bounds the result."""
+    return dict(readings.groupBy(hour_number().alias("hour")).count().dropna().collect())
+
+
+def in_hours(readings: DataFrame, hours: Iterable[int]) -> DataFrame:
+    """The readings with one of these ``hour_number`` values."""
+    listed = ", ".join(f"{hour}L" for hour in sorted(hours)) or "NULL"
+    return readings.withColumn("_hour", hour_number()).where(f"_hour IN ({listed})").drop("_hour")
+
+
+def new_key_holders(delivery: DataFrame, saved: DataFrame, hours: Mapping[int, int]) -> DataFrame:
+    """The ``key_holders`` of a typed delivery whose keys no saved row has.
+
+    ``hours`` is the delivery's ``rows_per_hour``. Only saved keys of those hours are looked at. If
+    the hashes of the delivery's keys are few enough to broadcast, only the saved keys among them
+    are shuffled, so a small delivery costs the same however large the table has grown.
+    """
+    taken = in_hours(saved.select(*READING_KEY), hours)
+    if sum(hours.values()) * _BYTES_PER_HASH <= joins.BROADCAST_BYTES:
+        key_hash = F.xxhash64(*READING_KEY)
+        offered = F.broadcast(delivery.dropna(subset="event_ts").select(key_hash.alias("offered")))
+        taken = taken.join(offered, key_hash == F.col("offered"), "left_semi")
+    # Saved keys sort first, so one shuffle removes the repeats of both this and earlier deliveries.
+    turn = F.struct(F.isnull(ROW_ID).alias("unnumbered"), ROW_ID)
+    both = delivery.withColumn("_turn", turn).unionByName(taken, allowMissingColumns=True)
+    return cleaning.key_holders(both, "_turn").where(F.isnotnull("_turn")).drop("_turn")
 
 
 class DeviceDimension:

@@ -1,9 +1,8 @@
 """Judging each arriving write latency against the same device's recent ones."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from drivegauge.functions.numeric import exceeds
@@ -15,7 +14,7 @@ from drivegauge.schema import ROW_ID, WRITE_LATENCY
 from drivegauge.sources import files
 from drivegauge.sources.increments import AppendTable
 from drivegauge.sources.scratch import temporary
-from drivegauge.sources.tables import write_table
+from drivegauge.sources.tables import save_and_reload, write_table
 from drivegauge.streaming.job import StreamJob, once_per_batch
 
 # Batches between two snapshots of the history. It must not change while a job's folder is in use.
@@ -30,7 +29,7 @@ class DeviceSpikes(StreamJob):
     Row ids must rise from batch to batch. Keyed streaming state would hand all of a busy device's
     rows to one task. Instead, the last readings of the batch's devices are put in front of it, and
     it goes through the same evenly split window as a batch job. Those readings come from an
-    occasional snapshot and from the job's own output since then.
+    occasional snapshot and from the tails of the batches since, each saved once.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -45,32 +44,36 @@ class DeviceSpikes(StreamJob):
         return self.table.read()
 
     def _append(self, batch: DataFrame) -> None:
-        arrived = batch.withColumn("is_new", F.lit(True))
         number = self.table.increments()
-        if number == 0:
-            self.table.write(_flag_new_rows(arrived))
-            return
         snapshot, batches_since = divmod(number, SNAPSHOT_EVERY)
-        if batches_since == 0:
-            write_table(_most_recent(self._history(snapshot - 1)), self._snapshot_path(snapshot))
-        devices = batch.select("device_id").distinct()
-        needed = lookup(self._history(snapshot), devices, ["device_id"], ROW_ID, how="inner")
-        with temporary(needed.withColumn("is_new", F.lit(False)), "history") as earlier:
-            self.table.write(_flag_new_rows(arrived.union(earlier)))
-
-    def _history(self, snapshot: int) -> DataFrame:
-        """At least a frame of each device's last rows: a snapshot and what was written after it."""
-        parts = []
-        if snapshot > 0:
-            parts.append(self.spark.read.parquet(self._snapshot_path(snapshot)))
-        if (first := snapshot * SNAPSHOT_EVERY) < self.table.increments():
-            parts.append(_most_recent(self.table.read_since(first)))
-        return reduce(DataFrame.union, parts)
+        if snapshot > 0 and batches_since == 0:
+            history = self._history(snapshot - 1, number, batch.schema)
+            write_table(_most_recent(history), self._snapshot_path(snapshot))
+        tail = save_and_reload(_most_recent(batch), self._tail_path(number))
+
+        readings = batch.withColumn("is_new", F.lit(True))
+        if number > 0:
+            history = self._history(snapshot, number, batch.schema)
+            devices = tail.select("device_id").distinct()
+            needed = _most_recent(lookup(history, devices, ["device_id"], ROW_ID, how="inner"))
+            readings = readings.union(needed.withColumn("is_new", F.lit(False)))
+        with temporary(readings, "frames") as stored:
+            self.table.write(_flag_new_rows(stored))
+
+    def _history(self, snapshot: int, number: int, schema: T.StructType) -> DataFrame:
+        """At least each device's last rows before batch ``number``: a snapshot and later tails."""
+        tails = [self._tail_path(earlier) for earlier in range(snapshot * SNAPSHOT_EVERY, number)]
+        snapshots = [self._snapshot_path(snapshot)] if snapshot > 0 else []
+        return self.spark.read.schema(schema).parquet(*snapshots, *tails)
 
     def _snapshot_path(self, snapshot: int) -> str:
         """Two folders take turns, so a repeated batch still finds the snapshot before its own."""
         return files.join(self.output, "history", str(snapshot % 2))
 
+    def _tail_path(self, number: int) -> str:
+        """Tails take turns as well, and outlast the snapshot that is made from them."""
+        return files.join(self.output, "tails", str(number % (2 * SNAPSHOT_EVERY)))
+
 
 def _most_recent(readings: DataFrame) -> DataFrame:
     age = F.row_number().over(Window.partitionBy("device_id").orderBy(F.desc(ROW_ID)))
