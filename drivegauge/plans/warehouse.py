@@ -1,22 +1,29 @@
 """Publishing the star schema."""
 
 from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivegauge.functions.utc import date_of
 from drivegauge.operators import star
+from drivegauge.operators.blocks import block_count
 from drivegauge.operators.coercion import coerce
 from drivegauge.operators.detectors import Detectors
+from drivegauge.operators.joins import lookup
 from drivegauge.plans.enrichment import enrich
-from drivegauge.schema import DEVICE_ATTRIBUTES
+from drivegauge.schema import DEVICE_ATTRIBUTES, POSITION, READING_KEY, ROW_ID
 from drivegauge.session import run_together
 from drivegauge.sources import files
 from drivegauge.sources.feed import read_feed
-from drivegauge.sources.tables import publish, write_table
+from drivegauge.sources.tables import publish, save_and_reload, small_table, write_table
 
 FACT = "fact_device_metrics"
+FACT_ORDER = (*READING_KEY, ROW_ID)
+
+# Spark numbers its files with five digits, so no more than these sort rightly by name.
+_MAX_SORTED_FILES = 100_000
 
 
 def star_schema(enriched: DataFrame) -> dict[str, DataFrame]:
@@ -38,7 +45,8 @@ def run_star_schema(
 ) -> dict[str, DataFrame]:
     """Enrich a feed once and publish all six tables as Parquet. Returns the saved copies.
 
-    The fact is partitioned by ``event_date``. A run replaces an earlier one.
+    The fact is partitioned by ``event_date``, and its files are sorted by device and time, so that
+    a lookup of one device skips most row groups. A run replaces an earlier one.
     """
     enriched = enrich(
         coerce(read_feed(spark, source)),
@@ -48,6 +56,7 @@ def run_star_schema(
     others = star_schema(enriched)
     # The rolling window left the rows in time order, so each task writes to few dates unshuffled.
     fact = others.pop(FACT).withColumn("event_date", date_of("event_ts"))
+    fact = fact.sortWithinPartitions("event_date", *FACT_ORDER)
     run_together(
         spark,
         partial(write_table, fact, files.join(output, FACT), partition_by=["event_date"]),
@@ -59,6 +68,30 @@ def run_star_schema(
     }
 
 
+def run_sorted_fact_export(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Publish the fact table in order of device and time, within and across its files by name.
+
+    The files are of about equal size, so a busy device spans several. Returns the saved copy, which
+    a rerun replaces.
+    """
+    fact = star.fact_device_metrics(enrich(coerce(read_feed(spark, source)), star.FACT_COLUMNS))
+    file_count = min(block_count(spark, fact.count()), _MAX_SORTED_FILES)
+    ranged = fact.repartitionByRange(file_count, *FACT_ORDER)
+    return save_and_reload(ranged.sortWithinPartitions(*FACT_ORDER), output)
+
+
+def with_saved_position(saved: DataFrame) -> DataFrame:
+    """Add ``position``: each row's place in a Parquet table, by file name and place in the file."""
+    located = saved.select("*", "_metadata.file_name", "_metadata.row_index")
+    # One entry per file, a list that Spark itself holds in order to plan the scan.
+    sizes = sorted(located.groupBy("file_name").count().collect())
+    starts = accumulate((rows for _, rows in sizes), initial=0)
+    entries = [(name, start) for (name, _), start in zip(sizes, starts)]
+    offsets = small_table(saved.sparkSession, entries, "file_name string, rows_before long")
+    position = (F.col("rows_before") + F.col("row_index")).alias(POSITION)
+    return lookup(located, offsets, ["file_name"], "row_index").select(position, *saved.columns)
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` for each of the tables."""
     counts = [

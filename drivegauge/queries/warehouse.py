@@ -7,10 +7,15 @@ from drivegauge.operators.root_cause import CONFIDENCE, LABEL, label_root_causes
 from drivegauge.operators.timeseries import add_time_series_features
 from drivegauge.plans.enrichment import enrich
 from drivegauge.plans.late_data import CleanedReadings, DeviceDimension, HourlyTimeline
-from drivegauge.plans.warehouse import row_counts, run_star_schema
+from drivegauge.plans.warehouse import (
+    row_counts,
+    run_sorted_fact_export,
+    run_star_schema,
+    with_saved_position,
+)
 from drivegauge.queries import inputs
 from drivegauge.queries import sql_views as sql
-from drivegauge.schema import DEVICE_ATTRIBUTES
+from drivegauge.schema import DEVICE_ATTRIBUTES, POSITION, READING_KEY, ROW_ID, WRITE_LATENCY
 from drivegauge.sources.scratch import new_folder
 
 _DETECTIONS = ("run_id", "anomaly_score", "detected_anomaly")
@@ -41,6 +46,20 @@ def fact_device_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_device_metrics(enrich(inputs.readings(spark, data_dir), star.FACT_COLUMNS))
 
 
+def sorted_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact in order of device and time, and read back each row's place in the files."""
+    source = inputs.path(data_dir, "telemetry_typed")
+    saved = run_sorted_fact_export(spark, source, new_folder(spark, "sorted-fact"))
+    return with_saved_position(saved).select(POSITION, ROW_ID, *READING_KEY, WRITE_LATENCY, LABEL)
+
+
+SORTED_FACT_EXPORT_SQL = f"""
+    SELECT row_number() OVER (ORDER BY device_id, event_ts, row_id) - 1 AS position,
+        row_id, device_id, event_ts, latency_write_p99_ms, root_cause_label
+    FROM {sql.LABELLED_READINGS}
+    WHERE device_id IS NOT NULL AND event_ts IS NOT NULL"""
+
+
 def dim_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's model, tier and chip, as first reported."""
     return star.dim_device(inputs.readings(spark, data_dir))

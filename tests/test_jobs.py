@@ -2,6 +2,7 @@ import csv
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from drivegauge.queries import dashboards, inputs, jobs, quality
 from drivegauge.session import session_settings
 from drivegauge.sources.feed import read_feed
 from drivegauge.sources.tables import read_csv, read_table, save_and_reload, write_table
-from tests.support import WITHOUT_COMMIT_MARKER, assert_same_rows, frame, records, values
+from tests.support import WITHOUT_COMMIT_MARKER, assert_same_rows, frame, raw_table, records, values
 
 
 def composed(raw, **settings):
@@ -105,6 +106,20 @@ def test_only_complete_stages_of_the_same_run_are_skipped(spark, tmp_path):
         attempts({"contamination": 0.2}, resume=True)
     assert attempts(stop_after="a") == [1]
     assert attempts(resume=True) == [1, 2, 2]
+    for torn_record in ("attempt.json", "c.json"):
+        (tmp_path / "_progress" / torn_record).write_text("")
+    assert attempts(resume=True) == [1, 2, 3]
+
+
+def test_a_feed_without_usable_rows_reports_and_a_torn_model_is_redone(spark, tmp_path):
+    source, output = tmp_path / "feed", tmp_path / "out"
+    write_table(raw_table(spark, [{"event_ts": "made-up junk"}] * 2), source)
+    result = batch.run_batch_job(spark, source, output)
+    assert (result.final_rows, result.dq_score, result.labelled.collect()) == (0, 37.5, [])
+
+    (output / "models/forest/settings.json").write_text('{"features": [')
+    resumed = batch.run_batch_job(spark, source, output, resume=True)
+    assert [record.attempt for record in resumed.stages] == [1, 1, 1, 2, 2]
 
 
 def test_the_drill_follows_from_its_saved_damaged_table(spark, awkward_dir, tmp_path):
@@ -213,6 +228,9 @@ def test_every_saved_fact_row_has_one_row_in_each_dimension(spark, source, tmp_p
     fact = tables["fact_device_metrics"]
     joined = fact.join(tables["dim_device"], "device_id").join(tables["dim_time"], "event_ts")
     assert joined.where("date = event_date").count() == fact.select("row_id").distinct().count()
+    for part in (tmp_path / "fact_device_metrics").rglob("*.parquet"):
+        keys = pq.read_table(part).select(["device_id", "event_ts", "row_id"])
+        assert keys == keys.sort_by([(name, "ascending") for name in keys.column_names])
 
 
 def test_a_profile_of_chosen_columns_skips_absent_ones(spark, awkward_dir, tmp_path):
