@@ -1,13 +1,17 @@
 """Anomalies that an engineer can read off: fixed limits, combined signals and plain z-scores."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivegauge.functions.numeric import exceeds, holds, rounded_percent
+from drivegauge.functions.numeric import exceeds, holds, percent, rounded_percent
+from drivegauge.functions.reshape import as_rows
+from drivegauge.operators.quality_rules import count_true
 from drivegauge.operators.root_cause import SLOW_WRITE_MS
+from drivegauge.operators.timeseries import sigma_spikes
 from drivegauge.operators.zscore import ZScoreDetector, ZScoreModel, farthest
 from drivegauge.schema import READ_LATENCY, WRITE_LATENCY, require
 
@@ -84,3 +88,23 @@ def anomaly_rate(flagged: DataFrame) -> DataFrame:
         anomalies.alias("anomaly_rows"),
         rounded_percent(anomalies, rows).alias("anomaly_rate_pct"),
     )
+
+
+def rule_hits(flagged: DataFrame) -> DataFrame:
+    """Per rule and for ``time_spike``: the rows checked and flagged, and those no other rule flags.
+
+    Spikes are no rule, so their ``sole_hits`` are the spikes that ``is_anomaly`` misses.
+    """
+    require(flagged, RULE_FLAGS, "call apply_rules first")
+    counted = flagged.withColumn("_hits", count_true(map(F.col, RULE_FLAGS)))
+
+    def tally(rows: DataFrame, flags: Sequence[str], hits_if_sole: int) -> DataFrame:
+        is_sole = F.col("_hits") == hits_if_sole
+        cells = [
+            (flag, F.count("*"), F.count_if(flag), F.count_if(F.col(flag) & is_sole))
+            for flag in flags
+        ]
+        return rows.agg(as_rows(["rule", "checked_rows", "flagged", "sole_hits"], cells))
+
+    hits = tally(counted, RULE_FLAGS, 1).union(tally(sigma_spikes(counted), ["time_spike"], 0))
+    return hits.withColumn("pct", percent(F.col("flagged"), F.col("checked_rows")))

@@ -7,6 +7,7 @@ from drivegauge.operators.features import add_total_iops
 from drivegauge.operators.refit import refit_without_outliers
 from drivegauge.queries import inputs
 from drivegauge.queries import sql_views as sql
+from drivegauge.queries.features import SIGMA_SPIKES_SQL
 from drivegauge.schema import ROW_ID
 
 
@@ -70,6 +71,21 @@ RULE_ANOMALY_RATE_SQL = f"""
     FROM ({RULE_ANOMALIES_SQL})"""
 
 
+def rule_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's hits and the time-based spikes, and how many anomalies each alone contributes."""
+    return rules.rule_hits(rules.apply_rules(add_total_iops(inputs.readings(spark, data_dir))))
+
+
+_HITS = " + ".join(f"{flag}::INT" for flag in rules.RULE_FLAGS)
+_ALL_FLAGS = f"({RULE_ANOMALIES_SQL}) LEFT JOIN ({SIGMA_SPIKES_SQL}) USING (row_id)"
+RULE_HIT_REPORT_SQL = f"""
+    SELECT column_name AS rule, count(value) AS checked_rows, count(*) FILTER (value) AS flagged,
+        count(*) FILTER (value AND hits = if(column_name = 'time_spike', 0, 1)) AS sole_hits,
+        100 * flagged / nullif(checked_rows, 0) AS pct
+    FROM {sql.cells(_ALL_FLAGS, (*rules.RULE_FLAGS, "time_spike"), f"{_HITS} AS hits")}
+    GROUP BY column_name"""
+
+
 def root_cause_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each slow write was slow, and how many signals back that up."""
     return _labelled(spark, data_dir).select(ROW_ID, root_cause.LABEL, root_cause.CONFIDENCE)
