@@ -11,7 +11,7 @@ from drivegauge.functions.numeric import finite
 from drivegauge.operators.blocks import BLOCK, BLOCK_ROWS, IS_CONTEXT, ascending, ordered_blocks
 from drivegauge.schema import ROW_ID, present, require
 
-Statistic = Literal["mean", "std", "slope"]
+Statistic = Literal["mean", "std", "slope", "count"]
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,8 @@ def add_rolling(
 ) -> DataFrame:
     """Add one column per entry of ``outputs``, which maps its name to a statistic and a column.
 
-    ``std`` is the sample deviation and ``slope`` the least-squares change per row. All outputs
-    share one shuffle and one sort.
+    ``std`` is the sample deviation and ``slope`` the least-squares change per row. ``count``, the
+    number of non-null values, needs no ``min_values``. All outputs share one shuffle and one sort.
     """
     require(df, [frame.row_key], "rolling statistics need a unique column to order tied rows")
     order = [*present(df, frame.order_by), frame.row_key]
@@ -63,7 +63,8 @@ def add_rolling(
     statistics = {name: _statistic(*wanted, frame, trailing) for name, wanted in outputs.items()}
     enough = {
         name: F.when(F.col(f"_values_{source}") >= frame.min_values, finite(F.col(name)))
-        for name, (_, source) in outputs.items()
+        for name, (statistic, source) in outputs.items()
+        if statistic != "count"
     }
     return (
         blocks.withColumn("_place", F.row_number().over(ordered).cast("double"))
@@ -76,6 +77,8 @@ def add_rolling(
 
 def _statistic(statistic: Statistic, source: str, frame: Frame, trailing: WindowSpec) -> Column:
     match statistic:
+        case "count":
+            return F.count(source).over(trailing)
         case "mean":
             return F.avg(source).over(trailing)
         case "std":

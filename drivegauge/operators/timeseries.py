@@ -1,6 +1,6 @@
 """Features that set a reading against the readings just before it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivegauge.functions.numeric import exceeds, ratio, rounded_percent
@@ -36,6 +36,13 @@ def add_rolling_features(df: DataFrame, frame: Frame = FLEET_BY_TIME) -> DataFra
     return _add_burstiness(add_rolling(_with_total_iops(df), frame, ROLLING_STATISTICS))
 
 
+def rebuild_features(df: DataFrame, is_new: Column, frame: Frame = FLEET_BY_TIME) -> DataFrame:
+    """``build_features`` of just the rows whose frame holds a new row."""
+    marked = add_static_features(df).withColumn("_new", F.when(is_new, True))
+    framed = add_rolling(marked, frame, {**ROLLING_STATISTICS, "_new_rows": ("count", "_new")})
+    return _add_burstiness(framed.where(F.col("_new_rows") > 0).drop("_new", "_new_rows"))
+
+
 def add_time_series_features(
     df: DataFrame,
     frame: Frame = FLEET_BY_TIME,

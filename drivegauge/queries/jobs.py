@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from drivegauge.plans.analysis import run_analysis
+from drivegauge.plans.backfill import LabelledReadings
 from drivegauge.plans.batch import run_batch_job, run_fault_drill
 from drivegauge.queries import inputs
 from drivegauge.schema import POSITION, ROW_ID
@@ -23,6 +24,17 @@ def batch_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result.output_paths["stage_audit"])
 
 
+def late_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, then backfill the late delivery, and again as a retry would."""
+    output = new_folder(spark, "batch")
+    run_batch_job(spark, inputs.path(data_dir, "telemetry_raw"), output)
+    labelled = LabelledReadings(spark, output)
+    late = inputs.late_delivery(spark, data_dir)
+    labelled.backfill(late, "late")
+    labelled.backfill(late, "late")
+    return labelled.read()
+
+
 def fault_drill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage the bench readings, run the main job on them, and return the saved result."""
     source = inputs.path(data_dir, "bench_metrics")
