@@ -9,9 +9,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from drivegauge.operators.coercion import coerce
-from drivegauge.operators.detectors import Detectors
+from drivegauge.operators.detectors import Detectors, FittedDetectors
 from drivegauge.plans import analysis, batch, dashboard, datasets, reports, scoring, warehouse
+from drivegauge.plans.backfill import run_backfill
 from drivegauge.plans.late_data import apply_delivery
+from drivegauge.plans.tuning import run_forest_tuning
 from drivegauge.queries.catalog import all_queries
 from drivegauge.session import get_session
 from drivegauge.sources.feed import read_feed
@@ -34,6 +36,7 @@ _OPTIONS = {
     "--file-format": {"choices": ["parquet", "csv"], "help": "of published tables (parquet)"},
     "--columns": {"nargs": "+", "help": "columns whose distribution to report"},
     "--for-stream": {"action": "store_true", "help": "leave out the features that a stream lacks"},
+    "--settings": {"type": json.loads, "metavar": "JSON", "help": "forest options by name"},
     "--models": {"required": True, "help": "folder that the train job wrote"},
     "--name": {"required": True, "help": "name of this delivery; all but 'raw' count as late"},
     "--query": {"required": True, "metavar": "NAME", "help": "a function in drivegauge.queries"},
@@ -59,10 +62,13 @@ def parse(arguments: Sequence[str] | None = None) -> dict[str, Any]:
     """The chosen ``job`` and its arguments. Options that are not given keep the job's defaults."""
     commands = {
         "batch": (batch.run_batch_job, *_DETECTOR, *_RESTART),
+        "backfill": (run_backfill, "--name"),
         "drill": (batch.run_fault_drill, "--seed", *_DETECTOR, *_RESTART),
         "analyze": (analysis.run_analysis, *_DETECTOR, "--as-of", "--file-format"),
         "dashboard": (dashboard.run_dashboard,),
         "star": (warehouse.run_star_schema, *_DETECTOR),
+        "sorted-fact": (warehouse.run_sorted_fact_export,),
+        "runs": (reports.run_test_run_report, "--runs"),
         "quality": (reports.run_quality_report, "--as-of"),
         "profile": (reports.run_profile, "--columns"),
         "ingest": (datasets.run_csv_ingest,),
@@ -70,6 +76,8 @@ def parse(arguments: Sequence[str] | None = None) -> dict[str, Any]:
         "corrupt": (datasets.run_corrupt_dataset, "--seed"),
         "train": (_train, *_DETECTOR, "--seed", "--for-stream"),
         "score": (_score, "--models"),
+        "tune": (run_forest_tuning, "--settings"),
+        "drift": (_drift, "--models"),
         "merge": (apply_delivery, "--name"),
         "query": (_query, "--query"),
         "stream-clean": (_stream(CleanIngest), "--every"),
@@ -124,6 +132,13 @@ def _score(spark: SparkSession, source: str, output: str, models: str) -> int:
     return save_and_reload(scoring.score_batch(read_feed(spark, source), models), output).count()
 
 
+def _drift(spark: SparkSession, source: str, output: str, models: str) -> int:
+    """Measure how far a feed has moved from the baselines of saved detectors."""
+    _, zscore_path = FittedDetectors.paths(models)
+    drift = scoring.measure_drift(coerce(read_feed(spark, source)), zscore_path)
+    return save_and_reload(drift, output).count()
+
+
 def _query(spark: SparkSession, source: str, output: str, query: str) -> int:
     """Answer one of the named queries over a data folder and save the result."""
     known = all_queries()
