@@ -27,6 +27,7 @@ class PartKind:
         role: What it is to a credential.
         pattern: A Java regular expression. The span is the whole match.
         strong_if: A match that also holds this pattern is reported without a complement.
+        weak_name: How its weak spans are labelled, if differently.
         cue: A cheap pattern that every text with a match holds. Others are not searched.
     """
 
@@ -34,6 +35,7 @@ class PartKind:
     role: Literal["secret", "identifier", "endpoint", "scope"]
     pattern: str
     strong_if: str | None = None
+    weak_name: str | None = None
     cue: str | None = None
 
 
@@ -49,6 +51,7 @@ KINDS = (
         "secret",
         rf"(?i)(?:password|passwd|secret|token|api_?key){_ASSIGNED}{_VALUE}+",
         strong_if=rf"^[A-Za-z_]+{_ASSIGNED}{_VALUE}{{12}}",
+        weak_name="short",
         cue="[:=]",
     ),
     PartKind("access", "identifier", "AKIA[A-Z0-9]{14,}", strong_if=_ALWAYS),
@@ -222,13 +225,16 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def _spans_by_text(reported: DataFrame) -> DataFrame:
-    names = F.array(*(F.lit(kind.name) for kind in KINDS))
+    strong_names = F.lit([kind.name for kind in KINDS])
+    weak_names = F.lit([kind.weak_name or kind.name for kind in KINDS])
+
+    def named(span: Column) -> Column:
+        names = F.when(span["linked"], weak_names).otherwise(strong_names)
+        return span.withField("kind", names[span["kind"]])
+
     linked = (~F.col("strong")).alias("linked")
-    span = F.struct("start", "kind", "end", "byte_start", "byte_end", linked)
-    named = F.transform(
-        F.sort_array(F.collect_list(span)), lambda one: one.withField("kind", names[one["kind"]])
-    )
-    return reported.groupBy("digest").agg(named.alias("spans"))
+    spans = F.collect_list(F.struct("start", "kind", "end", "byte_start", "byte_end", linked))
+    return reported.groupBy("digest").agg(F.transform(F.sort_array(spans), named).alias("spans"))
 
 
 def _has_role(role: str) -> Column:
