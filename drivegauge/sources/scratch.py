@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from drivegauge.sources import files
 
+_steps: ContextVar[ExitStack | None] = ContextVar("steps", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path below ``spark.checkpoint.dir``, which every executor can reach."""
@@ -21,6 +24,8 @@ def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
     The copy outlives lost executors, and because it is Parquet, later passes read only the columns
     they use and the optimizer knows its true size. It is removed when the application ends.
     """
+    if steps := _steps.get():
+        return steps.enter_context(temporary(df, label))
     made_here = new_folder(df.sparkSession, label)
     saved = _save(df, made_here)
     system, location = files.resolve(df.sparkSession, made_here)
@@ -28,6 +33,17 @@ def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
     return saved
 
 
+def materialize_result(compute: Callable[[], DataFrame], label: str = "rows") -> DataFrame:
+    """``materialize`` a computation's result, and remove all that it materialized on the way."""
+    with ExitStack() as steps:
+        outer = _steps.set(steps)
+        try:
+            result = compute()
+        finally:
+            _steps.reset(outer)
+        return materialize(result, label)
+
+
 @contextmanager
 def temporary(df: DataFrame, label: str = "rows") -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is removed as soon as the block ends."""

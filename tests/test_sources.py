@@ -143,6 +143,18 @@ def test_a_temporary_table_is_removed_and_its_neighbours_are_not(spark):
     assert kept.count() == 2
 
 
+def test_only_the_result_of_a_computation_is_kept(spark):
+    step_files = []
+
+    def compute():
+        step = scratch.materialize(spark.range(3, numPartitions=1))
+        step_files.extend(Path(urlsplit(uri).path) for uri in step.inputFiles())
+        return step.where("id > 0")
+
+    assert scratch.materialize_result(compute).count() == 2
+    assert [file.exists() for file in step_files] == [False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
