@@ -36,13 +36,25 @@ _SHAPE_WEIGHTS = {
     "notice_words": -2.5,
     "in_densest": 3.0,
 }
-_MARK_WEIGHTS = {"in_article": 4.5, "beside_article": -4.0, "in_main": 1.0, "furniture": -40.0}
+_MARK_WEIGHTS = {
+    "in_article": 4.5,
+    "beside_article": -4.0,
+    "beside_headline": -2.5,
+    "in_main": 1.0,
+    "furniture": -40.0,
+}
 PRIOR_WEIGHTS = _SHAPE_WEIGHTS | _MARK_WEIGHTS
 
 _PARAGRAPHS = frozenset(("p", "blockquote", "pre"))
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _NOTICE = re.compile("©|cookies|rights reserved|privacy policy|subscribe|sign up|advertisement")
 _LONGEST_NOTICE = 300
+# The titles of boxes that follow an article without being part of it.
+_FURNITURE_TITLE = re.compile(
+    r"(\d+ |reader )?(comments?|responses|replies)( \(\d+\))?:?|leave a (comment|reply)"
+    r"|related (articles|links|posts|stories)|most (popular|read)",
+    re.IGNORECASE,
+)
 _FARTHEST_IN_TREE = 8
 _UNITS_PER_LOG_ODDS = 1000
 _NEWTON_STEPS = 25
@@ -132,6 +144,7 @@ def _features(blocks: Sequence[Block]) -> list[dict[str, float]]:
     own = [block for block, marked in zip(blocks, is_furniture) if not marked]
     has_article = any(block.box.in_article for block in own)
     densest = _densest(own)
+    has_headline = any(blocks[place].box.tag == "h1" for place in densest) and len(densest) > 1
     return [
         {
             "bias": 1,
@@ -144,6 +157,7 @@ def _features(blocks: Sequence[Block]) -> list[dict[str, float]]:
             "in_densest": place in densest,
             "in_article": block.box.in_article,
             "beside_article": has_article and not block.box.in_article,
+            "beside_headline": has_headline and not has_article and place not in densest,
             "in_main": block.box.in_main,
             "furniture": is_furniture[place],
         }
@@ -168,18 +182,40 @@ def _furniture(blocks: Sequence[Block]) -> list[bool]:
         has_most_text = 2 * (chars[mark.end] - chars[mark.first]) > chars[-1]
         return is_landmark(mark) or not (has_headline and has_most_text)
 
-    return [block.furniture is not None and holds(block.furniture, block) for block in blocks]
+    marked, titled_until = [], 0
+    for place, block in enumerate(blocks):
+        box = _container(block)
+        is_title = box.first == place and _FURNITURE_TITLE.fullmatch(block.text)
+        if is_title and headlines[box.end] == headlines[place] > 0:
+            titled_until = max(titled_until, box.end)
+        marked.append(
+            place < titled_until or bool(block.furniture and holds(block.furniture, block))
+        )
+    return marked
+
+
+def _container(block: Block) -> Element:
+    """The nearest element around a block that holds other blocks too, or else the outermost."""
+    box = block.box
+    while box.parent and box.end - box.first < 2:
+        box = box.parent.box
+    return box
 
 
 def _densest(blocks: Sequence[Block]) -> range:
-    """The places of the blocks in the element with the most plain text just below it."""
+    """The places of the blocks in the element with the most plain text just below it.
+
+    Text counts half one level further down, unless it is in a section, and thrice beside a
+    headline.
+    """
+    with_headline = {_container(block) for block in blocks if block.box.tag == "h1"}
     scores: Counter[Element] = Counter()
     for block in blocks:
         plain_chars = len(block.text) * (1 - block.link_share)
-        parent = block.box.parent or block.box
-        scores[parent.box] += plain_chars
-        if parent.box.parent:
-            scores[parent.box.parent.box] += plain_chars / 2
+        box = _container(block)
+        scores[box] += plain_chars * (3 if box in with_headline else 1)
+        if box.parent:
+            scores[box.parent.box] += plain_chars / (1 if box.tag == "section" else 2)
     best = max(scores, key=scores.get, default=Element(""))
     return range(best.first, best.end)
 

@@ -37,6 +37,14 @@ LAYOUTS = {
         "<div>{menu}</div><div><div><h1>{title}</h1>{paragraphs}</div></div>"
         "<div><div>We use cookies.</div><div>© Example. All rights reserved.</div></div>"
     ),
+    "nameless neighbours": (
+        "<div class=a1>{menu}<div>{other}</div></div><div class=b2><div><h1>{title}</h1>"
+        "<section>{paragraphs}</section></div><div><h3>Elsewhere</h3>{menu}<p>{other}</div>"
+        "<div><div><b>Ada</b><p>{other}</div><div><b>Ben</b><p>{other}</div></div></div>"
+    ),
+    "titled comments": (
+        "<main><h1>{title}</h1>{paragraphs}<div><h2>3 Comments</h2><p>{other}<p>{other}</div>"
+    ),
     "one large form": (
         "<form><table><tr><td>{menu}<td><h1>{title}</h1>{paragraphs}"
         "<tr><td>© Example</table></form>"
