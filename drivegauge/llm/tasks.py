@@ -82,7 +82,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = files.join(new_folder(spark, "code"), f"{package.name}-tasks.zip")
+    path = f"{new_folder(spark, package.name)}.zip"
     files.write_bytes(spark, path, content.getvalue())
     context.addPyFile(files.uri(spark, path))
     _applications_with_package.add(context.applicationId)

@@ -107,11 +107,12 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["file_path"].to_pylist():
+            for path in batch["file"].to_pylist():
                 yield from _in_batches(entries(path), schema)
 
     ship_package(spark)
-    return listing.select("_metadata.file_path").mapInArrow(index, INDEX_SCHEMA)
+    file = F.concat(F.lit(files.join(files.uri(spark, folder), "")), "_metadata.file_name")
+    return listing.select(file.alias("file")).mapInArrow(index, INDEX_SCHEMA)
 
 
 def plan_reads(
