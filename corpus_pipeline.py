@@ -5,6 +5,8 @@ the last return the columns of ``documents`` and drop any others. A stage has th
 operator for nulls, empty and very long texts, ties and repeated rows; an empty table stays empty.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, saving each result as Parquet for the next to read."""
     docs = inputs.table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *leading, (last_name, last_stage) = STAGES
+    with ExitStack() as between_stages:
+        for name, stage in leading:
+            docs = between_stages.enter_context(temporary(stage(spark, docs, sf_dir), name))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
