@@ -47,8 +47,7 @@ class DeviceSpikes(StreamJob):
         number = self.table.increments()
         snapshot, batches_since = divmod(number, SNAPSHOT_EVERY)
         if snapshot > 0 and batches_since == 0:
-            history = self._history(snapshot - 1, number, batch.schema)
-            write_table(_most_recent(history), self._snapshot_path(snapshot))
+            self._take_snapshot(snapshot, batch.schema)
         tail = save_and_reload(_most_recent(batch), self._tail_path(number))
 
         readings = batch.withColumn("is_new", F.lit(True))
@@ -60,11 +59,26 @@ class DeviceSpikes(StreamJob):
         with temporary(readings, "frames") as stored:
             self.table.write(_flag_new_rows(stored))
 
+    def _take_snapshot(self, snapshot: int, schema: T.StructType) -> None:
+        """Fold the tails into the snapshot before. Devices silent since then are only copied."""
+        number = snapshot * SNAPSHOT_EVERY
+        history = self._history(snapshot - 1, number, schema)
+        tails = self.spark.read.schema(schema).parquet(*self._tail_paths(snapshot - 1, number))
+        heard = tails.select("device_id", F.lit(True).alias("heard")).distinct()
+        with temporary(heard, "devices") as devices:
+            marked = lookup(history, devices, ["device_id"], spread_by=ROW_ID)
+            silent = marked.where(F.isnull("heard")).select(_COLUMNS)
+            current = silent.union(_most_recent(marked.where("heard")))
+            write_table(current, self._snapshot_path(snapshot))
+
     def _history(self, snapshot: int, number: int, schema: T.StructType) -> DataFrame:
         """At least each device's last rows before batch ``number``: a snapshot and later tails."""
-        tails = [self._tail_path(earlier) for earlier in range(snapshot * SNAPSHOT_EVERY, number)]
         snapshots = [self._snapshot_path(snapshot)] if snapshot > 0 else []
-        return self.spark.read.schema(schema).parquet(*snapshots, *tails)
+        paths = [*snapshots, *self._tail_paths(snapshot, number)]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _tail_paths(self, snapshot: int, number: int) -> list[str]:
+        return [self._tail_path(earlier) for earlier in range(snapshot * SNAPSHOT_EVERY, number)]
 
     def _snapshot_path(self, snapshot: int) -> str:
         """Two folders take turns, so a repeated batch still finds the snapshot before its own."""
