@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         # The tests run thousands of queries, whose history would fill the memory.
         "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "2g",
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         # Half an hour off UTC and with summer time, so any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

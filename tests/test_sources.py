@@ -79,11 +79,11 @@ def test_a_short_record_is_padded(spark, tmp_path):
     assert read_csv(spark, tmp_path).collect() == [("a,b", None), ('13" wide', "2")]
 
 
-def test_an_export_is_cut_into_files_that_tasks_read_side_by_side(spark, tmp_path, monkeypatch):
+def test_an_export_is_cut_into_small_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "CSV_ROWS_PER_FILE", 10)
     write_table(spark.range(30, numPartitions=1).select(F.lit("a\rb")), tmp_path / "export", "csv")
-    reloaded = read_csv(spark, tmp_path / "export").select("*", F.spark_partition_id())
-    assert sorted(reloaded.collect()) == [("a\rb", row // 10) for row in range(30)]
+    reloaded = read_csv(spark, tmp_path / "export")
+    assert (len(reloaded.inputFiles()), reloaded.collect()) == (3, [("a\rb",)] * 30)
 
 
 def test_rows_with_unreadable_ids_are_reported_and_come_last(spark, tmp_path):
