@@ -1,6 +1,8 @@
 """Running this package's batch functions on the executors, in pieces of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -22,7 +24,7 @@ from drivegauge.sources.scratch import new_folder
 Columns = Mapping[str, Any]
 
 # A task works on about this much text at a time, or on one longer text.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 _applications_with_package: set[str] = set()
 
@@ -42,6 +44,7 @@ def annotate_texts(
         for texts in batches:
             for piece in _pieces(texts):
                 yield pa.record_batch(measure(texts[piece]), schema=fields).to_struct_array()
+            _release_freed_memory()
 
     result = measured(text_of(text_col))
     return df.withColumns({name: result[name] for name in fields.names})
@@ -59,6 +62,7 @@ def map_texts(
             for piece in _pieces(batch["text"]):
                 for columns in produce(batch[piece]):
                     yield pa.record_batch(columns, schema=fields)
+            _release_freed_memory()
 
     return df.mapInArrow(produced, schema)
 
@@ -88,6 +92,13 @@ def ship_package(spark: SparkSession) -> None:
     _applications_with_package.add(context.applicationId)
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive tasks, and both allocators would keep the most that any task ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _pieces(texts: pa.Array) -> Iterator[slice]:
     piece_of_text = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // PIECE_BYTES
     starts = np.flatnonzero(np.diff(piece_of_text, prepend=-1)).tolist()

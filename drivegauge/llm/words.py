@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from drivegauge.llm.arrays import bounds_of
 
 _WINDOW_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
+_WORDS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ def words_left(bounds: np.ndarray) -> np.ndarray:
 class WordCache:
     """Remembers the results of a batch function of words, within about ``max_bytes``."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 32 << 20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 16 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
@@ -57,12 +58,17 @@ class WordCache:
     def __call__(self, distinct_words: pa.Array) -> pa.Array:
         """The result of each word. Once full, the cache starts anew from these words."""
         words = distinct_words.cast(pa.string())
-        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        computed = self._compute(words.take(new).to_pylist())
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._results = pa.concat_arrays([self._results, computed])
+        # The few words asked for are hashed, not the many that are known.
+        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked_as >= 0)
+        places = np.full(len(words), -1)
+        places[asked_as[known]] = known
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        portions = (new.slice(at, _WORDS_AT_ONCE) for at in range(0, len(new), _WORDS_AT_ONCE))
+        computed = [self._compute(portion.to_pylist()) for portion in portions]
+        self._words = pa.concat_arrays([self._words, new])
+        self._results = pa.concat_arrays([self._results, *computed])
         results = self._results.take(places)
         if self._words.nbytes + self._results.nbytes > self._max_bytes:
             self._words, self._results = words, results
