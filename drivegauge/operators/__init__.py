@@ -6,7 +6,7 @@ By subject:
     Profiles: ``profiling``, ``sketches``.
     Detection: ``rules``, ``zscore``, ``refit``, ``forest`` with ``trees``, ``detectors``.
     Explanation: ``root_cause``, ``episodes``, ``runs``.
-    Reporting: ``star``, ``panels``.
+    Reporting: ``star``, ``panels``, ``run_report``.
     Test data: ``scenarios``, ``faults``.
 
 What keeps these spread over a cluster:
