@@ -2,9 +2,10 @@
 
 After Deng, Li, Wen and Feng, "An Efficient Partition Based Method for Exact Set Similarity Joins",
 VLDB 2015. Two similar sets differ in at most ``d`` shingles, where ``d`` follows from their sizes.
-Hashing deals all shingles into segments. A set that spends ``d + 1`` units on its segments, one unit
-to look up a segment as it is and a second to look up all that differ from it by one shingle, must
-by the pigeonhole principle meet each of its partners. Units go where the index lists are shortest.
+Hashing deals all shingles into segments. A set that spends ``d + 1`` units on its segments, one
+unit to look up a segment as it is and a second to look up all that differ from it by one shingle,
+must by the pigeonhole principle meet each of its partners. Units go where the index lists are
+shortest.
 
 ``segments`` makes the signatures, ``short_lists`` spends the units that cost next to nothing,
 ``crowded_lists`` allocates by cost for the sets that need more, ``components`` groups linked sets,

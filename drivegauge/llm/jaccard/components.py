@@ -6,7 +6,6 @@ labels takes its place. Cliques and stars vanish within two steps, and chains sh
 """
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from drivegauge.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Components:
-    """A stored table of ``node`` and ``label``. A node that it lacks is alone, and its own label."""
+    """A stored table of ``node`` and ``label``. A node that it lacks is its own label."""
 
     labels: DataFrame | None = None
     table_bytes: int = 0
@@ -58,7 +57,9 @@ class Components:
 
     def _contract(self, edges: DataFrame) -> DataFrame:
         """The edges between labels, without those that lie within one."""
-        ends = self.label(self.label(edges.select("left", "right"), "left", "left"), "right", "right")
+        ends = self.label(
+            self.label(edges.select("left", "right"), "left", "left"), "right", "right"
+        )
         return materialize(ends.where(F.col("left") != F.col("right")), "edges")
 
 

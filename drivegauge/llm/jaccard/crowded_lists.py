@@ -1,8 +1,9 @@
 """Cost-based allocation, for the sets that consist mostly of widely shared text.
 
 These are indexed by all their segments, empty ones included, and by every segment less one shingle.
-Each set prices its units by the exact lengths of the lists that they would read, and takes the
-cheapest. A set with some text of its own thereby avoids the long lists altogether.
+Each set prices its units by how many sets of other components they would bring up, and takes the
+cheapest. A set with some text of its own thereby avoids the long lists altogether. Joins here are
+salted or of the kind whose crowded keys Spark splits, and aggregates combine before their shuffle.
 """
 
 from collections.abc import Iterator
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from drivegauge.llm.arrays import run_bounds
 from drivegauge.llm.jaccard.components import Components
-from drivegauge.llm.jaccard.segments import ShingleSets, Similarity, largest_size_in
+from drivegauge.llm.jaccard.segments import ShingleSets, Similarity, largest_size_in, min_difference
 from drivegauge.llm.tasks import Columns, annotate_texts, map_texts
-from drivegauge.operators.joins import salted_join
+from drivegauge.operators.joins import lookup, salted_join
 from drivegauge.sources.scratch import materialize, temporary
 
 # A list holds either the segments with a signature, or those that have it once shortened.
@@ -33,27 +34,34 @@ _LEADER_SEGMENTS = 24
 def with_shared_counts(texts: DataFrame, known: Components, similarity: Similarity) -> DataFrame:
     """Those distinct sets, given by ``id`` and ``text``, that could be linked to another component.
 
-    Adds ``size``, ``component`` and ``shared``: how many of its shingles a set has in common with
-    any set of another component, which bounds its overlap with each of them.
+    Adds ``size``, ``parities``, ``component`` and ``shared``: how many of its shingles a set has in
+    common with any set of another component, which bounds its overlap with each of them.
     """
 
     def hashed(batch: pa.Array) -> Columns:
         sets = ShingleSets.of(batch, similarity)
-        return {"size": sets.sizes(), "shingles": sets.as_lists()}
+        return {"size": sets.sizes(), "shingles": sets.as_lists(), "parities": sets.parities()}
+
+    def can_suffice(smallest_holder: Column, place: Column) -> Column:
+        # Whoever has n of the shingles is no smaller than the n-th of their smallest holders.
+        overlap = place.cast("long") + 1
+        return similarity.suffices(overlap, F.col("size"), F.greatest(smallest_holder, overlap))
 
     labelled = known.label(texts.select("id", "text"), "id", "component")
-    described = annotate_texts(labelled, "text", hashed, "size long, shingles array<long>")
-    with temporary(described, "shingle-sets") as sets:
+    schema = "size long, shingles array<long>, parities array<long>"
+    with temporary(annotate_texts(labelled, "text", hashed, schema), "shingle-sets") as sets:
         holders = sets.select("id", "size", "component", F.explode("shingles").alias("shingle"))
-        spread = holders.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("far"))
-        size, shared = F.col("size"), F.col("shared")
+        spread = holders.groupBy("shingle").agg(
+            (F.min("component") < F.max("component")).alias("far"), F.min("size").alias("smallest")
+        )
         counts = (
-            holders.join(spread.where("far"), "shingle", "left_semi")
+            holders.join(spread.where("far"), "shingle")
             .groupBy("id", "size", "component")
-            .agg(F.count("*").alias("shared"))
-            .where(similarity.suffices(shared, size, shared))
+            .agg(F.sort_array(F.collect_list("smallest")).alias("smallest"))
+            .where(F.size(F.filter("smallest", can_suffice)) > 0)
+            .select("id", "size", "component", F.size("smallest").cast("long").alias("shared"))
         )
-        return materialize(counts.join(sets.select("id", "text"), "id"), "crowd")
+        return materialize(counts.join(sets.select("id", "text", "parities"), "id"), "crowd")
 
 
 def pairs_with_leaders(crowd: DataFrame, similarity: Similarity) -> DataFrame:
@@ -92,32 +100,53 @@ def pairs_with_leaders(crowd: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def pairs_across_components(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every candidate pair whose sets lie in different components. Larger sets look for smaller.
+    """Candidate pairs that include every link between sets of different components.
 
-    A probe first meets the components of its list and only then the members of the foreign ones, so
-    the pairs within a component are never formed.
+    A set that reads a list, or is in a list that others read, first meets only the larger
+    components on the other side. It is then paired with their sets in those lists, or with all
+    their sets if that makes fewer pairs. Pairs within a component are never formed.
     """
     signed = map_texts(crowd, lambda batch: _entries(batch, similarity), _ENTRY_SCHEMA)
     entries = materialize(signed, "neighbourhoods")
-    others = ["other", "other_size", "other_shared", "other_component"]
-    postings = entries.where("at_home").select(*_LIST, *_SET).toDF(*_LIST, *others)
-    best_case = postings.groupBy(*_LIST, "other_component").agg(
-        F.min("other_size").alias("other_size"), F.max("other_shared").alias("other_shared")
+    probes = materialize(_allocate(entries, similarity), "probes").withColumn("reads", F.lit(True))
+    postings = entries.where("at_home").select(*_SET, *_LIST, F.lit(False))
+    weights = materialize(crowd.groupBy("component").agg(F.count("*").alias("sets")), "weights")
+    ends = lookup(probes.union(postings), weights, ["component"], spread_by="id")
+
+    def as_others(sets: DataFrame) -> DataFrame:
+        renamed = {name: f"other_{name}" for name in (*_SET, "sets", "parities")}
+        return sets.withColumnsRenamed(renamed | {"id": "other"})
+
+    meeting, foreign = [*_LIST, "reads"], ["other_sets", "other_component"]
+    other_ends = as_others(ends).withColumn("reads", ~F.col("reads"))
+    best_cases = other_ends.groupBy(*meeting, *foreign).agg(
+        F.count("*").alias("listed"),
+        F.min("other_size").alias("other_size"),
+        F.max("other_shared").alias("other_shared"),
     )
-
-    size, other_size = F.col("size"), F.col("other_size")
     overlap = F.least("shared", "other_shared")
-    can_link = (other_size <= size) & similarity.suffices(overlap, size, other_size)
-    is_smaller = (other_size < size) | (F.col("other") < F.col("id"))
-    needs_unit = F.col("cheaper") <= similarity.max_difference(size, other_size)
-    return _ordered(
-        _allocate(entries, similarity)
-        .join(best_case, _LIST)
-        .where((F.col("component") != F.col("other_component")) & can_link)
-        .drop("other_size", "other_shared")
-        .join(postings, [*_LIST, "other_component"])
-        .where(can_link & is_smaller & needs_unit)
+    can_link = similarity.suffices(overlap, F.col("size"), F.col("other_size"))
+    met = materialize(
+        ends.join(best_cases, meeting)
+        .where((F.array("sets", "component") < F.array(*foreign)) & can_link)
+        .groupBy(*_SET, *foreign)
+        .agg(F.sum("listed").alias("listed"), F.collect_list(F.struct(*meeting)).alias("lists")),
+        "meetings",
     )
+    is_wide = F.col("listed") >= F.col("other_sets")
+    sizes = F.col("size"), F.col("other_size")
+    difference = min_difference(F.col("parities"), F.col("other_parities"))
+    visitors = met.where(is_wide).join(crowd.select("id", "parities"), "id")
+    with_all = salted_join(as_others(crowd), visitors, ["other_component"], "other", "inner").where(
+        can_link & (difference <= similarity.max_difference(*sizes))
+    )
+    with_listed = (
+        met.where(~is_wide)
+        .select(*_SET, "other_component", F.inline("lists"))
+        .join(other_ends, [*meeting, "other_component"])
+        .where(can_link)
+    )
+    return _ordered(with_all).union(_ordered(with_listed))
 
 
 def _entries(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:
@@ -137,23 +166,26 @@ def _entries(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]
 
 
 def _allocate(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Spend each set's units by cost: the lists that it reads, and how many units were ``cheaper``.
+    """Spend each set's units by cost, and return the lists with foreign sets that it reads.
 
     A segment's first unit reads the list of equal segments. Its second reads the segments that have
     one shingle more, and for each of its own shingles those that lack just that one.
     """
     shortened = F.col("shortened")
-    lengths = entries.where("at_home").groupBy("signature").agg(
-        F.count_if(~shortened).alias("equal"), F.count_if(shortened).alias("longer")
+    kinds = {"equal": F.col("at_home") & ~shortened, "longer": F.col("at_home") & shortened}
+    own = entries.groupBy("signature", "component").agg(
+        *(F.count_if(is_kind).alias(f"own_{name}") for name, is_kind in kinds.items())
     )
-    itself = (F.col("at_home") & ~shortened).cast("long")
+    lengths = own.groupBy("signature").agg(*(F.sum(f"own_{name}").alias(name) for name in kinds))
+    foreign = {name: F.col(name) - F.col(f"own_{name}") for name in kinds}
+    costs = own.join(lengths, "signature").withColumns(foreign)
     reads = F.array(
-        _read(F.when(shortened, 2).otherwise(1), False, F.zeroifnull("equal") - itself),
-        _read(F.lit(2), True, F.when(shortened, 0).otherwise(F.zeroifnull("longer"))),
+        _read(F.when(shortened, 2).otherwise(1), False, F.col("equal")),
+        _read(F.lit(2), True, F.when(shortened, 0).otherwise(F.col("longer"))),
     )
     member = [*_SET, "band"]
     units = (
-        salted_join(entries, lengths, ["signature"], spread_by="id")
+        entries.join(costs, ["signature", "component"])
         .where(~shortened | (F.col("equal") > 0))
         .repartition("id", "band")
         .select(*member, "segment", "signature", F.inline(reads))
@@ -172,7 +204,7 @@ def _allocate(entries: DataFrame, similarity: Similarity) -> DataFrame:
         units.withColumn("price", price)
         .withColumn("cheaper", F.row_number().over(by_price) - 1)
         .where(F.col("cheaper") <= most)
-        .select(*_SET, "cheaper", F.inline("lists"))
+        .select(*_SET, F.inline("lists"))
     )
 
 
@@ -181,4 +213,6 @@ def _read(unit: Column, shortened: bool, cost: Column) -> Column:
 
 
 def _ordered(met: DataFrame) -> DataFrame:
-    return met.select(F.least("id", "other").alias("left"), F.greatest("id", "other").alias("right"))
+    return met.select(
+        F.least("id", "other").alias("left"), F.greatest("id", "other").alias("right")
+    )

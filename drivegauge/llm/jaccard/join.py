@@ -67,7 +67,8 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """All linked pairs of classes ``left < right``, with their ``intersection`` and ``union``.
 
-        A group of ``n`` near copies has up to ``n * (n - 1) / 2`` links. ``components`` does without.
+        A group of ``n`` near copies has up to ``n * (n - 1) / 2`` links. ``components`` does
+        without.
         """
         pairs = self._pairs
         if self._crowd is not None:
@@ -143,7 +144,7 @@ def drop_near_duplicates(
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document: ``id``, ``size``, ``class_id``, and its ``bands`` with their filled segments."""
+    """Per document: ``id``, ``size``, ``class_id``, and the filled segments of its ``bands``."""
 
     def describe(batch: pa.Array) -> Columns:
         sets = ShingleSets.of(batch, similarity)

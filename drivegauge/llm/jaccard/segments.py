@@ -1,7 +1,7 @@
 """Shingle sets, their size bands, and their segments within a band.
 
-Band ``b`` is the home of the sizes from ``2**b`` to below twice that. Two sets meet in the home band
-of the smaller one, so a set also visits the lower bands that its partners can be at home in.
+Band ``b`` is the home of the sizes from ``2**b`` to below twice that. Two sets meet in the home
+band of the smaller one, so a set also visits the lower bands that its partners can be at home in.
 """
 
 from collections.abc import Iterator
@@ -40,7 +40,7 @@ class Similarity:
         return set(zip(*(words[ahead:] for ahead in range(min(self.shingle_words, len(words))))))
 
     def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether two sets of these sizes are linked if they have ``overlap`` shingles in common."""
+        """Whether two sets of these sizes are linked if they share ``overlap`` shingles."""
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
     def max_difference(self, size: Column, other_size: Column) -> Column:
@@ -52,7 +52,7 @@ class Similarity:
         return F.floor(size * 100 / self.percent)
 
     def segment_count(self, band: np.ndarray) -> np.ndarray:
-        """Half as many again as a set of the band can need, so that costly ones can be passed by."""
+        """Half as many again as a set of the band can need, so costly ones can be passed by."""
         return (3 * (100 - self.percent) << band) // self.percent + 1
 
 
@@ -61,6 +61,20 @@ def largest_size_in(band: Column) -> Column:
     return F.pow(2, band + 1).cast("long") - 1
 
 
+def min_difference(parities: Column, other_parities: Column) -> Column:
+    """The fewest shingles in which two sets with these ``ShingleSets.parities`` can differ."""
+    length = F.least(F.size(parities), F.size(other_parities))
+
+    def folded(words: Column) -> Column:
+        halves = F.slice(words, 1, length), F.slice(words, length + 1, length)
+        in_half = F.zip_with(*halves, lambda one, other: one.bitwiseXOR(other))
+        return F.when(F.size(words) == length, words).when(F.size(words) == 2 * length, in_half)
+
+    both = folded(parities), folded(other_parities)
+    flips = F.zip_with(*both, lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    return F.zeroifnull(F.aggregate(flips, F.lit(0), lambda total, count: total + count))
+
+
 @dataclass(frozen=True)
 class Segments:
     """The segments of some sets, each set in one band.
@@ -136,6 +150,18 @@ class ShingleSets:
         """The sets as lists of signed integers."""
         return lists_of(self.shingles.view(np.int64), self.bounds)
 
+    def parities(self) -> pa.Array:
+        """For each set, a bitmap in which every shingle flips one bit, with 8 to 16 bits for each.
+
+        Two sets differ in at least as many shingles as their bitmaps do in bits.
+        """
+        lengths = np.maximum((1 << np.frexp(self.sizes())[1].astype(np.int64)) // 8, 1)
+        bounds, owner = bounds_of(lengths), rows_of(self.bounds)
+        words = np.zeros(bounds[-1], np.uint64)
+        word_of = bounds[owner] + ((self.shingles >> 6).astype(np.int64) & (lengths[owner] - 1))
+        np.bitwise_xor.at(words, word_of, np.uint64(1) << (self.shingles & 63))
+        return lists_of(words.view(np.int64), bounds)
+
     def fingerprints(self) -> list[bytes]:
         """For each set, 128 bits that equal sets share."""
         edges = pairwise(self.bounds.tolist())
@@ -145,7 +171,9 @@ class ShingleSets:
         """The segments of all sets at home, then of those that visit one band lower, and so on."""
         sizes = self.sizes()
         smallest_partner = (sizes * self.similarity.percent + 99) // 100
-        home, lowest = (np.frexp(size)[1].astype(np.int64) - 1 for size in (sizes, smallest_partner))
+        home, lowest = (
+            np.frexp(size)[1].astype(np.int64) - 1 for size in (sizes, smallest_partner)
+        )
         for step in range(int((home - lowest).max(initial=0)) + 1):
             band = home - step
             takes_part = (band >= lowest) & (sizes > 0)
@@ -153,7 +181,9 @@ class ShingleSets:
             bounds = bounds_of(counts)
             owner = rows_of(bounds)
             shingles = self.shingles[np.repeat(takes_part, sizes)]
-            first, count = (np.repeat(values, sizes * takes_part) for values in (bounds[:-1], counts))
+            first, count = (
+                np.repeat(values, sizes * takes_part) for values in (bounds[:-1], counts)
+            )
             segment_of = first + (((shingles >> 36).astype(np.int64) * count) >> 28)
             number = np.arange(len(owner)) - bounds[owner]
             yield Segments(step == 0, owner, band[owner], number, shingles, segment_of)

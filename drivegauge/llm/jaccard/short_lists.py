@@ -4,8 +4,8 @@ If a set has more such segments than shingles in which a partner can differ, it
 partners. That holds for nearly every document, so the one-deletion neighbourhoods, which are much
 larger, are built only for the rest.
 
-Postings cross the shuffle packed, in about seven bytes each. Those of a list that is already crowded
-within a batch are scattered, so a passage or a group of copies does not flood one task.
+Postings cross the shuffle packed, in about seven bytes each. Those of a list that is already
+crowded within a batch are scattered, so a passage or a group of copies does not flood one task.
 """
 
 import math
@@ -39,14 +39,16 @@ def look_up_short_lists(
     """Candidate pairs ``left < right``, and the ``id`` of each set that may have further partners.
 
     Any link that the candidates lack joins two of those sets. ``texts`` has the ``id`` and ``text``
-    of distinct sets. ``members`` has a row for each of them and each of its bands: ``id``, ``band``,
-    ``size``, and the number of ``filled`` segments.
+    of distinct sets. ``members`` has a row for each of them and each of its bands: ``id``,
+    ``band``, ``size``, and the number of ``filled`` segments.
     """
     postings = members.agg(F.sum("filled")).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(postings / _BUCKET_POSTINGS), cores, _MIN_BUCKETS)
     matched = (
-        map_texts(texts, lambda batch: _pack(batch, similarity, buckets), "bucket long, packed binary")
+        map_texts(
+            texts, lambda batch: _pack(batch, similarity, buckets), "bucket long, packed binary"
+        )
         .groupBy("bucket")
         .applyInArrow(_match_bucket, _MATCH_SCHEMA)
         .groupBy("left", "right", "band")
@@ -63,7 +65,9 @@ def look_up_short_lists(
 
 def _with_units(members: DataFrame, matches: DataFrame) -> DataFrame:
     """Each member with its ``units``: the filled segments that are not in crowded lists."""
-    lost = matches.where(F.col("left") == F.col("right")).selectExpr("left AS id", "band", "matches")
+    lost = matches.where(
+        F.col("left") == F.col("right")
+    ).selectExpr("left AS id", "band", "matches")
     units = (F.col("filled") - F.zeroifnull("matches")).alias("units")
     return lookup(members, lost, ["id", "band"], spread_by="id").select("id", "band", "size", units)
 
@@ -110,7 +114,7 @@ def _pack(batch: pa.RecordBatch, similarity: Similarity, buckets: int) -> Iterat
 
 
 def _match_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the short lists that each pair shares, and as a set's pair with itself its crowded ones.
+    """Count the short lists that each pair shares. A set's pair with itself counts crowded ones.
 
     A crowded list shrinks to one marker as soon as it is seen, which bounds the memory.
     """
@@ -133,7 +137,9 @@ def _match_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     other = np.concatenate([at + apart for apart, at in enumerate(starts, start=1)])
     is_pair = (ids[one] != ids[other]) & (bands[one] == bands[other])
     one, other = one[is_pair], other[is_pair]
-    yield from _tally(np.minimum(ids[one], ids[other]), np.maximum(ids[one], ids[other]), bands[one])
+    yield from _tally(
+        np.minimum(ids[one], ids[other]), np.maximum(ids[one], ids[other]), bands[one]
+    )
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
