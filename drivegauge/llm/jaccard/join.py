@@ -21,7 +21,7 @@ from drivegauge.llm.jaccard.short_lists import look_up_short_lists
 from drivegauge.llm.tasks import Columns, annotate_texts
 from drivegauge.operators.joins import lookup, salted_join
 from drivegauge.schema import column
-from drivegauge.sources.scratch import materialize, temporary
+from drivegauge.sources.scratch import materialize, materialize_result, temporary
 
 
 class JaccardJoin:
@@ -135,10 +135,13 @@ def drop_near_duplicates(
     without words are linked with nothing, and stay.
     """
     distinct = one_row_per_id(docs, id_col, text_col)
-    components = JaccardJoin(distinct, similarity, id_col, text_col).components()
     key, kept_id = unused_name(docs, "id"), unused_name(docs, "kept_id")
-    spare = components.where(F.col("doc_id") != F.col("component_id"))
-    spare = materialize(spare.select("doc_id", "component_id").toDF(key, kept_id), "duplicates")
+
+    def duplicates() -> DataFrame:
+        components = JaccardJoin(distinct, similarity, id_col, text_col).components()
+        return components.where("doc_id != component_id").select("doc_id", "component_id")
+
+    spare = materialize_result(duplicates, "duplicates").toDF(key, kept_id)
     marked = lookup(distinct.withColumn(key, column(id_col).cast("long")), spare, [key], key)
     return marked.where(F.isnull(kept_id)).drop(key, kept_id)
 

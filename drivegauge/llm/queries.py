@@ -15,7 +15,7 @@ from drivegauge.llm.neighbours import nearest_neighbours
 from drivegauge.llm.quality import judge_quality
 from drivegauge.llm.sharding import assign_shards
 from drivegauge.llm.token_counts import count_tokens
-from drivegauge.sources.scratch import materialize, new_folder
+from drivegauge.sources.scratch import materialize, materialize_result, new_folder
 
 CONTEXT_TOKENS = 2048
 SHARDS = 40
@@ -144,7 +144,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.75 on five-word shingles."""
-    components = JaccardJoin(inputs.table(spark, data_dir, "documents")).components()
+    docs = inputs.table(spark, data_dir, "documents")
+    components = materialize_result(lambda: JaccardJoin(docs).components(), "components")
     return components.select("doc_id", "n_shingles", "component_id")
 
 
