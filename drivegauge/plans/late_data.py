@@ -3,7 +3,8 @@
 Each update is one committed increment, and applying a delivery again changes nothing.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from drivegauge.sources.increments import AppendTable, UpsertTable
 MAIN_SOURCE = "raw"
 
 _BYTES_PER_HASH = 16
+# The most spans of time that a scan is given to skip by.
+_SCAN_SPANS = 32
 
 
 def apply_delivery(spark: SparkSession, source: str, output: str, name: str) -> None:
@@ -44,34 +47,38 @@ class CleanedReadings:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(spark, path, partition_by=["source", "event_date"])
+        self.table = AppendTable(
+            spark, path, partition_by=["source", "event_date"], sort_by=["event_date", "event_ts"]
+        )
 
     def merge(self, delivery: DataFrame, source: str) -> None:
         """Add the delivery's rows whose keys are new, marked with the name ``source``."""
         rows = coerce(delivery)
         if self.table.increments():
             hours = rows_per_hour(rows)
-            new = new_key_holders(rows, self._saved_on_days({hour // 24 for hour in hours}), hours)
+            new = new_key_holders(rows, self._saved_on_days_of(hours), hours)
         else:
             new = cleaning.key_holders(rows)
         self.table.write(new.select(F.lit(source).alias("source"), "*", _event_date()))
 
-    def read(self, on_days_of: DataFrame | None = None) -> DataFrame:
-        """The cleaned rows with their ``source``: all, or those on the days of other readings."""
-        if on_days_of is None:
+    def read(self, in_hours_of: DataFrame | None = None) -> DataFrame:
+        """The cleaned rows with their ``source``: all, or those in the hours of other readings."""
+        if in_hours_of is None:
             saved = self.table.read()
         else:
-            saved = self._saved_on_days({hour // 24 for hour in rows_per_hour(on_days_of)})
+            hours = rows_per_hour(in_hours_of)
+            saved = in_hours(self._saved_on_days_of(hours), hours)
         return cleaning.drop_incomplete(saved).drop("event_date")
 
-    def _saved_on_days(self, days: set[int]) -> DataFrame:
+    def _saved_on_days_of(self, hours: Iterable[int]) -> DataFrame:
         # As constants, the days always prune partitions; a join may not.
-        return self.table.read().where(F.unix_date("event_date").isin(sorted(days)))
+        days = sorted({hour // 24 for hour in hours})
+        return self.table.read().where(F.unix_date("event_date").isin(days))
 
 
 def hour_number() -> Column:
     """A reading's hour, counted from 1970."""
-    return utc.floor_div(F.unix_micros("event_ts"), 3600 * utc.SECOND)
+    return utc.floor_div(F.unix_micros("event_ts"), utc.HOUR)
 
 
 def rows_per_hour(readings: DataFrame) -> dict[int, int]:
@@ -80,9 +87,19 @@ def rows_per_hour(readings: DataFrame) -> dict[int, int]:
 
 
 def in_hours(readings: DataFrame, hours: Iterable[int]) -> DataFrame:
-    """The readings with one of these ``hour_number`` values."""
-    listed = ", ".join(f"{hour}L" for hour in sorted(hours)) or "NULL"
-    return readings.withColumn("_hour", hour_number()).where(f"_hour IN ({listed})").drop("_hour")
+    """The readings with one of these ``hour_number`` values.
+
+    Spans of time around the hours reach the scan, which skips the row groups and pages outside.
+    """
+    hours = sorted(hours)
+    time = F.col("event_ts")
+    # Spark may shift an ancient bound between calendars, so all times before 1970 are read.
+    in_spans = time < _start_of(0)
+    for first, last in _covering_spans([hour for hour in hours if hour >= 0]):
+        in_spans |= (time >= _start_of(first)) & (time < _start_of(last + 1))
+    listed = ", ".join(f"{hour}L" for hour in hours) or "NULL"
+    numbered = readings.where(in_spans).withColumn("_hour", hour_number())
+    return numbered.where(f"_hour IN ({listed})").drop("_hour")
 
 
 def new_key_holders(delivery: DataFrame, saved: DataFrame, hours: Mapping[int, int]) -> DataFrame:
@@ -151,10 +168,7 @@ class HourlyTimeline:
             self.table.write(self._summarise(cleaned.read()))
             return
         gained = cleaned.read().where(F.col("source") == source)
-        hours = gained.select(_hour_bucket()).distinct()
-        # Choosing among the summaries, not the readings, keeps a busy hour out of the join.
-        touched_days = self._summarise(cleaned.read(on_days_of=gained))
-        self.table.write(touched_days.join(hours, "hour_bucket", "left_semi"))
+        self.table.write(self._summarise(cleaned.read(in_hours_of=gained)))
 
     def read(self) -> DataFrame:
         """One row per UTC hour with readings."""
@@ -176,6 +190,18 @@ class HourlyTimeline:
         )
 
 
+def _covering_spans(hours: Sequence[int]) -> list[tuple[int, int]]:
+    """A few spans, as first and last hour, that hold the sorted hours and skip the widest gaps."""
+    gaps = [(before, after) for before, after in pairwise(hours) if after - before > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _SCAN_SPANS - 1]
+    edges = sorted([*hours[:1], *(hour for gap in widest for hour in gap), *hours[-1:]])
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def _start_of(hour: int) -> Column:
+    return F.timestamp_micros(F.lit(hour * utc.HOUR))
+
+
 def _event_date() -> Column:
     return utc.date_of("event_ts").alias("event_date")
 

@@ -19,12 +19,23 @@ SNAPSHOT_EVERY = 16
 
 
 class AppendTable:
-    """The union of the folders ``increment=0``, ``increment=1`` and so on below ``path``."""
+    """The union of the folders ``increment=0``, ``increment=1`` and so on below ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    Each file is in the order of ``sort_by``, so that a filter on it skips most of the file. It must
+    begin with just those partition columns that vary within a write, or Spark drops the order.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = str(path)
         self.partition_by = partition_by
+        self.sort_by = sort_by
 
     def increments(self) -> int:
         """How many increments are committed."""
@@ -53,6 +64,8 @@ class AppendTable:
         if self.partition_by:
             # Few files per partition, while Spark still splits a very large one between tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
         write_table(rows, self._folder(number), partition_by=self.partition_by)
 
     def _folder(self, number: int) -> str:

@@ -13,7 +13,7 @@ class CleanIngest(StreamJob):
     """Keeps a table equal to ``clean`` of everything that has arrived.
 
     A key may come again at any time, so no state store could ever forget one. The saved table is
-    the memory instead: each batch looks up its own keys in the days that it touches.
+    the memory instead: each batch looks up its own keys in the hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, output: str):

@@ -1,3 +1,6 @@
+from datetime import UTC, datetime
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,9 +9,13 @@ from drivegauge.plans.late_data import (
     DeviceDimension,
     HourlyTimeline,
     apply_delivery,
+    in_hours,
+    rows_per_hour,
 )
 from drivegauge.schema import WRITE_LATENCY
-from tests.support import at, raw_table, records
+from drivegauge.session import session_settings
+from drivegauge.sources.tables import save_and_reload
+from tests.support import at, raw_table, records, typed_table, values
 
 
 def reading(device, seconds, latency="30", name=None):
@@ -61,6 +68,36 @@ def test_days_that_a_delivery_does_not_touch_are_not_read(spark, tmp_path, main)
     assert timeline.read().count() == 3
 
 
+def test_the_scan_skips_the_other_hours_of_a_touched_day(spark, tmp_path):
+    cleaned = CleanedReadings(spark, tmp_path)
+    day = raw_table(spark, [reading("a", step * 7919 % 8640 * 10) for step in range(8640)])
+    small_pages = {"parquet.page.row.count.limit": "100", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, small_pages):
+        cleaned.merge(day, "raw")
+        noon = cleaned.read(in_hours_of=typed_table(spark, [{"event_ts": at(12 * 3600)}]))
+        assert len(noon.collect()) == 360
+    scan = noon._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 8640 / 4
+
+
+def test_saved_readings_are_in_order_of_time(spark, tmp_path):
+    day = raw_table(spark, [reading("a", step * 79 % 500) for step in range(500)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        CleanedReadings(spark, tmp_path).merge(day, "raw")
+    [saved_file] = tmp_path.rglob("*.parquet")
+    assert pq.ParquetFile(saved_file).read()["event_ts"].to_pylist() == [*map(at, range(500))]
+
+
+def test_scattered_and_ancient_hours_are_chosen_exactly(spark, tmp_path):
+    wrong_clocks = [datetime(year, 10, 10, tzinfo=UTC) for year in (1582, 1969, 1970, 9999)]
+    edges = [at(3600 * hour + second) for hour in range(400) for second in (0, 3599.999999)]
+    rows = typed_table(spark, [{"event_ts": time} for time in [*edges, *wrong_clocks]])
+    saved = save_and_reload(rows, tmp_path / "readings")
+    wanted = saved.where("row_id div 2 % 7 IN (0, 1, 3) OR row_id >= 800")
+    assert values(in_hours(saved, rows_per_hour(wanted)), "row_id") == values(wanted, "row_id")
+    assert in_hours(saved, []).isEmpty()
+
+
 def test_a_delivery_rewrites_only_what_it_changes(spark, tmp_path, main, late):
     main.write.parquet(str(tmp_path / "raw"))
     late.write.parquet(str(tmp_path / "late"))
