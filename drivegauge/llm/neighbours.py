@@ -4,12 +4,15 @@ The tree is fitted on a bounded sample and sent to the executors, and every vect
 its leaf. Leaves are packed into blocks of bounded size, a crowded leaf over several. A query walks
 the tree best bin first, goes to the blocks that hold its leaves and is scored against those leaves
 only. How many leaves it visits is widened until a sample of the queries reaches the wanted recall.
+
+A popular block serves its visitors in several shifts, each a task with its own copy of the block.
+The shuffle thus grows with the visits, and leaves that no query visits take no part in it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ _MATCH_SCHEMA = "query_id long, vec_id long, score double, leaf int"
 # A task holds one block and about this many queries, and scores a few of them at a time.
 _QUERIES_PER_TASK = 16_384
 _QUERIES_AT_ONCE = 256
+# A task makes about this many rows of query and block at a time, or those of one query.
+_PROBES_AT_ONCE = 1 << 16
 # Far more than the rounding error of an inner product, relative to the two lengths.
 _ROUNDING_SLACK = 1e-11
 
@@ -78,12 +83,17 @@ class _Layout:
         return cls(rows, np.where(is_crowded, own[:-1], shared[:-1]), blocks)
 
     def block_of(self, leaf: Column, key: Column) -> Column:
-        first, count = (
-            F.get(literal_array(values.tolist(), "int"), leaf)
-            for values in (self.first_block, self.blocks)
-        )
+        """The block in which a leaf keeps the vector with this key."""
+        first, count = _of_node(self.first_block, leaf), _of_node(self.blocks, leaf)
         return first + F.pmod(F.xxhash64(key), count).cast("int")
 
+    def shifts(self, visitors: np.ndarray, queries: int) -> np.ndarray:
+        """Per node, the copies of its vectors that its block's ``visitors`` need; 0 without any."""
+        visitors = visitors * (self.rows > 0)
+        _, block = np.unique(self.first_block, return_inverse=True)
+        in_block = np.minimum(np.bincount(block, visitors), queries)[block]
+        return np.ceil(in_block / _QUERIES_PER_TASK).astype(np.int64) * (visitors > 0)
+
     def by_block(self, leaves: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """The blocks that hold any of these leaves, and for each block those that it holds."""
         bounds = bounds_of(self.blocks[leaves])
@@ -139,10 +149,7 @@ class VectorIndex:
 
             ship_package(vectors.sparkSession)
             entries = materialize(points.withColumn("leaf", leaf_of("vector")), "vector-index")
-        rows = np.zeros(len(tree.children), np.int64)
-        for leaf, count in entries.groupBy("leaf").count().collect():
-            rows[leaf] = count
-        return cls(tree, entries, _Layout.pack(rows, block_rows))
+        return cls(tree, entries, _Layout.pack(_count_by_leaf(entries, tree), block_rows))
 
     def prepare(
         self, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding"
@@ -186,10 +193,16 @@ class VectorIndex:
         tree, layout = self.tree, self.layout
         probe_schema, match_schema = arrow_schema(_PROBE_SCHEMA), arrow_schema(_MATCH_SCHEMA)
 
+        @F.arrow_udf("array<int>")
+        def walk(vectors: pa.Array) -> pa.Array:
+            walks = (_walk(vector, tree, layout, k, visits) for vector in _matrix(vectors))
+            return pa.array(walks, pa.list_(pa.int32()))
+
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            step = math.ceil(_PROBES_AT_ONCE / layout.blocks.sum())
             for batch in batches:
-                for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                    columns = _route(batch.slice(start, _QUERIES_AT_ONCE), tree, layout, k, visits)
+                for start in range(0, len(batch), step):
+                    columns = _route(batch.slice(start, step), layout)
                     yield pa.record_batch(columns, schema=probe_schema)
 
         def score(probes: pa.Table, block: pa.Table) -> pa.Table:
@@ -197,11 +210,17 @@ class VectorIndex:
             batches = [pa.record_batch(columns, schema=match_schema) for columns in found]
             return pa.Table.from_batches(batches, match_schema)
 
-        shifts = max(math.ceil(queries.count() / _QUERIES_PER_TASK), 1)
-        probes = queries.mapInArrow(route, _PROBE_SCHEMA)
-        probes = probes.withColumn("shift", F.pmod(F.hash("id"), F.lit(shifts)))
-        blocks = self.entries.withColumn("block", layout.block_of(F.col("leaf"), F.col("id")))
-        blocks = blocks.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(shifts - 1))))
+        walks = materialize(queries.withColumn("leaves", walk("vector")), "walks")
+        visitors = _count_by_leaf(walks.select(F.explode("leaves").alias("leaf")), tree)
+        shifts = layout.shifts(visitors, walks.count())
+        own_shift = F.pmod(F.hash("id"), _of_node(shifts, F.col("leaves")[0]))
+        probes = walks.mapInArrow(route, _PROBE_SCHEMA).withColumn("shift", own_shift)
+        copies = _of_node(shifts, F.col("leaf"))
+        blocks = self.entries.where(copies > 0).select(
+            "*",
+            layout.block_of(F.col("leaf"), F.col("id")).alias("block"),
+            F.explode(F.sequence(F.lit(0), copies - 1)).alias("shift"),
+        )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             probes.groupBy("block", "shift")
@@ -223,21 +242,33 @@ def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return one_row_per_id(rows.where(F.isnotnull("id") & is_finite & has_length), "id", "vector")
 
 
-def _route(queries: pa.RecordBatch, tree: KMeansTree, layout: _Layout, k: int, visits: int) -> dict:
+def _count_by_leaf(df: DataFrame, tree: KMeansTree) -> np.ndarray:
+    """For each node of the tree, the rows whose ``leaf`` it is."""
+    counts = np.zeros(len(tree.children), np.int64)
+    for leaf, count in df.groupBy("leaf").count().collect():
+        counts[leaf] = count
+    return counts
+
+
+def _of_node(values: np.ndarray, node: Column) -> Column:
+    return F.get(literal_array(values.tolist(), "int"), node)
+
+
+def _walk(query: np.ndarray, tree: KMeansTree, layout: _Layout, k: int, visits: int) -> np.ndarray:
+    """A query's best ``visits`` leaves, and further ones until they hold over ``k`` vectors."""
+    bins = tree.best_bins(query)
+    leaves = list(islice(bins, visits))
+    candidates = layout.rows[leaves].sum()
+    while candidates <= k and (leaf := next(bins, None)) is not None:
+        leaves.append(leaf)
+        candidates += layout.rows[leaf]
+    return np.array(leaves, np.int32)
+
+
+def _route(walks: pa.RecordBatch, layout: _Layout) -> dict:
     """One row per query and block, with the leaves to look at there."""
-    rows_in = layout.rows.tolist()
-    blocks, leaves = [], []
-    for vector in _matrix(queries["vector"]):
-        visited, candidates = [], 0
-        for leaf in tree.best_bins(vector):
-            visited.append(leaf)
-            candidates += rows_in[leaf]
-            if len(visited) >= visits and candidates > k:
-                break
-        own_blocks, own_leaves = layout.by_block(np.array(visited, np.int32))
-        blocks.append(own_blocks)
-        leaves.append(own_leaves)
-    repeated = queries.take(np.repeat(np.arange(len(queries)), [len(own) for own in blocks]))
+    blocks, leaves = zip(*(layout.by_block(walk.values.to_numpy()) for walk in walks["leaves"]))
+    repeated = walks.drop_columns("leaves").take(rows_of(bounds_of([*map(len, blocks)])))
     return {
         "block": np.concatenate(blocks),
         "id": repeated["id"],

@@ -56,6 +56,30 @@ def test_a_crowded_leaf_is_split_and_ties_go_to_the_smaller_id(spark, monkeypatc
     assert sorted(found.collect()) == brute_force(vectors, range(0, 900, 20), 20)
 
 
+def test_only_popular_blocks_are_copied(monkeypatch):
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 10)
+    # The root, three leaves in one block, one leaf in the next, and a leaf of three blocks.
+    layout = neighbours._Layout.pack(np.array([0, 40, 40, 20, 100, 250]), block_rows=100)
+    assert layout.shifts(np.array([0, 8, 7, 0, 1, 90]), queries=95).tolist() == [0, 2, 2, 0, 1, 9]
+    assert layout.shifts(np.array([0, 9, 9, 9, 0, 0]), queries=9).tolist() == [0, 1, 1, 1, 0, 0]
+
+
+def test_results_do_not_depend_on_blocks_or_shifts(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1200, 8))
+    vectors[::3] += 6
+    table = table_of(spark, vectors)
+
+    def search(block_rows):
+        index = VectorIndex.build(table, branching=4, leaf_rows=20, block_rows=block_rows)
+        return sorted(index.search(index.prepare(table.where("vec_id % 5 = 0")), 5, 3).collect())
+
+    in_one_task = search(block_rows=10_000)
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 8)
+    assert search(block_rows=25) == in_one_task
+    assert len(in_one_task) == 240 * 5
+
+
 def test_odd_tables(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [-2.0, 0.0]), (3, [-5.0, 0.0])]
