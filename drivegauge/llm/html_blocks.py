@@ -28,12 +28,17 @@ _ENDS = {
 
 # Tags, and words in a class, id or role, by which authors mark what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adv advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer "
-    "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies reply respond share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+_FURNITURE_WORDS = (
+    "ad ads adsbygoogle adv advert advertisement adverts alert banner breadcrumb breadcrumbs "
+    "byline comment comments complementary consent contentinfo cookie cookies copyright dialog "
+    "disqus foot footer gdpr header masthead menu modal nav navigation newsletter notice pager "
+    "pagination popup promo related replies reply respond share sharing side signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
+)
+# Such a word alone, or run together with a place or a shape, as in "topnav" and "commentlist".
+_FURNITURE_NAME = re.compile(
+    f"(?:bottom|left|main|page|reader|right|site|sub|top|user)?(?:{'|'.join(_FURNITURE_WORDS)})"
+    "(?:area|bar|block|box|container|form|links|list|section|slot|unit|wrap|wrapper)?"
 )
 _MAIN_WORDS = frozenset("article content entry main post story".split())
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
@@ -48,9 +53,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element that holds the blocks ``first:end``, with what it inherits from those around it.
 
-    ``box`` is the nearest element that is not inline, and ``furniture`` the nearest that is marked
-    as page furniture; either may be the element itself. Within ``embedded`` content, such as a
-    drawing or a control, no tag starts or ends a block.
+    ``box`` is the nearest element that is not inline, ``article`` the nearest with that tag, and
+    ``furniture`` the nearest that is marked as page furniture; each may be the element itself. A
+    mere name can put it ``in_main``, but only a tag or role ``in_declared_main``. Within
+    ``embedded`` content, such as a drawing or a control, no tag starts or ends a block.
     """
 
     tag: str
@@ -61,8 +67,9 @@ class Element:
     hidden: bool = False
     embedded: bool = False
     in_link: bool = False
-    in_article: bool = False
     in_main: bool = False
+    in_declared_main: bool = False
+    article: "Element | None" = None
     furniture: "Element | None" = None
     box: "Element | None" = None
 
@@ -76,6 +83,11 @@ class Block:
     box: Element
     furniture: Element | None
 
+    @property
+    def plain_chars(self) -> float:
+        """The length of the text outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 def parse_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Markup may be broken or unfinished."""
@@ -151,11 +163,12 @@ class _BlockParser(HTMLParser):
             hidden=parent.hidden or hidden or tag in _EMBEDDED,
             embedded=parent.embedded or tag in _EMBEDDED,
             in_link=parent.in_link or (tag == "a" and "href" in attrs),
-            in_article=parent.in_article or tag == "article",
             in_main=parent.in_main or is_main or tag == "main",
+            in_declared_main=parent.in_declared_main or "main" in (tag, attrs.get("role")),
         )
         is_furniture = is_furniture or tag in _FURNITURE_TAGS or tag == "form"
         child.furniture = child if is_furniture else parent.furniture
+        child.article = child if tag == "article" else parent.article
         child.box = child if is_box else parent.box
         return child
 
@@ -191,4 +204,4 @@ def is_landmark(element: Element) -> bool:
 def _read_names(names: str) -> tuple[bool, bool]:
     """Whether class names, an id and a role speak of furniture, and whether of the main text."""
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBES_PAGE.sub("", names))}
-    return not words.isdisjoint(_FURNITURE_WORDS), not words.isdisjoint(_MAIN_WORDS)
+    return any(map(_FURNITURE_NAME.fullmatch, words)), not words.isdisjoint(_MAIN_WORDS)

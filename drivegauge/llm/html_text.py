@@ -39,8 +39,10 @@ _SHAPE_WEIGHTS = {
 _MARK_WEIGHTS = {
     "in_article": 4.5,
     "beside_article": -4.0,
+    "other_article": -12.0,
     "beside_headline": -2.5,
     "in_main": 1.0,
+    "beside_main": -4.0,
     "furniture": -40.0,
 }
 PRIOR_WEIGHTS = _SHAPE_WEIGHTS | _MARK_WEIGHTS
@@ -48,6 +50,7 @@ PRIOR_WEIGHTS = _SHAPE_WEIGHTS | _MARK_WEIGHTS
 _PARAGRAPHS = frozenset(("p", "blockquote", "pre"))
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _NOTICE = re.compile("©|cookies|rights reserved|privacy policy|subscribe|sign up|advertisement")
+_COPYRIGHT_LINE = re.compile(r"©|copyright (©|\(c\)|\d{4})", re.IGNORECASE)
 _LONGEST_NOTICE = 300
 # The titles of boxes that follow an article without being part of it.
 _FURNITURE_TITLE = re.compile(
@@ -141,9 +144,12 @@ def fit_block_classifier(
 
 def _features(blocks: Sequence[Block]) -> list[dict[str, float]]:
     is_furniture = _furniture(blocks)
-    own = [block for block, marked in zip(blocks, is_furniture) if not marked]
-    has_article = any(block.box.in_article for block in own)
-    densest = _densest(own)
+    unmarked = [block for block, marked in zip(blocks, is_furniture) if not marked]
+    articles = _own_articles(unmarked)
+    own = [block for block in unmarked if not block.box.article or block.box.article in articles]
+    declared = [block for block in own if block.box.in_declared_main]
+    has_article, has_main = bool(articles), bool(declared)
+    densest = _densest(declared or own)
     has_headline = any(blocks[place].box.tag == "h1" for place in densest) and len(densest) > 1
     return [
         {
@@ -153,18 +159,42 @@ def _features(blocks: Sequence[Block]) -> list[dict[str, float]]:
             "ends_sentence": block.text[-1] in ".!?…。\"”",
             "paragraph": block.box.tag in _PARAGRAPHS,
             "heading": block.box.tag in _HEADINGS,
-            "notice_words": not block.box.in_article and _sounds_like_notice(block.text),
+            "notice_words": not block.box.article and _sounds_like_notice(block.text),
             "in_densest": place in densest,
-            "in_article": block.box.in_article,
-            "beside_article": has_article and not block.box.in_article,
+            "in_article": block.box.article in articles,
+            "beside_article": has_article and not block.box.article,
+            "other_article": bool(block.box.article) and block.box.article not in articles,
             "beside_headline": has_headline and not has_article and place not in densest,
             "in_main": block.box.in_main,
+            "beside_main": has_main and not has_article and not block.box.in_declared_main,
             "furniture": is_furniture[place],
         }
         for place, block in enumerate(blocks)
     ]
 
 
+def _own_articles(blocks: Sequence[Block]) -> set[Element]:
+    """The ``article`` elements with the page's own text. Comments and teasers use that tag too.
+
+    These are the ones with a headline and prose. Failing that, there are none if a headline outside
+    them has more prose beside it than any of them has. Otherwise they are the outermost with prose.
+    """
+    headlines = [block for block in blocks if block.box.tag == "h1"]
+    with_headline = {_container(block) for block in headlines}
+    prose: Counter[Element | None] = Counter()
+    for block in blocks:
+        counts = block.box.article or _container(block) in with_headline
+        if counts and block.box.tag not in _HEADINGS:
+            prose[block.box.article] += block.plain_chars
+    outside = prose.pop(None, 0)
+    if headed := {block.box.article for block in headlines if prose[block.box.article]}:
+        return headed
+    if outside > max(prose.values(), default=0) and not any(one.box.article for one in headlines):
+        return set()
+    articles = {block.box.article for block in blocks} - {None}
+    return {article for article in articles if not prose[article.parent.article]}
+
+
 def _sounds_like_notice(text: str) -> bool:
     return len(text) <= _LONGEST_NOTICE and bool(_NOTICE.search(text.lower()))
 
@@ -173,14 +203,22 @@ def _furniture(blocks: Sequence[Block]) -> list[bool]:
     """Which blocks are furniture. An article's headline and a wrapper of the whole page are not."""
     chars = list(accumulate((len(block.text) for block in blocks), initial=0))
     headlines = list(accumulate((block.box.tag == "h1" for block in blocks), initial=0))
+    chars_by_mark: Counter[Element | None] = Counter()
+    for block in blocks:
+        chars_by_mark[block.furniture] += block.plain_chars
 
     def holds(mark: Element, block: Block) -> bool:
-        around = mark.parent
-        if block.box.tag == "h1" and (around.in_article or around.in_main) and not around.furniture:
+        around, article = mark.parent, block.box.article
+        if block.box.tag == "h1" and (around.article or around.in_main) and not around.furniture:
             return False
         has_headline = headlines[mark.end] > headlines[mark.first]
         has_most_text = 2 * (chars[mark.end] - chars[mark.first]) > chars[-1]
-        return is_landmark(mark) or not (has_headline and has_most_text)
+        has_article = article is not around.article and chars_by_mark[mark] > chars_by_mark[None]
+        return is_landmark(mark) or not (has_headline and (has_most_text or has_article))
+
+    def is_copyright(block: Block) -> bool:
+        is_short = len(block.text) <= _LONGEST_NOTICE
+        return is_short and not block.box.article and bool(_COPYRIGHT_LINE.match(block.text))
 
     marked, titled_until = [], 0
     for place, block in enumerate(blocks):
@@ -188,9 +226,8 @@ def _furniture(blocks: Sequence[Block]) -> list[bool]:
         is_title = box.first == place and _FURNITURE_TITLE.fullmatch(block.text)
         if is_title and headlines[box.end] == headlines[place] > 0:
             titled_until = max(titled_until, box.end)
-        marked.append(
-            place < titled_until or bool(block.furniture and holds(block.furniture, block))
-        )
+        is_marked = bool(block.furniture and holds(block.furniture, block))
+        marked.append(is_marked or place < titled_until or is_copyright(block))
     return marked
 
 
@@ -211,11 +248,10 @@ def _densest(blocks: Sequence[Block]) -> range:
     with_headline = {_container(block) for block in blocks if block.box.tag == "h1"}
     scores: Counter[Element] = Counter()
     for block in blocks:
-        plain_chars = len(block.text) * (1 - block.link_share)
         box = _container(block)
-        scores[box] += plain_chars * (3 if box in with_headline else 1)
+        scores[box] += block.plain_chars * (3 if box in with_headline else 1)
         if box.parent:
-            scores[box.parent.box] += plain_chars / (1 if box.tag == "section" else 2)
+            scores[box.parent.box] += block.plain_chars / (1 if box.tag == "section" else 2)
     best = max(scores, key=scores.get, default=Element(""))
     return range(best.first, best.end)
 

@@ -49,6 +49,34 @@ LAYOUTS = {
         "<form><table><tr><td>{menu}<td><h1>{title}</h1>{paragraphs}"
         "<tr><td>© Example</table></form>"
     ),
+    "comments as inner articles": (
+        "<article><h2>{title}</h2>{paragraphs}"
+        "<section><article><p>{other}</article><article><p>{other}</article></section></article>"
+    ),
+    "teasers beside the article": (
+        "<main><article><h1>{title}</h1>{paragraphs}</article>"
+        "<article><h3><a href=/next>Next</a></h3><p>{other}</article></main>"
+    ),
+    "only teasers are articles": (
+        "<div><h1>{title}</h1>{paragraphs}</div>"
+        "<div><article><p>{other}</article><article><p>{other}</article></div>"
+    ),
+    "body as an inner article": "<article><h1>{title}</h1><article>{paragraphs}</article>",
+    "the site's name as headline": (
+        "<div><h1>Site</h1><p>{other}</div><article><h2>{title}</h2>{paragraphs}</article>"
+    ),
+    "names run together": (
+        "<article><h1>{title}</h1><div class=adslot>{other}</div>{paragraphs}"
+        "<ol class=commentlist><li><p>{other}</ol><div id=pagefooter>{other}</div></article>"
+    ),
+    "misleading name and many comments": (
+        "<article class='post comments-open'><h1>{title}</h1>{paragraphs}</article>"
+        "<div id=comments>{paragraphs}{paragraphs}</div>"
+    ),
+    "longer text beside main": (
+        "<div role=main><h2>{title}</h2>{paragraphs}</div><div>{paragraphs}{paragraphs}</div>"
+    ),
+    "no containers": "{menu}<h1>{title}</h1>{paragraphs}<hr><p>© 2024 Example and others.",
 }
 FRAGMENTS = [
     *"<>/&#;![]-= x1'",
