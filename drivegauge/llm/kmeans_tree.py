@@ -10,6 +10,7 @@ import math
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -56,16 +57,20 @@ class KMeansTree:
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, by always going on from the nearest centre not yet visited."""
+        # The sample bounds the tree, and one product over all centres is cheaper than one a node.
         point = np.append(query / np.linalg.norm(query), 0)
+        distances = (self._squared_lengths - 2 * np.einsum("ij,j", self.centres, point)).tolist()
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             if not (below := self.children[node]):
                 yield node
-                continue
-            offsets = self.centres[below.start : below.stop] - point
-            for entry in zip((offsets * offsets).sum(axis=1).tolist(), below):
-                heapq.heappush(queue, entry)
+            for child in below:
+                heapq.heappush(queue, (distances[child], child))
+
+    @cached_property
+    def _squared_lengths(self) -> np.ndarray:
+        return (self.centres * self.centres).sum(axis=1)
 
 
 def _lift(vectors: np.ndarray, radius: float) -> np.ndarray:
