@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drivegauge.functions.numeric import holds
 from drivegauge.functions.reshape import literal_array
+from drivegauge.sources.scratch import materialize
 
 # The largest table that is broadcast.
 BROADCAST_BYTES = 32 << 20
@@ -15,6 +17,8 @@ BROADCAST_BYTES = 32 << 20
 MIN_SLICE_ROWS = 10_000
 
 _KEY_BUCKETS = 4096
+# The 64-bit words of a bitmap of keys. With their numbers, they measure ``BROADCAST_BYTES``.
+_BITMAP_WORDS = 1 << 20
 
 
 def lookup(
@@ -61,6 +65,31 @@ def salted_join(
     return _join(sliced, copied, [*keys, "_slice"], how).drop("_slice")
 
 
+def mark_candidates(rows: DataFrame, key_hash: Column, hashes: DataFrame, name: str) -> DataFrame:
+    """Add the flag ``name``: whether a row's 64-bit ``key_hash`` may be in the column ``hashes``.
+
+    The hashes are folded into a bitmap of bounded size and broadcast, so ``rows`` is not shuffled.
+    No match is missed. Of the other rows, about 1.5% are flagged for each million hashes, so the
+    flagged rows still need an exact check.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(value, F.lit(_BITMAP_WORDS))
+
+    def bit(value: Column) -> Column:
+        place = F.shiftrightunsigned(value, 58).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    listed = F.col("_hash")
+    words = hashes.toDF("_hash").groupBy(word(listed).alias("_word"))
+    bitmap = materialize(words.agg(F.bit_or(bit(listed)).alias("_bits")), "key-bitmap")
+    return (
+        rows.join(F.broadcast(bitmap), word(key_hash) == F.col("_word"), "left")
+        .withColumn(name, holds(F.col("_bits").bitwiseAND(bit(key_hash)) != 0))
+        .drop("_word", "_bits")
+    )
+
+
 def size_in_bytes(table: DataFrame) -> Column:
     """Aggregate: what a flat table takes in memory, counting the actual length of its text."""
     row_bytes = F.lit(16 * len(table.columns)).cast("long")

@@ -7,7 +7,7 @@ from drivegauge.functions.numeric import exceeds, ratio, rounded_percent
 from drivegauge.functions.reshape import as_rows
 from drivegauge.operators.features import add_static_features, add_total_iops
 from drivegauge.operators.rolling import FLEET_BY_TIME, Frame, add_rolling
-from drivegauge.schema import WRITE_LATENCY, require
+from drivegauge.schema import WRITE_LATENCY, column, require
 
 ROLLING_STATISTICS = {
     "rolling_mean_latency": ("mean", WRITE_LATENCY),
@@ -38,9 +38,11 @@ def add_rolling_features(df: DataFrame, frame: Frame = FLEET_BY_TIME) -> DataFra
 
 def rebuild_features(df: DataFrame, is_new: Column, frame: Frame = FLEET_BY_TIME) -> DataFrame:
     """``build_features`` of just the rows whose frame holds a new row."""
-    marked = add_static_features(df).withColumn("_new", F.when(is_new, True))
+    layout = _feature_layout(df)
+    marked = add_total_iops(df).withColumn("_new", F.when(is_new, True))
     framed = add_rolling(marked, frame, {**ROLLING_STATISTICS, "_new_rows": ("count", "_new")})
-    return _add_burstiness(framed.where(F.col("_new_rows") > 0).drop("_new", "_new_rows"))
+    affected = framed.where(F.col("_new_rows") > 0)
+    return add_static_features(_add_burstiness(affected)).select(layout)
 
 
 def add_time_series_features(
@@ -91,6 +93,11 @@ def flag_summary(df: DataFrame) -> DataFrame:
     return totals.select(as_rows(["feature", "flagged", "pct"], rows))
 
 
+def _feature_layout(df: DataFrame) -> list[Column]:
+    """The columns of ``df``, then the static features, then the rolling ones."""
+    return list(map(column, dict.fromkeys([*add_static_features(df).columns, *ROLLING_FEATURES])))
+
+
 def _with_total_iops(df: DataFrame) -> DataFrame:
     return df if "total_iops" in df.columns else add_total_iops(df)
 

@@ -12,20 +12,27 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from drivegauge.functions.numeric import holds
 from drivegauge.operators.cleaning import drop_incomplete
 from drivegauge.operators.coercion import coerce
 from drivegauge.operators.detectors import FittedDetectors
-from drivegauge.operators.joins import lookup
+from drivegauge.operators.joins import lookup, mark_candidates
 from drivegauge.operators.rolling import Frame
 from drivegauge.operators.root_cause import label_root_causes
 from drivegauge.operators.timeseries import rebuild_features
 from drivegauge.plans.batch import stage_table
-from drivegauge.plans.late_data import MAIN_SOURCE, in_hours, new_key_holders, rows_per_hour
+from drivegauge.plans.late_data import (
+    MAIN_SOURCE,
+    in_hours,
+    mark_hours,
+    new_key_holders,
+    rows_per_hour,
+)
 from drivegauge.schema import ROW_ID, WRITE_LATENCY, column
 from drivegauge.sources import files
 from drivegauge.sources.feed import read_feed
 from drivegauge.sources.increments import INCREMENT, AppendTable
-from drivegauge.sources.scratch import temporary
+from drivegauge.sources.scratch import materialize, temporary
 
 # Deliveries count from 1, the main feed being 0. Among readings of one instant, earlier ones lead.
 _DELIVERY = "_delivery"
@@ -60,8 +67,7 @@ class LabelledReadings:
         if not self.changes.increments():
             return main.drop(_DELIVERY)
         changed = drop_incomplete(self._latest_changes())
-        replaced = changed.where(F.col(_DELIVERY) == 0).select(ROW_ID, F.lit(True).alias("_gone"))
-        kept = lookup(main, replaced, [ROW_ID], ROW_ID).where(F.isnull("_gone")).drop("_gone")
+        kept = _not_replaced(main, changed.where(F.col(_DELIVERY) == 0))
         return kept.unionByName(changed).drop(_DELIVERY)
 
     def backfill(self, delivery: DataFrame, source: str) -> None:
@@ -100,6 +106,23 @@ def _from_main_feed(rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(MAIN_SOURCE).alias("source"), F.lit(0).alias(_DELIVERY), "*")
 
 
+def _not_replaced(saved: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The ``saved`` rows of which ``replaced`` has no newer version.
+
+    A row stays without a shuffle if its hour or a bitmap of the replaced ids clears it. The others
+    are compared by id alone. Few of those stay, so their ids can be broadcast long after the
+    replaced ones have become too many for that.
+    """
+    id_hash = F.xxhash64(ROW_ID)
+    timed = mark_hours(saved, rows_per_hour(replaced), "_touched")
+    marked = mark_candidates(timed, id_hash, replaced.select(id_hash), "_listed")
+    in_doubt = holds(F.col("_touched") & F.col("_listed"))
+    doubtful = marked.where(in_doubt)
+    staying = materialize(doubtful.select(ROW_ID).subtract(replaced.select(ROW_ID)), "staying-ids")
+    confirmed = lookup(doubtful, staying, [ROW_ID], ROW_ID, "inner")
+    return marked.where(~in_doubt).unionByName(confirmed).drop("_touched", "_listed")
+
+
 def _hours_within_reach(touched: Collection[int], saved: Mapping[int, int]) -> set[int]:
     """The touched hours, and on both sides of each enough hours of ``saved`` rows to fill a frame.
 

@@ -97,9 +97,14 @@ def in_hours(readings: DataFrame, hours: Iterable[int]) -> DataFrame:
     in_spans = time < _start_of(0)
     for first, last in _covering_spans([hour for hour in hours if hour >= 0]):
         in_spans |= (time >= _start_of(first)) & (time < _start_of(last + 1))
+    return mark_hours(readings.where(in_spans), hours, "_wanted").where("_wanted").drop("_wanted")
+
+
+def mark_hours(readings: DataFrame, hours: Iterable[int], name: str) -> DataFrame:
+    """Add the column ``name``, true for the readings with one of these ``hour_number`` values."""
     listed = ", ".join(f"{hour}L" for hour in hours) or "NULL"
-    numbered = readings.where(in_spans).withColumn("_hour", hour_number())
-    return numbered.where(f"_hour IN ({listed})").drop("_hour")
+    numbered = readings.withColumn("_hour", hour_number())
+    return numbered.withColumn(name, F.expr(f"_hour IN ({listed})")).drop("_hour")
 
 
 def new_key_holders(delivery: DataFrame, saved: DataFrame, hours: Mapping[int, int]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from drivegauge.schema import RAW_SCHEMA, TYPED_SCHEMA
+from drivegauge.session import session_settings
 
 START = datetime(2024, 12, 1, tzinfo=UTC)
 
@@ -66,6 +67,26 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled_with(df: DataFrame, name: str) -> int:
+    """Compute ``df``, and count the rows that cross a shuffle together with the column ``name``."""
+
+    def below(node: Any) -> int:
+        children = node.children()
+        rows = sum(below(children.apply(place)) for place in range(children.size()))
+        if node.nodeName() == "Exchange" and name in node.schema().fieldNames():
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        return rows
+
+    as_planned = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(df.sparkSession, as_planned):
+        computed = df.select("*")
+        computed.collect()
+        return below(computed._jdf.queryExecution().executedPlan())
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with each table of a data folder as a view."""
     with duckdb.connect() as connection:

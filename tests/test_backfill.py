@@ -1,17 +1,18 @@
 import pytest
 from pyspark.sql import functions as F
 
+from drivegauge.operators import joins
 from drivegauge.operators.cleaning import clean
 from drivegauge.operators.detectors import FittedDetectors
 from drivegauge.operators.root_cause import label_root_causes
-from drivegauge.operators.timeseries import build_features
+from drivegauge.operators.timeseries import build_features, rebuild_features
 from drivegauge.plans.backfill import LabelledReadings
 from drivegauge.plans.batch import run_batch_job
 from drivegauge.schema import METRICS, WRITE_LATENCY
 from drivegauge.sources.models import NotFittedError
 from drivegauge.sources.scratch import materialize
 from drivegauge.sources.tables import write_table
-from tests.support import assert_same_rows, at, frame, raw_table
+from tests.support import assert_same_rows, at, frame, raw_table, rows_shuffled_with
 
 
 def reading(row_id, device, minute, **changes):
@@ -62,6 +63,33 @@ def test_backfills_equal_scoring_everything_with_the_first_models(spark, tmp_pat
     assert (rows["change_type"] == "unchanged").equals(~follows_late)
 
 
+def test_too_many_replaced_rows_to_broadcast_shuffle_no_saved_rows(spark, tmp_path, monkeypatch):
+    write_table(raw_table(spark, DELIVERIES["raw"]), tmp_path / "feed")
+    run_batch_job(spark, tmp_path / "feed", tmp_path / "out")
+    labelled = LabelledReadings(spark, tmp_path / "out")
+    labelled.backfill(raw_table(spark, DELIVERIES["late"]), "late")
+    expected = materialize(labelled.read())
+    changes = dict(expected.groupBy("change_type").count().collect())
+    assert changes == {"inserted": 3, "updated": 58, "unchanged": 242}
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    assert rows_shuffled_with(labelled.read(), "anomaly_score") == 0
+    assert_same_rows(labelled.read(), expected)
+
+    # With a crowded bitmap and no broadcast of ids, only the 20 touched hours of 3 rows may move.
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    assert rows_shuffled_with(labelled.read(), "anomaly_score") <= 60
+    assert_same_rows(labelled.read(), expected)
+
+
+def test_rebuilt_static_features_are_not_shuffled(spark):
+    cleaned = materialize(clean(raw_table(spark, DELIVERIES["raw"])))
+    rebuilt = rebuild_features(cleaned, F.col("row_id") == 100)
+    assert rows_shuffled_with(rebuilt, "write_amplification") == 0
+    assert_same_rows(rebuilt, build_features(cleaned).where("row_id BETWEEN 100 AND 129"))
+
+
 def test_a_backfill_needs_fitted_models(spark, tmp_path):
     with pytest.raises(NotFittedError):
         LabelledReadings(spark, tmp_path)
