@@ -32,6 +32,7 @@ _OPTIONS = {
     "--seed": {"type": int, "help": "fixes the random draws (42)"},
     "--resume": {"action": "store_true", "help": "continue the stopped run in OUTPUT"},
     "--stop-after": {"metavar": "STAGE", "help": "end once this stage is saved"},
+    "--plain-csv": {"action": "store_true", "help": "do not gzip the exported readings"},
     "--as-of": {"type": datetime.fromisoformat, "help": "later times count as future ones (now)"},
     "--file-format": {"choices": ["parquet", "csv"], "help": "of published tables (parquet)"},
     "--columns": {"nargs": "+", "help": "columns whose distribution to report"},
@@ -61,9 +62,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def parse(arguments: Sequence[str] | None = None) -> dict[str, Any]:
     """The chosen ``job`` and its arguments. Options that are not given keep the job's defaults."""
     commands = {
-        "batch": (batch.run_batch_job, *_DETECTOR, *_RESTART),
+        "batch": (batch.run_batch_job, *_DETECTOR, *_RESTART, "--plain-csv"),
         "backfill": (run_backfill, "--name"),
-        "drill": (batch.run_fault_drill, "--seed", *_DETECTOR, *_RESTART),
+        "drill": (batch.run_fault_drill, "--seed", *_DETECTOR, *_RESTART, "--plain-csv"),
         "analyze": (analysis.run_analysis, *_DETECTOR, "--as-of", "--file-format"),
         "dashboard": (dashboard.run_dashboard,),
         "star": (warehouse.run_star_schema, *_DETECTOR),

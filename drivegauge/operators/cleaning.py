@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivegauge.operators.coercion import coerce
-from drivegauge.operators.joins import salted_join
+from drivegauge.operators.joins import mark_candidates, salted_join
 from drivegauge.schema import (
     DEVICE_ATTRIBUTES,
     READING_KEY,
@@ -61,6 +61,27 @@ def key_holders(typed: DataFrame, row_key: str = ROW_ID) -> DataFrame:
     return fill_categories(clamp_ranges(first_per_key(timed, row_key)))
 
 
+def stored_key_holders(stored: DataFrame, row_key: str = ROW_ID) -> DataFrame:
+    """The ``key_holders`` of a stored feed, text or typed, which is read three times.
+
+    Most keys have a single row, which holds its key without meeting any other. So the hashes of the
+    keys are counted first, and only the rows whose key may repeat are shuffled.
+    """
+    if "event_ts" not in stored.columns:
+        return key_holders(coerce(stored), row_key)
+    # The metrics are typed once the rows have parted, so that each is parsed only once.
+    keyed, key_hash = coerce(stored, numeric_columns=()), F.xxhash64(*present(stored, READING_KEY))
+    counts = keyed.groupBy(key_hash).agg(F.count("event_ts").alias("copies"))
+    repeated = counts.where(F.col("copies") > 1).drop("copies")
+    # A row without a time goes to neither side. A filter of its own would parse the time again.
+    side = F.when(F.isnotnull("event_ts"), F.col("_may_repeat"))
+    marked = mark_candidates(keyed, key_hash, repeated, "_may_repeat")
+    marked = marked.withColumn("_may_repeat", side)
+    alone = fill_categories(clamp_ranges(coerce(marked.where(~F.col("_may_repeat")))))
+    contested = key_holders(coerce(marked.where("_may_repeat")), row_key)
+    return alone.unionByName(contested).drop("_may_repeat")
+
+
 def first_per_key(df: DataFrame, row_key: str = ROW_ID) -> DataFrame:
     """Keep the row with the lowest ``row_key`` per device and time, null being equal to null.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from drivegauge.functions.numeric import exceeds, ratio, rounded_percent
 from drivegauge.functions.reshape import as_rows
-from drivegauge.operators.features import add_static_features, add_total_iops
+from drivegauge.operators.features import STATIC_FEATURES, add_static_features, add_total_iops
 from drivegauge.operators.rolling import FLEET_BY_TIME, Frame, add_rolling
 from drivegauge.schema import WRITE_LATENCY, column, require
 
@@ -28,7 +28,21 @@ SIGMA_FRAME = Frame(min_values=10)
 
 def build_features(df: DataFrame, frame: Frame = FLEET_BY_TIME) -> DataFrame:
     """Add what the detectors and the profile work on: the static and the rolling features."""
-    return add_rolling_features(add_static_features(df), frame)
+    layout = _feature_layout(df)
+    # Static features come last, so that they do not widen the shuffle of the rolling ones.
+    return add_static_features(add_rolling_features(add_total_iops(df), frame)).select(layout)
+
+
+def strip_features(features: DataFrame) -> DataFrame:
+    """What is worth storing of ``build_features``: the rolling statistics and their inputs."""
+    inputs = {source for _, source in ROLLING_STATISTICS.values()}
+    return features.drop(*(name for name in STATIC_FEATURES if name not in inputs), "burstiness")
+
+
+def restore_features(stripped: DataFrame) -> DataFrame:
+    """Undo ``strip_features``. No row depends on another, so this is only a projection."""
+    layout = _feature_layout(stripped.drop("total_iops", *ROLLING_STATISTICS))
+    return add_static_features(_add_burstiness(stripped)).select(layout)
 
 
 def add_rolling_features(df: DataFrame, frame: Frame = FLEET_BY_TIME) -> DataFrame:

@@ -1,7 +1,8 @@
 """The main job, and the drill that runs it on deliberately damaged data.
 
 Every stage reads the table that the stage before it saved. That bounds what a lost executor costs,
-gives the detectors' repeated passes a columnar input, and is what a restart continues from.
+gives the detectors' repeated passes a columnar input, and is what a restart continues from. Each row is
+thus written five times, exports included, so all large tables are compressed.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,14 +12,14 @@ from functools import cache, cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivegauge.operators.cleaning import drop_incomplete, key_holders
+from drivegauge.operators.cleaning import drop_incomplete, stored_key_holders
 from drivegauge.operators.coercion import coerce
 from drivegauge.operators.detectors import Detectors, FittedDetectors
 from drivegauge.operators.faults import corrupt
 from drivegauge.operators.quality import QualityReport
 from drivegauge.operators.rolling import Frame
 from drivegauge.operators.root_cause import label_root_causes
-from drivegauge.operators.timeseries import build_features
+from drivegauge.operators.timeseries import build_features, restore_features, strip_features
 from drivegauge.plans.stages import Stage, StageRecord, audit_table, run_stages
 from drivegauge.schema import IS_COPY, POSITION, ROW_ID
 from drivegauge.session import run_together
@@ -54,15 +55,18 @@ def run_batch_job(
     z_threshold: float = 3.0,
     resume: bool = False,
     stop_after: str | None = None,
+    plain_csv: bool = False,
 ) -> BatchResult | None:
     """Validate and clean a feed, derive features, detect anomalies and label root causes.
 
     A low quality score is reported and rejects nothing. A run replaces the outputs of an earlier
     one in ``output``, unless ``resume`` tells it to continue that one. Returns None if
-    ``stop_after`` names a stage before the last.
+    ``stop_after`` names a stage before the last. The CSV exports of readings are gzipped, unless
+    ``plain_csv`` is set.
     """
     require_path(spark, source)
-    job = _Job(spark, partial(read_feed, spark, source), output, contamination, z_threshold)
+    read_input = partial(read_feed, spark, source)
+    job = _Job(spark, read_input, output, contamination, z_threshold, plain_csv)
     return job.run([], {"source": files.fingerprint(spark, source)}, resume, stop_after)
 
 
@@ -75,6 +79,7 @@ def run_fault_drill(
     z_threshold: float = 3.0,
     resume: bool = False,
     stop_after: str | None = None,
+    plain_csv: bool = False,
 ) -> BatchResult | None:
     """Damage sound readings, then run the main job on them, saving the input before and after.
 
@@ -87,7 +92,7 @@ def run_fault_drill(
     def read_damaged() -> DataFrame:
         return spark.read.parquet(damaged_table).drop(IS_COPY)
 
-    job = _Job(spark, read_damaged, output, contamination, z_threshold, row_key=POSITION)
+    job = _Job(spark, read_damaged, output, contamination, z_threshold, plain_csv, row_key=POSITION)
     job.outputs |= {name: files.join(output, name) for name in ("undamaged", "damaged")}
 
     def export_input() -> int:
@@ -119,9 +124,11 @@ class _Job:
         output: str,
         contamination: float,
         z_threshold: float,
+        plain_csv: bool,
         row_key: str = ROW_ID,
     ):
         self.spark, self.folder, self.row_key = spark, output, row_key
+        self.plain_csv = plain_csv
         self._input = cache(read_input)
         self.settings = {"contamination": contamination, "z_threshold": z_threshold}
         self.detectors = Detectors.of(**self.settings, row_key=row_key)
@@ -150,9 +157,12 @@ class _Job:
 
     def export(self, name: str, stored: DataFrame) -> int:
         """Save a stored table as one of the CSV outputs, and return its row count."""
-        write_table(stored, self.outputs[name], "csv")
+        write_table(stored, self.outputs[name], "csv", compact=not self.plain_csv)
         return stored.count()
 
+    def _save(self, name: str, rows: DataFrame) -> DataFrame:
+        return save_and_reload(rows, self.tables[name], compact=True)
+
     def _saved(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.tables[name])
 
@@ -163,18 +173,17 @@ class _Job:
         return raw.count()
 
     def _clean(self) -> int:
-        holders = key_holders(coerce(self._input()), self.row_key)
-        saved = save_and_reload(holders, self.tables["cleaned"])
+        saved = self._save("cleaned", stored_key_holders(self._input(), self.row_key))
         return self.export("cleaned", drop_incomplete(saved))
 
     def _add_features(self) -> int:
         cleaned = drop_incomplete(self._saved("cleaned"))
         features = build_features(cleaned, Frame(row_key=self.row_key))
-        return save_and_reload(features, self.tables["features"]).count()
+        return self._save("features", strip_features(features)).count()
 
     def _detect(self) -> int:
-        store = partial(save_and_reload, path=self.tables["scored"])
-        fitted, detected = self.detectors.fit_and_score(self._saved("features"), store)
+        features = restore_features(self._saved("features"))
+        fitted, detected = self.detectors.fit_and_score(features, partial(self._save, "scored"))
         fitted.save(self.spark, self.outputs["models"])
         return detected.count()
 

@@ -42,6 +42,12 @@ _CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
+# Gzip is what other programs open unaided. Its higher levels gain little on digits.
+_COMPACT_OPTIONS = {
+    "parquet": {"compression": "zstd"},
+    "csv": {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"},
+}
+
 # What a Spark write leaves in its folder: data, partitions, checksums and its committer's files.
 _SPARK_ENTRIES = "part-*,*=*,.*.crc,_SUCCESS,_temporary,__magic*,_started_*,_committed_*"
 _TABLE_ENTRIES = f"{{{_SPARK_ENTRIES},{_EXPORT_MARKER}}}"
@@ -167,14 +173,21 @@ def _convert(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
 
 
 def write_table(
-    df: DataFrame, path: str, file_format: FileFormat = "parquet", partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    file_format: FileFormat = "parquet",
+    partition_by: Sequence[str] = (),
+    compact: bool = False,
 ) -> None:
     """Save a table as a folder of files, in place of an earlier copy.
 
+    With ``compact``, Parquet is compressed with Zstandard and CSV with gzip.
     Raises ``FileExistsError`` if the path holds anything but a saved table, or an input of ``df``.
     """
     _check_replaceable(df, path)
     writer = df.write.partitionBy(*partition_by).mode("overwrite").options(**_WRITE_OPTIONS)
+    if compact:
+        writer = writer.options(**_COMPACT_OPTIONS[file_format])
     if file_format != "csv":
         writer.save(str(path), file_format)
         return
@@ -191,9 +204,9 @@ def _check_replaceable(df: DataFrame, path: str) -> None:
         raise FileExistsError(f"{path} is an input of the table that would replace it")
 
 
-def save_and_reload(df: DataFrame, path: str) -> DataFrame:
+def save_and_reload(df: DataFrame, path: str, compact: bool = False) -> DataFrame:
     """Save a table as Parquet and continue from the saved copy."""
-    write_table(df, path)
+    write_table(df, path, compact=compact)
     return df.sparkSession.read.schema(df.schema).parquet(str(path))
 
 

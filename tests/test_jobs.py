@@ -1,4 +1,5 @@
 import csv
+import gzip
 from functools import partial
 from pathlib import Path
 
@@ -26,7 +27,15 @@ from drivegauge.queries import dashboards, inputs, jobs, quality
 from drivegauge.session import session_settings
 from drivegauge.sources.feed import read_feed
 from drivegauge.sources.tables import read_csv, read_table, save_and_reload, write_table
-from tests.support import WITHOUT_COMMIT_MARKER, assert_same_rows, frame, raw_table, records, values
+from tests.support import (
+    WITHOUT_COMMIT_MARKER,
+    assert_same_rows,
+    frame,
+    raw_table,
+    records,
+    rows_shuffled_with,
+    values,
+)
 
 
 def composed(raw, **settings):
@@ -59,6 +68,31 @@ def test_the_main_job_replaces_an_earlier_run_and_reports(spark, source, sample_
     assert {name: read_csv(spark, result.output_paths[name]).count() for name in sizes} == sizes
 
 
+def test_the_main_job_writes_compactly_and_exports_the_same_text(spark, source, tmp_path):
+    def lines(folder, pattern, unpack=bytes):
+        parts = (unpack(part.read_bytes()).splitlines() for part in folder.glob(pattern))
+        return sorted(line for part in parts for line in part)
+
+    packed, plain = tmp_path / "packed", tmp_path / "plain"
+    result = batch.run_batch_job(spark, source, packed)
+    stored = read_table(spark, batch.stage_table(packed, "features"))
+    assert not {"write_amplification", "io_mix", "burstiness"} & set(stored.columns)
+    footers = map(pq.read_metadata, (packed / "stages").rglob("*.parquet"))
+    assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+
+    cli.run(spark, cli.parse(["batch", source, str(plain), "--plain-csv"]))
+    for name in ("cleaned", "labelled"):
+        exported = lines(packed / name, "*.csv.gz", gzip.decompress)
+        assert len(exported) > result.final_rows
+        assert exported == lines(plain / name, "*.csv")
+
+
+def test_static_features_do_not_cross_the_shuffle_of_the_rolling_ones(spark, awkward_dir):
+    features = build_features(inputs.readings(spark, awkward_dir))
+    assert rows_shuffled_with(features, "total_iops") >= 2400
+    assert rows_shuffled_with(features, "write_amplification") == 0
+
+
 def test_a_crashed_job_resumes_after_its_finished_stages(spark, source, tmp_path, monkeypatch):
     def failing_features(df, frame):
         return df.withColumn("total_iops", F.raise_error("lost the cluster").cast("double"))

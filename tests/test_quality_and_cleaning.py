@@ -3,12 +3,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from drivegauge.operators.cleaning import clean, rejected_rows
+from drivegauge.operators import joins
+from drivegauge.operators.cleaning import clean, key_holders, rejected_rows, stored_key_holders
+from drivegauge.operators.coercion import coerce
 from drivegauge.operators.quality import QualityReport
 from drivegauge.operators.quality_rules import QualityRules
 from drivegauge.queries import inputs
 from drivegauge.sources.tables import small_table
-from tests.support import assert_same_rows, records, values
+from tests.support import assert_same_rows, at, raw_table, records, rows_shuffled_with, values
 
 MIDNIGHT = "2024-01-01T00:00:00+00:00"
 
@@ -137,3 +139,21 @@ def test_every_row_is_kept_or_rejected_and_cleaning_twice_changes_nothing(spark,
     accounted = values(cleaned, "row_id") + values(rejected_rows(raw), "row_id")
     assert sorted(accounted) == [row["row_id"] for row in records(raw, "row_id")]
     assert_same_rows(clean(cleaned), cleaned)
+
+
+def test_only_rows_of_repeated_keys_are_shuffled_from_a_stored_feed(spark):
+    feed = raw_table(spark, [{"event_ts": at(n % 490).isoformat()} for n in range(500)])
+    holders = stored_key_holders(feed)
+    assert values(holders, "row_id") == list(range(490))
+    assert 10 <= rows_shuffled_with(holders, "read_iops") <= 20
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 1 << 20])
+@pytest.mark.parametrize("absent", [[], ["device_id"], ["event_ts"], ["device_id", "event_ts"]])
+def test_a_stored_feed_has_the_same_key_holders(
+    spark, awkward_dir, monkeypatch, absent, bitmap_words
+):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", bitmap_words)
+    raw = inputs.raw_feed(spark, awkward_dir).drop(*absent)
+    feed = raw.union(raw.where("row_id % 50 = 0"))
+    assert_same_rows(stored_key_holders(feed), key_holders(coerce(feed)))
